@@ -62,16 +62,9 @@ def exact_percentiles(
 def threshold_profile(readings: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Percentiles of each machine's values and sampling intervals, and the intervals nearest the gap limit."""
     value, of_values = F.col("value"), F.col("of_values")
-    interval = F.when(length_us() > 0, seconds(length_us()))
-    both = F.stack(F.lit(2), F.lit(True), value, F.col("copies"), F.lit(False), interval, F.lit(1).cast("long"))
-    counts = materialize(
-        Timeline(readings.select("tag", "time", "value"))
-        .steps()
-        .select("tag", both.alias("of_values", "value", "count"))
-        .dropna()
-        .groupBy("tag", "of_values", "value")
-        .agg(F.sum("count").alias("count"))
-    )
+    values = readings.select("tag", F.lit(True).alias("of_values"), "value").dropna()
+    intervals = Timeline(readings.select("tag", "time")).spans().select("tag", F.lit(False), seconds(length_us()))
+    counts = materialize(values.union(intervals).groupBy("tag", "of_values", "value").count())
     limits = counts.groupBy("tag").agg(
         sum_if(of_values, F.col("count")).alias("readings"),
         F.max(F.when(~of_values & (value <= thresholds.gap_seconds), value)).alias("longest_normal"),
