@@ -1,11 +1,14 @@
 """Hold a Spark result to the result of plain SQL in DuckDB."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.sources.tables import TABLE_SCHEMAS, table_path
 
@@ -44,3 +47,32 @@ def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFram
             same = np.array([a == b for a, b in zip(left.to_pylist(), right.to_pylist())])
         row = int(np.argmin(same))
         assert same.all(), f"{field.name}: {actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}"
+
+
+class Comparisons:
+    """Runs the (query, sql, scenario) cases of one test module side by side, as small jobs leave cores idle."""
+
+    SCENARIOS = {
+        "small": ("spark", "small_plant"),
+        "awkward": ("strained_spark", "awkward_plant"),
+        "empty": ("spark", "empty_plant"),
+    }
+
+    def __init__(self, request: pytest.FixtureRequest):
+        self._pool = ThreadPoolExecutor(max_workers=6)
+        self._outcomes = {}
+        for item in request.session.items:
+            if item.module is request.module and request.fixturename in item.fixturenames:
+                case = item.callspec.params
+                spark, data_dir = map(request.getfixturevalue, self.SCENARIOS[case["scenario"]])
+                self._outcomes[item] = self._pool.submit(self._compare, case["query"], case["sql"], spark, data_dir)
+
+    def check(self, item: pytest.Item) -> None:
+        self._outcomes[item].result()
+
+    def close(self) -> None:
+        self._pool.shutdown(cancel_futures=True)
+
+    @staticmethod
+    def _compare(query: Callable[[SparkSession, str], DataFrame], sql: str, spark: SparkSession, data_dir: str) -> None:
+        assert_matches_sql(query(spark, data_dir), data_dir, sql)
