@@ -1,6 +1,7 @@
 """Score stretches of each machine's signal by how unlike its own history and its peers they are."""
 
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,34 +10,40 @@ from shopfloor.functions.clock import as_micros, floor_to
 from shopfloor.operators.registry import with_kind
 from shopfloor.workspace import materialize
 
-# For each symptom, the trait of a stretch that shows it, and whether by being too high or too low.
+
+class Symptom(NamedTuple):
+    """The trait of a stretch that shows a symptom, on which side of its usual range, and what excess scores 1.
+
+    For a level the excess is a share of the usual top level; for unrest it is in powers of ten.
+    """
+
+    trait: str
+    too_high: bool
+    tolerance: float
+
+
 SYMPTOMS = {
-    "running_hot": ("mean", 1),
-    "spike": ("peak", 1),
-    "dropout": ("trough", -1),
-    "erratic": ("unrest", 1),
-    "frozen": ("unrest", -1),
+    "running_hot": Symptom("mean", too_high=True, tolerance=0.15),
+    "spike": Symptom("peak", too_high=True, tolerance=0.25),
+    "dropout": Symptom("trough", too_high=False, tolerance=0.6),
+    "erratic": Symptom("unrest", too_high=True, tolerance=1.5),
+    "frozen": Symptom("unrest", too_high=False, tolerance=1.5),
 }
 
-# A trait's usual range runs between these percentiles. It must span both idling and running.
+# A trait's usual range runs between these percentiles, which the faults being looked for cannot move far.
 _USUAL_RANGE = (0.1, 0.9)
-# Differences below this share of a machine's level are sensor noise.
-_NOISE = 0.05
 _FEWEST_FOR_UNREST = 5
 
 
-def anomalous_behavior(
-    readings: DataFrame, machines: DataFrame, stretch: timedelta = timedelta(minutes=2), limit: float = 2.0
-) -> DataFrame:
+def anomalous_behavior(readings: DataFrame, machines: DataFrame, stretch: timedelta = timedelta(minutes=2)) -> DataFrame:
     """One row per machine, unit and stretch of time, with its scores and its strongest ``symptom``.
 
-    A score counts how many widths of the usual range a trait lies outside that range: the machine's own for
-    ``own_score``, and that of all machines of its kind and unit for ``peer_score``. ``score`` is the mean of
-    the two for the strongest symptom, and a stretch ``is_anomalous`` from ``limit`` on. Percentiles set the
-    ranges, so the faults being looked for do not widen them.
+    A score says how many tolerances a trait lies outside its usual range: the machine's own for ``own_score``,
+    and that of all machines of its kind and unit for ``peer_score``. ``score`` is the mean of the two for the
+    strongest symptom, and a stretch ``is_anomalous`` from 1 on.
     """
     stretch_us = as_micros(stretch)
-    relative_spread = F.stddev_pop("value") / F.greatest(F.abs(F.avg("value")), F.lit(1.0))
+    relative_spread = F.stddev_pop("value") / F.greatest(F.avg(F.abs("value")), F.lit(1.0))
     stretches = readings.groupBy(floor_to(F.unix_micros("time"), stretch_us).alias("start_us"), "tag", "unit").agg(
         F.count("*").alias("readings"),
         F.avg("value").alias("mean"),
@@ -45,16 +52,13 @@ def anomalous_behavior(
         F.when(F.count("*") >= _FEWEST_FOR_UNREST, F.log10(relative_spread + 1e-9)).alias("unrest"),
     )
     stretches = materialize(with_kind(stretches, machines))
-    compared = stretches.join(_usual(stretches, "tag", "own"), ["tag", "unit"]).join(
-        _usual(stretches, "kind", "peer"), ["kind", "unit"]
-    )
+    own_usual, peer_usual = _usual(stretches, "tag", "own"), _usual(stretches, "kind", "peer")
+    compared = stretches.join(own_usual, ["tag", "unit"]).join(peer_usual, ["kind", "unit"])
 
-    own, peer = ({name: _excess(who, *shown) for name, shown in SYMPTOMS.items()} for who in ("own", "peer"))
-    strongest = F.greatest(
-        *[F.struct(((own[name] + peer[name]) / 2).alias("score"), F.lit(name).alias("name")) for name in SYMPTOMS]
-    )
+    own, peer = ({name: _excess(who, symptom) for name, symptom in SYMPTOMS.items()} for who in ("own", "peer"))
+    scored = [F.struct(((own[name] + peer[name]) / 2).alias("score"), F.lit(name).alias("name")) for name in SYMPTOMS]
     score = F.col("strongest.score")
-    return compared.withColumn("strongest", strongest).select(
+    return compared.withColumn("strongest", F.greatest(*scored)).select(
         "tag",
         "unit",
         F.timestamp_micros("start_us").alias("started_at"),
@@ -64,20 +68,19 @@ def anomalous_behavior(
         F.greatest(*peer.values()).alias("peer_score"),
         score.alias("score"),
         F.when(score > 0, F.col("strongest.name")).alias("symptom"),
-        (score >= limit).alias("is_anomalous"),
+        (score >= 1).alias("is_anomalous"),
     )
 
 
 def _usual(stretches: DataFrame, key: str, who: str) -> DataFrame:
     """The usual range of every trait per ``key`` and unit, in columns named WHO_TRAIT."""
-    traits = sorted({trait for trait, _ in SYMPTOMS.values()})
+    traits = sorted({symptom.trait for symptom in SYMPTOMS.values()})
     ranges = [F.percentile_approx(trait, _USUAL_RANGE, 500).alias(f"{who}_{trait}") for trait in traits]
     return materialize(stretches.groupBy(key, "unit").agg(*ranges))
 
 
-def _excess(who: str, trait: str, direction: int) -> Column:
-    low, high = F.col(f"{who}_{trait}")[0], F.col(f"{who}_{trait}")[1]
-    beyond = F.col(trait) - high if direction > 0 else low - F.col(trait)
-    # Unrest is a logarithm, on which half a power of ten is the least that counts as a difference.
-    least_width = F.lit(0.5) if trait == "unrest" else F.greatest(F.abs(high), F.lit(1.0)) * _NOISE
-    return F.greatest(beyond / F.greatest(high - low, least_width), F.lit(0.0))
+def _excess(who: str, symptom: Symptom) -> Column:
+    trait, usual = F.col(symptom.trait), F.col(f"{who}_{symptom.trait}")
+    beyond = trait - usual[1] if symptom.too_high else usual[0] - trait
+    scale = F.lit(1.0) if symptom.trait == "unrest" else F.greatest(F.abs(F.col(f"{who}_mean")[1]), F.lit(1.0))
+    return F.greatest(beyond / scale / symptom.tolerance, F.lit(0.0))

@@ -77,6 +77,7 @@ class IncrementalSilver:
 
     def apply(self, batch_no: int, readings: DataFrame) -> list[date]:
         """Add one load unless it is already applied, and return the dates that were rewritten."""
+        self.silver.finish_update()
         applied = self.applied()
         if batch_no in applied:
             return []

@@ -30,6 +30,7 @@ class FileCounts:
 
 def compact(layer: Layer, target_bytes: int = DEFAULT_FILE_BYTES) -> list[FileCounts]:
     """Rewrite the dates whose rows would fit fewer files of ``target_bytes``. No row changes."""
+    layer.finish_update()
     before = {day: folder.data_file_sizes() for day, folder in layer.date_folders().items()}
     wanted = {day: max(1, ceil(sum(sizes) / target_bytes)) for day, sizes in before.items()}
     wanted = {day: files for day, files in wanted.items() if files < len(before[day])}

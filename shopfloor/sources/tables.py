@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -50,6 +51,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_source_files(spark: SparkSession, path: str) -> DataFrame:
+    """Readings from Parquet files, checked first: read blindly, a missing column would come back as nulls."""
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException as error:
+        raise SourceError(f"There are no readable Parquet files at {path}") from error
+    check_schema(stored, SOURCE_SCHEMA)
+    return spark.read.schema(SOURCE_SCHEMA).parquet(path)
+
+
 def check_schema(rows: DataFrame, declared: str) -> None:
     """Raise a SourceError that names every declared column that is missing or has another type."""
     found = dict(rows.dtypes)

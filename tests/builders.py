@@ -1,12 +1,16 @@
 """Small inputs for tests, and short ways to look at results."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.model import READING_SCHEMA
@@ -75,3 +79,15 @@ def sorted_rows(result: DataFrame, *columns: str) -> list[tuple]:
 def data_files(path: str | Path) -> dict[str, set[str]]:
     """The names of the Parquet files of each date folder. Spark never gives two writes the same names."""
     return {day.name[5:]: {file.name for file in day.rglob("*.parquet")} for day in Path(path).glob("date=*")}
+
+
+class Stop(Exception):
+    """Stands for a job's process being killed."""
+
+
+@contextmanager
+def stopping_at(owner: object, method: str) -> Iterator[None]:
+    """Kill the job in the block at its first call of ``method``."""
+    with mock.patch.object(owner, method, side_effect=Stop("killed")):
+        with pytest.raises((Stop, StreamingQueryException), match="killed"):
+            yield
