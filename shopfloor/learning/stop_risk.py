@@ -150,8 +150,9 @@ def area_under_roc(scored: DataFrame) -> float | None:
 
 def _relative_step(value: Column, base: Column) -> Column:
     """How far ``value`` lies from ``base``, in steps that start at 1% and widen; 99 if either is unknown."""
-    step = F.round(F.asinh(F.try_divide(value - base, F.abs(base)) * 50) * 2)
-    return F.when(step.isNull(), 99).otherwise(F.greatest(F.least(step, F.lit(8)), F.lit(-8))).cast("int")
+    change = F.try_divide(value - base, F.abs(base))
+    step = F.signum(change) * F.least(F.rint(F.log1p(F.abs(change) * 50) * 2.5), F.lit(8))
+    return F.coalesce(step.try_cast("int"), F.lit(99))
 
 
 def _encode(rows: DataFrame, steps: list[str]) -> DataFrame:

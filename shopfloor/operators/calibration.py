@@ -26,60 +26,57 @@ _BANDS_PER_E_FOLD = 64
 _SPLIT = 1_000_000_000
 
 
-def exact_percentiles(
-    counts: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]
-) -> DataFrame:
-    """Interpolated percentiles per key, one column per fraction, of each distinct ``value`` ``count`` times.
+def exact_percentiles(samples: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
+    """Per key, the ``total`` of samples and the interpolated percentile of ``value`` for each named fraction.
 
-    Band totals show which few bands hold the wanted ranks, and only those are sorted.
+    Counts per band show which few bands hold the wanted ranks, and only those are sorted.
     """
-    banded = counts.withColumn("band", _band(F.col("value")))
+    banded = samples.where(F.col("value").isNotNull()).withColumn("band", _band(F.col("value")))
     by_key = Window.partitionBy(*keys)
     places = {name: (F.col("total") - 1) * fraction for name, fraction in fractions.items()}
 
-    def holds(rank: Column) -> Column:
-        return (F.col("before") <= rank) & (rank < F.col("before") + F.col("count"))
+    def around(place: Column) -> list[Column]:
+        """Whether a row's ``count`` ranks, from ``before`` on, include the one below and the one above a place."""
+        return [(rank(place) - F.col("before")).between(0, F.col("count") - 1) for rank in (F.floor, F.ceil)]
 
-    needed = F.greatest(*[holds(rounding(place)) for place in places.values() for rounding in (F.floor, F.ceil)])
     bands = (
         banded.groupBy(*keys, "band")
-        .agg(F.sum("count").alias("count"))
+        .count()
         .withColumn("before", F.sum("count").over(by_key.orderBy("band")) - F.col("count"))
         .withColumn("total", F.sum("count").over(by_key))
-        .where(needed)
+        .where(F.greatest(*[holds for place in places.values() for holds in around(place)]))
         .drop("count")
     )
     in_band = F.sum("count").over(Window.partitionBy("band", *keys).orderBy("value")) - F.col("count")
-    ranked = banded.join(materialize(bands), ["band", *keys]).withColumn("before", F.col("before") + in_band)
+    ranked = (
+        banded.join(materialize(bands), ["band", *keys])
+        .groupBy("band", *keys, "before", "total", "value")
+        .count()
+        .withColumn("before", F.col("before") + in_band)
+    )
 
     def percentile(place: Column) -> Column:
-        low, high = (F.max(F.when(holds(rounding(place)), F.col("value"))) for rounding in (F.floor, F.ceil))
+        low, high = (F.max(F.when(holds, F.col("value"))) for holds in around(place))
         return low + (high - low) * F.max(place - F.floor(place))
 
-    return ranked.groupBy(*keys).agg(*[percentile(place).alias(name) for name, place in places.items()])
+    percentiles = [percentile(place).alias(name) for name, place in places.items()]
+    return ranked.groupBy(*keys).agg(F.max("total").alias("total"), *percentiles)
 
 
 def threshold_profile(readings: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Percentiles of each machine's values and sampling intervals, and the intervals nearest the gap limit."""
-    value, of_values = F.col("value"), F.col("of_values")
-    values = readings.select("tag", F.lit(True).alias("of_values"), "value").dropna()
-    intervals = Timeline(readings.select("tag", "time")).spans().select("tag", F.lit(False), seconds(length_us()))
-    counts = materialize(values.union(intervals).groupBy("tag", "of_values", "value").count())
-    limits = counts.groupBy("tag").agg(
-        sum_if(of_values, F.col("count")).alias("readings"),
-        F.max(F.when(~of_values & (value <= thresholds.gap_seconds), value)).alias("longest_normal"),
-        F.min(F.when(~of_values & (value > thresholds.gap_seconds), value)).alias("shortest_gap"),
-    )
-    percentiles = (
-        exact_percentiles(counts, ["tag", "of_values"], {"p05": 0.05, "p50": 0.5, "p95": 0.95})
-        .groupBy("tag")
-        .agg(
-            *[F.max(F.when(of_values, F.col(p))).alias(f"value_{p}") for p in ("p05", "p50", "p95")],
-            *[F.max(F.when(~of_values, F.col(p))).alias(f"interval_{p}") for p in ("p50", "p95")],
-        )
+    spans = Timeline(readings.select("tag", "time")).spans()
+    intervals = materialize(spans.select("tag", seconds(length_us()).alias("value")))
+    is_normal = F.col("value") <= thresholds.gap_seconds
+    limits = intervals.groupBy("tag").agg(
+        F.max(F.when(is_normal, F.col("value"))).alias("longest_normal"),
+        F.min(F.when(~is_normal, F.col("value"))).alias("shortest_gap"),
     )
-    return limits.join(percentiles, "tag").select(
-        "tag", "readings", *percentiles.columns[1:], "longest_normal", "shortest_gap"
+    return (
+        exact_percentiles(readings, ["tag"], {"value_p05": 0.05, "value_p50": 0.5, "value_p95": 0.95})
+        .join(exact_percentiles(intervals, ["tag"], {"interval_p50": 0.5, "interval_p95": 0.95}).drop("total"), "tag", "left")
+        .join(limits, "tag", "left")
+        .withColumnRenamed("total", "readings")
     )
 
 
@@ -122,8 +119,8 @@ def calibrate_value_thresholds(readings: DataFrame, trim_percent: int = 1) -> Da
 
     def stays_low(low: Column, low_sum: Column) -> Column:
         """Whether this value is at or below the midpoint of a split; null if a side would be empty."""
-        twice_midpoint = _floor_of_sum(low_sum, low, used_sum - low_sum, used - low)
-        return F.when((low > 0) & (low < used), ticks * 2 <= twice_midpoint)
+        below_midpoint = _at_most_sum(ticks * 2, low_sum, low, used_sum - low_sum, used - low)
+        return F.when((low > 0) & (low < used), below_midpoint)
 
     starts_low = ticks.cast(_WHOLE) * used <= used_sum
     rests = ranked.join(materialize(middles), ["tag", "unit"]).withColumns(
@@ -216,7 +213,7 @@ def _spread(deviations: int):
 
 def _band(value: Column) -> Column:
     """A band number that never falls as ``value`` rises. Bands are about 1.6% wide, so few are ever in use."""
-    return F.floor(F.asinh(value) * _BANDS_PER_E_FOLD)
+    return F.rint(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_E_FOLD)
 
 
 def _tick_counts(readings: DataFrame) -> DataFrame:
@@ -238,8 +235,14 @@ def _divide(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
 
-def _floor_of_sum(a: Column, m: Column, b: Column, n: Column) -> Column:
-    """floor(a / m + b / n) for whole numbers and positive m and n, without products that could overflow."""
+def _at_most_sum(x: Column, a: Column, m: Column, b: Column, n: Column) -> Column:
+    """Whether x <= a / m + b / n, exactly, for whole numbers and positive m and n.
+
+    Doubles decide unless it is close. Then quotients and remainders do, as cross-multiplying could overflow.
+    """
+    first, second = a.cast("double") / m, b.cast("double") / n
+    is_clear = F.abs(first + second - x) > (F.abs(first) + F.abs(second)) * 1e-12
     a_rest, b_rest = F.pmod(a, m), F.pmod(b, n)
     carry = (a_rest * n + b_rest * m >= m.cast(_WHOLE) * n).cast("int")
-    return _divide(a - a_rest, m) + _divide(b - b_rest, n) + carry
+    exactly = x <= _divide(a - a_rest, m) + _divide(b - b_rest, n) + carry
+    return F.when(is_clear, x <= first + second).otherwise(exactly)

@@ -1,9 +1,9 @@
 """A machine's history as stretches of time: spans, episodes, gaps and frozen values.
 
-A span lies between two consecutive distinct reading times of a tag. It is a gap if it is too long, and
-otherwise takes the status of the highest value at its start. An episode is a longest run of adjoining
-spans in one state. Both have the columns ``tag``, ``start_us``, ``end_us`` and ``state``, so either can
-feed the operators that add up time; episodes are far fewer, and worth storing if many reports need them.
+The time between two consecutive distinct reading times of a tag is a gap if it is too long, and otherwise
+takes the status of the highest value at its start. A span is any stretch of such time in one state, with the
+columns ``tag``, ``start_us``, ``end_us`` and ``state``. An episode is a span that cannot be made longer.
+Spans are far fewer than readings, and worth storing if many reports need them.
 """
 
 from datetime import timedelta
@@ -13,15 +13,27 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.clock import as_micros, seconds
 from shopfloor.functions.rules import span_state, status_of
-from shopfloor.model import DEFAULT_THRESHOLDS, GAP, STOPPED, Thresholds
+from shopfloor.model import DEFAULT_THRESHOLDS, GAP, RUNNING, STOPPED, Thresholds
 from shopfloor.operators.cumulative import accumulate
 from shopfloor.operators.timeline import Timeline, length_us, within_slice
 
 
 def state_spans(readings: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Every span with its ``state`` and the ``value`` at its start."""
-    spans = Timeline(readings.select("tag", "time", "value")).spans()
-    return spans.withColumn("state", span_state(F.col("value"), length_us(), thresholds))
+    """Spans that cover each tag's history exactly once. An episode may come in several parts."""
+    status = status_of(F.col("value"), thresholds.running_above_value)
+    # Of a value only the side of the threshold matters here, and ties sort the same by that.
+    steps = Timeline(readings.select("tag", "time", (status == RUNNING).alias("value"))).steps(
+        previous_time=F.lag("time"), previous_value=F.lag("value"), next_value=F.lead("value")
+    )
+    is_gap = length_us() > thresholds.gap_us
+    follows_closely = F.col("start_us") - F.unix_micros("previous_time") <= thresholds.gap_us
+    changes_nothing = follows_closely & (F.col("previous_value") == F.col("value")) & ~is_gap
+    # The last reading of a slice, which has no next value, stays too: it knows where the slice's time ends.
+    turns = steps.where(~changes_nothing.eqNullSafe(True) | F.col("next_value").isNull())
+    until_us = F.coalesce(F.lead("start_us").over(within_slice("time", "value")), "end_us")
+    state = F.when(is_gap, GAP).when(F.col("value"), RUNNING).otherwise(STOPPED)
+    spans = turns.select("tag", "slice", "start_us", until_us.alias("end_us"), state.alias("state"))
+    return spans.where(length_us() > 0)
 
 
 def episodes(readings: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
@@ -71,6 +83,11 @@ def stuck_sensors(
 ) -> DataFrame:
     """Stretches of at least ``min_points`` distinct times with one unchanging value and no gap."""
     points = Timeline(readings.select("tag", "time", "value")).points()
+    if min_points > 1:
+        # Most points differ from both their neighbors, and can go before the costlier merging.
+        before, after = (side("value").over(within_slice("time", "value")) for side in (F.lag, F.lead))
+        alone = (before != F.col("value")) & (after != F.col("value"))
+        points = points.withColumn("alone", alone).where("alone IS NOT TRUE")
     # A point before a gap ends at once, so that nothing adjoins it.
     reach = F.when(length_us() <= thresholds.gap_us, F.col("end_us")).otherwise(F.col("start_us"))
     stretches = merge_runs(points.withColumns({"end_us": reach, "label": F.col("value")}), min_points)
@@ -90,7 +107,12 @@ def long_stoppages(
     """One row per stoppage that was seen to last ``after``: its start, and the reading that showed it."""
     stopped = F.col("state") == STOPPED
     next_state = F.lead("state", default=STOPPED).over(within_slice("time", "value"))
-    spans = state_spans(readings, thresholds).withColumn("next_state", next_state)
+    spans = (
+        Timeline(readings.select("tag", "time", "value"))
+        .spans()
+        .withColumn("state", span_state(F.col("value"), length_us(), thresholds))
+        .withColumn("next_state", next_state)
+    )
     relevant = spans.where(stopped | (F.col("next_state") == STOPPED))
     # A stoppage starts where the last other span ended, or else where the history starts.
     tracked = accumulate(

@@ -71,7 +71,8 @@ def clean_readings(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     cleaned = (
         judged.where(F.col("reason").isNull())
-        .select(_tidy_tag(F.col("tag")).alias("tag"), "time", celsius.alias("celsius"))
+        .join(_respellings(readings), "tag", "left")
+        .select(F.coalesce("tidy_tag", "tag").alias("tag"), "time", celsius.alias("celsius"))
         .groupBy("tag", "time")
         .agg(F.max("celsius").alias("celsius"), F.count("*").alias("source_rows"))
     )
@@ -120,11 +121,12 @@ def late_arrival_audit(
     )
 
 
-def _tidy_tag(tag: Column) -> Column:
-    """Spark has no Unicode normalization, so Python does it, once per distinct tag of an Arrow batch."""
+def _respellings(readings: DataFrame) -> DataFrame:
+    """The ``tidy_tag`` of each tag that has another. Spark cannot normalize Unicode, so Python sees each once."""
 
     @F.pandas_udf("string")
     def upper_nfc(tags: pd.Series) -> pd.Series:
-        return tags.map({name: unicodedata.normalize("NFC", name.upper()) for name in tags.dropna().unique()})
+        return tags.map(lambda tag: unicodedata.normalize("NFC", tag.upper()))
 
-    return upper_nfc(F.trim(tag))
+    tidied = readings.select("tag").distinct().withColumn("tidy_tag", upper_nfc(F.trim("tag")))
+    return materialize(tidied.where(F.col("tidy_tag") != F.col("tag")))

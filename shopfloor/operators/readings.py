@@ -26,10 +26,10 @@ def classify_status(readings: DataFrame, thresholds: Thresholds = DEFAULT_THRESH
     return readings.withColumn("status", status_of(F.col("value"), thresholds.running_above_value))
 
 
-def with_interval(readings: DataFrame) -> DataFrame:
+def with_interval(readings: DataFrame, by_time: bool = False) -> DataFrame:
     """Add ``interval_seconds``, the time since the same tag's previous reading; null for its first."""
     interval = elapsed_seconds(F.timestamp_micros("_previous_us"), "time")
-    paired = Timeline(readings).with_previous("_previous_us")
+    paired = Timeline(readings, by_time).with_previous("_previous_us")
     return paired.withColumn("interval_seconds", interval).drop("_previous_us")
 
 
@@ -39,12 +39,16 @@ def flag_gaps(readings: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS)
 
 
 def enrich_readings(
-    readings: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, zone: str = "UTC"
+    readings: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, zone: str = "UTC", by_time: bool = False
 ) -> DataFrame:
-    """The silver row of every reading: with its interval, gap flag, status and date."""
+    """The silver row of every reading: with its interval, gap flag, status and date. Other columns stay.
+
+    ``by_time`` leaves the rows partitioned by ranges of time, which saves a shuffle when they are stored.
+    """
     return (
-        normalize_readings(readings)
-        .transform(with_interval)
+        readings.drop("date")
+        .withColumn("value", F.col("value").cast("double"))
+        .transform(with_interval, by_time)
         .transform(flag_gaps, thresholds)
         .transform(classify_status, thresholds)
         .transform(with_partition_date, zone)

@@ -31,10 +31,14 @@ class Timeline:
     runs one light job that looks for crowded tags. Those get narrow slices, and their readings are reduced
     to one per instant before the shuffle, which bounds a slice however many rows share a tag or a time.
     Which tags count as crowded affects the plan only, never the result.
+
+    With ``by_time``, each task gets a range of time instead of a random share of the slices, so that its
+    output can be written by date as it is.
     """
 
-    def __init__(self, readings: DataFrame):
+    def __init__(self, readings: DataFrame, by_time: bool = False):
         self.readings = readings
+        self._by_time = by_time
         self._slice_rows = int(readings.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         self._tie_breakers = [name for name in ("value", "unit") if name in readings.columns]
         self.crowded_tags = self._find_crowded_tags()
@@ -52,9 +56,12 @@ class Timeline:
         """
         return self._sliced(F.max)
 
-    def steps(self) -> DataFrame:
-        """``sliced`` plus ``start_us`` and ``end_us``, the next reading's time or null if there is none."""
-        return self._paired("end_us", forward=True).withColumn("start_us", F.unix_micros("time"))
+    def steps(self, **in_slice: Column) -> DataFrame:
+        """``sliced`` plus ``start_us`` and ``end_us``, the next reading's time or null if there is none.
+
+        ``in_slice`` names further window functions to evaluate in the same pass. They see only their slice.
+        """
+        return self._paired("end_us", forward=True, **in_slice).withColumn("start_us", F.unix_micros("time"))
 
     def points(self) -> DataFrame:
         """One of the ``steps`` per distinct time: the one with the greatest (value, unit)."""
@@ -132,14 +139,16 @@ class Timeline:
             .where(F.col("time").isNotNull())
         )
 
-    def _paired(self, name: str, forward: bool) -> DataFrame:
+    def _paired(self, name: str, forward: bool, **in_slice: Column) -> DataFrame:
         neighbor, near_edge, pick = (F.lead, F.min, F.max) if forward else (F.lag, F.max, F.min)
-        return (
-            self._sliced(pick)
-            .unionByName(self._markers(neighbor, time=near_edge("time")), allowMissingColumns=True)
-            .withColumn(name, F.unix_micros(neighbor("time").over(self._in_order())))
-            .where(self._own_slice() == F.col("slice"))
-        )
+        markers = self._markers(neighbor, time=near_edge("time"))
+        rows = self._sliced(pick).unionByName(markers, allowMissingColumns=True)
+        if self._by_time:
+            rows = rows.repartitionByRange("slice", "tag")
+        in_order = self._in_order()
+        functions = {name: F.unix_micros(neighbor("time").over(in_order))}
+        functions |= {other: function.over(in_order) for other, function in in_slice.items()}
+        return rows.withColumns(functions).where(self._own_slice() == F.col("slice"))
 
     def _every_reading(self, name: str, forward: bool) -> DataFrame:
         columns = self.readings.columns
@@ -150,8 +159,17 @@ class Timeline:
         kept = self._one_per_instant(F.max if forward else F.min).withColumn("copies", F.lit(-1))
         crowded = self.readings.where(self._is_crowded()).withColumn("copies", F.lit(1))
         folded = crowded.unionByName(kept).groupBy(*columns).agg(F.sum("copies").alias("copies"))
-        restored = _repeat(folded.where(F.col("copies") > 0), self._slice_rows)
-        return paired.unionByName(restored.withColumn(name, F.unix_micros("time")))
+        restored = self._repeat(folded.where(F.col("copies") > 0))
+        return paired.unionByName(restored.select(*columns, F.unix_micros("time").alias(name)))
+
+    def _repeat(self, rows: DataFrame) -> DataFrame:
+        """Each row ``copies`` times, in chunks of a slice's size that are spread over tasks."""
+        chunk = F.lit(self._slice_rows)
+        chunks = rows.withColumn("_done", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, chunk)))
+        size = F.least(F.col("copies") - F.col("_done"), chunk)
+        # The chunks are tiny until they are expanded, so left to itself Spark would merge them into one task.
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return chunks.repartition(tasks, *chunks.columns).withColumn("_copy", F.explode(F.sequence(F.lit(1), size)))
 
 
 def within_slice(*order: Column | str) -> WindowSpec:
@@ -162,14 +180,3 @@ def within_slice(*order: Column | str) -> WindowSpec:
 def length_us() -> Column:
     """The length of a row that has ``start_us`` and ``end_us``."""
     return F.col("end_us") - F.col("start_us")
-
-
-def _repeat(rows: DataFrame, chunk_rows: int) -> DataFrame:
-    """Each row ``copies`` times, in chunks that are spread over tasks."""
-    chunks = rows.withColumn("_done", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(chunk_rows))))
-    size = F.least(F.col("copies") - F.col("_done"), F.lit(chunk_rows))
-    return (
-        chunks.repartition(*chunks.columns)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), size)))
-        .drop("copies", "_done", "_copy")
-    )

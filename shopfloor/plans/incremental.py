@@ -22,7 +22,7 @@ from shopfloor.operators.readings import (
 )
 from shopfloor.sources.layer import Layer, dates_of
 from shopfloor.sources.snapshot import Snapshot
-from shopfloor.workspace import materialize_measuring
+from shopfloor.workspace import materialize, materialize_measuring
 
 log = logging.getLogger(__name__)
 
@@ -85,18 +85,20 @@ class IncrementalSilver:
         days, dates = materialize_measuring(
             self._days_with(arrived), F.collect_set(F.when(F.col("changes"), F.col("date")))
         )
-        rewritten = F.col("date").isin(dates)
-        # Stand-ins for the readings just before a rewritten date. Their own dates drop them again below.
-        predecessors = days.where(~rewritten & F.col("next_date").isin(dates)).select("tag", "time")
-        rows = self.silver.read_dates(dates).select(*READING_COLUMNS).unionByName(arrived)
-        enriched = enrich_readings(rows.unionByName(predecessors, allowMissingColumns=True), self.thresholds)
-        self.silver.update(enriched.where(rewritten), note={"loads": [*applied, batch_no]})
+        stored, changed = self.silver.read_dates(dates), days.where("changes")
+        affected = stored.join(changed, ["tag", "date"], "left_semi").select(*READING_COLUMNS)
+        # Each changed day needs the last time before it, which joins its readings for a moment as a stand-in.
+        stand_ins = days.where("changes_next AND NOT changes").select("tag", "time", F.lit(True).alias("stand_in"))
+        rows = affected.unionByName(arrived).unionByName(stand_ins, allowMissingColumns=True)
+        renewed = enrich_readings(materialize(rows), self.thresholds).where("stand_in IS NULL").drop("stand_in")
+        kept = stored.join(changed, ["tag", "date"], "left_anti")
+        self.silver.update(kept.unionByName(renewed), note={"loads": [*applied, batch_no]})
         self._index.replace({"days": days.select("tag", "date", "time")}, sizes=self._sizes())
         log.info("load %d rewrote %d dates of silver", batch_no, len(dates))
         return sorted(dates)
 
     def _days_with(self, arrived: DataFrame) -> DataFrame:
-        """The index after a load, with each day's ``next_date`` and whether the load ``changes`` the day."""
+        """The index after a load, with whether the load ``changes`` each day, and the machine's next day."""
         index_is_current = self._index.notes().get("sizes") == self._sizes()
         stored = self._index.read("days") if index_is_current else self.silver.read()
         both = stored.select("tag", "date", F.col("time").alias("stored")).unionByName(
@@ -109,8 +111,8 @@ class IncrementalSilver:
             both.groupBy("tag", "date")
             .agg(F.max("stored").alias("stored"), F.max("arrived").alias("arrived"))
             .withColumn("time", F.greatest("stored", "arrived"))
-            .withColumn("changes", F.col("arrived").isNotNull() | F.lag(ends_later).over(in_order))
-            .withColumn("next_date", F.lead("date").over(in_order))
+            .withColumn("changes", F.col("arrived").isNotNull() | F.lag(ends_later, default=False).over(in_order))
+            .withColumn("changes_next", F.lead("changes").over(in_order))
         )
 
     def _sizes(self) -> dict[str, int]:

@@ -14,7 +14,7 @@ from shopfloor.operators.readings import enrich_readings, normalize_readings, wi
 from shopfloor.operators.registry import with_zone
 from shopfloor.operators.reports import availability_report
 from shopfloor.plans.run_log import RunLog
-from shopfloor.sources.layer import Layer
+from shopfloor.sources.layer import Layer, as_partitioned
 from shopfloor.sources.snapshot import Snapshot
 from shopfloor.workspace import materialize, new_folder
 
@@ -100,7 +100,7 @@ def write_silver(
     bronze: Layer, silver: Layer, thresholds: Thresholds = DEFAULT_THRESHOLDS, zone: str = "UTC"
 ) -> int:
     """Enrich the whole stored bronze into silver, and return the count read back from there."""
-    silver.overwrite_dates(enrich_readings(bronze.read(), thresholds, zone))
+    silver.overwrite_dates(enrich_readings(bronze.read(), thresholds, zone, by_time=True), as_partitioned)
     count = silver.read().count()
     log.info("silver: %d readings", count)
     return count

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.operators import periods
-from shopfloor.operators.episodes import episodes, state_spans
+from shopfloor.operators.episodes import state_spans
 from shopfloor.plans import marts
 from shopfloor.queries.common import EPISODES_SQL, FIGURES_SQL, SPANS_SQL, readings_in
 from shopfloor.sources.tables import read_table
@@ -56,8 +56,8 @@ WEEK_AVAILABILITY_SQL = f"""
 def daily_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each machine's availability per calendar day of its site, and return the stored rows."""
     machines, sites = read_table(spark, data_dir, "machines"), read_table(spark, data_dir, "sites")
-    history = episodes(readings_in(spark, data_dir))
-    return marts.write_daily_availability(history, machines, sites, new_folder(spark, "daily")).read()
+    spans = state_spans(readings_in(spark, data_dir))
+    return marts.write_daily_availability(spans, machines, sites, new_folder(spark, "daily")).read()
 
 
 DAILY_AVAILABILITY_SQL = f"""
@@ -87,7 +87,7 @@ DAILY_AVAILABILITY_SQL = f"""
 def shift_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each machine's availability in each shift of its site."""
     machines, shifts = read_table(spark, data_dir, "machines"), read_table(spark, data_dir, "shift_calendar")
-    return periods.shift_availability(episodes(readings_in(spark, data_dir)), machines, shifts)
+    return periods.shift_availability(state_spans(readings_in(spark, data_dir)), machines, shifts)
 
 
 SHIFT_AVAILABILITY_SQL = f"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.operators import fleet, production
 from shopfloor.operators.availability import machine_tallies
-from shopfloor.operators.episodes import episodes
+from shopfloor.operators.episodes import state_spans
 from shopfloor.queries.common import (
     AVAILABILITY_SQL,
     EPISODES_SQL,
@@ -59,7 +59,7 @@ WORST_MACHINES_SQL = f"""
 
 def line_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Availability of each line, where one stopped machine stops the line."""
-    return fleet.line_availability(episodes(readings_in(spark, data_dir)), read_table(spark, data_dir, "machines"))
+    return fleet.line_availability(state_spans(readings_in(spark, data_dir)), read_table(spark, data_dir, "machines"))
 
 
 LINE_AVAILABILITY_SQL = f"""
@@ -85,7 +85,7 @@ LINE_AVAILABILITY_SQL = f"""
 def order_oee(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overall equipment effectiveness of each closed work order."""
     orders, reports = read_table(spark, data_dir, "work_orders"), read_table(spark, data_dir, "production_reports")
-    return production.order_oee(episodes(readings_in(spark, data_dir)), orders, reports)
+    return production.order_oee(state_spans(readings_in(spark, data_dir)), orders, reports)
 
 
 ORDER_OEE_SQL = f"""
@@ -116,7 +116,7 @@ ORDER_OEE_SQL = f"""
 def downtime_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reasons for measured stopped time, largest first, including what nobody explained."""
     notes = read_table(spark, data_dir, "downtime_notes")
-    return production.downtime_pareto(episodes(readings_in(spark, data_dir)), notes)
+    return production.downtime_pareto(state_spans(readings_in(spark, data_dir)), notes)
 
 
 DOWNTIME_PARETO_SQL = f"""
@@ -138,7 +138,7 @@ DOWNTIME_PARETO_SQL = f"""
 def planned_stop_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Availability that does not blame a machine for its planned stops."""
     notes = read_table(spark, data_dir, "downtime_notes")
-    return production.planned_stop_availability(episodes(readings_in(spark, data_dir)), notes)
+    return production.planned_stop_availability(state_spans(readings_in(spark, data_dir)), notes)
 
 
 PLANNED_STOP_AVAILABILITY_SQL = f"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shopfloor.sources.folder import Folder
-from shopfloor.workspace import materialize_measuring
+from shopfloor.workspace import materialize_measuring, write_intermediate
 
 Arrangement = Callable[[DataFrame], DataFrame]
 
@@ -19,6 +19,11 @@ def gather_dates(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", "date")
 
 
+def as_partitioned(rows: DataFrame) -> DataFrame:
+    """Write rows as they are, which suits rows whose partitions each hold only one or a few dates."""
+    return rows
+
+
 def dates_of(rows: DataFrame) -> list[date]:
     """The distinct values of ``date``: a list that the calendar bounds, however many rows there are."""
     return sorted(row.date for row in rows.select("date").distinct().collect())
@@ -71,13 +76,13 @@ class Layer:
         """The folder of each stored date."""
         return {day: self.folder / f"date={day}" for day in self.dates()}
 
-    def overwrite_dates(self, rows: DataFrame) -> int:
+    def overwrite_dates(self, rows: DataFrame, arrange: Arrangement = gather_dates) -> int:
         """Replace, whole, each date that ``rows`` has, leave the others alone, and return the row count.
 
         If this is interrupted, run it again. Rows that derive from the layer itself need ``update``.
         """
         self.finish_update()
-        return self._write(gather_dates(rows), "overwrite")
+        return self._write(arrange(rows), "overwrite")
 
     def append(self, rows: DataFrame) -> int:
         """Add ``rows`` as new files and return their count."""
@@ -110,7 +115,7 @@ class Layer:
         with self._journal.staging() as staging:
             seen = Observation()
             tracked = rows.select(self.schema.names).observe(seen, F.collect_set("date").alias("dates"))
-            tracked.write.parquet(f"{staging.path}/rows")
+            write_intermediate(tracked, f"{staging.path}/rows")
             if verify is not None:
                 verify(self._scan(f"{staging.path}/rows"))
             update = {

@@ -27,6 +27,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/shopfloor/{purpose}-{uuid.uuid4().hex}"
 
 
+def write_intermediate(rows: DataFrame, path: str) -> None:
+    """Write Parquet that will be read only a few times, for which building dictionaries does not pay."""
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and read them back from the shared folder.
 
@@ -34,7 +39,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     only if it really is small.
     """
     path = new_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    write_intermediate(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
