@@ -35,7 +35,9 @@ _USUAL_RANGE = (0.1, 0.9)
 _FEWEST_FOR_UNREST = 5
 
 
-def anomalous_behavior(readings: DataFrame, machines: DataFrame, stretch: timedelta = timedelta(minutes=2)) -> DataFrame:
+def anomalous_behavior(
+    readings: DataFrame, machines: DataFrame, stretch: timedelta = timedelta(minutes=2)
+) -> DataFrame:
     """One row per machine, unit and stretch of time, with its scores and its strongest ``symptom``.
 
     A score says how many tolerances a trait lies outside its usual range: the machine's own for ``own_score``,

@@ -19,8 +19,9 @@ log = logging.getLogger(__name__)
 
 def train_reason_model(labeled_notes: DataFrame, model_path: str) -> None:
     """Fit naive Bayes to notes that have a ``label``, and store it."""
-    stages = [StringIndexer(inputCol="label", outputCol="label_index"), NaiveBayes(labelCol="label_index", smoothing=0.1)]
-    Pipeline(stages=stages).fit(_with_features(labeled_notes)).write().overwrite().save(model_path)
+    labels = StringIndexer(inputCol="label", outputCol="label_index")
+    classifier = NaiveBayes(labelCol="label_index", smoothing=0.1)
+    Pipeline(stages=[labels, classifier]).fit(_with_features(labeled_notes)).write().overwrite().save(model_path)
 
 
 def suggest_reasons(notes: DataFrame, model_path: str) -> DataFrame:

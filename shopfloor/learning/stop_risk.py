@@ -53,14 +53,14 @@ def stop_examples(readings: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOL
         *[F.lead(name).over(in_order).alias(name) for name in ends],
     )
     ahead = Window.partitionBy("minute", "tag").orderBy(F.desc("start_us"))
-    stops_soon = F.when(F.coalesce(F.col("run_ends_us") > F.col("start_us") + HORIZON_US, F.lit(True)), False).when(
-        F.col("run_ends_us") == F.col("stops_us"), True
-    )
+    ends_soon = F.col("run_ends_us") <= F.col("start_us") + HORIZON_US
+    stops_soon = F.when(ends_soon, F.when(F.col("run_ends_us") == F.col("stops_us"), True)).otherwise(False)
     return (
         points.join(context, ["minute", "tag"])
         .withColumns({name: F.coalesce(earliest.over(ahead), name) for name, earliest in ends.items()})
         .where(F.col("state") == RUNNING)
-        .select("tag", F.timestamp_micros("start_us").alias("time"), "value", "recent_mean", stops_soon.alias("stops_soon"))
+        .withColumns({"time": F.timestamp_micros("start_us"), "stops_soon": stops_soon})
+        .select("tag", "time", "value", "recent_mean", "stops_soon")
     )
 
 

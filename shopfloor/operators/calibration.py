@@ -1,7 +1,7 @@
 """Derive each machine's thresholds and normal level from its own readings.
 
-These statistics are exact, yet never gather a machine's values in one place: values are counted first, and
-the counts are processed in narrow bands of magnitude.
+These statistics are exact, yet never gather a machine's values in one place: values are counted, and the
+counts are processed in narrow bands of magnitude.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,6 +18,8 @@ from shopfloor.operators.cumulative import accumulate
 from shopfloor.operators.timeline import Timeline, length_us
 from shopfloor.workspace import materialize, materialize_measuring
 
+_SERIES = ["tag", "unit"]
+
 # Values have six decimals, so counted in millionths they are whole numbers that compare without rounding.
 _TICKS_PER_UNIT = 1_000_000
 _WHOLE = "decimal(38,0)"
@@ -72,11 +74,12 @@ def threshold_profile(readings: DataFrame, thresholds: Thresholds = DEFAULT_THRE
         F.max(F.when(is_normal, F.col("value"))).alias("longest_normal"),
         F.min(F.when(~is_normal, F.col("value"))).alias("shortest_gap"),
     )
+    of_values = exact_percentiles(readings, ["tag"], {"value_p05": 0.05, "value_p50": 0.5, "value_p95": 0.95})
+    of_intervals = exact_percentiles(intervals, ["tag"], {"interval_p50": 0.5, "interval_p95": 0.95})
     return (
-        exact_percentiles(readings, ["tag"], {"value_p05": 0.05, "value_p50": 0.5, "value_p95": 0.95})
-        .join(exact_percentiles(intervals, ["tag"], {"interval_p50": 0.5, "interval_p95": 0.95}).drop("total"), "tag", "left")
+        of_values.withColumnRenamed("total", "readings")
+        .join(of_intervals.drop("total"), "tag", "left")
         .join(limits, "tag", "left")
-        .withColumnRenamed("total", "readings")
     )
 
 
@@ -88,63 +91,26 @@ def calibrate_value_thresholds(readings: DataFrame, trim_percent: int = 1) -> Da
     threshold travels one way only, to the first split that does not push it further. Running totals give the
     midpoint of every possible split at once, which finds that resting place without iterating.
     """
-    ticks, count = F.col("ticks"), F.col("count")
-    ranked = materialize(
-        accumulate(
-            _tick_counts(readings),
-            ["tag", "unit"],
-            "ticks",
-            _band(ticks / _TICKS_PER_UNIT),
-            sums={"rank": count, "sum": ticks.cast(_WHOLE) * count},
-        ).drop("slice")
-    )
-    sizes = readings.groupBy("tag", "unit").agg(F.count("value").alias("size"))
-    trimmed = _divide(F.col("size") * trim_percent, F.lit(100))
-    sizes = materialize(sizes.select("tag", "unit", trimmed.alias("lower"), (F.col("size") - trimmed).alias("upper")))
-
-    def sum_through(rank: str) -> Column:
-        is_here = F.col(rank).between(F.col("rank") - count, F.col("rank"))
-        return F.max(F.when(is_here, F.col("sum") - ticks.cast(_WHOLE) * (F.col("rank") - F.col(rank))))
-
-    middles = _per_series(
-        ranked.join(sizes, ["tag", "unit"]),
-        skipped=F.max("lower"),
-        skipped_sum=sum_through("lower"),
-        used=F.max(F.col("upper") - F.col("lower")),
-        used_sum=sum_through("upper") - sum_through("lower"),
-    )
-    used, used_sum = F.col("used"), F.col("used_sum")
-    through = (F.col("rank") - F.col("skipped"), F.col("sum") - F.col("skipped_sum"))
-    below = (through[0] - count, through[1] - ticks.cast(_WHOLE) * count)
-
-    def stays_low(low: Column, low_sum: Column) -> Column:
-        """Whether this value is at or below the midpoint of a split; null if a side would be empty."""
-        below_midpoint = _at_most_sum(ticks * 2, low_sum, low, used_sum - low_sum, used - low)
-        return F.when((low > 0) & (low < used), below_midpoint)
-
-    starts_low = ticks.cast(_WHOLE) * used <= used_sum
-    rests = ranked.join(materialize(middles), ["tag", "unit"]).withColumns(
-        {
-            "start": F.when(starts_low, through[0]),
-            "down": F.when(starts_low & stays_low(*through), through[0]),
-            "up": F.when(~starts_low & ~stays_low(*below), below[0]),
-        }
-    )
-    falls = F.max("down") < F.max("start")
-    splits = _per_series(
-        rests,
-        used=F.max(used),
-        used_sum=F.max(used_sum),
-        low=F.when(falls, F.max("down")).otherwise(F.min("up")),
-        low_sum=F.when(falls, F.max_by(through[1], "down")).otherwise(F.min_by(below[1], "up")),
+    ticks, low, low_sum, starts_low = map(F.col, ("ticks", "low", "low_sum", "starts_low"))
+    high, high_sum = F.col("used") - low, F.col("used_sum") - low_sum
+    # A split rests if the value beside it stays on the side where the mean put it.
+    rests = _at_most_sum(ticks * 2, low_sum, low, F.col("high_sum"), high) == starts_low
+    splits = _candidate_splits(readings, trim_percent).withColumn("high_sum", high_sum).withColumn("rests", rests)
+    down, up = F.when(F.col("rests") & starts_low, low), F.when(F.col("rests") & ~starts_low, low)
+    falls = F.max(down) < F.max(F.when(starts_low, low))
+    final = _per_series(
+        splits,
+        used=F.first("used"),
+        used_sum=F.first("used_sum"),
+        low=F.when(falls, F.max(down)).otherwise(F.min(up)),
+        low_sum=F.when(falls, F.max_by(low_sum, down)).otherwise(F.min_by(low_sum, up)),
     )
-    high = used - F.col("low")
-    idle = F.col("low_sum").cast("double") / F.col("low") / _TICKS_PER_UNIT
-    running = (used_sum - F.col("low_sum")).cast("double") / high / _TICKS_PER_UNIT
-    return splits.where(F.col("low").isNotNull()).select(
+    idle = low_sum.cast("double") / low / _TICKS_PER_UNIT
+    running = high_sum.cast("double") / high / _TICKS_PER_UNIT
+    return final.select(
         "tag",
         "unit",
-        used.alias("used_readings"),
+        F.col("used").alias("used_readings"),
         high.alias("running_readings"),
         idle.alias("idle_level"),
         running.alias("running_level"),
@@ -160,34 +126,75 @@ def running_baseline(
     Each pass discards for good the running values more than ``deviations`` standard deviations from the mean
     of those still kept. What is kept is always one range of values, so a pass only has to narrow that range.
     """
-    ticks, count = F.col("ticks"), F.col("count")
     counts = materialize(_tick_counts(readings.where(F.col("value") > thresholds.running_above_value)))
-
-    def describe(rows: DataFrame) -> DataFrame:
-        kept = ticks.between(F.col("from_ticks"), F.col("to_ticks"))
-        high, low = _divide(ticks, F.lit(_SPLIT)), ticks % _SPLIT
-        terms = (ticks, high * high, high * low, low * low)
-        sums = _per_series(
-            rows,
-            running_readings=F.sum(count),
-            kept_readings=sum_if(kept, count),
-            high_outliers=sum_if(ticks > F.col("to_ticks"), count),
-            lowest=F.min(F.when(kept, ticks)),
-            highest=F.max(F.when(kept, ticks)),
-            sums=F.array(*[F.sum(F.when(kept, term.cast(_WHOLE) * count)) for term in terms]),
-        )
-        return sums.withColumn("spread", _spread(deviations)("kept_readings", "sums", "lowest", "highest"))
-
     narrows = (F.col("spread.from_ticks") > F.col("lowest")) | (F.col("spread.to_ticks") < F.col("highest"))
-    limited = counts.withColumns({"from_ticks": ticks, "to_ticks": ticks})
+    limited = counts.withColumns({"from_ticks": F.col("ticks"), "to_ticks": F.col("ticks")})
     for _ in range(max_passes + 1):
-        described, narrowing = materialize_measuring(describe(limited), F.count_if(narrows))
+        described, narrowing = materialize_measuring(_describe_kept(limited, deviations), F.count_if(narrows))
         if narrowing == 0:
             break
-        limited = counts.join(described.select("tag", "unit", "spread.*"), ["tag", "unit"])
-    return described.select(
-        "tag", "unit", "running_readings", "kept_readings", "spread.mean_value", "spread.stddev_value", "high_outliers"
+        limited = counts.join(described.select("tag", "unit", "spread.*"), _SERIES)
+    level = ["spread.mean_value", "spread.stddev_value"]
+    return described.select("tag", "unit", "running_readings", "kept_readings", *level, "high_outliers")
+
+
+def _candidate_splits(readings: DataFrame, trim_percent: int) -> DataFrame:
+    """For each distinct value left after trimming, the split on its side that faces the mean.
+
+    The split puts ``low`` of the ``used`` readings on the low side, which add up to ``low_sum`` of ``used_sum``.
+    ``starts_low`` tells whether the value is at or below the mean.
+    """
+    ticks, count, rank = F.col("ticks"), F.col("count"), F.col("rank")
+    ranked = accumulate(
+        _tick_counts(readings),
+        _SERIES,
+        "ticks",
+        _band(ticks / _TICKS_PER_UNIT),
+        sums={"rank": count, "sum": ticks.cast(_WHOLE) * count},
+    )
+    ranked = materialize(ranked.drop("slice"))
+
+    def sum_of_lowest(how_many: Column) -> Column:
+        """The sum of that many of the series' lowest values, on a row whose own ranks reach that far."""
+        return F.when(how_many.between(rank - count, rank), F.col("sum") - ticks.cast(_WHOLE) * (rank - how_many))
+
+    size = F.count("value")
+    sizes = readings.groupBy(_SERIES).agg(size.alias("size"), _divide(size * trim_percent, F.lit(100)).alias("trim"))
+    trim, used, used_sum = F.col("trim"), F.col("used"), F.col("used_sum")
+    trimmed = _per_series(
+        ranked.join(materialize(sizes), _SERIES),
+        trim=F.first(trim),
+        trimmed_sum=F.max(sum_of_lowest(trim)),
+        used=F.first(F.col("size") - 2 * trim),
+        used_sum=F.max(sum_of_lowest(F.col("size") - trim)) - F.max(sum_of_lowest(trim)),
+    ).withColumn("mean_floor", _divide(used_sum - F.pmod(used_sum, used), used))
+
+    starts_low = ticks <= F.col("mean_floor")
+    split_rank = F.when(starts_low, rank).otherwise(rank - count)
+    return (
+        ranked.join(materialize(trimmed), _SERIES)
+        .withColumns({"starts_low": starts_low, "low": split_rank - trim})
+        .where(F.col("low").between(1, used - 1))
+        .withColumn("low_sum", sum_of_lowest(split_rank) - F.col("trimmed_sum"))
+    )
+
+
+def _describe_kept(counts: DataFrame, deviations: int) -> DataFrame:
+    """Per series, the figures of the values from ``from_ticks`` to ``to_ticks``, and the next ``spread``."""
+    ticks, count = F.col("ticks"), F.col("count")
+    kept = ticks.between(F.col("from_ticks"), F.col("to_ticks"))
+    high, low = _divide(ticks, F.lit(_SPLIT)), ticks % _SPLIT
+    terms = (ticks, high * high, high * low, low * low)
+    sums = _per_series(
+        counts,
+        running_readings=F.sum(count),
+        kept_readings=sum_if(kept, count),
+        high_outliers=sum_if(ticks > F.col("to_ticks"), count),
+        lowest=F.min(F.when(kept, ticks)),
+        highest=F.max(F.when(kept, ticks)),
+        sums=F.array(*[F.sum(F.when(kept, term.cast(_WHOLE) * count)) for term in terms]),
     )
+    return sums.withColumn("spread", _spread(deviations)("kept_readings", "sums", "lowest", "highest"))
 
 
 def _spread(deviations: int):

@@ -1,4 +1,4 @@
-"""Running totals, as-of lookups and row numbers over groups of any size."""
+"""Running totals, as-of lookups and row numbering that stay parallel however large one group is."""
 
 from collections.abc import Mapping, Sequence
 
@@ -80,6 +80,15 @@ def as_of(questions: DataFrame, facts: DataFrame, slice_by: Column | None = None
     return questions.join(answers, ["tag", "at_us"], "left")
 
 
+def repeat_rows(rows: DataFrame, times: Column, chunk_rows: int = 100_000) -> DataFrame:
+    """Each row ``times`` times, at least once, numbered from 0 as ``repetition``. Tasks share large counts."""
+    chunks = rows.withColumn("_done", F.explode(F.sequence(F.lit(0), times - 1, F.lit(chunk_rows))))
+    # The chunks are tiny until they are expanded, so left to itself Spark would merge them into one task.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbers = F.sequence("_done", F.least(times, F.col("_done") + chunk_rows) - 1)
+    return chunks.repartition(tasks, *chunks.columns).withColumn("repetition", F.explode(numbers)).drop("_done")
+
+
 def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Put a ``position`` from 1 in ascending ``order`` before the columns of ``rows``.
 

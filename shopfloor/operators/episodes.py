@@ -8,7 +8,7 @@ Spans are far fewer than readings, and worth storing if many reports need them.
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.clock import as_micros, seconds
@@ -16,6 +16,7 @@ from shopfloor.functions.rules import span_state, status_of
 from shopfloor.model import DEFAULT_THRESHOLDS, GAP, RUNNING, STOPPED, Thresholds
 from shopfloor.operators.cumulative import accumulate
 from shopfloor.operators.timeline import Timeline, length_us, within_slice
+from shopfloor.workspace import materialize
 
 
 def state_spans(readings: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
@@ -116,7 +117,7 @@ def long_stoppages(
     relevant = spans.where(stopped | (F.col("next_state") == STOPPED))
     # A stoppage starts where the last other span ended, or else where the history starts.
     tracked = accumulate(
-        relevant.select("tag", "slice", "start_us", "end_us", "state"),
+        materialize(relevant.select("tag", "slice", "start_us", "end_us", "state")),
         ["tag"],
         "start_us",
         F.col("slice"),

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.functions.clock import floor_to, seconds
+from shopfloor.functions.clock import SECOND, floor_to, seconds
 from shopfloor.functions.rules import availability_percent, live_status, running_share, state_sums
 from shopfloor.functions.text import tidy_reason
 from shopfloor.model import DEFAULT_THRESHOLDS, NO_DATA, RUNNING, STOPPED, Thresholds
-from shopfloor.operators.cumulative import accumulate, as_of, event_slice, with_position
+from shopfloor.operators.cumulative import accumulate, as_of
 from shopfloor.operators.intervals import edges, read_meters, time_within, top_cover
 from shopfloor.operators.timeline import Timeline, length_us
 from shopfloor.workspace import materialize, materialize_measuring
@@ -117,8 +117,13 @@ def downtime_pareto(spans: DataFrame, notes: DataFrame) -> DataFrame:
         F.sum(lost_us).cast("double"),
     )
     # Reasons are free text, so there may be as many as there are notes.
-    ranked = with_position(reasons.withColumn("largest_first", -lost_us), ["largest_first", "reason"])
-    summed = accumulate(ranked, [], "position", floor_to("position", 100_000), sums={"so_far_us": lost_us})
+    summed = accumulate(
+        reasons.withColumn("largest_first", F.struct(-lost_us, "reason")),
+        [],
+        "largest_first",
+        floor_to(-lost_us, SECOND),
+        sums={"position": F.lit(1), "so_far_us": lost_us},
+    )
     return summed.select(
         "reason",
         F.col("position").cast("int"),
@@ -162,15 +167,15 @@ def production_verdicts(
     tagged = reports_with_tag(reports, orders)
     until_us = F.unix_micros("reported_at")
     ends = edges(tagged.withColumns({"start_us": until_us - thresholds.gap_us - 1, "end_us": until_us}))
-    heard = readings.groupBy("tag", F.unix_micros("time").alias("at_us")).agg(
-        F.count("*").alias("rows"), F.count_if(F.col("value") > thresholds.running_above_value).alias("above")
-    )
+    above = (F.col("value") > thresholds.running_above_value).alias("above")
+    timeline = Timeline(readings.select("tag", "time", above))
+    heard = timeline.counted().select("tag", F.unix_micros("time").alias("at_us"), "above", "copies")
     counted = accumulate(
         heard.unionByName(ends.select("tag", "at_us").dropna().distinct(), allowMissingColumns=True),
         ["tag"],
         "at_us",
-        event_slice("at_us"),
-        sums={"readings": F.col("rows"), "running_readings": F.col("above")},
+        timeline.slice_of(F.col("at_us")),
+        sums={"readings": F.col("copies"), "running_readings": F.when(F.col("above"), F.col("copies"))},
     )
     counts = [
         F.coalesce(F.sum(-F.col("step") * F.col(name)), F.lit(0)).alias(name)
@@ -178,7 +183,7 @@ def production_verdicts(
     ]
     verdict = F.when(F.col("running_readings") > 0, RUNNING).when(F.col("readings") > 0, STOPPED)
     return (
-        ends.join(counted.where(F.col("rows").isNull()), ["tag", "at_us"], "left")
+        ends.join(counted.where(F.col("copies").isNull()), ["tag", "at_us"], "left")
         .groupBy("report_id", "reported_at", "tag")
         .agg(*counts)
         .withColumn("verdict", verdict.otherwise(NO_DATA))

@@ -108,6 +108,32 @@ def hysteresis_availability(
     plain threshold decides. Each slice is summed up on its own, setting aside the time that depends on the
     state it inherits. A pass over a machine's slices then settles that time.
     """
+    in_order = Window.partitionBy("tag").orderBy("slice")
+    adjoins, entering, inherited_us = F.col("adjoins"), F.col("entering"), F.col("inherited_us")
+    fresh_start = F.when(~adjoins, F.col("first_plain"))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    left_in = F.last(F.coalesce("last_running", fresh_start), ignorenulls=True).over(earlier)
+    changes_at_once = adjoins & (F.col("first_decided") != entering)
+    changes_later = F.col("after_inherited") != entering
+    return (
+        _hysteresis_slices(readings, thresholds, margin)
+        .withColumn("adjoins", F.lag("last_observed", default=False).over(in_order))
+        .withColumn("entering", F.coalesce(fresh_start, left_in))
+        .groupBy("tag")
+        .agg(
+            F.sum("points").alias("points"),
+            (F.sum("running_us") + sum_if(entering, inherited_us)).alias("running_us"),
+            (F.sum("stopped_us") + sum_if(~entering, inherited_us)).alias("stopped_us"),
+            F.sum("gap_us").alias("gap_us"),
+            (F.sum("changes") + F.count_if(changes_at_once | changes_later)).alias("state_changes"),
+        )
+        .where(F.col("points") > 1)
+        .select("tag", *availability_columns(), "state_changes")
+    )
+
+
+def _hysteresis_slices(readings: DataFrame, thresholds: Thresholds, margin: float) -> DataFrame:
+    """One summary per slice. States are true for running, and null until a point in the slice decides one."""
     value, limit = F.col("value"), thresholds.running_above_value
     in_slice = within_slice("time", "value")
     observed, running = F.col("observed"), F.col("running")
@@ -125,7 +151,7 @@ def hysteresis_availability(
         .withColumn("running", F.last("decided", ignorenulls=True).over(so_far))
         .withColumn("was_running", F.lag("running").over(in_slice))
     )
-    slices = points.groupBy("slice", "tag").agg(
+    return points.groupBy("slice", "tag").agg(
         F.count("*").alias("points"),
         sum_if(observed & running, length_us()).alias("running_us"),
         sum_if(observed & ~running, length_us()).alias("stopped_us"),
@@ -139,27 +165,6 @@ def hysteresis_availability(
         F.max_by("observed", "time").alias("last_observed"),
     )
 
-    in_order = Window.partitionBy("tag").orderBy("slice")
-    adjoins, entering = F.col("adjoins"), F.col("entering")
-    fresh_start = F.when(~adjoins, F.col("first_plain"))
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    left_in = F.last(F.coalesce("last_running", fresh_start), ignorenulls=True).over(earlier)
-    changes_on_entry = (adjoins & (F.col("first_decided") != entering)) | (F.col("after_inherited") != entering)
-    return (
-        slices.withColumn("adjoins", F.lag("last_observed", default=False).over(in_order))
-        .withColumn("entering", F.coalesce(fresh_start, left_in))
-        .groupBy("tag")
-        .agg(
-            F.sum("points").alias("points"),
-            (F.sum("running_us") + sum_if(entering, F.col("inherited_us"))).alias("running_us"),
-            (F.sum("stopped_us") + sum_if(~entering, F.col("inherited_us"))).alias("stopped_us"),
-            F.sum("gap_us").alias("gap_us"),
-            (F.sum("changes") + F.count_if(changes_on_entry)).alias("state_changes"),
-        )
-        .where(F.col("points") > 1)
-        .select("tag", *availability_columns(), "state_changes")
-    )
-
 
 def _settings(changes: DataFrame, defaults: Thresholds) -> DataFrame:
     """The last entry made for each tag and ``time``, a null threshold meaning the default."""

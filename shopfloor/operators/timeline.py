@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shopfloor.functions.clock import HOUR, SECOND, floor_to
+from shopfloor.operators.cumulative import repeat_rows
 
 WIDE_SLICE_US = HOUR
 NARROW_SLICE_US = 10 * SECOND
@@ -56,6 +57,14 @@ class Timeline:
         """
         return self._sliced(F.max)
 
+    def counted(self) -> DataFrame:
+        """Readings with the number of identical ``copies`` that each stands for. None that differs is lost."""
+        rows = self.readings.withColumn("copies", F.lit(1).cast("long"))
+        if not self.crowded_tags:
+            return rows
+        merged = rows.where(self._is_crowded()).groupBy(self.readings.columns).agg(F.sum("copies").alias("copies"))
+        return rows.where(~self._is_crowded()).unionByName(merged)
+
     def steps(self, **in_slice: Column) -> DataFrame:
         """``sliced`` plus ``start_us`` and ``end_us``, the next reading's time or null if there is none.
 
@@ -159,18 +168,9 @@ class Timeline:
         kept = self._one_per_instant(F.max if forward else F.min).withColumn("copies", F.lit(-1))
         crowded = self.readings.where(self._is_crowded()).withColumn("copies", F.lit(1))
         folded = crowded.unionByName(kept).groupBy(*columns).agg(F.sum("copies").alias("copies"))
-        restored = self._repeat(folded.where(F.col("copies") > 0))
+        restored = repeat_rows(folded.where(F.col("copies") > 0), F.col("copies"), self._slice_rows)
         return paired.unionByName(restored.select(*columns, F.unix_micros("time").alias(name)))
 
-    def _repeat(self, rows: DataFrame) -> DataFrame:
-        """Each row ``copies`` times, in chunks of a slice's size that are spread over tasks."""
-        chunk = F.lit(self._slice_rows)
-        chunks = rows.withColumn("_done", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, chunk)))
-        size = F.least(F.col("copies") - F.col("_done"), chunk)
-        # The chunks are tiny until they are expanded, so left to itself Spark would merge them into one task.
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return chunks.repartition(tasks, *chunks.columns).withColumn("_copy", F.explode(F.sequence(F.lit(1), size)))
-
 
 def within_slice(*order: Column | str) -> WindowSpec:
     """A window over one tag's rows in one slice. On a timeline's output it needs no further shuffle."""

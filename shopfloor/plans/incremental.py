@@ -8,7 +8,7 @@ import logging
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.clock import as_micros, calendar_date, instant
@@ -20,7 +20,7 @@ from shopfloor.operators.readings import (
     normalize_readings,
     with_partition_date,
 )
-from shopfloor.sources.layer import Layer, dates_of
+from shopfloor.sources.layer import Layer
 from shopfloor.sources.snapshot import Snapshot
 from shopfloor.workspace import materialize, materialize_measuring
 
@@ -190,21 +190,20 @@ class MergedReadings:
         """Upsert a load. For each key the greatest (batch_no, arrival_id) wins, in whatever order they come."""
         candidate = F.struct("batch_no", "arrival_id", "value", "unit")
         arrived = with_partition_date(normalize_readings(arrivals, "batch_no", "arrival_id"))
-        winners = arrived.groupBy("time", "tag", "date").agg(F.max(candidate).alias("arrived"))
-        stored = self.layer.read_dates(dates_of(arrived)).withColumn("stored", candidate)
-        changes = Observation()
+        key = ["time", "tag", "date"]
+        winners = arrived.groupBy(key).agg(F.max(candidate).alias("arrived"))
+        winners, dates = materialize_measuring(winners, F.collect_set("date"))
+        stored = self.layer.read_dates(dates)
+        # Unlike a full outer join, these joins leave the stored rows unshuffled while the load is small.
+        contested = stored.join(winners, key, "left_semi").withColumn("stored", candidate)
         differs = F.struct("winner.value", "winner.unit") != F.struct("stored.value", "stored.unit")
-        merged = (
-            stored.join(winners, ["time", "tag", "date"], "full")
-            .withColumn("winner", F.greatest("stored", "arrived"))
-            .observe(
-                changes,
-                F.count_if(F.col("stored").isNull()).alias("inserted"),
-                F.count_if(F.col("stored").isNotNull() & differs).alias("updated"),
-            )
+        decided, changes = materialize_measuring(
+            winners.join(contested, key, "left").withColumn("winner", F.greatest("stored", "arrived")),
+            F.array(F.count_if(F.col("stored").isNull()), F.count_if(F.col("stored").isNotNull() & differs)),
         )
-        self.layer.update(merged.select("time", "tag", "winner.*", "original", "date"))
-        counts = MergeCounts(**changes.get)
+        kept = stored.join(winners, key, "left_anti")
+        self.layer.update(kept.unionByName(decided.select(*key, "winner.*", "original")))
+        counts = MergeCounts(*changes)
         log.info("merged a load: %d inserted, %d updated", counts.inserted, counts.updated)
         return counts
 

@@ -4,6 +4,8 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from shopfloor.operators.reports import availability_report
 from shopfloor.plans.run_log import RunLog
 from shopfloor.sources.layer import Layer, as_partitioned
 from shopfloor.sources.snapshot import Snapshot
+from shopfloor.sources.tables import SourceError
 from shopfloor.workspace import materialize, new_folder
 
 LOCAL_BRONZE_SCHEMA = f"time_zone STRING, {BRONZE_SCHEMA}"
@@ -65,10 +68,7 @@ def refresh(
     a function, the source is not even contacted once bronze is done.
     """
     run = RunLog(lake.spark, run_log_path or new_folder(lake.spark, "run-log"))
-    readings = None
-    if "bronze" not in run.finished:
-        # An unreachable source or a missing column fails here, before anything is written.
-        readings = normalize_readings(source if isinstance(source, DataFrame) else source())
+    readings = None if "bronze" in run.finished else _open_source(source)
     bronze = run.run("bronze", lambda: write_bronze(readings, lake.bronze, zone))
     lake.silver.folder.create()
     if bronze == 0:
@@ -145,3 +145,13 @@ def layer_counts(lake: Lake) -> DataFrame:
         rows.agg(F.lit(name).alias("layer"), F.count("*").alias("row_count")) for name, rows in layers.items()
     )
     return bronze_count.union(silver_count).union(gold_count)
+
+
+def _open_source(source: DataFrame | Callable[[], DataFrame]) -> DataFrame:
+    """The source's readings, after trying one, so that a bad source fails before anything is written."""
+    try:
+        readings = normalize_readings(source if isinstance(source, DataFrame) else source())
+        readings.head()
+    except (Py4JJavaError, PySparkException) as error:
+        raise SourceError("The source cannot be read as time, tag, value and unit") from error
+    return readings

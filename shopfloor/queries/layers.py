@@ -162,8 +162,7 @@ DASHBOARD_CONTENTS_SQL = f"""
 
 def audit_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates of silver that are out of date once the arrivals have landed in bronze."""
-    lake = lake_with_silver(spark, data_dir)
-    lake.bronze.append(with_partition_date(normalize_readings(read_table(spark, data_dir, "reading_arrivals"))))
+    lake = _lake_with_later_bronze(spark, data_dir)
     return maintenance.audit_silver(lake.bronze, lake.silver)
 
 
@@ -183,6 +182,13 @@ SILVER_AUDIT_SQL = f"""
 """
 
 
+def repair_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver once the arrivals have landed in bronze and the dates that they outdated have been rebuilt."""
+    lake = _lake_with_later_bronze(spark, data_dir)
+    maintenance.repair_silver(lake.bronze, lake.silver)
+    return lake.silver.read()
+
+
 def compact_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each load of arrivals to bronze, compact it, and sum up every date with its file counts."""
     bronze = lake_with_bronze(spark, data_dir).bronze
@@ -194,5 +200,18 @@ def compact_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.read().groupBy("date").agg(*sizes, *_time_extent()).join(files, "date")
 
 
+COMPACTED_DATES_SQL = f"""
+    SELECT {UTC_DATE_SQL} AS date, count(*) AS row_count, count(DISTINCT tag) AS tags,
+           min(time) AS first_time, max(time) AS last_time
+    FROM ({LATER_SOURCE_SQL}) GROUP BY ALL
+"""
+
+
+def _lake_with_later_bronze(spark: SparkSession, data_dir: str) -> refresh.Lake:
+    lake = lake_with_silver(spark, data_dir)
+    lake.bronze.append(with_partition_date(normalize_readings(read_table(spark, data_dir, "reading_arrivals"))))
+    return lake
+
+
 def _time_extent() -> list[Column]:
     return [F.min("time").alias("first_time"), F.max("time").alias("last_time")]

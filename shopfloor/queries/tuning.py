@@ -87,7 +87,8 @@ def hysteresis_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 HYSTERESIS_AVAILABILITY_SQL = f"""
     WITH decided AS (
-        SELECT *, coalesce(start_us - lag(start_us) OVER (PARTITION BY tag ORDER BY start_us) <= 30e6, false) AS adjoins,
+        SELECT *, coalesce(start_us - lag(start_us) OVER (PARTITION BY tag ORDER BY start_us) <= 30e6, false)
+                      AS adjoins,
                if(value > 42 OR value <= 38 OR NOT adjoins, if(value > 40, 'running', 'stopped'), NULL) AS decision
         FROM ({POINTS_SQL})
     ),

@@ -1,8 +1,10 @@
 """The text files that collectors write while the database is out of reach: ``time;tag;value;unit``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopfloor.operators.cumulative import with_position
+
 OK = "ok"
 
 HEADER = "time;tag;value;unit"
@@ -16,6 +18,18 @@ TIME_PATTERN = (
 VALUE_PATTERN = r"^-?\d{1,12}(\.\d{1,6})?\z"
 
 
+def read_spool_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of all files below ``path``, with a ``spool_id`` that rises by file name and then by line."""
+    lines = spark.read.option("recursiveFileLookup", True).text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        F.col("value").alias("raw_text"),
+    )
+    numbered = with_position(lines, ["file_name", "block", "line"])
+    return numbered.select(F.col("position").alias("spool_id"), "file_name", "raw_text")
+
+
 def parse_spool(lines: DataFrame) -> DataFrame:
     """Add ``outcome`` and the four reading columns to lines that have ``raw_text``.
 

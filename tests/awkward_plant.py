@@ -113,10 +113,9 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
 
     arrived = [(moment(), some_tag(), rng.choice(VALUES), "C") for _ in range(60)]
     arrived += [(time, tag, rng.choice([value, 44]), unit) for time, tag, value, unit in rng.sample(source, 30)]
-    arrived += [
-        (newest + timedelta(minutes=rng.choice([-60, -10, 0, 0, 10, 50, 60])), rng.choice([BUSY, "ONCE", "NEW"]), v, "C")
-        for v in rng.choices([25, 55], k=40)
-    ]
+    for value in rng.choices([25, 55], k=40):
+        time = newest + timedelta(minutes=rng.choice([-60, -10, 0, 0, 10, 50, 60]))
+        arrived.append((time, rng.choice([BUSY, "ONCE", "NEW"]), value, "C"))
     ids = rng.sample(range(1000), len(arrived))
 
     orders = [
@@ -126,6 +125,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     quantities = [None, -5, 0, 3, 2**31 - 1]
     reports = [(n, rng.randrange(55), moment(), rng.choice(quantities), rng.choice(quantities)) for n in range(150)]
     reasons = [None, "", " ", "jam", " JAM ", "Overheat", "cleaning", "unreported", "ÉTAPE"]
+    planned = [None, False, True]
     spooled = [f"{time.isoformat()};{tag};{value};{unit}" for time, tag, value, unit in arrived[:90]]
     return {
         "sensor_readings": source,
@@ -140,10 +140,12 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "work_orders": orders,
         "production_reports": reports + rng.choices(reports, k=40),
         "downtime_notes": [
-            (n, some_tag(), start := moment(), later(start), rng.choice(reasons), rng.choice([None, False, True]), remark)
+            (n, some_tag(), start := moment(), later(start), rng.choice(reasons), rng.choice(planned), remark)
             for n, remark in enumerate(rng.choices([None, " ", "belt JAM", "quente demais"], k=70))
         ],
-        "shift_calendar": [(n, rng.choice([1, 2, 99]), "early", start := moment(), later(start) or start) for n in range(30)],
+        "shift_calendar": [
+            (n, rng.choice([1, 2, 99]), "early", start := moment(), later(start) or start) for n in range(30)
+        ],
         "events": [
             (n // 2, rng.choice([None, *[moment()] * 5]), rng.choice([None, 1, 2, -3]), "view", value, None)
             for n, value in enumerate(rng.choices([None, float("nan"), 40.0, 55.0, 20.0], k=300))

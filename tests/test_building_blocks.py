@@ -76,7 +76,7 @@ def test_as_of_never_looks_ahead_and_keeps_every_question(spark):
 def test_positions_run_on_across_partitions_and_through_equal_rows(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    values = session.range(3000, numPartitions=6).select(F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(7).alias("v"))
+    values = session.range(3000, numPartitions=6).selectExpr("if(id % 3 > 0, id, 7) AS v")
     expected = sorted(n if n % 3 else 7 for n in range(3000))
     assert sorted_rows(with_position(values, ["v"])) == list(enumerate(expected, start=1))
 
@@ -92,7 +92,8 @@ def test_top_cover_gives_each_index_its_greatest_claim(spark):
 def test_roots_are_found_at_the_end_of_a_long_chain(spark):
     links = [(n, n - 1) for n in range(1, 40)] + [(101, 100), (102, 100)]
     found = follow_to_roots(frame(spark, "node BIGINT, parent BIGINT", links))
-    assert sorted_rows(found, "node", "root", "depth") == [(n, 0, n) for n in range(1, 40)] + [(101, 100, 1), (102, 100, 1)]
+    expected = [(n, 0, n) for n in range(1, 40)] + [(101, 100, 1), (102, 100, 1)]
+    assert sorted_rows(found, "node", "root", "depth") == expected
 
 
 def test_components_of_a_chain_a_star_and_a_loop(spark):

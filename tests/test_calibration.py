@@ -44,7 +44,8 @@ def knife_edge_plant(tmp_path_factory):
         "slow to settle": [round(rng.expovariate(0.1), 1) for _ in range(1000)],
         "slow downwards": [round(90 - rng.expovariate(0.1), 1) for _ in range(1000)],
     }
-    shapes |= {f"coarse {n}": rng.choices([-3, 0, 41, 42, 43, 44, 47, 60], k=rng.choice([3, 5, 12, 230])) for n in range(200)}
+    for number in range(200):
+        shapes[f"coarse {number}"] = rng.choices([-3, 0, 41, 42, 43, 44, 47, 60], k=rng.choice([3, 5, 12, 230]))
     rows = [(NOON, tag, value, "C") for tag, values in shapes.items() for value in values]
     return write_tables(tmp_path_factory.mktemp("knife-edge"), sensor_readings=rows)
 

@@ -3,7 +3,7 @@
 import pytest
 
 from shopfloor.queries import common, history, layers, loads, plant, steps, stoppages, tuning, views
-from tests.parity import Comparisons
+from tests.parity import Comparisons, assert_matches_sql
 
 CASES = [
     (history.availability_in_range, history.WEEK_AVAILABILITY_SQL),
@@ -22,6 +22,7 @@ CASES = [
     (layers.layer_counts, layers.LAYER_COUNTS_SQL),
     (layers.bronze_by_local_date, layers.LOCAL_BRONZE_SQL),
     (layers.audit_silver, layers.SILVER_AUDIT_SQL),
+    (layers.repair_silver, loads.LATER_SILVER_SQL),
     (loads.incremental_bronze, loads.INCREMENTAL_BRONZE_SQL),
     (loads.incremental_silver, loads.LATER_SILVER_SQL),
     (loads.incremental_availability, loads.LATER_AVAILABILITY_SQL),
@@ -85,3 +86,11 @@ CASES = [
 @pytest.mark.parametrize(("query", "sql"), CASES, ids=[query.__name__ for query, _ in CASES])
 def test_query_matches_its_sql(comparisons, request, query, sql, scenario):
     comparisons.check(request.node)
+
+
+@pytest.mark.parametrize("scenario", Comparisons.SCENARIOS)
+def test_compaction_leaves_the_same_rows_in_one_file_per_small_date(request, scenario):
+    spark, data_dir = map(request.getfixturevalue, Comparisons.SCENARIOS[scenario])
+    dates = layers.compact_layer(spark, data_dir)
+    assert_matches_sql(dates.drop("files_before", "files_after"), data_dir, layers.COMPACTED_DATES_SQL)
+    assert dates.where("files_after != 1 OR files_before < 1").isEmpty()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.model import READING_COLUMNS
 from shopfloor.sources.database import DatabaseSource
-from shopfloor.sources.spool import parse_spool
+from shopfloor.sources.spool import parse_spool, read_spool_files
 from shopfloor.sources.tables import SourceError, check_filled, read_source_files
 from tests.builders import DAY, at, readings, rows_of, series, sorted_rows, table
 
@@ -62,8 +62,8 @@ def test_all_missing_settings_are_named():
 
 def test_settings_come_from_the_environment_and_the_password_is_not_shown():
     # Made-up connection settings.
-    settings = {"DB_HOST": "db.example", "DB_PORT": "5432", "DB_NAME": "plant", "DB_USER": "u", "DB_PASSWORD": "made-up"}
-    source = DatabaseSource.from_environment(settings)
+    server = {"DB_HOST": "db.example", "DB_PORT": "5432", "DB_NAME": "plant"}
+    source = DatabaseSource.from_environment(server | {"DB_USER": "app", "DB_PASSWORD": "made-up"})
     assert source.url == "jdbc:postgresql://db.example:5432/plant"
     assert "made-up" not in repr(source)
 
@@ -95,3 +95,13 @@ def test_a_spool_line_gets_its_first_fault(spark):
     parsed = parse_spool(table(spark, "spool_lines", [(n, "file", text) for n, text in enumerate(lines)]))
     expected = [outcome + (None,) * (5 - len(outcome)) for outcome in lines.values()]
     assert rows_of(parsed.orderBy("spool_id"), "outcome", *READING_COLUMNS) == expected
+
+
+def test_spool_lines_are_numbered_in_order_even_if_files_are_split(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    (tmp_path / "a").mkdir()
+    (tmp_path / "a" / "1.txt").write_text("".join(f"{number}\n" for number in range(1, 400)))
+    (tmp_path / "b.txt").write_text("400\r\n401")
+    lines = sorted_rows(read_spool_files(session, str(tmp_path)), "spool_id", "raw_text")
+    assert lines == [(number, str(number)) for number in range(1, 402)]

@@ -9,8 +9,8 @@ import pytest
 from shopfloor.operators.availability import availability
 from shopfloor.operators.episodes import long_stoppages
 from shopfloor.operators.readings import classify_status, enrich_readings
-from shopfloor.sources.snapshot import Snapshot
 from shopfloor.sources.layer import Layer
+from shopfloor.sources.snapshot import Snapshot
 from shopfloor.sources.tables import TABLE_SCHEMAS
 from shopfloor.streaming.alerts import ProductionCheck, SilenceAlerts, StoppageAlerts
 from shopfloor.streaming.boards import LineActivity, MachineStatus, MinuteMeans
@@ -67,7 +67,8 @@ def test_a_shuffled_feed_with_a_crash_ends_like_the_batch_job(spark, sensors, pa
     rows = series((-3 * DAY, 55), (1190, 25), tag="back after days")
     for machine in range(12):
         seconds = [second for second in range(0, 1200, 10) if rng.random() < 0.8]
-        rows += series(*[(s, 25 if (s + 20 * machine) % 240 < 150 else 55) for s in seconds + seconds[::9]], tag=f"M{machine}")
+        points = [(second, 25 if (second + 20 * machine) % 240 < 150 else 55) for second in seconds + seconds[::9]]
+        rows += series(*points, tag=f"M{machine}")
     arriving = sorted(rows, key=lambda row: row[0] + timedelta(seconds=rng.choice([0, 30, 60])))
     third = len(rows) // 3
 

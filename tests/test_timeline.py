@@ -17,7 +17,7 @@ BEFORE_1970 = -21_000 * DAY
 
 READINGS = st.lists(
     st.tuples(
-        st.builds(lambda edge, step: at(edge + step * 10), st.sampled_from([0, HOUR, 9 * DAY, BEFORE_1970]), st.integers(-4, 4)),
+        st.sampled_from([at(edge + step) for edge in (0, HOUR, 9 * DAY, BEFORE_1970) for step in range(-40, 50, 10)]),
         st.sampled_from(["a", "A", ""]),
         st.sampled_from([25.0, 40.0, 55.0]),
         st.sampled_from(["C", ""]),
