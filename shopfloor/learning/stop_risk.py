@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shopfloor.functions.clock import MINUTE, as_micros, floor_to, instant
 from shopfloor.functions.rules import span_state
 from shopfloor.model import DEFAULT_THRESHOLDS, RUNNING, STOPPED, Thresholds
+from shopfloor.operators.registry import look_up
 from shopfloor.operators.timeline import Timeline, length_us
 from shopfloor.sources.folder import Folder
 from shopfloor.workspace import materialize
@@ -108,7 +109,7 @@ class StopRiskModel:
         return self.folder.spark.read.schema(schema).parquet(f"{self.folder.path}/machines")
 
     def _profiled(self, examples: DataFrame) -> DataFrame:
-        return examples.join(self._profiles(), "tag", "left")
+        return look_up(examples, self._profiles(), how="left")
 
     def _steps(self, base_rate: float) -> dict[str, Column]:
         value = F.col("value")

@@ -4,7 +4,7 @@ These statistics are exact, yet never gather a machine's values in one place: va
 counts are processed in narrow bands of magnitude.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from math import isqrt, sqrt
 
 import pandas as pd
@@ -15,6 +15,7 @@ from shopfloor.functions.clock import seconds
 from shopfloor.functions.rules import sum_if
 from shopfloor.model import DEFAULT_THRESHOLDS, Thresholds
 from shopfloor.operators.cumulative import accumulate
+from shopfloor.operators.registry import look_up
 from shopfloor.operators.timeline import Timeline, length_us
 from shopfloor.workspace import materialize, materialize_measuring
 
@@ -49,10 +50,10 @@ def exact_percentiles(samples: DataFrame, keys: Sequence[str], fractions: Mappin
         .where(F.greatest(*[holds for place in places.values() for holds in around(place)]))
         .drop("count")
     )
-    in_band = F.sum("count").over(Window.partitionBy("band", *keys).orderBy("value")) - F.col("count")
+    in_band = F.sum("count").over(Window.partitionBy("before", *keys).orderBy("value")) - F.col("count")
     ranked = (
-        banded.join(materialize(bands), ["band", *keys])
-        .groupBy("band", *keys, "before", "total", "value")
+        look_up(banded, materialize(bands), ["band", *keys])
+        .groupBy("before", *keys, "total", "value")
         .count()
         .withColumn("before", F.col("before") + in_band)
     )
@@ -98,12 +99,11 @@ def calibrate_value_thresholds(readings: DataFrame, trim_percent: int = 1) -> Da
     splits = _candidate_splits(readings, trim_percent).withColumn("high_sum", high_sum).withColumn("rests", rests)
     down, up = F.when(F.col("rests") & starts_low, low), F.when(F.col("rests") & ~starts_low, low)
     falls = F.max(down) < F.max(F.when(starts_low, low))
-    final = _per_series(
-        splits,
-        used=F.first("used"),
-        used_sum=F.first("used_sum"),
-        low=F.when(falls, F.max(down)).otherwise(F.min(up)),
-        low_sum=F.when(falls, F.max_by(low_sum, down)).otherwise(F.min_by(low_sum, up)),
+    final = splits.groupBy(_SERIES).agg(
+        F.first("used").alias("used"),
+        F.first("used_sum").alias("used_sum"),
+        F.when(falls, F.max(down)).otherwise(F.min(up)).alias("low"),
+        F.when(falls, F.max_by(low_sum, down)).otherwise(F.min_by(low_sum, up)).alias("low_sum"),
     )
     idle = low_sum.cast("double") / low / _TICKS_PER_UNIT
     running = high_sum.cast("double") / high / _TICKS_PER_UNIT
@@ -133,7 +133,7 @@ def running_baseline(
         described, narrowing = materialize_measuring(_describe_kept(limited, deviations), F.count_if(narrows))
         if narrowing == 0:
             break
-        limited = counts.join(described.select("tag", "unit", "spread.*"), _SERIES)
+        limited = look_up(counts, described.select(*_SERIES, "spread.*"), _SERIES)
     level = ["spread.mean_value", "spread.stddev_value"]
     return described.select("tag", "unit", "running_readings", "kept_readings", *level, "high_outliers")
 
@@ -161,18 +161,20 @@ def _candidate_splits(readings: DataFrame, trim_percent: int) -> DataFrame:
     size = F.count("value")
     sizes = readings.groupBy(_SERIES).agg(size.alias("size"), _divide(size * trim_percent, F.lit(100)).alias("trim"))
     trim, used, used_sum = F.col("trim"), F.col("used"), F.col("used_sum")
-    trimmed = _per_series(
-        ranked.join(materialize(sizes), _SERIES),
-        trim=F.first(trim),
-        trimmed_sum=F.max(sum_of_lowest(trim)),
-        used=F.first(F.col("size") - 2 * trim),
-        used_sum=F.max(sum_of_lowest(F.col("size") - trim)) - F.max(sum_of_lowest(trim)),
-    ).withColumn("mean_floor", _divide(used_sum - F.pmod(used_sum, used), used))
+    trimmed = (
+        look_up(ranked, materialize(sizes), _SERIES)
+        .groupBy(*_SERIES, trim, (F.col("size") - 2 * trim).alias("used"))
+        .agg(
+            F.max(sum_of_lowest(trim)).alias("trimmed_sum"),
+            (F.max(sum_of_lowest(F.col("size") - trim)) - F.max(sum_of_lowest(trim))).alias("used_sum"),
+        )
+        .withColumn("mean_floor", _divide(used_sum - F.pmod(used_sum, used), used))
+    )
 
     starts_low = ticks <= F.col("mean_floor")
     split_rank = F.when(starts_low, rank).otherwise(rank - count)
     return (
-        ranked.join(materialize(trimmed), _SERIES)
+        look_up(ranked, materialize(trimmed), _SERIES)
         .withColumns({"starts_low": starts_low, "low": split_rank - trim})
         .where(F.col("low").between(1, used - 1))
         .withColumn("low_sum", sum_of_lowest(split_rank) - F.col("trimmed_sum"))
@@ -185,19 +187,18 @@ def _describe_kept(counts: DataFrame, deviations: int) -> DataFrame:
     kept = ticks.between(F.col("from_ticks"), F.col("to_ticks"))
     high, low = _divide(ticks, F.lit(_SPLIT)), ticks % _SPLIT
     terms = (ticks, high * high, high * low, low * low)
-    sums = _per_series(
-        counts,
-        running_readings=F.sum(count),
-        kept_readings=sum_if(kept, count),
-        high_outliers=sum_if(ticks > F.col("to_ticks"), count),
-        lowest=F.min(F.when(kept, ticks)),
-        highest=F.max(F.when(kept, ticks)),
-        sums=F.array(*[F.sum(F.when(kept, term.cast(_WHOLE) * count)) for term in terms]),
+    sums = counts.groupBy(_SERIES).agg(
+        F.sum(count).alias("running_readings"),
+        sum_if(kept, count).alias("kept_readings"),
+        sum_if(ticks > F.col("to_ticks"), count).alias("high_outliers"),
+        F.min(F.when(kept, ticks)).alias("lowest"),
+        F.max(F.when(kept, ticks)).alias("highest"),
+        F.array(*[F.sum(F.when(kept, term.cast(_WHOLE) * count)) for term in terms]).alias("sums"),
     )
     return sums.withColumn("spread", _spread(deviations)("kept_readings", "sums", "lowest", "highest"))
 
 
-def _spread(deviations: int):
+def _spread(deviations: int) -> Callable[..., Column]:
     """A function of one series' sums that gives its mean, its deviation, and the range of ticks to keep.
 
     The variance's numerator outgrows Spark's decimals, so this one row per series uses Python's integers.
@@ -228,15 +229,6 @@ def _tick_counts(readings: DataFrame) -> DataFrame:
     return readings.where(F.col("value").isNotNull()).groupBy("tag", "unit", ticks.alias("ticks")).count()
 
 
-def _per_series(rows: DataFrame, **aggregates: Column) -> DataFrame:
-    """Aggregate per tag and unit, by a key of its own.
-
-    Spark does not split a skewed join whose keys the next step groups by, since it would reuse the shuffle.
-    """
-    grouped = rows.groupBy(F.struct("tag", "unit").alias("series"))
-    return grouped.agg(*[a.alias(name) for name, a in aggregates.items()]).select("series.*", *aggregates)
-
-
 def _divide(dividend: Column, divisor: Column) -> Column:
     """Exact integer division, rounding towards zero."""
     return F.call_function("div", dividend, divisor)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.clock import as_micros, calendar_date, elapsed_seconds
 from shopfloor.model import DEFAULT_THRESHOLDS, READING_COLUMNS, Thresholds
+from shopfloor.operators.registry import look_up
 from shopfloor.workspace import materialize
 
 # The lowest and highest plausible temperature, -50 and 500 degrees Celsius, on each scale. Comparing on the
@@ -70,8 +71,7 @@ def clean_readings(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
         .otherwise(value)
     )
     cleaned = (
-        judged.where(F.col("reason").isNull())
-        .join(_respellings(readings), "tag", "left")
+        look_up(judged.where(F.col("reason").isNull()), _respellings(readings), how="left")
         .select(F.coalesce("tidy_tag", "tag").alias("tag"), "time", celsius.alias("celsius"))
         .groupBy("tag", "time")
         .agg(F.max("celsius").alias("celsius"), F.count("*").alias("source_rows"))

@@ -1,8 +1,6 @@
-"""Look up a machine's place in the plant by its exact tag.
+"""Look up facts about a machine, such as its place in the plant, by its exact tag."""
 
-The registry grows with the fleet, so it is never broadcast by hint. Spark broadcasts it while its size is
-below the session's limit, and otherwise shuffles and splits any skewed partition.
-"""
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,17 +10,28 @@ from shopfloor.functions.clock import is_known_zone
 UNKNOWN_KIND = "unknown"
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str] = ("tag",), how: str = "inner") -> DataFrame:
+    """Join many rows, of which one key may hold a large share, to a table with one row per key.
+
+    Such a table grows with the fleet, so it is never broadcast by hint. Spark broadcasts it while its size is
+    under the session's limit, and otherwise shuffles both sides and splits the skewed partitions. It would
+    forgo that split if a later step could reuse the shuffle, which joining on a key of our own rules out.
+    """
+    key = F.struct(*keys)
+    return rows.withColumn("_key", key).join(table.withColumn("_key", key).drop(*keys), "_key", how).drop("_key")
+
+
 def with_zone(rows: DataFrame, machines: DataFrame, sites: DataFrame) -> DataFrame:
     """Add ``time_zone``: that of the machine's site, or UTC if the machine, site or zone is not known."""
     zones = machines.join(sites.where(is_known_zone(F.col("time_zone"))), "site_id")
-    return rows.join(zones.select("tag", "time_zone"), "tag", "left").fillna({"time_zone": "UTC"})
+    return look_up(rows, zones.select("tag", "time_zone"), how="left").fillna({"time_zone": "UTC"})
 
 
 def with_kind(rows: DataFrame, machines: DataFrame) -> DataFrame:
     """Add the machine's ``kind``, which is unknown if the registry does not give one."""
-    return rows.join(machines.select("tag", "kind"), "tag", "left").fillna({"kind": UNKNOWN_KIND})
+    return look_up(rows, machines.select("tag", "kind"), how="left").fillna({"kind": UNKNOWN_KIND})
 
 
 def on_lines(rows: DataFrame, machines: DataFrame) -> DataFrame:
     """The rows of machines that belong to a production line, with its ``line_id``."""
-    return rows.join(machines.select("tag", "line_id").where(F.col("line_id").isNotNull()), "tag")
+    return look_up(rows, machines.select("tag", "line_id").where(F.col("line_id").isNotNull()))

@@ -72,8 +72,8 @@ def _require_same_counts(stored: DataFrame, staged: DataFrame) -> None:
 
 def _deal_into_files(rows: DataFrame, files: dict[date, int]) -> DataFrame:
     """Give every date its own run of partitions, one per file, and deal its rows out among them."""
-    places = [(day, first, files[day]) for day, first in zip(files, accumulate(files.values(), initial=0))]
-    # One row per date, so the calendar bounds this broadcast.
-    layout = F.broadcast(rows.sparkSession.createDataFrame(places, "date DATE, _first INT, _files INT"))
-    file = F.col("_first") + F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.col("_files"))
-    return rows.join(layout, "date").withColumn("_file", file).repartitionById(sum(files.values()), "_file")
+    firsts = accumulate(files.values(), initial=0)
+    layout = F.map_from_arrays(F.lit(list(files)), F.lit([list(run) for run in zip(firsts, files.values())]))
+    first, count = (layout[F.col("date")][field] for field in (0, 1))
+    file = first + F.pmod(F.hash(*rows.columns, F.spark_partition_id()), count)
+    return rows.withColumn("_file", file).repartitionById(sum(files.values()), "_file")

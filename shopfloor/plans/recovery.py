@@ -14,6 +14,8 @@ from shopfloor.sources.layer import Layer
 from shopfloor.sources.spool import OK
 from shopfloor.workspace import materialize, materialize_measuring
 
+_BROADCAST_BYTES = 16 * 1024 * 1024
+
 log = logging.getLogger(__name__)
 
 
@@ -40,11 +42,14 @@ def backfill(parsed: DataFrame, bronze: Layer, thresholds: Thresholds = DEFAULT_
     recovered = recovered.agg(*[F.max_by(name, "spool_id").alias(name) for name in ("value", "unit")])
     recovered, dates = materialize_measuring(with_partition_date(recovered), F.collect_set("date"))
     missing = materialize(recovered.join(bronze.read_dates(dates), ["time", "tag"], "left_anti"))
-    tags = materialize(recovered.select("tag").distinct())
+    tags, tag_bytes = materialize_measuring(recovered.select("tag").distinct(), F.sum(F.octet_length("tag") + 16))
 
     def gap_time(name: str) -> DataFrame:
-        found = gaps(bronze.read().join(tags, "tag", "left_semi"), thresholds)
-        return found.groupBy("tag").agg(seconds(F.sum(length_us())).alias(name))
+        stored = bronze.read()
+        # Leaving out the other machines pays only while that takes no shuffle.
+        if (tag_bytes or 0) <= _BROADCAST_BYTES:
+            stored = stored.join(F.broadcast(tags), "tag", "left_semi")
+        return gaps(stored, thresholds).groupBy("tag").agg(seconds(F.sum(length_us())).alias(name))
 
     before = materialize(gap_time("gap_seconds_before"))
     log.info("backfilled %d readings", bronze.append(missing))

@@ -100,8 +100,10 @@ def write_silver(
     bronze: Layer, silver: Layer, thresholds: Thresholds = DEFAULT_THRESHOLDS, zone: str = "UTC"
 ) -> int:
     """Enrich the whole stored bronze into silver, and return the count read back from there."""
-    silver.overwrite_dates(enrich_readings(bronze.read(), thresholds, zone, by_time=True), as_partitioned)
+    written = silver.overwrite_dates(enrich_readings(bronze.read(), thresholds, zone, by_time=True), as_partitioned)
     count = silver.read().count()
+    if count != written:
+        log.warning("silver keeps %d readings on dates that bronze does not give", count - written)
     log.info("silver: %d readings", count)
     return count
 

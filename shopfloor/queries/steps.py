@@ -1,7 +1,5 @@
 """Each step on the way from a source row to availability, for following a figure back to its readings."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from shopfloor.functions import clock, text
 from shopfloor.model import Thresholds
 from shopfloor.operators import availability as gold
 from shopfloor.operators import readings
+from shopfloor.plans.foreign import ColumnMapping, mapped_availability
 from shopfloor.queries.common import (
     AVAILABILITY_SQL,
     FIGURES_SQL,
@@ -21,8 +20,6 @@ from shopfloor.queries.common import (
 )
 from shopfloor.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 
 def normalize_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with its value as a double."""
@@ -156,12 +153,10 @@ AVAILABILITY_PERCENT_SQL = f"SELECT tag, availability_percent FROM ({AVAILABILIT
 def availability_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Availability from another system's event table, whose sources report only a few times a day."""
     thresholds = Thresholds(running_above_value=40, gap_seconds=12 * 3600)
-    mapping = readings.ColumnMapping(
+    mapping = ColumnMapping(
         time=F.col("ts"), tag=F.concat(F.lit("M"), "user_id"), value=F.col("value"), unit=F.lit("C")
     )
-    mapped, rejected = mapping.split(read_table(spark, data_dir, "events"))
-    log.info("rejected %d events without a time or a source", rejected.count())
-    return gold.availability(readings.classify_status(mapped, thresholds), thresholds.gap_seconds)
+    return mapped_availability(read_table(spark, data_dir, "events"), mapping, thresholds).availability
 
 
 EVENT_AVAILABILITY_SQL = f"""

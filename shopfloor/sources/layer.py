@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shopfloor.sources.folder import Folder
-from shopfloor.workspace import materialize_measuring, write_intermediate
+from shopfloor.workspace import materialize_measuring, no_rows, write_intermediate
 
 Arrangement = Callable[[DataFrame], DataFrame]
 
@@ -47,25 +47,16 @@ class Layer:
         return layer
 
     def read(self, first: date | None = None, last: date | None = None) -> DataFrame:
-        """The rows from date ``first`` to date ``last``, both included. Other dates' files stay unread.
+        """The rows from date ``first`` to date ``last``, both included. Other dates are not even listed.
 
         A folder without data has no rows, but a missing folder is an error: most likely a wrong path.
         """
-        if not self.folder.exists():
-            raise FileNotFoundError(f"There is no layer at {self.path}")
-        rows = self._scan(self.path)
-        if (update := self._unfinished_update()) is not None:
-            replaced = F.col("date").isin([date.fromisoformat(day) for day in update["dates"]])
-            rows = rows.where(~replaced).unionByName(self._scan(update["staged_at"]))
-        if first is not None:
-            rows = rows.where(F.col("date") >= first)
-        if last is not None:
-            rows = rows.where(F.col("date") <= last)
-        return rows
+        return self._read(lambda day: (first or date.min) <= day <= (last or date.max))
 
     def read_dates(self, dates: Iterable[date]) -> DataFrame:
         """The rows of the given dates."""
-        return self.read().where(F.col("date").isin(list(dates)))
+        wanted = set(dates)
+        return self._read(lambda day: day in wanted)
 
     def dates(self) -> list[date]:
         """The stored dates in ascending order, from the folder names alone."""
@@ -81,18 +72,18 @@ class Layer:
 
         If this is interrupted, run it again. Rows that derive from the layer itself need ``update``.
         """
-        self.finish_update()
+        self._prepare()
         return self._write(arrange(rows), "overwrite")
 
     def append(self, rows: DataFrame) -> int:
         """Add ``rows`` as new files and return their count."""
-        self.finish_update()
+        self._prepare()
         return self._write(gather_dates(rows), "append")
 
     def put_batch(self, batch: int, rows: DataFrame) -> int:
         """Add ``rows`` in a ``batch=N`` subfolder of each date, so that a repeated batch replaces itself.
 
-        A layer that is written this way must be written in no other.
+        A layer that is written this way takes no other kind of write.
         """
         return self._write(gather_dates(rows).withColumn("batch", F.lit(batch)), "overwrite", "batch")
 
@@ -110,7 +101,7 @@ class Layer:
         one record then makes the update count: until the dates are replaced, readers use the staged rows,
         and the next writer finishes the job.
         """
-        self.finish_update()
+        self._prepare()
         previous = self._last_update() or {"number": 0, "notes": {}}
         with self._journal.staging() as staging:
             seen = Observation()
@@ -143,8 +134,30 @@ class Layer:
         if (update := self._unfinished_update()) is not None:
             self._publish(update, gather_dates)
 
-    def _scan(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(path).select(self.schema.names)
+    def _prepare(self) -> None:
+        """Get ready for a write of whole dates, which would make a layer that a stream writes unreadable."""
+        beside_files = [name for day in self.dates()[:1] for name in (self.folder / f"date={day}").names()]
+        if "_spark_metadata" in self.folder.names() or any(name.startswith("batch=") for name in beside_files):
+            raise ValueError(f"The layer at {self.path} is written batch by batch, and takes no other writes")
+        self.finish_update()
+
+    def _read(self, is_wanted: Callable[[date], bool]) -> DataFrame:
+        if not self.folder.exists():
+            raise FileNotFoundError(f"There is no layer at {self.path}")
+        update = self._unfinished_update()
+        staged = [date.fromisoformat(day) for day in update["dates"]] if update else []
+        stored = self.dates()
+        folders = [f"{self.path}/date={day}" for day in stored if is_wanted(day) and day not in staged]
+        if len(folders) == len(stored):
+            rows = self._scan(self.path)
+        else:
+            rows = self._scan(*folders, basePath=self.path) if folders else no_rows(self.spark, self.schema)
+        if update:
+            rows = rows.union(self._scan(update["staged_at"]).where(F.col("date").isin(*filter(is_wanted, staged))))
+        return rows
+
+    def _scan(self, *paths: str, **options: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).options(**options).parquet(*paths).select(self.schema.names)
 
     def _write(self, rows: DataFrame, mode: str, *subfolders: str) -> int:
         written = Observation()

@@ -6,6 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.sources.folder import Folder
+from shopfloor.workspace import no_rows
 
 
 class Snapshot:
@@ -21,9 +22,6 @@ class Snapshot:
         self.folder = Folder(spark, path)
         self.schemas = schemas
 
-    def exists(self) -> bool:
-        return self._current() is not None
-
     def notes(self) -> dict[str, Any]:
         """The notes stored with the current version; none before the first."""
         current = self._current()
@@ -33,7 +31,7 @@ class Snapshot:
         """One table of the current version; empty before the first."""
         current = self._current()
         if current is None:
-            return self.spark.createDataFrame([], self.schemas[name]).limit(0)
+            return no_rows(self.spark, self.schemas[name])
         path = f"{self.folder.path}/{_slot(current['version'])}/{name}"
         return self.spark.read.schema(self.schemas[name]).parquet(path)
 

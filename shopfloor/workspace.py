@@ -5,6 +5,7 @@ import uuid
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -27,6 +28,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/shopfloor/{purpose}-{uuid.uuid4().hex}"
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table. The limit lets the optimizer see that it is empty, and drop it from any plan."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def write_intermediate(rows: DataFrame, path: str) -> None:
     """Write Parquet that will be read only a few times, for which building dictionaries does not pay."""
     rows.write.option("parquet.enable.dictionary", False).parquet(path)

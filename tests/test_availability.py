@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from shopfloor.model import Thresholds
 from shopfloor.operators.availability import availability, split_durations
-from shopfloor.operators.readings import ColumnMapping, classify_status, enrich_readings
+from shopfloor.operators.readings import classify_status, enrich_readings
+from shopfloor.plans.foreign import ColumnMapping, mapped_availability
 from tests.builders import HOUR, at, readings, rows_of, series, sorted_rows
 
 MIXED_FLOW = [(0, 55), (10, 55), (20, 25), (30, 55), (330, 55), (340, 25)]
@@ -91,8 +92,8 @@ def test_the_ledger_charges_a_silence_to_the_reading_before_it(silver):
 
 
 def test_a_mapping_rejects_rows_without_time_or_tag(spark):
-    events = spark.createDataFrame([(1, 7, None), (None, 7, 1), (2, None, 1)], "second INT, source INT, level INT")
+    rows = [(1, 7, None), (5, 7, 90), (None, 7, 1), (2, None, 1)]
+    events = spark.createDataFrame(rows, "second INT, source INT, level INT")
     mapping = ColumnMapping(F.timestamp_seconds("second"), F.col("source").cast("string"), F.col("level"), F.lit("C"))
-    mapped, rejected = mapping.split(events)
-    assert rows_of(mapped, "tag", "value", "unit") == [("7", None, "C")]
-    assert rejected.count() == 2
+    result = mapped_availability(events, mapping, Thresholds())
+    assert (rows_of(result.availability), result.rejected_rows) == ([("7", 0, 4, 0, 0)], 2)

@@ -58,7 +58,10 @@ def test_a_repeated_batch_replaces_itself(spark, tmp_path, dated):
     batched = Layer(spark, tmp_path, BRONZE_SCHEMA)
     for number in (0, 1, 1):
         batched.put_batch(number, dated((0, number), (DAY, number)))
+    with pytest.raises(ValueError, match="batch by batch"):
+        compact(batched)
     assert values(batched.read()) == [0, 0, 1, 1]
+    assert values(batched.read(date(2026, 6, 9))) == [0, 1]
 
 
 def test_an_update_that_stops_between_dates_loses_nothing(spark, layer, dated):
