@@ -45,5 +45,5 @@ def cluster_machines(episodes: DataFrame, centers_path: str, clusters: int = 4,
         F.avg(axes[0]).alias("availability_percent"),
         F.expm1(F.avg(axes[1])).alias("stops_per_hour"),
     )
-    centers.write.mode("overwrite").parquet(centers_path)
+    centers.write.parquet(centers_path)
     return clustered

@@ -18,10 +18,10 @@ log = logging.getLogger(__name__)
 
 
 def train_reason_model(labeled_notes: DataFrame, model_path: str) -> None:
-    """Fit naive Bayes to notes that have a ``label``, and store it."""
+    """Fit naive Bayes to notes that have a ``label``, and store it in a new folder."""
     labels = StringIndexer(inputCol="label", outputCol="label_index")
     classifier = NaiveBayes(labelCol="label_index", smoothing=0.1)
-    Pipeline(stages=[labels, classifier]).fit(_with_features(labeled_notes)).write().overwrite().save(model_path)
+    Pipeline(stages=[labels, classifier]).fit(_with_features(labeled_notes)).save(model_path)
 
 
 def suggest_reasons(notes: DataFrame, model_path: str) -> DataFrame:

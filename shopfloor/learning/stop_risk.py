@@ -77,21 +77,21 @@ class StopRiskModel:
         self.thresholds = thresholds
 
     def train(self, examples: DataFrame) -> None:
-        """Learn from labeled ``stop_examples`` and store the result."""
+        """Learn from labeled ``stop_examples`` and store the result. Every training needs a new folder."""
         label = F.col("stops_soon").cast("double")
         profiles = examples.groupBy("tag").agg(
             F.count("*").alias("examples"),
             F.sum(label).alias("stops"),
             F.percentile_approx("value", 0.5, 200).alias("usual_value"),
         )
-        profiles.write.mode("overwrite").parquet(f"{self.folder.path}/machines")
+        profiles.write.parquet(f"{self.folder.path}/machines")
         base_rate = self._profiles().agg(F.try_divide(F.sum("stops"), F.sum("examples"))).first()[0] or 0.0
         if 0 < base_rate < 1:
             steps = self._steps(base_rate)
             counted = self._profiled(examples).groupBy(*[s.alias(n) for n, s in steps.items()], label.alias("label"))
             table = _encode(materialize(counted.count()), list(steps))
             learner = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=25)
-            learner.fit(table).write().overwrite().save(f"{self.folder.path}/regression")
+            learner.fit(table).save(f"{self.folder.path}/regression")
         self.folder.write_record("model.json", {"base_rate": base_rate})
 
     def score(self, examples: DataFrame) -> DataFrame:

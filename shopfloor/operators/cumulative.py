@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shopfloor.functions.clock import MINUTE, floor_to
-from shopfloor.workspace import materialize
+from shopfloor.workspace import checkpoint
 
 EVENT_SLICE_US = 10 * MINUTE
 
@@ -90,12 +90,12 @@ def repeat_rows(rows: DataFrame, times: Column, chunk_rows: int = 100_000) -> Da
 
 
 def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Put a ``position`` from 1 in ascending ``order`` before the columns of ``rows``.
+    """The rows in ascending ``order``, with their ``position`` from 1 as the first column.
 
     Ranges of the order are sorted and numbered in parallel, then shifted by the size of the ranges before
     them. The input partition is part of the range key, so that a mass of equal rows is split too.
     """
-    numbered = materialize(
+    numbered = checkpoint(
         rows.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(*order, "_origin")
         .sortWithinPartitions(*order)

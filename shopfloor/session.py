@@ -1,5 +1,8 @@
 """A Spark session with the settings these jobs run best under."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # Results never depend on these settings; only speed does.
@@ -18,3 +21,14 @@ def build_session(app_name: str = "shopfloor", settings: dict[str, str] | None =
     """Get or create a session with the recommended settings, overridden by ``settings``."""
     merged = RECOMMENDED_SETTINGS | (settings or {})
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give one of the session's settings another value for the length of a block."""
+    usual = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)

@@ -49,6 +49,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but keeping the partitions and their order rather than learning the size."""
+    folder, context = shared_folder(rows.sparkSession), rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """Like ``materialize``, also returning an aggregate of the rows that is taken in the same pass."""
     observation = Observation()

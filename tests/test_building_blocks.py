@@ -78,7 +78,7 @@ def test_positions_run_on_across_partitions_and_through_equal_rows(spark):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     values = session.range(3000, numPartitions=6).selectExpr("if(id % 3 > 0, id, 7) AS v")
     expected = sorted(n if n % 3 else 7 for n in range(3000))
-    assert sorted_rows(with_position(values, ["v"])) == list(enumerate(expected, start=1))
+    assert rows_of(with_position(values, ["v"])) == list(enumerate(expected, start=1))
 
 
 def test_top_cover_gives_each_index_its_greatest_claim(spark):

@@ -18,6 +18,7 @@ from shopfloor.learning.stop_risk import area_under_roc, backtest_stop_risk
 from shopfloor.operators.episodes import episodes, state_spans
 from shopfloor.queries import learned
 from shopfloor.queries.common import readings_in
+from shopfloor.sources.tables import read_table
 from tests.builders import DAY, at, readings, rows_of, series, sorted_rows, table
 from tests.parity import assert_matches_sql
 
@@ -153,6 +154,18 @@ def test_modes_follow_the_duty_cycle(faulty_fleet):
     assert Counter(row[0] for row in stretches)["healthy"] == 6 * 4 + 1
 
 
+def test_the_overheating_mode_precedes_the_stops_that_operators_blame_on_heat(spark, medium_plant):
+    notes = read_table(spark, medium_plant, "downtime_notes").selectExpr(
+        "tag", "reason", "started_at - INTERVAL 25 SECONDS AS just_before"
+    )
+    before_notes = notes.join(learned.operating_modes(spark, medium_plant), "tag").where(
+        "started_at <= just_before AND just_before < ended_at"
+    )
+    shares = dict(rows_of(before_notes.groupBy("reason").agg(F.avg((F.col("mode") == "overheating").cast("int")))))
+    assert shares["overheat"] > 0.4
+    assert shares["changeover"] < 0.1
+
+
 def test_planted_faults_and_nothing_else_are_anomalous(faulty_fleet):
     flagged = sorted_rows(anomalous_behavior(*faulty_fleet).where("is_anomalous"), "tag", "started_at", "symptom")
     assert flagged == [

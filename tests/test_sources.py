@@ -1,10 +1,12 @@
 """Extraction from a database, here one embedded in the test's own process, and from files."""
 
 import uuid
+from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from shopfloor.functions.clock import instant
 from shopfloor.model import READING_COLUMNS
 from shopfloor.sources.database import DatabaseSource
 from shopfloor.sources.spool import parse_spool, read_spool_files
@@ -39,6 +41,19 @@ def test_parallel_extraction_returns_each_row_exactly_once(strained_spark, datab
     assert extracted.select(F.spark_partition_id()).distinct().count() == 4
 
 
+def test_ranges_do_not_overlap_in_the_hour_that_a_clock_change_repeats(strained_spark, database):
+    start = datetime(2026, 11, 1, 5, tzinfo=UTC)
+    rows = [(start + timedelta(minutes=minute), "M1", 1, "C") for minute in range(0, 120, 7)]
+    assert sorted_rows(database(table(strained_spark, "sensor_readings", rows)).read(strained_spark)) == rows
+
+
+def test_a_filter_on_time_reaches_the_database(spark, database, capsys):
+    recent = database(table(spark, "sensor_readings", ROWS)).read(spark).where(F.col("time") > instant(at(19 * DAY)))
+    recent.explain("formatted")
+    assert "*GreaterThan(time," in capsys.readouterr().out
+    assert rows_of(recent) == ROWS[-1:]
+
+
 @pytest.mark.parametrize("rows", [[], ROWS[:1]], ids=["empty", "one row"])
 def test_a_table_too_small_to_divide(spark, database, rows):
     assert rows_of(database(table(spark, "sensor_readings", rows)).read(spark)) == rows
