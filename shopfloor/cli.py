@@ -27,6 +27,8 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
 }
 
+_MACHINES_FIT_FOR_A_TERMINAL = 2000
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one subcommand and return its exit status."""
@@ -47,8 +49,10 @@ def _refresh(options: argparse.Namespace) -> None:
     counts = refresh(lambda: _source(options), lake, _thresholds(options), options.zone, options.run_log)
     for stage, count in vars(counts).items():
         print(f"{stage}: {'skipped' if count is None else count}")
-    if counts.gold:
+    if counts.gold and counts.gold <= _MACHINES_FIT_FOR_A_TERMINAL:
         _report(options)
+    elif counts.gold:
+        print(f"report: {lake.report_path}")
 
 
 def _extract(options: argparse.Namespace) -> None:

@@ -44,6 +44,11 @@ def sum_if(condition: Column, amount: Column) -> Column:
     return F.sum(F.when(condition, amount).otherwise(0))
 
 
+def fleet_sum(micros: str) -> Column:
+    """Aggregate: a sum of microseconds over any number of machines, which would soon overflow a bigint."""
+    return F.sum(F.col(micros).cast("decimal(19,0)"))
+
+
 def state_sums(length_us: Column) -> list[Column]:
     """Aggregates running_us, stopped_us and gap_us over rows that have a ``state`` column."""
     return [sum_if(F.col("state") == state, length_us).alias(f"{state}_us") for state in STATES]

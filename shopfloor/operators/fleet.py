@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.clock import seconds
-from shopfloor.functions.rules import availability_columns, availability_percent, sum_if
+from shopfloor.functions.rules import availability_columns, availability_percent, fleet_sum, sum_if
 from shopfloor.model import GAP, RUNNING, STATES, STOPPED
 from shopfloor.operators.cumulative import accumulate, event_slice
 from shopfloor.operators.intervals import edges
@@ -25,7 +25,7 @@ def availability_rollup(tallies: DataFrame, machines: DataFrame) -> DataFrame:
         .agg(
             level.otherwise("line").alias("level"),
             F.count("*").alias("machines"),
-            *[F.sum(f"{state}_us").alias(f"{state}_us") for state in STATES],
+            *[fleet_sum(f"{state}_us").alias(f"{state}_us") for state in STATES],
         )
         .select("level", "site_id", "line_id", "machines", *availability_columns())
     )
@@ -38,7 +38,7 @@ def worst_machines(tallies: DataFrame, machines: DataFrame, sites: DataFrame, li
         .join(machines, "tag")
         .select("site_id", "tag", "running_us", "stopped_us")
     )
-    site_losses = losses.groupBy("site_id").agg(F.sum("stopped_us").alias("site_stopped_us"))
+    site_losses = losses.groupBy("site_id").agg(fleet_sum("stopped_us").cast("double").alias("site_stopped_us"))
     worst_first = Window.partitionBy("site_id").orderBy(F.desc("stopped_us"), "tag")
     return (
         losses.withColumn("position", F.row_number().over(worst_first))

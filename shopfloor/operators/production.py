@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions.clock import SECOND, floor_to, seconds
-from shopfloor.functions.rules import availability_percent, live_status, running_share, state_sums
+from shopfloor.functions.rules import availability_percent, fleet_sum, live_status, running_share, state_sums
 from shopfloor.functions.text import tidy_reason
 from shopfloor.model import DEFAULT_THRESHOLDS, NO_DATA, RUNNING, STOPPED, Thresholds
 from shopfloor.operators.cumulative import accumulate, as_of
@@ -113,7 +113,7 @@ def downtime_pareto(spans: DataFrame, notes: DataFrame) -> DataFrame:
     reasons, total_us = materialize_measuring(
         stopped_time_by_reason(spans, notes)
         .groupBy("reason")
-        .agg(F.sum(F.col("stopped_us").cast("decimal(20,0)")).alias("lost_us"), F.count("*").alias("machines")),
+        .agg(fleet_sum("stopped_us").alias("lost_us"), F.count("*").alias("machines")),
         F.sum(lost_us).cast("double"),
     )
     # Reasons are free text, so there may be as many as there are notes.

@@ -17,21 +17,24 @@ from shopfloor.operators.cumulative import repeat_rows
 WIDE_SLICE_US = HOUR
 NARROW_SLICE_US = 10 * SECOND
 
-# A tag is crowded if it sends more readings than this within one wide slice.
+# A tag is crowded if it has more readings than this in a wide slice, and flooded if even in a narrow one.
 SLICE_ROWS_SETTING = "spark.shopfloor.maxSliceRows"
 DEFAULT_SLICE_ROWS = 100_000
 
 _PROBED_ROWS_PER_FULL_SLICE = 50
+# Any tag beyond the most crowded ones keeps wide slices, each then a small share of all the rows.
 _MOST_CROWDED_TAGS = 256
 
 
 class Timeline:
     """The readings of every tag in ascending (time, value, unit) order, cut into slices.
 
-    ``readings`` needs non-null ``tag`` and ``time``; other columns are carried along. Building a timeline
-    runs one light job that looks for crowded tags. Those get narrow slices, and their readings are reduced
-    to one per instant before the shuffle, which bounds a slice however many rows share a tag or a time.
-    Which tags count as crowded affects the plan only, never the result.
+    ``readings`` needs non-null ``tag`` and ``time``; other columns are carried along. It is scanned more than
+    once, so it should be stored data and not a table that is still being written.
+
+    Building a timeline runs one light job that looks for busy tags. Crowded ones get narrow slices. Flooded
+    ones are also reduced to one reading per instant before the shuffle, which bounds a slice however many rows
+    share a tag or a time. What that job finds affects the plan only, never the result.
 
     With ``by_time``, each task gets a range of time instead of a random share of the slices, so that its
     output can be written by date as it is.
@@ -42,13 +45,13 @@ class Timeline:
         self._by_time = by_time
         self._slice_rows = int(readings.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         self._tie_breakers = [name for name in ("value", "unit") if name in readings.columns]
-        self.crowded_tags = self._find_crowded_tags()
+        self.crowded_tags, self.flooded_tags = self._find_busy_tags()
 
     def slice_of(self, at_us: Column) -> Column:
         """The start of the slice that holds an instant, for the row's ``tag``."""
         if not self.crowded_tags:
             return floor_to(at_us, WIDE_SLICE_US)
-        return floor_to(at_us, F.when(self._is_crowded(), NARROW_SLICE_US).otherwise(WIDE_SLICE_US))
+        return floor_to(at_us, F.when(F.col("tag").isin(self.crowded_tags), NARROW_SLICE_US).otherwise(WIDE_SLICE_US))
 
     def sliced(self) -> DataFrame:
         """Readings with their ``slice`` and the number of ``copies`` that each stands for.
@@ -60,10 +63,10 @@ class Timeline:
     def counted(self) -> DataFrame:
         """Readings with the number of identical ``copies`` that each stands for. None that differs is lost."""
         rows = self.readings.withColumn("copies", F.lit(1).cast("long"))
-        if not self.crowded_tags:
+        if not self.flooded_tags:
             return rows
-        merged = rows.where(self._is_crowded()).groupBy(self.readings.columns).agg(F.sum("copies").alias("copies"))
-        return rows.where(~self._is_crowded()).unionByName(merged)
+        merged = rows.where(self._is_flooded()).groupBy(self.readings.columns).agg(F.sum("copies").alias("copies"))
+        return rows.where(~self._is_flooded()).unionByName(merged)
 
     def steps(self, **in_slice: Column) -> DataFrame:
         """``sliced`` plus ``start_us`` and ``end_us``, the next reading's time or null if there is none.
@@ -103,16 +106,25 @@ class Timeline:
         """Every reading, repeats kept, with its successor's time in microseconds as column ``name``."""
         return self._every_reading(name, forward=True)
 
-    def _find_crowded_tags(self) -> list[str]:
+    def _find_busy_tags(self) -> tuple[list[str], list[str]]:
+        """The crowded tags, and those of them that are flooded."""
         fraction = min(1.0, _PROBED_ROWS_PER_FULL_SLICE / self._slice_rows)
-        probed = self.readings.select("tag", "time").sample(fraction, seed=0)
-        slices = probed.groupBy("tag", floor_to(F.unix_micros("time"), WIDE_SLICE_US)).count()
-        crowded = slices.where(F.col("count") > self._slice_rows * fraction)
-        worst = crowded.groupBy("tag").agg(F.max("count").alias("peak")).orderBy(F.desc("peak"), "tag")
-        return [row.tag for row in worst.take(_MOST_CROWDED_TAGS)]
+        busy = (
+            self.readings.select("tag", "time")
+            .sample(fraction, seed=0)
+            .withColumn("width", F.explode(F.lit([WIDE_SLICE_US, NARROW_SLICE_US])))
+            .groupBy("tag", "width", floor_to(F.unix_micros("time"), F.col("width")))
+            .count()
+            .where(F.col("count") > self._slice_rows * fraction)
+            .groupBy("tag")
+            .agg(F.max("count").alias("peak"), F.min("width").alias("width"))
+            .orderBy(F.desc("peak"), "tag")
+            .take(_MOST_CROWDED_TAGS)
+        )
+        return [row.tag for row in busy], [row.tag for row in busy if row.width == NARROW_SLICE_US]
 
-    def _is_crowded(self) -> Column:
-        return F.col("tag").isin(self.crowded_tags)
+    def _is_flooded(self) -> Column:
+        return F.col("tag").isin(self.flooded_tags)
 
     def _own_slice(self) -> Column:
         """The slice of the row's own time. Only a marker sits in any other."""
@@ -123,16 +135,16 @@ class Timeline:
 
     def _sliced(self, pick: Callable[[Column], Column]) -> DataFrame:
         rows = self.readings.withColumn("copies", F.lit(1).cast("long"))
-        if self.crowded_tags:
-            rows = rows.where(~self._is_crowded()).unionByName(self._one_per_instant(pick))
+        if self.flooded_tags:
+            rows = rows.where(~self._is_flooded()).unionByName(self._one_per_instant(pick))
         return rows.withColumn("slice", self._own_slice())
 
     def _one_per_instant(self, pick: Callable[[Column], Column]) -> DataFrame:
-        """The first or the last reading of each instant of the crowded tags."""
+        """The first or the last reading of each instant of the flooded tags."""
         leading = ["time", *self._tie_breakers]
         others = [name for name in self.readings.columns if name not in ("tag", *leading)]
         return (
-            self.readings.where(self._is_crowded())
+            self.readings.where(self._is_flooded())
             .groupBy("time", "tag")
             .agg(pick(F.struct(*leading, *others)).alias("reading"), F.count("*").alias("copies"))
             .select("tag", "reading.*", "copies")
@@ -162,12 +174,12 @@ class Timeline:
     def _every_reading(self, name: str, forward: bool) -> DataFrame:
         columns = self.readings.columns
         paired = self._paired(name, forward).select(*columns, name)
-        if not self.crowded_tags:
+        if not self.flooded_tags:
             return paired
         # Readings that were folded away share their neighbor's instant, so they need no window.
         kept = self._one_per_instant(F.max if forward else F.min).withColumn("copies", F.lit(-1))
-        crowded = self.readings.where(self._is_crowded()).withColumn("copies", F.lit(1))
-        folded = crowded.unionByName(kept).groupBy(*columns).agg(F.sum("copies").alias("copies"))
+        flooded = self.readings.where(self._is_flooded()).withColumn("copies", F.lit(1))
+        folded = flooded.unionByName(kept).groupBy(*columns).agg(F.sum("copies").alias("copies"))
         restored = repeat_rows(folded.where(F.col("copies") > 0), F.col("copies"), self._slice_rows)
         return paired.unionByName(restored.select(*columns, F.unix_micros("time").alias(name)))
 

@@ -156,7 +156,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
 def _session(rng: random.Random, tag: str, edge: datetime) -> list[tuple]:
     """Readings around ``edge``, whose value changes now at every step and now hardly ever."""
     time = edge - timedelta(seconds=15 * rng.randint(0, 14))
-    length = rng.randint(45, 70) if tag == BUSY else rng.choice([0, 1, 2, 12, 25, 35, 35])
+    length = rng.randint(45, 70) if tag in (BUSY, "PRESS") else rng.choice([0, 1, 2, 12, 25, 35, 35])
     restlessness = rng.choice([0.08, 0.3, 1])
     value, rows = rng.choice(VALUES), []
     for _ in range(length):

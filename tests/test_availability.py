@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopfloor.model import Thresholds
-from shopfloor.operators.availability import availability, split_durations
+from shopfloor.operators.availability import TALLY_SCHEMA, availability, split_durations
+from shopfloor.operators.fleet import availability_rollup
 from shopfloor.operators.readings import classify_status, enrich_readings
 from shopfloor.plans.foreign import ColumnMapping, mapped_availability
-from tests.builders import HOUR, at, readings, rows_of, series, sorted_rows
+from tests.builders import HOUR, at, readings, rows_of, series, sorted_rows, table
 
 MIXED_FLOW = [(0, 55), (10, 55), (20, 25), (30, 55), (330, 55), (340, 25)]
 
@@ -91,6 +92,13 @@ def test_the_ledger_charges_a_silence_to_the_reading_before_it(silver):
     ]
 
 
+def test_fleet_totals_may_exceed_a_bigint_of_microseconds(spark):
+    years_us = 5 * 10**18
+    tallies = [(tag, 2, 0, years_us, True, 30, 3, 1, years_us) for tag in ("a", "b")]
+    rolled_up = availability_rollup(spark.createDataFrame(tallies, TALLY_SCHEMA), table(spark, "machines", []))
+    assert rows_of(rolled_up, "machines", "gap_seconds", "availability_percent") == [pytest.approx((2, 1e13, 75))] * 3
+
+
 def test_a_mapping_rejects_rows_without_time_or_tag(spark):
     rows = [(1, 7, None), (5, 7, 90), (None, 7, 1), (2, None, 1)]
     events = spark.createDataFrame(rows, "second INT, source INT, level INT")

@@ -53,11 +53,11 @@ def test_neighbors_and_totals_match_a_sorted_list(strained_spark, rows, copies):
 
 
 def test_a_flood_on_one_tag_or_one_instant_is_split_into_small_slices(strained_spark):
-    flood = series(*[(second, 55) for second in range(600)], tag="flood")
+    dense = series(*[(second, 55) for second in range(600)], tag="dense")
     echo = series(*[(0, value % 200) for value in range(600)], tag="echo")
-    timeline = Timeline(readings(strained_spark, flood + echo + series((0, 55), (10, 55))))
+    timeline = Timeline(readings(strained_spark, dense + echo + series((0, 55), (10, 55))))
 
-    assert sorted(timeline.crowded_tags) == ["echo", "flood"]
+    assert (sorted(timeline.crowded_tags), timeline.flooded_tags) == (["dense", "echo"], ["echo"])
     sliced = timeline.sliced()
     assert sliced.groupBy("tag", "slice").count().agg(F.max("count")).first()[0] == 10
-    assert sorted_rows(sliced.groupBy("tag").sum("copies")) == [("M1", 2), ("echo", 600), ("flood", 600)]
+    assert sorted_rows(sliced.groupBy("tag").sum("copies")) == [("M1", 2), ("dense", 600), ("echo", 600)]
