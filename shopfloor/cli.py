@@ -14,11 +14,18 @@ from shopfloor.operators.reports import availability_report
 from shopfloor.plans import maintenance
 from shopfloor.plans.dashboard import Dashboard
 from shopfloor.plans.incremental import extract_increment
+from shopfloor.plans.recovery import backfill
 from shopfloor.plans.refresh import Lake, refresh, write_gold, write_silver
 from shopfloor.queries import history, layers, learned, loads, plant, steps, stoppages, tuning, views
 from shopfloor.session import build_session
 from shopfloor.sources.database import DatabaseSource
+from shopfloor.sources.spool import parse_spool, read_spool_files
 from shopfloor.sources.tables import SourceError, read_source_files
+from shopfloor.streaming.alerts import SilenceAlerts, StoppageAlerts
+from shopfloor.streaming.boards import MachineStatus, MinuteMeans
+from shopfloor.streaming.job import read_feed
+from shopfloor.streaming.layers import AvailabilityStream, BronzeStream, SilverStream
+from shopfloor.streaming.routing import ArrivalRouter
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: query
@@ -27,6 +34,18 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
 }
 
+# The streaming jobs that need nothing but a feed, each with the table whose rows that feed carries.
+STREAMS = {
+    "bronze": (BronzeStream, "reading_arrivals"),
+    "route": (ArrivalRouter, "reading_arrivals"),
+    "silver": (SilverStream, "sensor_readings"),
+    "availability": (AvailabilityStream, "sensor_readings"),
+    "minute-means": (MinuteMeans, "sensor_readings"),
+    "machine-status": (MachineStatus, "sensor_readings"),
+    "silence-alerts": (SilenceAlerts, "sensor_readings"),
+    "stoppage-alerts": (StoppageAlerts, "sensor_readings"),
+}
+
 _MACHINES_FIT_FOR_A_TERMINAL = 2000
 
 
@@ -37,7 +56,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("shopfloor").setLevel(logging.INFO)
     try:
         options.run(options)
-    except (SourceError, FileNotFoundError) as error:
+    except (SourceError, FileNotFoundError, ValueError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
@@ -63,6 +82,28 @@ def _extract(options: argparse.Namespace) -> None:
     print(f"extracted: {extract_increment(source, bronze, timedelta(minutes=options.lookback_minutes))}")
 
 
+def _backfill(options: argparse.Namespace) -> None:
+    """Add to bronze the readings in the collectors' spool files that it lacks."""
+    lake = _lake(options)
+    parsed = parse_spool(read_spool_files(lake.spark, options.spool))
+    backfill(parsed, lake.bronze, Thresholds(gap_seconds=options.gap_seconds)).groupBy().sum().show()
+
+
+def _stream(options: argparse.Namespace) -> None:
+    """Run a streaming job over a folder in which Parquet files appear."""
+    spark = build_session()
+    kind, table = STREAMS[options.job]
+    rules = {} if kind in (BronzeStream, MinuteMeans, ArrivalRouter) else {"thresholds": _thresholds(options)}
+    job, feed = kind(spark, options.folder, **rules), read_feed(spark, options.feed, table)
+    if options.every_seconds is not None:
+        job.start(feed, timedelta(seconds=options.every_seconds)).awaitTermination()
+        return
+    job.catch_up(feed)
+    if options.finish:
+        job.finish()
+    print(f"rows: {job.table().count()}")
+
+
 def _reprocess(options: argparse.Namespace) -> None:
     """Rebuild silver and gold from the stored bronze, for instance under new thresholds."""
     lake = _lake(options)
@@ -127,14 +168,14 @@ def _source(options: argparse.Namespace) -> DataFrame:
 
 
 def _parser() -> argparse.ArgumentParser:
-    lake, source, gap, rules = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    lake, source, gap, value, zone = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     lake.add_argument("--lake", required=True, help="the folder that holds bronze, silver and gold")
     source.add_argument("--parquet", help="read these Parquet files instead of the database")
     source.add_argument("--table", default="sensor_readings", help="the database table of readings")
     source.add_argument("--connections", type=int, default=8, help="parallel database connections")
     gap.add_argument("--gap-seconds", type=float, default=DEFAULT_THRESHOLDS.gap_seconds)
-    rules.add_argument("--running-above", type=float, default=DEFAULT_THRESHOLDS.running_above_value)
-    rules.add_argument("--zone", default="UTC", help="the time zone whose dates name the folders")
+    value.add_argument("--running-above", type=float, default=DEFAULT_THRESHOLDS.running_above_value)
+    zone.add_argument("--zone", default="UTC", help="the time zone whose dates name the folders")
 
     parser = argparse.ArgumentParser(prog="shopfloor", description="Machine availability analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -144,17 +185,25 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("refresh", _refresh, lake, source, gap, rules).add_argument(
+    command("refresh", _refresh, lake, source, gap, value, zone).add_argument(
         "--run-log", help="a folder for this run's log; give it again to resume the run after a failure"
     )
     command("extract", _extract, lake, source).add_argument("--lookback-minutes", type=float, default=60)
-    command("reprocess", _reprocess, lake, gap, rules)
-    command("repair", _repair, lake, gap, rules)
+    command("backfill", _backfill, lake, gap).add_argument("--spool", required=True, help="the folder of spool files")
+    command("reprocess", _reprocess, lake, gap, value, zone)
+    command("repair", _repair, lake, gap, value, zone)
     compact = command("compact", _compact, lake)
     compact.add_argument("layer", choices=["bronze", "silver"])
     compact.add_argument("--file-megabytes", type=int, default=128)
     command("report", _report, lake)
     command("publish", _publish, lake, gap).add_argument("--output", required=True, help="the dashboard's folder")
+    stream = command("stream", _stream, gap, value)
+    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("--feed", required=True, help="the folder to watch")
+    stream.add_argument("--folder", required=True, help="where the job keeps its progress and its table")
+    ending = stream.add_mutually_exclusive_group()
+    ending.add_argument("--every-seconds", type=float, help="keep following the feed instead of catching up once")
+    ending.add_argument("--finish", action="store_true", help="the feed has ended: deliver the rows held back")
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--tables", required=True, help="the folder that holds NAME.parquet for each table")

@@ -130,8 +130,8 @@ class IncrementalAvailability:
     def __init__(self, spark: SparkSession, path: str, thresholds: Thresholds = DEFAULT_THRESHOLDS):
         self.thresholds = thresholds
         self._readings = Layer.create(spark, f"{path}/readings", BRONZE_SCHEMA)
-        self._days = Layer.create(spark, f"{path}/days", f"{TALLY_SCHEMA}, date DATE")
-        self._gold = Snapshot(spark, f"{path}/gold", {"availability": f"{GOLD_SCHEMA}, last_batch_no INT"})
+        schemas = {"availability": f"{GOLD_SCHEMA}, last_batch_no INT", "days": f"{TALLY_SCHEMA}, date DATE"}
+        self._gold = Snapshot(spark, f"{path}/gold", schemas)
 
     def table(self) -> DataFrame:
         return self._gold.read("availability")
@@ -152,12 +152,13 @@ class IncrementalAvailability:
         affected = self._readings.read_dates(dates).join(touched, ["tag", "date"], "left_semi")
         slices = slice_tallies(classify_status(affected, self.thresholds), self.thresholds.gap_seconds)
         slices = slices.withColumn("date", calendar_date(F.timestamp_micros("first_us")))
-        self._days.upsert(merge_tallies(slices, "date"), ["tag"])
+        other_days = self._gold.read("days").join(touched, ["tag", "date"], "left_anti")
+        days = other_days.unionByName(materialize(merge_tallies(slices, "date")))
 
-        histories = self._days.read().join(touched, "tag", "left_semi")
-        renewed = gold_rows(merge_tallies(histories)).withColumn("last_batch_no", F.lit(batch_no).cast("int"))
-        kept = self.table().join(touched, "tag", "left_anti")
-        self._gold.replace({"availability": kept.unionByName(renewed)}, loads=[*applied, batch_no])
+        renewed = gold_rows(merge_tallies(days.join(touched, "tag", "left_semi")))
+        renewed = renewed.withColumn("last_batch_no", F.lit(batch_no).cast("int"))
+        gold = self.table().join(touched, "tag", "left_anti").unionByName(renewed)
+        self._gold.replace({"availability": gold, "days": days}, loads=[*applied, batch_no])
 
 
 @dataclass(frozen=True)

@@ -9,6 +9,7 @@ from shopfloor.functions.clock import seconds
 from shopfloor.model import DEFAULT_THRESHOLDS, Thresholds
 from shopfloor.operators.episodes import gaps
 from shopfloor.operators.readings import with_partition_date
+from shopfloor.operators.registry import look_up
 from shopfloor.operators.timeline import length_us
 from shopfloor.sources.layer import Layer
 from shopfloor.sources.spool import OK
@@ -41,7 +42,10 @@ def backfill(parsed: DataFrame, bronze: Layer, thresholds: Thresholds = DEFAULT_
     recovered = parsed.where(F.col("outcome") == OK).groupBy("time", "tag")
     recovered = recovered.agg(*[F.max_by(name, "spool_id").alias(name) for name in ("value", "unit")])
     recovered, dates = materialize_measuring(with_partition_date(recovered), F.collect_set("date"))
-    missing = materialize(recovered.join(bronze.read_dates(dates), ["time", "tag"], "left_anti"))
+    # Bronze may hold one instant any number of times, so it is reduced to distinct keys before it is probed.
+    key = ["time", "tag"]
+    present = look_up(bronze.read_dates(dates), recovered, key, "left_semi").select(key).distinct()
+    missing = materialize(recovered.join(present, key, "left_anti"))
     tags, tag_bytes = materialize_measuring(recovered.select("tag").distinct(), F.sum(F.octet_length("tag") + 16))
 
     def gap_time(name: str) -> DataFrame:

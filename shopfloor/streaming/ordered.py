@@ -1,7 +1,8 @@
 """Turn a feed that is a little out of order into consecutive, complete stretches of time.
 
-Keyed state would put all of a busy machine's rows into one task. Here the rows that may still be overtaken
-wait in a stored table instead, and each completed stretch goes to the same operators that batch jobs use.
+Spark's keyed state would put all of a busy machine's rows into one task, its watermark drops late rows without
+a trace, and neither releases the newest rows when the input ends. So the rows that may still be overtaken wait
+in a stored table instead, and each completed stretch goes to the same operators that the batch jobs use.
 """
 
 import logging
@@ -87,7 +88,6 @@ class OrderedJob(BatchwiseJob):
         self._advance(waiting, complete_us, progress | {"batch_id": batch_id})
 
     def finish(self) -> None:
-        """Deliver the rows still held back. Call this once the input has ended and the query has stopped."""
         progress = self._progress()
         if progress["newest_us"]:
             self._advance(self.state.read("held"), max(progress["newest_us"].values()) + 1, progress)

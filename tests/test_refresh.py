@@ -14,7 +14,7 @@ from shopfloor.plans.maintenance import repair_silver
 from shopfloor.plans.refresh import Lake, StageCounts, refresh
 from shopfloor.plans.run_log import RunLog
 from shopfloor.sources.tables import SourceError, table_path
-from tests.builders import DAY, at, data_files, readings, rows_of, series, sorted_rows, stopping_at, write_tables
+from tests.builders import DAY, at, data_files, readings, rows_of, series, sorted_rows, stopping_at, table, write_tables
 from tests.parity import assert_same_rows
 
 ROWS = series((0, 55), (10, 42), (20, 25), (30, 55), (330, 55), (340, 25)) + series((DAY, 1), tag="once")
@@ -111,6 +111,18 @@ def test_the_command_line_runs_the_jobs(spark, tmp_path, capsys):
     assert len(run("list")) == len(cli.QUERIES)
 
 
+def test_the_command_line_backfills_and_streams(spark, lake, tmp_path, capsys):
+    # A spool line made up for the test.
+    (tmp_path / "spool.txt").write_text("2026-06-08T12:01:00Z;M1;55;C\n")
+    for _ in range(2):
+        assert cli.main(["backfill", "--lake", f"{tmp_path}/lake", "--spool", f"{tmp_path}/spool.txt"]) == 0
+        assert lake.bronze.read().count() == len(ROWS) + 1
+
+    table(spark, "sensor_readings", ROWS).write.parquet(f"{tmp_path}/feed")
+    assert cli.main(["stream", "silver", "--feed", f"{tmp_path}/feed", "--folder", f"{tmp_path}/job", "--finish"]) == 0
+    assert capsys.readouterr().out.endswith("rows: 7\n")
+
+
 def test_the_command_line_reports_a_bad_source_without_a_traceback(spark, tmp_path, capsys):
     assert cli.main(["refresh", "--parquet", f"{tmp_path}/absent", "--lake", f"{tmp_path}/lake"]) == 1
     assert "error: There are no readable Parquet files" in capsys.readouterr().err
