@@ -126,7 +126,10 @@ def _compact(options: argparse.Namespace) -> None:
 
 def _report(options: argparse.Namespace) -> None:
     """Print one line per machine from the stored gold."""
-    report = availability_report(_lake(options).availability()).orderBy("tag")
+    lake = _lake(options)
+    if not lake.gold.folder.exists():
+        raise FileNotFoundError(f"There is no gold at {lake.gold.folder.path}; run a refresh first")
+    report = availability_report(lake.availability()).orderBy("tag")
     for row in report.select("report_line").toLocalIterator():
         print(row.report_line)
 

@@ -123,6 +123,8 @@ def test_the_command_line_backfills_and_streams(spark, lake, tmp_path, capsys):
     assert capsys.readouterr().out.endswith("rows: 7\n")
 
 
-def test_the_command_line_reports_a_bad_source_without_a_traceback(spark, tmp_path, capsys):
+def test_the_command_line_reports_wrong_paths_without_a_traceback(spark, tmp_path, capsys):
     assert cli.main(["refresh", "--parquet", f"{tmp_path}/absent", "--lake", f"{tmp_path}/lake"]) == 1
     assert "error: There are no readable Parquet files" in capsys.readouterr().err
+    assert cli.main(["report", "--lake", f"{tmp_path}/lake"]) == 1
+    assert "error: There is no gold" in capsys.readouterr().err
