@@ -7,60 +7,63 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions.clock import as_micros, floor_to
-from shopfloor.operators.registry import with_kind
+from shopfloor.operators.registry import look_up, with_kind
 from shopfloor.workspace import materialize
 
 
 class Symptom(NamedTuple):
-    """The trait of a stretch that shows a symptom, on which side of its usual range, and what excess scores 1.
+    """A ``trait`` of a stretch that lies beyond its ``usual`` percentile. An excess of ``tolerance`` scores 1.
 
-    For a level the excess is a share of the usual top level; for unrest it is in powers of ten.
+    The tolerance is negative for a trait that is too low. For a peak or a trough it is a share of the usual
+    peak, and for unrest it is in powers of ten.
     """
 
     trait: str
-    too_high: bool
+    usual: float
     tolerance: float
 
 
 SYMPTOMS = {
-    "running_hot": Symptom("mean", too_high=True, tolerance=0.15),
-    "spike": Symptom("peak", too_high=True, tolerance=0.25),
-    "dropout": Symptom("trough", too_high=False, tolerance=0.6),
-    "erratic": Symptom("unrest", too_high=True, tolerance=1.5),
-    "frozen": Symptom("unrest", too_high=False, tolerance=1.5),
+    "running_hot": Symptom("peak", usual=0.75, tolerance=0.15),
+    "dropout": Symptom("trough", usual=0.05, tolerance=-0.6),
+    "erratic": Symptom("unrest", usual=0.95, tolerance=1.5),
+    "frozen": Symptom("unrest", usual=0.1, tolerance=-1.5),
 }
 
-# A trait's usual range runs between these percentiles, which the faults being looked for cannot move far.
-_USUAL_RANGE = (0.1, 0.9)
+# No machine gets this much too hot; such a peak is a spike of the sensor.
+_SPIKE_SCORE = 3
 _FEWEST_FOR_UNREST = 5
 
 
 def anomalous_behavior(
-    readings: DataFrame, machines: DataFrame, stretch: timedelta = timedelta(minutes=2)
+    readings: DataFrame, machines: DataFrame, stretch: timedelta = timedelta(minutes=1)
 ) -> DataFrame:
     """One row per machine, unit and stretch of time, with its scores and its strongest ``symptom``.
 
-    A score says how many tolerances a trait lies outside its usual range: the machine's own for ``own_score``,
-    and that of all machines of its kind and unit for ``peer_score``. ``score`` is the mean of the two for the
-    strongest symptom, and a stretch ``is_anomalous`` from 1 on.
+    A score says how many tolerances a trait lies beyond what is usual: for the machine itself in ``own_score``,
+    and for all machines of its kind and unit in ``peer_score``. Percentiles define the usual, so the faults being
+    looked for do not shift it. ``score`` blends the two, and a stretch ``is_anomalous`` from 1 on. The machine's
+    own history weighs most, since healthy machines differ; its peers expose one that has never been well.
     """
     stretch_us = as_micros(stretch)
     relative_spread = F.stddev_pop("value") / F.greatest(F.avg(F.abs("value")), F.lit(1.0))
     stretches = readings.groupBy(floor_to(F.unix_micros("time"), stretch_us).alias("start_us"), "tag", "unit").agg(
         F.count("*").alias("readings"),
-        F.avg("value").alias("mean"),
         F.max("value").alias("peak"),
         F.min("value").alias("trough"),
         F.when(F.count("*") >= _FEWEST_FOR_UNREST, F.log10(relative_spread + 1e-9)).alias("unrest"),
     )
     stretches = materialize(with_kind(stretches, machines))
-    own_usual, peer_usual = _usual(stretches, "tag", "own"), _usual(stretches, "kind", "peer")
-    compared = stretches.join(own_usual, ["tag", "unit"]).join(peer_usual, ["kind", "unit"])
-
-    own, peer = ({name: _excess(who, symptom) for name, symptom in SYMPTOMS.items()} for who in ("own", "peer"))
-    scored = [F.struct(((own[name] + peer[name]) / 2).alias("score"), F.lit(name).alias("name")) for name in SYMPTOMS]
-    score = F.col("strongest.score")
-    return compared.withColumn("strongest", F.greatest(*scored)).select(
+    compared = stretches
+    for who, keys in {"own": ["tag", "unit"], "peer": ["kind", "unit"]}.items():
+        usual = [F.percentile_approx(s.trait, s.usual, 500).alias(name) for name, s in SYMPTOMS.items()]
+        compared = look_up(compared, materialize(stretches.groupBy(keys).agg(F.struct(*usual).alias(who))), keys)
+
+    own, peer = ({name: _excess(F.col(who), name) for name in SYMPTOMS} for who in ("own", "peer"))
+    blends = [F.struct((0.8 * own[n] + 0.2 * peer[n]).alias("score"), F.lit(n).alias("name")) for n in SYMPTOMS]
+    score, name = F.col("strongest.score"), F.col("strongest.name")
+    symptom = F.when((name == "running_hot") & (score >= _SPIKE_SCORE), "spike").when(score > 0, name)
+    return compared.withColumn("strongest", F.greatest(*blends)).select(
         "tag",
         "unit",
         F.timestamp_micros("start_us").alias("started_at"),
@@ -69,20 +72,12 @@ def anomalous_behavior(
         F.greatest(*own.values()).alias("own_score"),
         F.greatest(*peer.values()).alias("peer_score"),
         score.alias("score"),
-        F.when(score > 0, F.col("strongest.name")).alias("symptom"),
+        symptom.alias("symptom"),
         (score >= 1).alias("is_anomalous"),
     )
 
 
-def _usual(stretches: DataFrame, key: str, who: str) -> DataFrame:
-    """The usual range of every trait per ``key`` and unit, in columns named WHO_TRAIT."""
-    traits = sorted({symptom.trait for symptom in SYMPTOMS.values()})
-    ranges = [F.percentile_approx(trait, _USUAL_RANGE, 500).alias(f"{who}_{trait}") for trait in traits]
-    return materialize(stretches.groupBy(key, "unit").agg(*ranges))
-
-
-def _excess(who: str, symptom: Symptom) -> Column:
-    trait, usual = F.col(symptom.trait), F.col(f"{who}_{symptom.trait}")
-    beyond = trait - usual[1] if symptom.too_high else usual[0] - trait
-    scale = F.lit(1.0) if symptom.trait == "unrest" else F.greatest(F.abs(F.col(f"{who}_mean")[1]), F.lit(1.0))
-    return F.greatest(beyond / scale / symptom.tolerance, F.lit(0.0))
+def _excess(usual: Column, name: str) -> Column:
+    trait, _, tolerance = SYMPTOMS[name]
+    scale = F.lit(1.0) if trait == "unrest" else F.greatest(F.abs(usual["running_hot"]), F.lit(1.0))
+    return F.greatest((F.col(trait) - usual[name]) / scale / tolerance, F.lit(0.0))

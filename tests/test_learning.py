@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shopfloor.functions.clock import instant
+from shopfloor.functions.clock import instant, minute_bucket
 from shopfloor.learning.anomalies import anomalous_behavior
 from shopfloor.learning.clusters import cluster_machines
 from shopfloor.learning.forecast import backtest_forecast
@@ -170,12 +170,24 @@ def test_planted_faults_and_nothing_else_are_anomalous(faulty_fleet):
     flagged = sorted_rows(anomalous_behavior(*faulty_fleet).where("is_anomalous"), "tag", "started_at", "symptom")
     assert flagged == [
         ("dropping", at(90 * 60), "dropout"),
-        ("frozen", at(50 * 60), "frozen"),
-        *[("hot", at(minute * 60), "running_hot") for minute in (30, 32, 34)],
+        *[("frozen", at(minute * 60), "frozen") for minute in (50, 51)],
+        *[("hot", at(minute * 60), "running_hot") for minute in range(30, 36)],
         ("spiking", at(70 * 60), "spike"),
     ]
 
 
+def test_the_score_warns_in_the_minute_before_a_noted_breakdown(spark, medium_plant):
+    breakdowns = (
+        read_table(spark, medium_plant, "downtime_notes")
+        .where(F.col("reason").isin("overheat", "tool_wear", "jam"))
+        .select("tag", minute_bucket("started_at").alias("ended_at"), F.lit(True).alias("stops_soon"))
+    )
+    scored = learned.anomalous_behavior(spark, medium_plant).join(breakdowns, ["tag", "ended_at"], "left")
+    risk = F.col("score") / (1 + F.col("score"))
+    assert area_under_roc(scored.fillna({"stops_soon": False}).withColumn("risk", risk)) > 0.75
+    assert scored.agg(F.avg(F.col("is_anomalous").cast("int"))).first()[0] < 0.03
+
+
 def test_modes_and_scores_cover_awkward_tables_whole(spark, awkward_plant):
     source = readings_in(spark, awkward_plant)
     windows = source.select("tag", F.floor(F.unix_micros("time") / 30e6)).distinct().count()
