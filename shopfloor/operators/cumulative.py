@@ -31,9 +31,9 @@ def accumulate(
     ``sums`` and ``maxima`` map new column names to their inputs. ``latest`` carries the newest non-null
     input forward, and expects at most one per key and ``order`` value.
 
-    ``slice_by`` must never fall as ``order`` rises. Slices are processed independently, each opened by one
-    row that holds the aggregate of all earlier slices, so no task sees more of a key than one slice or one
-    row per slice. The result keeps it as column ``slice``, and is partitioned by it and the keys.
+    ``order`` must not be null, and ``slice_by`` must never fall as it rises. Slices are processed independently,
+    each opened by one row that holds the aggregate of all earlier slices, so no task sees more of a key than one
+    slice or one row per slice. The result has the column ``slice``, and is partitioned by it and the keys.
     """
     sums, maxima, latest = sums or {}, maxima or {}, latest or {}
 

@@ -17,6 +17,8 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs never repay the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.log.level": "ERROR",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
