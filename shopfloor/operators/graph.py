@@ -1,6 +1,6 @@
 """Two graph searches as repeated joins. Both need a number of passes logarithmic in the longest path."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.workspace import materialize, materialize_measuring
@@ -34,15 +34,16 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """A ``component``, one of its nodes, for each ``node`` in the undirected (``node``, ``other``) links.
 
-    Each pass merges every node into the member of its neighborhood with the least hash, until no link is
-    left (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The hash changes from
-    pass to pass, so that even a long chain shrinks by a steady factor.
+    Each pass merges every node into the least member of its neighborhood, until no link is left (Bögeholz,
+    Brand and Todor, "In-database connected component analysis", 2020). Passes order the nodes by turns as they
+    are, which folds a star around its least node at once, and by a new hash, which shrinks even a long chain
+    by a steady factor.
     """
     node, other = F.col("node"), F.col("other")
     links = materialize(links)
     merges: list[DataFrame] = []
     while True:
-        least = F.least(*[F.struct(F.xxhash64(F.lit(len(merges)), end), end.alias("id")) for end in (node, other)])
+        least = F.least(*[_precedence(end, len(merges)) for end in (node, other)])
         leaders = materialize(
             links.select(F.explode(F.array(node, other)).alias("node"), least.alias("least"))
             .groupBy("node")
@@ -60,6 +61,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
+def _precedence(node: Column, passes_done: int) -> Column:
+    lot = F.xxhash64(F.lit(passes_done), node) if passes_done % 2 else F.lit(0)
+    return F.struct(lot.alias("lot"), node.alias("id"))
+
+
 def _rename(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the node in ``column`` by its component, if ``leaders`` gives it one."""
     names = leaders.select(F.col("node").alias(column), F.col("component").alias("_leader"))
