@@ -4,13 +4,15 @@ A reading lasts until its tag's next one. Silver's ``is_gap`` marks the reading
 the silence belongs to the reading before it, so these operators judge gaps themselves.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.clock import SECOND, elapsed_seconds
 from shopfloor.functions.rules import availability_columns, is_gap
 from shopfloor.model import DEFAULT_THRESHOLDS, GAP, RUNNING, STATES, STOPPED
-from shopfloor.operators.timeline import Timeline, within_slice
+from shopfloor.operators.timeline import Timeline
 
 # A tally sums up one stretch of one tag's history, and keeps enough of its two ends to be joined to others.
 TALLY_SCHEMA = (
@@ -57,38 +59,50 @@ def gold_rows(tallies: DataFrame, *extra_columns: str) -> DataFrame:
     return tallies.where(F.col("readings") > 1).select("tag", *availability_columns(), *extra_columns)
 
 
-def machine_tallies(silver: DataFrame, gap_seconds: float = DEFAULT_THRESHOLDS.gap_seconds) -> DataFrame:
-    """One tally per tag, over its whole history."""
-    return merge_tallies(slice_tallies(silver, gap_seconds))
+def machine_tallies(
+    silver: DataFrame, gap_seconds: float = DEFAULT_THRESHOLDS.gap_seconds, of_last: Sequence[str] = ()
+) -> DataFrame:
+    """One tally per tag over its whole history, with the columns ``of_last`` from its last reading."""
+    return merge_tallies(slice_tallies(silver, gap_seconds, of_last=of_last), of_last=of_last)
+
+
+def daily_tallies(silver: DataFrame, gap_seconds: float = DEFAULT_THRESHOLDS.gap_seconds) -> DataFrame:
+    """One tally per tag and ``date``."""
+    return merge_tallies(slice_tallies(silver, gap_seconds, "date"), "date")
 
 
-def slice_tallies(silver: DataFrame, gap_seconds: float = DEFAULT_THRESHOLDS.gap_seconds) -> DataFrame:
-    """One tally per tag and slice of time."""
+def slice_tallies(
+    silver: DataFrame, gap_seconds: float = DEFAULT_THRESHOLDS.gap_seconds, *group: str, of_last: Sequence[str] = ()
+) -> DataFrame:
+    """One tally per tag, slice of time and ``group``."""
     running = F.when(F.col("status") == RUNNING, True).when(F.col("status") == STOPPED, False)
-    sliced = Timeline(silver.select("tag", "time", "value", running.alias("running"))).sliced()
-    return tally_slices(sliced.withColumn("gap_limit_us", F.lit(round(gap_seconds * SECOND)).cast("long")))
+    columns = dict.fromkeys(["tag", "time", "value", *group, *of_last])
+    sliced = Timeline(silver.select(*columns, running.alias("running"))).sliced()
+    judged = sliced.withColumn("gap_limit_us", F.lit(round(gap_seconds * SECOND)).cast("long"))
+    return tally_slices(judged, *group, of_last=of_last)
 
 
-def tally_slices(sliced: DataFrame) -> DataFrame:
+def tally_slices(sliced: DataFrame, *group: str, of_last: Sequence[str] = ()) -> DataFrame:
     """Tally the rows of ``Timeline.sliced``, each judged by its own ``running`` and ``gap_limit_us``."""
+    order = [name for name in ("time", "value", "unit", "running") if name in sliced.columns]
     at_us = F.unix_micros("time")
-    next_us = F.unix_micros(F.lead("time").over(within_slice("time", "value", "running")))
+    next_us = F.unix_micros(F.lead("time").over(Window.partitionBy("slice", "tag", *group).orderBy(*order)))
     lasts_us = F.col("lasts_us")
     return (
         sliced.withColumn("lasts_us", next_us - at_us)
-        .groupBy("slice", "tag")
+        .groupBy("slice", "tag", *group)
         .agg(
             F.sum("copies").alias("readings"),
             F.min(at_us).alias("first_us"),
             F.max(at_us).alias("last_us"),
-            *_closing_rules(lasts_us.isNull()),
+            *_closing_rules(lasts_us.isNull(), of_last),
             *[F.sum(amount).alias(name) for name, amount in _bookings(lasts_us).items()],
         )
         .drop("slice")
     )
 
 
-def merge_tallies(tallies: DataFrame, *group: str) -> DataFrame:
+def merge_tallies(tallies: DataFrame, *group: str, of_last: Sequence[str] = ()) -> DataFrame:
     """Join tallies of stretches that do not overlap into one per tag and ``group``.
 
     The time between one stretch and the next is booked to the last reading of the earlier one.
@@ -102,7 +116,7 @@ def merge_tallies(tallies: DataFrame, *group: str) -> DataFrame:
             F.sum("readings").alias("readings"),
             F.min("first_us").alias("first_us"),
             F.max("last_us").alias("last_us"),
-            *_closing_rules(between_us.isNull()),
+            *_closing_rules(between_us.isNull(), of_last),
             *[F.sum(F.col(name) + amount).alias(name) for name, amount in _bookings(between_us).items()],
         )
     )
@@ -117,6 +131,6 @@ def _bookings(length_us: Column) -> dict[str, Column]:
     }
 
 
-def _closing_rules(is_last: Column) -> list[Column]:
-    """Aggregates that keep what is needed to judge the time after a stretch's last reading."""
-    return [F.max(F.when(is_last, F.col(name))).alias(name) for name in ("running", "gap_limit_us")]
+def _closing_rules(is_last: Column, of_last: Sequence[str]) -> list[Column]:
+    """Aggregates that keep what is needed to judge the time after a stretch's last reading, and its ``of_last``."""
+    return [F.max(F.when(is_last, F.col(name))).alias(name) for name in ("running", "gap_limit_us", *of_last)]

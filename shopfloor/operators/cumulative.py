@@ -60,20 +60,21 @@ def accumulate(
     )
 
 
-def as_of(questions: DataFrame, facts: DataFrame, slice_by: Column | None = None) -> DataFrame:
+def as_of(questions: DataFrame, facts: DataFrame) -> DataFrame:
     """Give each question its tag's latest fact at or before it, as the struct ``fact``; null if none.
 
-    Both sides have ``tag`` and ``at_us``. Of several facts at one instant, the greatest by the remaining
-    columns wins. The cost is linear: questions and facts are merged in time order, never paired up.
+    Both sides have ``tag`` and ``at_us``, and may both bring their ``slice``. Of several facts at one instant, the
+    greatest by the remaining columns wins. The cost is linear: they are merged in time order, never paired up.
     """
-    details = [name for name in facts.columns if name not in ("tag", "at_us")]
-    asked = questions.select("tag", "at_us").dropna().distinct()
-    known = facts.select("tag", "at_us", F.struct("at_us", *details).alias("own_fact"))
+    place = [name for name in ("tag", "at_us", "slice") if name in facts.columns]
+    details = [name for name in facts.columns if name not in place]
+    asked = questions.select(place).dropna().distinct()
+    known = facts.select(*place, F.struct("at_us", *details).alias("own_fact"))
     merged = accumulate(
         known.unionByName(asked, allowMissingColumns=True),
         ["tag"],
         "at_us",
-        event_slice("at_us") if slice_by is None else slice_by,
+        F.col("slice") if "slice" in place else event_slice("at_us"),
         maxima={"fact": F.col("own_fact")},
     )
     answers = merged.where(F.col("own_fact").isNull()).select("tag", "at_us", "fact")

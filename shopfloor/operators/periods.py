@@ -16,6 +16,7 @@ from shopfloor.operators.episodes import state_spans
 from shopfloor.operators.intervals import clip, cut, time_within
 from shopfloor.operators.registry import with_zone
 from shopfloor.operators.timeline import length_us
+from shopfloor.workspace import materialize
 
 # Slopes of smaller magnitude are rounding noise on a flat series.
 _FLAT_SLOPE = 1e-9
@@ -24,14 +25,23 @@ _FLAT_SLOPE = 1e-9
 def availability_in_range(
     readings: DataFrame, start: datetime, end: datetime, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
-    """Availability from ``start`` up to ``end``, for every tag whose history reaches into that period."""
+    """Availability from ``start`` up to ``end``, for every tag whose history reaches into that period.
+
+    The history outside is read once, and only its tags and times. Readings from a layer are pruned by ``date``.
+    """
     start_us, end_us = as_micros(start), as_micros(end)
     time = F.col("time")
     early, late = time < instant(start_us - thresholds.gap_us), time > instant(end_us + thresholds.gap_us)
     # From so far outside only a gap reaches the period, and one reading per side is enough to show it.
-    far = readings.where(early | late).groupBy("tag", early).agg(F.max("time").alias("time"))
-    near = readings.where(~early & ~late).select("tag", "time", "value")
-    spans = state_spans(near.unionByName(far.select("tag", "time"), allowMissingColumns=True), thresholds)
+    far = readings.where(early | late).groupBy("tag", early).agg(F.max("time").alias("time")).select("tag", "time")
+    near = readings.where(~early & ~late)
+    if "date" in readings.columns:
+        # A day to spare on either side covers the dates of any zone.
+        reach_us = thresholds.gap_us + DAY
+        first, last = (calendar_date(instant(at_us)) for at_us in (start_us - reach_us, end_us + reach_us))
+        near = near.where(F.col("date").between(first, last))
+    relevant = near.select("tag", "time", "value").unionByName(materialize(far), allowMissingColumns=True)
+    spans = state_spans(relevant, thresholds)
     totals = clip(spans, F.lit(start_us), F.lit(end_us)).groupBy("tag").agg(*state_sums(length_us()))
     return totals.select("tag", *availability_columns())
 

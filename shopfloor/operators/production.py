@@ -145,9 +145,9 @@ def production_status_check(
 ) -> DataFrame:
     """Each production report beside its machine's last reading at or before it, and the status that gives."""
     timeline = Timeline(readings.select("tag", "time", "value"))
-    facts = timeline.sliced().select("tag", F.unix_micros("time").alias("at_us"), "value")
+    facts = timeline.sliced().select("tag", F.unix_micros("time").alias("at_us"), "slice", "value")
     questions = reports_with_tag(reports, orders).withColumn("at_us", F.unix_micros("reported_at"))
-    return as_of(questions, facts, timeline.slice_of(F.col("at_us"))).select(
+    return as_of(timeline.with_slice(questions, F.col("at_us")), facts).select(
         "report_id",
         "reported_at",
         "tag",
@@ -170,11 +170,12 @@ def production_verdicts(
     above = (F.col("value") > thresholds.running_above_value).alias("above")
     timeline = Timeline(readings.select("tag", "time", above))
     heard = timeline.counted().select("tag", F.unix_micros("time").alias("at_us"), "above", "copies")
+    merged = heard.unionByName(ends.select("tag", "at_us").dropna().distinct(), allowMissingColumns=True)
     counted = accumulate(
-        heard.unionByName(ends.select("tag", "at_us").dropna().distinct(), allowMissingColumns=True),
+        timeline.with_slice(merged, F.col("at_us")),
         ["tag"],
         "at_us",
-        timeline.slice_of(F.col("at_us")),
+        F.col("slice"),
         sums={"readings": F.col("copies"), "running_readings": F.when(F.col("above"), F.col("copies"))},
     )
     counts = [

@@ -49,12 +49,13 @@ def availability_own_thresholds(
     Changes travel with the readings through their one shuffle, and are carried forward in time order.
     """
     timeline = Timeline(readings.select("tag", "time", "value"))
-    merged = timeline.sliced().unionByName(_settings(changes, defaults), allowMissingColumns=True)
+    settings = timeline.with_slice(_settings(changes, defaults), F.unix_micros("time"))
+    merged = timeline.sliced().unionByName(settings, allowMissingColumns=True)
     in_force = accumulate(
         merged,
         ["tag"],
         "time",
-        timeline.slice_of(F.unix_micros("time")),
+        F.col("slice"),
         latest={
             "running_above": F.col("running_above_value").cast("double"),
             "gap_limit_us": (F.col("gap_seconds") * SECOND).cast("long"),

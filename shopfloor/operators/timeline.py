@@ -6,67 +6,72 @@ the nearest reading beyond its edge. That comes from a summary with one row per
 slice as a marker row, so the readings themselves are shuffled only once.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shopfloor.functions.clock import HOUR, SECOND, floor_to
-from shopfloor.operators.cumulative import repeat_rows
+from shopfloor.functions.clock import DAY, HOUR, SECOND, floor_to
+from shopfloor.operators.registry import look_up
+from shopfloor.workspace import materialize, materialize_measuring
 
 WIDE_SLICE_US = HOUR
 NARROW_SLICE_US = 10 * SECOND
 
-# A tag is crowded if it has more readings than this in a wide slice, and flooded if even in a narrow one.
+# A wide slice with more readings than this is crowded, and a narrow one with more is flooded.
 SLICE_ROWS_SETTING = "spark.shopfloor.maxSliceRows"
 DEFAULT_SLICE_ROWS = 100_000
 
-_PROBED_ROWS_PER_FULL_SLICE = 50
-# Any tag beyond the most crowded ones keeps wide slices, each then a small share of all the rows.
-_MOST_CROWDED_TAGS = 256
+_SLICE_KEY = ("slice", "tag")
 
 
 class Timeline:
     """The readings of every tag in ascending (time, value, unit) order, cut into slices.
 
-    ``readings`` needs non-null ``tag`` and ``time``; other columns are carried along. It is scanned more than
-    once, so it should be stored data and not a table that is still being written.
+    ``readings`` needs non-null ``tag`` and ``time``; other columns are carried along and never compared. It is
+    scanned more than once, so it should be stored data and not a table that is still being written.
 
-    Building a timeline runs one light job that looks for busy tags. Crowded ones get narrow slices. Flooded
-    ones are also reduced to one reading per instant before the shuffle, which bounds a slice however many rows
-    share a tag or a time. What that job finds affects the plan only, never the result.
+    Building a timeline stores an exact summary of every tag's hours. Hours that it shows to be crowded, however
+    many, are cut into narrow slices and summed up again. Of a flooded slice only one reading per instant is sorted,
+    which bounds a slice however many rows share a tag or a time. All this affects the plan only, never the result.
 
-    With ``by_time``, each task gets a range of time instead of a random share of the slices, so that its
-    output can be written by date as it is.
+    With ``by_time``, each task gets a share of one or a few days instead of a random share of the slices, so that
+    its output can be written by date as it is.
     """
 
     def __init__(self, readings: DataFrame, by_time: bool = False):
         self.readings = readings
         self._by_time = by_time
         self._slice_rows = int(readings.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        self._tie_breakers = [name for name in ("value", "unit") if name in readings.columns]
-        self.crowded_tags, self.flooded_tags = self._find_busy_tags()
-
-    def slice_of(self, at_us: Column) -> Column:
-        """The start of the slice that holds an instant, for the row's ``tag``."""
-        if not self.crowded_tags:
-            return floor_to(at_us, WIDE_SLICE_US)
-        return floor_to(at_us, F.when(F.col("tag").isin(self.crowded_tags), NARROW_SLICE_US).otherwise(WIDE_SLICE_US))
+        self._order = ["time", *(name for name in ("value", "unit") if name in readings.columns)]
+        self._flooded = self._flood = None
+        hours = readings.select("tag", "time", floor_to(F.unix_micros("time"), WIDE_SLICE_US).alias("slice"))
+        self._summary, self._total_rows, self._crowded = self._summarize(hours)
+        if self._crowded is not None:
+            self._cut_crowded(look_up(hours, self._crowded, _SLICE_KEY, "left_semi"))
+
+    def with_slice(self, rows: DataFrame, at_us: Column) -> DataFrame:
+        """Add the start of the ``slice`` that holds an instant, for the row's ``tag``."""
+        rows = rows.withColumn("slice", floor_to(at_us, WIDE_SLICE_US))
+        if self._crowded is None:
+            return rows
+        rows = look_up(rows, self._crowded.withColumn("_width", F.lit(NARROW_SLICE_US)), _SLICE_KEY, "left")
+        return rows.withColumn("slice", F.coalesce(floor_to(at_us, F.col("_width")), "slice")).drop("_width")
 
     def sliced(self) -> DataFrame:
         """Readings with their ``slice`` and the number of ``copies`` that each stands for.
 
         The last reading of every instant is present; those before it last no time and may be folded in.
         """
-        return self._sliced(F.max)
+        return self._sliced(F.max_by)
 
     def counted(self) -> DataFrame:
         """Readings with the number of identical ``copies`` that each stands for. None that differs is lost."""
-        rows = self.readings.withColumn("copies", F.lit(1).cast("long"))
-        if not self.flooded_tags:
+        rows = self._outside_floods().drop("slice")
+        if self._flood is None:
             return rows
-        merged = rows.where(self._is_flooded()).groupBy(self.readings.columns).agg(F.sum("copies").alias("copies"))
-        return rows.where(~self._is_flooded()).unionByName(merged)
+        return rows.unionByName(self._flood.groupBy(self.readings.columns).agg(F.count("*").alias("copies")))
 
     def steps(self, **in_slice: Column) -> DataFrame:
         """``sliced`` plus ``start_us`` and ``end_us``, the next reading's time or null if there is none.
@@ -82,16 +87,15 @@ class Timeline:
     def points_with_next_value(self) -> DataFrame:
         """The ``points`` with ``next_value``, the value of the following point."""
         first_point = F.max(F.struct(-F.unix_micros("time"), "time", "value"))
-        markers = self._markers(F.lead, time=first_point["time"], value=first_point["value"])
-        in_order = self._in_order()
+        sliced, in_order = self.sliced(), within_slice(*self._order)
+        firsts = sliced.groupBy(*_SLICE_KEY).agg(*[first_point[name].alias(name) for name in ("time", "value")])
         return (
-            self.sliced()
-            .unionByName(markers, allowMissingColumns=True)
+            sliced.unionByName(_markers(firsts, F.lead), allowMissingColumns=True)
             .withColumn("end_us", F.unix_micros(F.lead("time").over(in_order)))
             .withColumn("start_us", F.unix_micros("time"))
             .where(~F.col("end_us").eqNullSafe(F.col("start_us")))
             .withColumn("next_value", F.lead("value").over(in_order))
-            .where(self._own_slice() == F.col("slice"))
+            .where(F.col("copies").isNotNull())
         )
 
     def spans(self) -> DataFrame:
@@ -106,89 +110,91 @@ class Timeline:
         """Every reading, repeats kept, with its successor's time in microseconds as column ``name``."""
         return self._every_reading(name, forward=True)
 
-    def _find_busy_tags(self) -> tuple[list[str], list[str]]:
-        """The crowded tags, and those of them that are flooded."""
-        fraction = min(1.0, _PROBED_ROWS_PER_FULL_SLICE / self._slice_rows)
-        busy = (
-            self.readings.select("tag", "time")
-            .sample(fraction, seed=0)
-            .withColumn("width", F.explode(F.lit([WIDE_SLICE_US, NARROW_SLICE_US])))
-            .groupBy("tag", "width", floor_to(F.unix_micros("time"), F.col("width")))
-            .count()
-            .where(F.col("count") > self._slice_rows * fraction)
-            .groupBy("tag")
-            .agg(F.max("count").alias("peak"), F.min("width").alias("width"))
-            .orderBy(F.desc("peak"), "tag")
-            .take(_MOST_CROWDED_TAGS)
+    def _summarize(self, sliced: DataFrame) -> tuple[DataFrame, int, DataFrame | None]:
+        """The stored summary of some slices, their total of rows, and a table of those over the limit, if any are."""
+        is_over = F.col("rows") > self._slice_rows
+        summary, (total_rows, slices_over) = materialize_measuring(
+            sliced.groupBy(*_SLICE_KEY).agg(
+                F.count("*").alias("rows"), F.min("time").alias("first_time"), F.max("time").alias("last_time")
+            ),
+            F.array(F.sum("rows"), F.count_if(is_over)),
         )
-        return [row.tag for row in busy], [row.tag for row in busy if row.width == NARROW_SLICE_US]
-
-    def _is_flooded(self) -> Column:
-        return F.col("tag").isin(self.flooded_tags)
+        over_limit = materialize(summary.where(is_over).select(*_SLICE_KEY)) if slices_over else None
+        return summary, total_rows or 0, over_limit
 
-    def _own_slice(self) -> Column:
-        """The slice of the row's own time. Only a marker sits in any other."""
-        return self.slice_of(F.unix_micros("time"))
+    def _cut_crowded(self, crowd: DataFrame) -> None:
+        narrow, _, self._flooded = self._summarize(
+            crowd.withColumn("slice", floor_to(F.unix_micros("time"), NARROW_SLICE_US))
+        )
+        self._summary = self._summary.where(F.col("rows") <= self._slice_rows).union(narrow)
+        if self._flooded is not None:
+            # A stored number tells equal readings apart, so that exactly one of them can stand for its instant.
+            flood = look_up(self._every_slice(), self._flooded, _SLICE_KEY, "left_semi")
+            self._flood = materialize(flood.withColumn("_number", F.monotonically_increasing_id()))
 
-    def _in_order(self) -> WindowSpec:
-        return within_slice("time", *self._tie_breakers)
+    def _every_slice(self) -> DataFrame:
+        return self.with_slice(self.readings, F.unix_micros("time"))
 
-    def _sliced(self, pick: Callable[[Column], Column]) -> DataFrame:
-        rows = self.readings.withColumn("copies", F.lit(1).cast("long"))
-        if self.flooded_tags:
-            rows = rows.where(~self._is_flooded()).unionByName(self._one_per_instant(pick))
-        return rows.withColumn("slice", self._own_slice())
+    def _outside_floods(self) -> DataFrame:
+        rows = self._every_slice().withColumn("copies", F.lit(1).cast("long"))
+        return rows if self._flooded is None else look_up(rows, self._flooded, _SLICE_KEY, "left_anti")
 
-    def _one_per_instant(self, pick: Callable[[Column], Column]) -> DataFrame:
-        """The first or the last reading of each instant of the flooded tags."""
-        leading = ["time", *self._tie_breakers]
-        others = [name for name in self.readings.columns if name not in ("tag", *leading)]
-        return (
-            self.readings.where(self._is_flooded())
-            .groupBy("time", "tag")
-            .agg(pick(F.struct(*leading, *others)).alias("reading"), F.count("*").alias("copies"))
-            .select("tag", "reading.*", "copies")
-        )
+    def _one_per_instant(self, pick: Callable[[Column, Column], Column], *columns: str) -> DataFrame:
+        """Some columns of the first or the last reading of each instant in the floods, and its ``copies``."""
+        chosen = pick(F.struct(*columns), F.struct(*self._order, "_number"))
+        instants = self._flood.groupBy("time", "tag").agg(chosen.alias("reading"), F.count("*").alias("copies"))
+        return instants.select("reading.*", "copies")
 
-    def _markers(self, neighbor: Callable[[str], Column], **edge: Column) -> DataFrame:
-        """For every slice, a row with the ``edge`` aggregates of its tag's previous or next slice."""
-        slices = self.readings.groupBy(self._own_slice().alias("slice"), "tag")
-        in_order = Window.partitionBy("tag").orderBy("slice")
-        return (
-            slices.agg(*[aggregate.alias(name) for name, aggregate in edge.items()])
-            .withColumns({name: neighbor(name).over(in_order) for name in edge})
-            .where(F.col("time").isNotNull())
-        )
+    def _sliced(self, pick: Callable[[Column, Column], Column]) -> DataFrame:
+        rows = self._outside_floods()
+        return rows if self._flood is None else rows.unionByName(self._one_per_instant(pick, "*").drop("_number"))
 
     def _paired(self, name: str, forward: bool, **in_slice: Column) -> DataFrame:
-        neighbor, near_edge, pick = (F.lead, F.min, F.max) if forward else (F.lag, F.max, F.min)
-        markers = self._markers(neighbor, time=near_edge("time"))
+        neighbor, near_edge, pick = (F.lead, "first_time", F.max_by) if forward else (F.lag, "last_time", F.min_by)
+        markers = _markers(self._summary.select(*_SLICE_KEY, F.col(near_edge).alias("time")), neighbor)
         rows = self._sliced(pick).unionByName(markers, allowMissingColumns=True)
+        in_order = within_slice(*self._order)
         if self._by_time:
-            rows = rows.repartitionByRange("slice", "tag")
-        in_order = self._in_order()
+            rows, in_order = self._dealt_by_day(rows), Window.partitionBy(*_SLICE_KEY, "_task").orderBy(*self._order)
         functions = {name: F.unix_micros(neighbor("time").over(in_order))}
         functions |= {other: function.over(in_order) for other, function in in_slice.items()}
-        return rows.withColumns(functions).where(self._own_slice() == F.col("slice"))
+        return rows.withColumns(functions).where(F.col("copies").isNotNull()).drop("_task")
+
+    def _dealt_by_day(self, rows: DataFrame) -> DataFrame:
+        """Give each day a run of tasks in proportion to its rows, and hash its slices over them."""
+        most_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = max(min(math.ceil(self._total_rows / self._slice_rows), most_tasks), 1)
+        day = floor_to("slice", DAY).alias("_day")
+        days = self._summary.groupBy(day).agg(F.sum("rows").alias("_rows"))
+        # One row per day of the calendar, whatever the size of the data.
+        days = F.broadcast(days.withColumn("_before", F.sum("_rows").over(Window.orderBy("_day")) - F.col("_rows")))
+        place = F.col("_before") + F.pmod(F.xxhash64(*_SLICE_KEY), "_rows")
+        task = (place * tasks / (self._total_rows + 1)).cast("int")
+        placed = rows.select("*", day).join(days, "_day").withColumn("_task", task).drop(*days.columns)
+        return placed.repartitionById(tasks, "_task")
 
     def _every_reading(self, name: str, forward: bool) -> DataFrame:
-        columns = self.readings.columns
-        paired = self._paired(name, forward).select(*columns, name)
-        if not self.flooded_tags:
+        paired = self._paired(name, forward).select(*self.readings.columns, name)
+        if self._flood is None:
             return paired
         # Readings that were folded away share their neighbor's instant, so they need no window.
-        kept = self._one_per_instant(F.max if forward else F.min).withColumn("copies", F.lit(-1))
-        flooded = self.readings.where(self._is_flooded()).withColumn("copies", F.lit(1))
-        folded = flooded.unionByName(kept).groupBy(*columns).agg(F.sum("copies").alias("copies"))
-        restored = repeat_rows(folded.where(F.col("copies") > 0), F.col("copies"), self._slice_rows)
-        return paired.unionByName(restored.select(*columns, F.unix_micros("time").alias(name)))
+        sorted_ones = self._one_per_instant(F.max_by if forward else F.min_by, "_number")
+        folded = self._flood.join(sorted_ones, "_number", "left_anti")
+        return paired.unionByName(folded.select(*self.readings.columns, F.unix_micros("time").alias(name)))
 
 
 def within_slice(*order: Column | str) -> WindowSpec:
     """A window over one tag's rows in one slice. On a timeline's output it needs no further shuffle."""
-    return Window.partitionBy("slice", "tag").orderBy(*order)
+    return Window.partitionBy(*_SLICE_KEY).orderBy(*order)
 
 
 def length_us() -> Column:
     """The length of a row that has ``start_us`` and ``end_us``."""
     return F.col("end_us") - F.col("start_us")
+
+
+def _markers(edges: DataFrame, neighbor: Callable[[str], Column]) -> DataFrame:
+    """For every slice, a row without ``copies`` that holds the ``edges`` of its tag's previous or next slice."""
+    in_order = Window.partitionBy("tag").orderBy("slice")
+    facts = [name for name in edges.columns if name not in _SLICE_KEY]
+    return edges.withColumns({name: neighbor(name).over(in_order) for name in facts}).where(F.col("time").isNotNull())

@@ -1,5 +1,7 @@
 """Small inputs for tests, and short ways to look at results."""
 
+import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
@@ -91,3 +93,28 @@ def stopping_at(owner: object, method: str) -> Iterator[None]:
     with mock.patch.object(owner, method, side_effect=Stop("killed")):
         with pytest.raises((Stop, StreamingQueryException), match="killed"):
             yield
+
+
+def damage_dates(path: str | Path, *dates: str) -> None:
+    """Spoil the files of some dates on purpose, so that any job which reads them fails."""
+    for day in dates:
+        for file in Path(path, f"date={day}").rglob("*.parquet"):
+            file.write_bytes(b"damaged on purpose for this test")
+
+
+@contextmanager
+def counting_records(spark: SparkSession) -> Iterator[Counter]:
+    """Count the records that the jobs in the block have ``read`` from files and ``written`` to them."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for stage_id in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        # Spark soon forgets the stages that it skipped.
+        if tracker.getStageInfo(stage_id) is not None:
+            stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
+            counts.update(read=stage.inputRecords(), written=stage.outputRecords())

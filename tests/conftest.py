@@ -44,12 +44,12 @@ def strained_spark(spark: SparkSession) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def small_plant() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _supplied_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_plant() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _supplied_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -66,3 +66,9 @@ def empty_plant(tmp_path_factory: pytest.TempPathFactory) -> str:
 def comparisons(request: pytest.FixtureRequest) -> Iterator[Comparisons]:
     with closing(Comparisons(request)) as running:
         yield running
+
+
+def _supplied_tables(scale: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.clock import as_micros
 from shopfloor.operators.availability import availability
-from shopfloor.operators.readings import classify_status
+from shopfloor.operators.readings import classify_status, enrich_readings
 from shopfloor.operators.timeline import Timeline
 from tests.builders import DAY, HOUR, at, readings, rows_of, series, sorted_rows
 
@@ -57,7 +57,24 @@ def test_a_flood_on_one_tag_or_one_instant_is_split_into_small_slices(strained_s
     echo = series(*[(0, value % 200) for value in range(600)], tag="echo")
     timeline = Timeline(readings(strained_spark, dense + echo + series((0, 55), (10, 55))))
 
-    assert (sorted(timeline.crowded_tags), timeline.flooded_tags) == (["dense", "echo"], ["echo"])
     sliced = timeline.sliced()
+    sizes = sliced.groupBy("tag").agg(F.count_distinct("slice"), F.count("*"))
+    assert sorted_rows(sizes) == [("M1", 1, 2), ("dense", 60, 600), ("echo", 1, 1)]
     assert sliced.groupBy("tag", "slice").count().agg(F.max("count")).first()[0] == 10
     assert sorted_rows(sliced.groupBy("tag").sum("copies")) == [("M1", 2), ("dense", 600), ("echo", 600)]
+
+
+def test_any_number_of_flooded_tags_stay_within_the_slice_limit(strained_spark):
+    rows = [row for tag in range(300) for row in series(*[(0, 55)] * 50, (5, 25), (20, 25), tag=f"M{tag}")]
+    sliced = Timeline(readings(strained_spark, rows)).sliced()
+    slices = sliced.groupBy("tag", "slice").agg(F.count("*"), F.sum("copies"))
+    assert Counter(row[2:] for row in rows_of(slices)) == {(2, 51): 300, (1, 1): 300}
+
+
+def test_columns_that_cannot_be_compared_survive_a_flood(strained_spark):
+    rows = series((-50, 0), *[(0, number % 7) for number in range(100)])
+    labeled = readings(strained_spark, rows).withColumn("labels", F.create_map(F.lit("value"), "value"))
+    enriched = rows_of(enrich_readings(labeled), "value", "interval_seconds", "labels")
+    assert all(labels == [("value", value)] for value, _, labels in enriched)
+    expected = [(0, None), (0, 50), *[(number % 7, 0) for number in range(1, 100)]]
+    assert Counter(row[:2] for row in enriched) == Counter(expected)
