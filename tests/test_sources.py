@@ -6,12 +6,12 @@ from datetime import UTC, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from shopfloor.functions.clock import instant
+from shopfloor.functions.clock import as_micros, instant
 from shopfloor.model import READING_COLUMNS
 from shopfloor.sources.database import DatabaseSource
 from shopfloor.sources.spool import parse_spool, read_spool_files
 from shopfloor.sources.tables import SourceError, check_filled, read_source_files
-from tests.builders import DAY, at, readings, rows_of, series, sorted_rows, table
+from tests.builders import DAY, HOUR, at, readings, rows_of, series, sorted_rows, table
 
 ROWS = sorted(
     series(*[(n * DAY + 0.000001, n + 0.25) for n in range(20)], (0, 1), (0, 1))
@@ -41,6 +41,16 @@ def test_parallel_extraction_returns_each_row_exactly_once(strained_spark, datab
     assert extracted.select(F.spark_partition_id()).distinct().count() == 4
 
 
+@pytest.mark.parametrize("as_stored", [F.col, F.unix_micros], ids=["timestamps", "microseconds"])
+def test_ranges_are_balanced_despite_an_unset_clock_and_for_a_short_increment(spark, database, as_stored):
+    rows = series((-20_000 * DAY, 0), *[(-60 * minute, 55) for minute in range(2000)])
+    source = database(table(spark, "sensor_readings", rows).withColumn("time", as_stored("time")))
+    for after_us, expected in ((None, 2001), (as_micros(at(-HOUR)), 60)):
+        sizes = [size for _, size in rows_of(source.read(spark, after_us).groupBy(F.spark_partition_id()).count())]
+        assert sum(sizes) == expected
+        assert len(sizes) == 4 and max(sizes) <= 1.5 * expected / 4
+
+
 def test_ranges_do_not_overlap_in_the_hour_that_a_clock_change_repeats(strained_spark, database):
     start = datetime(2026, 11, 1, 5, tzinfo=UTC)
     rows = [(start + timedelta(minutes=minute), "M1", 1, "C") for minute in range(0, 120, 7)]
