@@ -3,7 +3,7 @@
 from datetime import timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.clock import as_micros, floor_to
@@ -33,6 +33,9 @@ SYMPTOMS = {
 # No machine gets this much too hot; such a peak is a spike of the sensor.
 _SPIKE_SCORE = 3
 _FEWEST_FOR_UNREST = 5
+# What is usual is first learned from this many stretches of time, and again whenever they have grown by this factor.
+_FIRST_LESSON_STRETCHES = 20
+_LESSON_GROWTH = 1.5
 
 
 def anomalous_behavior(
@@ -44,6 +47,9 @@ def anomalous_behavior(
     and for all machines of its kind and unit in ``peer_score``. Percentiles define the usual, so the faults being
     looked for do not shift it. ``score`` blends the two, and a stretch ``is_anomalous`` from 1 on. The machine's
     own history weighs most, since healthy machines differ; its peers expose one that has never been well.
+
+    What is usual comes from earlier time only, so later readings change no score. The first stretches of a history
+    have nothing to be compared with, and score 0.
     """
     stretch_us = as_micros(stretch)
     relative_spread = F.stddev_pop("value") / F.greatest(F.avg(F.abs("value")), F.lit(1.0))
@@ -56,8 +62,7 @@ def anomalous_behavior(
     stretches = materialize(with_kind(stretches, machines))
     compared = stretches
     for who, keys in {"own": ["tag", "unit"], "peer": ["kind", "unit"]}.items():
-        usual = [F.percentile_approx(s.trait, s.usual, 500).alias(name) for name, s in SYMPTOMS.items()]
-        compared = look_up(compared, materialize(stretches.groupBy(keys).agg(F.struct(*usual).alias(who))), keys)
+        compared = look_up(compared, _usual_before(stretches, keys, who), [*keys, "start_us"], "left")
 
     own, peer = ({name: _excess(F.col(who), name) for name in SYMPTOMS} for who in ("own", "peer"))
     blends = [F.struct((0.8 * own[n] + 0.2 * peer[n]).alias("score"), F.lit(n).alias("name")) for n in SYMPTOMS]
@@ -77,6 +82,31 @@ def anomalous_behavior(
     )
 
 
+def _usual_before(stretches: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """For each group and ``start_us``, the percentiles of all the group's stretches before its latest lesson.
+
+    Lessons get rarer as a history grows, so a stretch takes part in three of them on average.
+    """
+    earlier = F.row_number().over(Window.partitionBy(*keys).orderBy("start_us")) - 1
+    lesson = F.greatest(F.floor(F.log(_LESSON_GROWTH, earlier / _FIRST_LESSON_STRETCHES)), F.lit(-1))
+    times = stretches.select(*keys, "start_us").distinct().withColumn("lesson", lesson)
+    times = materialize(times.withColumn("last_lesson", F.max("lesson").over(Window.partitionBy(*keys))))
+    usual = [F.percentile(_coarse(s.trait), s.usual).alias(symptom) for symptom, s in SYMPTOMS.items()]
+    lessons = (
+        look_up(stretches, times.where("lesson < last_lesson"), [*keys, "start_us"])
+        .withColumn("lesson", F.explode(F.sequence(F.col("lesson") + 1, "last_lesson")))
+        .groupBy(*keys, "lesson")
+        .agg(F.struct(*usual).alias(name))
+    )
+    return times.join(lessons, [*keys, "lesson"]).select(*keys, "start_us", name)
+
+
+def _coarse(trait: str) -> Column:
+    """A trait to three significant digits, which bounds the distinct values that an exact percentile must hold."""
+    step = F.pow(10, F.floor(F.log10(F.greatest(F.abs(trait), F.lit(0.1)))) - 2)
+    return F.rint(F.col(trait) / step) * step
+
+
 def _excess(usual: Column, name: str) -> Column:
     trait, _, tolerance = SYMPTOMS[name]
     scale = F.lit(1.0) if trait == "unrest" else F.greatest(F.abs(usual["running_hot"]), F.lit(1.0))

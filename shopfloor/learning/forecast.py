@@ -1,10 +1,12 @@
 """Forecast each machine's daily availability by exponential smoothing of its own observed days."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.operators.periods import observed_days
@@ -16,29 +18,33 @@ DECAYS = (1.0, 0.9, 0.8, 0.7, 0.6, 0.5, 0.35, 0.2)
 log = logging.getLogger(__name__)
 
 
-def backtest_forecast(
-    spans: DataFrame, first_test_date: date, decays: Sequence[float] = DECAYS, memory_days: int = 60
-) -> DataFrame:
-    """Forecast each observed day from ``first_test_date`` on from the ``memory_days`` observed days before it.
+def backtest_forecast(spans: DataFrame, first_test_date: date, decays: Sequence[float] = DECAYS) -> DataFrame:
+    """Forecast each observed day from ``first_test_date`` on from all of the machine's observed days before it.
 
     The decay is the one with the least mean absolute error over the whole fleet before that date. The naive
     forecast, to compare with, repeats the machine's last observed day.
     """
-    before = Window.partitionBy("tag").orderBy("day").rowsBetween(-memory_days, -1)
+    # A machine's history is one row with an entry per day, which the calendar bounds.
+    history = F.array_sort(F.collect_list(F.struct("date", F.col("percent").alias("actual"))))
+    # A decay of 0 gives the naive forecast.
+    smoothed = _smoothed_before(F.col("history.actual"), [*decays, 0.0])
     days = materialize(
         observed_days(spans)
-        .select("tag", "date", F.col("percent").alias("actual"), F.collect_list("percent").over(before).alias("past"))
-        .where(F.size("past") > 0)
+        .groupBy("tag")
+        .agg(history.alias("history"))
+        .withColumn("forecasts", smoothed)
+        .select("tag", F.inline(F.slice(F.arrays_zip("history", "forecasts"), 2, F.size("history"))))
+        .select("tag", "history.*", "forecasts")
     )
     tested = F.col("date") >= first_test_date
-    naive = F.try_element_at("past", F.lit(-1))
+    *forecasts, naive = (F.col("forecasts")[index] for index in range(len(decays) + 1))
 
     def error(forecast: Column, among: Column) -> Column:
         return F.avg(F.when(among, F.abs(forecast - F.col("actual"))))
 
     errors = days.agg(
-        F.array(*[error(_smoothed(decay), ~tested) for decay in decays]).alias("training"),
-        F.array(*[error(_smoothed(decay), tested) for decay in decays]).alias("test"),
+        F.array(*[error(forecast, ~tested) for forecast in forecasts]).alias("training"),
+        F.array(*[error(forecast, tested) for forecast in forecasts]).alias("test"),
         error(naive, tested).alias("naive"),
     ).first()
     best = min(range(len(decays)), key=lambda index: errors.training[index] or 0.0)
@@ -48,11 +54,24 @@ def backtest_forecast(
         "date",
         F.col("actual").alias("actual_percent"),
         naive.alias("naive_percent"),
-        F.least(_smoothed(decays[best]), F.lit(100.0)).alias("forecast_percent"),
+        F.least(forecasts[best], F.lit(100.0)).alias("forecast_percent"),
     )
 
 
-def _smoothed(decay: float) -> Column:
-    """The weighted mean of the array ``past``, whose newest entry is last."""
-    weighted = F.aggregate("past", F.lit(0.0), lambda total, percent: total * decay + percent)
-    return weighted / F.aggregate("past", F.lit(0.0), lambda total, _: total * decay + 1)
+def _smoothed_before(series: Column, decays: Sequence[float]) -> Column:
+    """For each entry of an array, the weighted mean of the entries before it under each decay; 0 for the first.
+
+    Spark's array functions have no running fold, and would take time in the square of the length.
+    """
+
+    def running_means(values: list[float]) -> Iterator[np.ndarray]:
+        total, weight = np.zeros(len(decays)), np.zeros(len(decays))
+        for value in values:
+            yield total / np.maximum(weight, 1)
+            total, weight = total * decays + value, weight * decays + 1
+
+    def smooth(arrays: pa.Array) -> pa.Array:
+        means = [list(running_means(values)) for values in arrays.to_pylist()]
+        return pa.array(means, pa.list_(pa.list_(pa.float64())))
+
+    return F.arrow_udf(smooth, "array<array<double>>")(series)

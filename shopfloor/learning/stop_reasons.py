@@ -1,34 +1,52 @@
-"""Suggest a reason for downtime notes from the words that operators wrote."""
+"""Suggest a reason for downtime notes from the words that operators wrote, by naive Bayes.
+
+Reasons are free text, so there may be as many as notes. The model is therefore two sparse tables, and is trained
+and applied by grouping and joining.
+"""
 
 import logging
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.functions.clock import elapsed_seconds, instant
 from shopfloor.functions.text import tidy_reason
+from shopfloor.operators.registry import look_up
+from shopfloor.workspace import materialize_measuring
 
-_HASHED_TERMS = 2**13
+_SMOOTHING = 0.1
 
 log = logging.getLogger(__name__)
 
 
 def train_reason_model(labeled_notes: DataFrame, model_path: str) -> None:
-    """Fit naive Bayes to notes that have a ``label``, and store it in a new folder."""
-    labels = StringIndexer(inputCol="label", outputCol="label_index")
-    classifier = NaiveBayes(labelCol="label_index", smoothing=0.1)
-    Pipeline(stages=[labels, classifier]).fit(_with_features(labeled_notes)).save(model_path)
+    """Count the notes of each ``label`` that hold each term, and store the model in a new folder."""
+    terms = labeled_notes.select("label", F.explode(_terms()).alias("term")).groupBy("label", "term").count()
+    terms.write.parquet(f"{model_path}/terms")
+    terms = labeled_notes.sparkSession.read.parquet(f"{model_path}/terms")
+    vocabulary = terms.select("term").distinct().count()
+    unseen = F.log(_SMOOTHING / (F.sum("count") + _SMOOTHING * vocabulary))
+    priors = labeled_notes.groupBy("label").agg(F.log(F.count("*")).alias("log_prior"))
+    priors.join(terms.groupBy("label").agg(unseen.alias("log_unseen")), "label").write.parquet(f"{model_path}/labels")
 
 
 def suggest_reasons(notes: DataFrame, model_path: str) -> DataFrame:
-    """Add ``predicted_reason`` from a stored model. A note's own reason plays no part."""
-    labels, classifier = PipelineModel.load(model_path).stages
-    named = IndexToString(inputCol="prediction", outputCol="predicted_reason", labels=labels.labels)
-    return named.transform(classifier.transform(_with_features(notes))).select(*notes.columns, "predicted_reason")
+    """Add ``predicted_reason`` from a stored model. A note's own reason plays no part.
+
+    It is the likeliest of the labels that have been seen with any of the note's terms, or else the commonest label.
+    """
+    terms, labels = (notes.sparkSession.read.parquet(f"{model_path}/{name}") for name in ("terms", "labels"))
+    commonest = labels.agg(F.max(F.struct("log_prior", "label"))["label"]).first()[0]
+    asked = notes.select("note_id", F.explode(_terms()).alias("term"))
+    known = look_up(asked, terms.select("term").distinct(), ["term"]).groupBy("note_id").count()
+    # Every known term first counts as unseen with the label, and those that were seen then add what that left out.
+    seen = F.sum(F.log1p(F.col("count") / _SMOOTHING).cast("decimal(18,9)")).alias("seen")
+    evidence = look_up(asked, terms, ["term"]).groupBy("note_id", "label").agg(seen)
+    score = F.col("log_prior") + F.col("count") * F.col("log_unseen") + F.col("seen")
+    best = F.max(F.struct(score, "label"))["label"].alias("predicted_reason")
+    suggestions = look_up(evidence, labels, ["label"]).join(known, "note_id").groupBy("note_id").agg(best)
+    return notes.join(suggestions, "note_id", "left").fillna({"predicted_reason": commonest})
 
 
 def backtest_stop_reasons(notes: DataFrame, model_path: str, cutoff: datetime) -> DataFrame:
@@ -39,17 +57,18 @@ def backtest_stop_reasons(notes: DataFrame, model_path: str, cutoff: datetime) -
         log.warning("no labeled note started before %s, so no reason can be suggested", cutoff)
         return notes.select("note_id", "label", F.lit(None).cast("string").alias("predicted_reason"))
     train_reason_model(notes.where(trains), model_path)
-    suggested = suggest_reasons(notes.where(~trains), model_path).select("note_id", "label", "predicted_reason")
-    accuracy = suggested.agg(F.avg((F.col("label") == F.col("predicted_reason")).cast("double"))).first()[0]
+    suggested, accuracy = materialize_measuring(
+        suggest_reasons(notes.where(~trains), model_path).select("note_id", "label", "predicted_reason"),
+        F.avg((F.col("label") == F.col("predicted_reason")).cast("double")),
+    )
     log.info("stop reasons: accuracy on the labeled notes from %s on is %s", cutoff, accuracy)
     return suggested
 
 
-def _with_features(notes: DataFrame) -> DataFrame:
-    """Hash the remark's words, with one term each for the planned flag and the stop's rough length."""
+def _terms() -> Column:
+    """The distinct words of a note's remark, with one term each for the planned flag and the stop's rough length."""
     remark = F.lower(F.coalesce("remark", F.lit("")))
-    words = F.regexp_extract_all(remark, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    words = F.array_distinct(F.regexp_extract_all(remark, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
     length = F.floor(F.log2(elapsed_seconds("started_at", "ended_at")))
     facts = F.array(F.concat_ws("=", F.lit("#planned"), "is_planned"), F.concat_ws("=", F.lit("#length"), length))
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True)
-    return hashing.transform(notes.withColumn("terms", F.concat(words, facts)))
+    return F.concat(words, facts)

@@ -82,6 +82,12 @@ def test_a_forecast_does_not_see_its_own_day(spark):
     assert rows_of(backtest_forecast(spans, at(0).date())) == [("M1", at(3 * DAY).date(), 0, 100, 100)]
 
 
+def test_a_forecast_uses_every_earlier_day(spark):
+    points = [(day * DAY + second, 25 if day < 39 else 55) for day in range(100) for second in (0, 10)]
+    forecast = backtest_forecast(state_spans(readings(spark, series(*points))), at(99 * DAY).date(), decays=[1.0])
+    assert rows_of(forecast, "forecast_percent") == [(pytest.approx(100 * 60 / 99),)]
+
+
 def test_clusters_are_tight_and_every_machine_is_in_its_nearest(spark, medium_plant):
     clustered = learned.machine_clusters(spark, medium_plant)
     assert_matches_sql(clustered.drop("cluster"), medium_plant, learned.MACHINE_BEHAVIOR_SQL)
@@ -118,6 +124,15 @@ def test_a_suggestion_ignores_case_and_the_notes_own_reason(spark, tmp_path):
     assert sorted_rows(suggested) == [(3, "jam", "overheat"), (4, None, "jam"), (5, None, "jam")]
 
 
+def test_the_reason_model_is_sparse_however_many_labels_there_are(spark, tmp_path):
+    # Reasons and remarks made up for the test: every note has its own.
+    rows = [(n, "M1", at(-9), None, f"reason {n}", None, f"word{n}") for n in range(5000)]
+    rows.append((-1, "M1", at(9), None, None, None, "word4321"))
+    suggested = backtest_stop_reasons(table(spark, "downtime_notes", rows), f"{tmp_path}/model", at(0))
+    assert rows_of(suggested) == [(-1, None, "reason 4321")]
+    assert spark.read.parquet(f"{tmp_path}/model/terms").count() == 3 * 5000
+
+
 def duty_cycles(tag, rng, faults=None):
     """Two hours of twenty-minute cycles: idle, warm up, run, cool down. ``faults`` alters given minutes."""
     points = []
@@ -176,13 +191,29 @@ def test_planted_faults_and_nothing_else_are_anomalous(faulty_fleet):
     ]
 
 
-def test_the_score_warns_in_the_minute_before_a_noted_breakdown(spark, medium_plant):
+def test_later_readings_change_no_earlier_score(faulty_fleet):
+    history, machines = faulty_fleet
+    turn = instant(at(55 * 60))
+    other_future = history.withColumn("value", F.when(F.col("time") >= turn, 500.0).otherwise(F.col("value")))
+    scored, rescored, cut_short = (
+        sorted_rows(anomalous_behavior(rows, machines).where(F.col("ended_at") <= turn))
+        for rows in (history, other_future, history.where(F.col("time") < turn))
+    )
+    assert len(scored) == 5 * 55
+    assert [row[:5] + row[8:] for row in scored] == [row[:5] + row[8:] for row in rescored]
+    for again in (rescored, cut_short):
+        assert np.array([row[5:8] for row in again]) == pytest.approx(np.array([row[5:8] for row in scored]))
+
+
+@pytest.mark.parametrize("since", [datetime(2000, 1, 1), learned.HOLDOUT_START], ids=["all notes", "later notes"])
+def test_the_score_warns_in_the_minute_before_a_noted_breakdown(spark, medium_plant, since):
     breakdowns = (
         read_table(spark, medium_plant, "downtime_notes")
         .where(F.col("reason").isin("overheat", "tool_wear", "jam"))
         .select("tag", minute_bucket("started_at").alias("ended_at"), F.lit(True).alias("stops_soon"))
     )
     scored = learned.anomalous_behavior(spark, medium_plant).join(breakdowns, ["tag", "ended_at"], "left")
+    scored = scored.where(F.col("started_at") >= instant(since))
     risk = F.col("score") / (1 + F.col("score"))
     assert area_under_roc(scored.fillna({"stops_soon": False}).withColumn("risk", risk)) > 0.75
     assert scored.agg(F.avg(F.col("is_anomalous").cast("int"))).first()[0] < 0.03
