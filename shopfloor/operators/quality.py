@@ -95,6 +95,18 @@ def compare_by_date(stored: DataFrame, expected: DataFrame) -> DataFrame:
     )
 
 
+def checksum_dates(stored: DataFrame, expected: DataFrame) -> DataFrame:
+    """Per ``date``, its ``expected_rows`` and whether its multiset of readings ``differs`` between two tables.
+
+    This compares counts and sums of 64-bit hashes, so unlike ``compare_by_date`` it shuffles no reading.
+    """
+    reading_hash = F.xxhash64(*READING_COLUMNS).alias("hash")
+    both = stored.select("date", reading_hash, F.lit(-1).alias("side"))
+    both = both.union(expected.select("date", reading_hash, F.lit(1)))
+    differs = (F.sum("side") != 0) | (F.sum(F.col("hash").cast("decimal(20,0)") * F.col("side")) != 0)
+    return both.groupBy("date").agg(F.count_if(F.col("side") > 0).alias("expected_rows"), differs.alias("differs"))
+
+
 def late_arrival_audit(
     history: DataFrame, arrivals: DataFrame, lookback: timedelta = timedelta(hours=1)
 ) -> DataFrame:

@@ -1,17 +1,21 @@
 """Publish the data sets behind the operations dashboard, so that it never has to scan silver itself."""
 
 import logging
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.model import DEFAULT_THRESHOLDS, GOLD_SCHEMA, READING_SCHEMA
+from shopfloor.functions.clock import as_micros, instant
+from shopfloor.model import GOLD_SCHEMA, READING_SCHEMA
 from shopfloor.operators.availability import availability
+from shopfloor.operators.reports import recent_overview
 from shopfloor.operators.serving import current_status, latest_readings, mean_by_minute
+from shopfloor.plans.refresh import thresholds_of
 from shopfloor.sources.layer import Layer
 from shopfloor.sources.snapshot import Snapshot
-from shopfloor.workspace import materialize_measuring
+from shopfloor.workspace import materialize_measuring, no_rows
 
 PANEL_SCHEMAS = {
     "current_status": "tag STRING, value DOUBLE, unit STRING, status STRING",
@@ -19,6 +23,14 @@ PANEL_SCHEMAS = {
     "mean_by_minute": "minute TIMESTAMP, avg_value DOUBLE",
     "latest_readings": f"position INT, {READING_SCHEMA}, status STRING, is_gap BOOLEAN",
 }
+RECENT_PANEL_SCHEMAS = {
+    "machines": (
+        "tag STRING, readings BIGINT, last_time TIMESTAMP, value DOUBLE, unit STRING, status STRING, gap_rows BIGINT, "
+        "running_seconds DOUBLE, stopped_seconds DOUBLE, availability_percent DOUBLE"
+    ),
+    "mean_by_minute": PANEL_SCHEMAS["mean_by_minute"],
+    "latest_readings": PANEL_SCHEMAS["latest_readings"],
+}
 
 log = logging.getLogger(__name__)
 
@@ -29,15 +41,15 @@ class Dashboard:
     def __init__(self, spark: SparkSession, path: str):
         self._panels = Snapshot(spark, path, PANEL_SCHEMAS)
 
-    def publish(self, silver: Layer, gap_seconds: float = DEFAULT_THRESHOLDS.gap_seconds, latest: int = 10) -> bool:
+    def publish(self, silver: Layer, latest: int = 10) -> bool:
         """Replace the publication from the stored silver. Without any availability, keep it and return False."""
-        # One DataFrame fixes one list of files, and so one state of silver, for all panels.
-        rows = silver.read()
-        gold, machines = materialize_measuring(availability(rows, gap_seconds), F.count("*"))
+        # A DataFrame fixes its list of files, so taking both at once gives all panels one state of silver.
+        rows, newest_dates = silver.read(), silver.read_newest(latest)
+        gold, machines = materialize_measuring(availability(rows, thresholds_of(silver).gap_seconds), F.count("*"))
         if machines == 0:
             log.warning("no data: nothing was published")
             return False
-        newest, as_of_us = materialize_measuring(latest_readings(rows, latest), F.max(F.unix_micros("time")))
+        newest, as_of_us = materialize_measuring(latest_readings(newest_dates, latest), F.max(F.unix_micros("time")))
         panels = {
             "current_status": current_status(newest),
             "availability": gold,
@@ -56,3 +68,34 @@ class Dashboard:
         rows = reduce(DataFrame.union, (self.panel(name).select(F.lit(name).alias("panel")) for name in PANEL_SCHEMAS))
         as_of = F.timestamp_micros(F.lit(self._panels.notes().get("as_of_us")).cast("long"))
         return rows.groupBy("panel").agg(F.count("*").alias("row_count"), as_of.alias("data_as_of"))
+
+
+class RecentDashboard:
+    """The dashboard for the latest hours, whose cost does not grow with the length of the history."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._panels = Snapshot(spark, path, RECENT_PANEL_SCHEMAS)
+
+    def publish(self, silver: Layer, period: timedelta = timedelta(hours=24), latest: int = 10) -> DataFrame:
+        """Publish the ``period`` that ends with silver's newest reading, and return its panel of ``machines``.
+
+        Only the dates of the period, and of one gap threshold before it, are read. An empty silver publishes nothing.
+        """
+        (end_us,) = silver.read_newest().agg(F.max(F.unix_micros("time"))).first()
+        if end_us is None:
+            log.warning("no data: nothing was published")
+            return no_rows(silver.spark, RECENT_PANEL_SCHEMAS["machines"])
+        start_us, thresholds = end_us - as_micros(period), thresholds_of(silver)
+        # One DataFrame fixes one list of files, and so one state of silver, for all panels.
+        rows = silver.read_between(start_us - thresholds.gap_us, end_us)
+        in_period = rows.where(F.col("time") >= instant(start_us))
+        panels = {
+            "machines": recent_overview(rows, start_us, thresholds.gap_seconds),
+            "mean_by_minute": mean_by_minute(in_period),
+            "latest_readings": latest_readings(in_period, latest),
+        }
+        self._panels.replace(panels, start_us=start_us, end_us=end_us)
+        return self.panel("machines")
+
+    def panel(self, name: str) -> DataFrame:
+        return self._panels.read(name)

@@ -5,25 +5,34 @@ visible, so it is applied exactly once.
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopfloor.functions.clock import as_micros, calendar_date, instant
+from shopfloor.functions.clock import as_micros, instant
+from shopfloor.functions.days import Day, as_day, date_names, dates_of, is_on
 from shopfloor.model import BRONZE_SCHEMA, DEFAULT_THRESHOLDS, GOLD_SCHEMA, READING_COLUMNS, Thresholds
-from shopfloor.operators.availability import TALLY_SCHEMA, gold_rows, merge_tallies, slice_tallies
+from shopfloor.operators.availability import TALLY_SCHEMA, daily_tallies, gold_rows, merge_tallies
+from shopfloor.operators.quality import checksum_dates
 from shopfloor.operators.readings import (
     classify_status,
     enrich_readings,
     normalize_readings,
     with_partition_date,
 )
+from shopfloor.plans.refresh import thresholds_of
 from shopfloor.sources.layer import Layer
 from shopfloor.sources.snapshot import Snapshot
 from shopfloor.workspace import materialize, materialize_measuring
 
+DEFAULT_LOOKBACK = timedelta(hours=1)
+
+# Readings, or a function that gives at least those after a time in microseconds, and all of them for None.
+Source = DataFrame | Callable[[int | None], DataFrame]
+
 log = logging.getLogger(__name__)
 
 
@@ -33,49 +42,52 @@ def loads_of(arrivals: DataFrame) -> list[tuple[int, DataFrame]]:
     return [(number, arrivals.where(F.col("batch_no") == number)) for number in numbers]
 
 
-def extract_increment(source: DataFrame, bronze: Layer, lookback: timedelta = timedelta(hours=1)) -> int:
+def extract_increment(source: Source, bronze: Layer, lookback: timedelta = DEFAULT_LOOKBACK) -> int:
     """Make bronze equal the source from its high-water mark less ``lookback`` on; return the rows extracted.
 
-    The mark is the newest time in bronze. The filter on it is pushed down to the source, and the extracted
-    stretch replaces the stored one, so nothing is doubled. Rows that arrive later than the lookback allows
-    are missed; ``late_arrival_audit`` shows how many that would be.
+    The mark is the newest time extracted so far, or else the newest in bronze. The filter on it is pushed down to the
+    source, and the extracted stretch replaces the stored one on the dates where they differ, so nothing is doubled
+    and a run without news writes no file. Rows that arrive later than the lookback allows are missed:
+    ``late_arrival_audit`` shows how many, and ``reconcile`` recovers them.
     """
+    bronze.prepare()
     mark_us = bronze.notes().get("mark_us")
     if mark_us is None:
-        mark_us = bronze.read_dates(bronze.dates()[-1:]).agg(F.max(F.unix_micros("time"))).first()[0]
-    is_recent = F.lit(True) if mark_us is None else F.col("time") > instant(mark_us - as_micros(lookback))
-    recent, found = materialize_measuring(
-        with_partition_date(normalize_readings(source.where(is_recent))),
-        F.struct(
-            F.count("*").alias("rows"),
-            F.max(F.unix_micros("time")).alias("newest_us"),
-            F.collect_set("date").alias("dates"),
-        ),
+        (mark_us,) = bronze.read_newest().agg(F.max(F.unix_micros("time"))).first()
+    after_us = None if mark_us is None else mark_us - as_micros(lookback)
+    is_recent = F.lit(True) if after_us is None else F.col("time") > instant(after_us)
+    offered = source if isinstance(source, DataFrame) else source(after_us)
+    recent, (count, newest_us) = materialize_measuring(
+        bronze.dated(normalize_readings(offered.where(is_recent))), F.array(F.count("*"), F.max(F.unix_micros("time")))
     )
-    if found.rows:
-        older = bronze.read_dates(found.dates).where(~is_recent)
-        bronze.update(older.unionByName(recent), note={"mark_us": found.newest_us})
-    log.info("extracted %d readings", found.rows)
-    return found.rows
+    if count:
+        until_us = newest_us if mark_us is None else max(newest_us, mark_us)
+        in_stretch = is_recent & (F.col("time") <= instant(until_us))
+        stored = bronze.read_between(after_us, until_us)
+        if dates := dates_of(checksum_dates(stored, recent).where("differs")):
+            rows = bronze.read_dates(dates).where(~in_stretch).unionByName(recent.where(is_on(dates)))
+            bronze.update(rows, note={"mark_us": newest_us}, replaced=bronze.files(dates))
+    log.info("extracted %d readings", count)
+    return count
 
 
 class IncrementalSilver:
-    """Adds loads of readings, however late, to a silver layer that is stored by UTC date.
+    """Adds loads of readings, however late, to a silver layer without a bronze, by its own zone and thresholds.
 
     A late reading also changes its successor, which may lie many dates on. An index of every machine's last
     time on each date finds those successors, and the predecessors, without reading the dates between.
     """
 
-    def __init__(self, silver: Layer, thresholds: Thresholds = DEFAULT_THRESHOLDS):
+    def __init__(self, silver: Layer, thresholds: Thresholds | None = None):
         self.silver = silver
-        self.thresholds = thresholds
+        self.thresholds = thresholds or thresholds_of(silver)
         self._index = Snapshot(silver.spark, f"{silver.path}/_index", {"days": "tag STRING, date DATE, time TIMESTAMP"})
 
     def applied(self) -> list[int]:
         """The numbers of the loads that the layer holds."""
         return self.silver.notes().get("loads", [])
 
-    def apply(self, batch_no: int, readings: DataFrame) -> list[date]:
+    def apply(self, batch_no: int, readings: DataFrame) -> list[Day]:
         """Add one load unless it is already applied, and return the dates that were rewritten."""
         self.silver.finish_update()
         applied = self.applied()
@@ -83,26 +95,27 @@ class IncrementalSilver:
             return []
         arrived = normalize_readings(readings)
         days, dates = materialize_measuring(
-            self._days_with(arrived), F.collect_set(F.when(F.col("changes"), F.col("date")))
+            self._days_with(arrived), date_names(F.when(F.col("changes"), F.col("date")))
         )
         stored, changed = self.silver.read_dates(dates), days.where("changes")
         affected = stored.join(changed, ["tag", "date"], "left_semi").select(*READING_COLUMNS)
         # Each changed day needs the last time before it, which joins its readings for a moment as a stand-in.
         stand_ins = days.where("changes_next AND NOT changes").select("tag", "time", F.lit(True).alias("stand_in"))
         rows = affected.unionByName(arrived).unionByName(stand_ins, allowMissingColumns=True)
-        renewed = enrich_readings(materialize(rows), self.thresholds).where("stand_in IS NULL").drop("stand_in")
+        enriched = enrich_readings(materialize(rows), self.thresholds, self.silver.zone)
+        renewed = enriched.where("stand_in IS NULL").drop("stand_in")
         kept = stored.join(changed, ["tag", "date"], "left_anti")
         self.silver.update(kept.unionByName(renewed), note={"loads": [*applied, batch_no]})
-        self._index.replace({"days": days.select("tag", "date", "time")}, sizes=self._sizes())
+        self._index.replace({"days": days.select("tag", "date", "time")}, versions=self.silver.versions())
         log.info("load %d rewrote %d dates of silver", batch_no, len(dates))
-        return sorted(dates)
+        return sorted(map(as_day, dates))
 
     def _days_with(self, arrived: DataFrame) -> DataFrame:
         """The index after a load, with whether the load ``changes`` each day, and the machine's next day."""
-        index_is_current = self._index.notes().get("sizes") == self._sizes()
+        index_is_current = self._index.notes().get("versions") == self.silver.versions()
         stored = self._index.read("days") if index_is_current else self.silver.read()
         both = stored.select("tag", "date", F.col("time").alias("stored")).unionByName(
-            with_partition_date(arrived).select("tag", "date", F.col("time").alias("arrived")),
+            self.silver.dated(arrived).select("tag", "date", F.col("time").alias("arrived")),
             allowMissingColumns=True,
         )
         in_order = Window.partitionBy("tag").orderBy("date")
@@ -115,10 +128,6 @@ class IncrementalSilver:
             .withColumn("changes_next", F.lead("changes").over(in_order))
         )
 
-    def _sizes(self) -> dict[str, int]:
-        """The layer's bytes per date, which show whether another job has written since the index was made."""
-        return {str(day): folder.size() for day, folder in self.silver.date_folders().items()}
-
 
 class IncrementalAvailability:
     """A stored availability table, with each machine's ``last_batch_no``, that loads keep up to date.
@@ -147,13 +156,12 @@ class IncrementalAvailability:
             return
         arrived = with_partition_date(normalize_readings(readings))
         self._readings.put_batch(len(applied), arrived)
-        touched, dates = materialize_measuring(arrived.select("tag", "date").distinct(), F.collect_set("date"))
+        touched, dates = materialize_measuring(arrived.select("tag", "date").distinct(), date_names())
 
         affected = self._readings.read_dates(dates).join(touched, ["tag", "date"], "left_semi")
-        slices = slice_tallies(classify_status(affected, self.thresholds), self.thresholds.gap_seconds)
-        slices = slices.withColumn("date", calendar_date(F.timestamp_micros("first_us")))
+        recounted = daily_tallies(classify_status(affected, self.thresholds), self.thresholds.gap_seconds)
         other_days = self._gold.read("days").join(touched, ["tag", "date"], "left_anti")
-        days = other_days.unionByName(materialize(merge_tallies(slices, "date")))
+        days = other_days.unionByName(materialize(recounted))
 
         renewed = gold_rows(merge_tallies(days.join(touched, "tag", "left_semi")))
         renewed = renewed.withColumn("last_batch_no", F.lit(batch_no).cast("int"))
@@ -193,7 +201,7 @@ class MergedReadings:
         arrived = with_partition_date(normalize_readings(arrivals, "batch_no", "arrival_id"))
         key = ["time", "tag", "date"]
         winners = arrived.groupBy(key).agg(F.max(candidate).alias("arrived"))
-        winners, dates = materialize_measuring(winners, F.collect_set("date"))
+        winners, dates = materialize_measuring(winners, date_names())
         stored = self.layer.read_dates(dates)
         # Unlike a full outer join, these joins leave the stored rows unshuffled while the load is small.
         contested = stored.join(winners, key, "left_semi").withColumn("stored", candidate)

@@ -2,20 +2,25 @@
 
 import logging
 from dataclasses import dataclass
-from datetime import date
 from itertools import accumulate
 from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.model import DEFAULT_THRESHOLDS, Thresholds
+from shopfloor.functions.days import Day, dates_of, epoch_day
 from shopfloor.operators.quality import compare_by_date
 from shopfloor.operators.readings import enrich_readings
-from shopfloor.sources.layer import Layer, dates_of
+from shopfloor.plans.catch_up import day_ends, rebuild_dates
+from shopfloor.plans.refresh import note_agreement, thresholds_of
+from shopfloor.sources.layer import Layer, day_of_folder
+from shopfloor.workspace import materialize
 
 DEFAULT_FILE_BYTES = 128 * 1024 * 1024
 
+# A file counts as small below this share of the target size.
+_SMALL_SHARE = 0.75
+
 log = logging.getLogger(__name__)
 
 
@@ -23,57 +28,68 @@ log = logging.getLogger(__name__)
 class FileCounts:
     """A date's number of data files before and after compaction."""
 
-    date: date
+    date: Day
     files_before: int
     files_after: int
 
 
 def compact(layer: Layer, target_bytes: int = DEFAULT_FILE_BYTES) -> list[FileCounts]:
-    """Rewrite the dates whose rows would fit fewer files of ``target_bytes``. No row changes."""
-    layer.finish_update()
-    before = {day: folder.data_file_sizes() for day, folder in layer.date_folders().items()}
-    wanted = {day: max(1, ceil(sum(sizes) / target_bytes)) for day, sizes in before.items()}
-    wanted = {day: files for day, files in wanted.items() if files < len(before[day])}
-    if wanted:
-        rows = layer.read_dates(wanted)
+    """Merge each date's small files into files of about ``target_bytes``. No row changes.
+
+    Files of three quarters of the target or more stay untouched, unless their whole date fits one file. The merged
+    files are read back and counted before they replace anything.
+    """
+    layer.prepare()
+    before = layer.files()
+    merged = {folder: small for folder, files in before.items() if len(small := _small_files(files, target_bytes)) > 1}
+    if merged:
+        rows = layer.read_files(merged)
+        wanted = {day_of_folder(folder): ceil(sum(small.values()) / target_bytes) for folder, small in merged.items()}
         layer.update(
             rows,
-            verify=lambda staged: _require_same_counts(rows, staged),
-            arrange=lambda staged: _deal_into_files(staged, wanted),
+            verify=lambda written: _require_same_counts(rows, written),
+            arrange=lambda small: _deal_into_files(small, wanted),
+            replaced=merged,
         )
-    log.info("compacted %d of %d dates", len(wanted), len(before))
-    after = layer.date_folders()
-    return [FileCounts(day, len(sizes), len(after[day].data_file_sizes())) for day, sizes in before.items()]
+    log.info("compacted %d of %d dates", len(merged), len(before))
+    after = layer.files()
+    return [FileCounts(day_of_folder(name), len(files), len(after.get(name, ()))) for name, files in before.items()]
+
 
+def audit_silver(bronze: Layer, silver: Layer) -> DataFrame:
+    """Per date, how the stored silver differs from the one that the stored bronze gives under silver's thresholds."""
+    return compare_by_date(silver.read(), enrich_readings(bronze.read(), thresholds_of(silver), bronze.zone))
 
-def audit_silver(
-    bronze: Layer, silver: Layer, thresholds: Thresholds = DEFAULT_THRESHOLDS, zone: str = "UTC"
-) -> DataFrame:
-    """Per date, how the stored silver differs from the one that the stored bronze would give now."""
-    return compare_by_date(silver.read(), enrich_readings(bronze.read(), thresholds, zone))
 
+def repair_silver(bronze: Layer, silver: Layer) -> list[Day]:
+    """Rebuild the dates of silver that ``audit_silver`` finds out of date, and return them.
 
-def repair_silver(
-    bronze: Layer, silver: Layer, thresholds: Thresholds = DEFAULT_THRESHOLDS, zone: str = "UTC"
-) -> list[date]:
-    """Rebuild the dates of silver that ``audit_silver`` finds out of date, and return them."""
-    stale = dates_of(audit_silver(bronze, silver, thresholds, zone).where("needs_rebuild AND expected_rows > 0"))
+    A date that bronze does not have is emptied. Unlike ``catch_up``, this finds a fault in any column of any date.
+    """
+    silver.choose_zone(bronze.zone)
+    stale = dates_of(audit_silver(bronze, silver).where("needs_rebuild"))
     if stale:
-        silver.overwrite_dates(enrich_readings(bronze.read(), thresholds, zone).where(F.col("date").isin(stale)))
+        rebuild_dates(bronze, silver, stale, materialize(day_ends(bronze.read())), thresholds_of(silver))
+    note_agreement(bronze, silver, thresholds_of(silver))
     log.info("rebuilt %d dates of silver", len(stale))
     return stale
 
 
+def _small_files(sizes: dict[str, int], target_bytes: int) -> dict[str, int]:
+    fits_one_file = sum(sizes.values()) < target_bytes
+    return {name: size for name, size in sizes.items() if fits_one_file or size < _SMALL_SHARE * target_bytes}
+
+
 def _require_same_counts(stored: DataFrame, staged: DataFrame) -> None:
     both = stored.select("date", F.lit(1).alias("rows")).union(staged.select("date", F.lit(-1)))
     if differing := dates_of(both.groupBy("date").agg(F.sum("rows").alias("rows")).where("rows != 0")):
         raise RuntimeError(f"Compaction would change the row count of {', '.join(map(str, differing))}")
 
 
-def _deal_into_files(rows: DataFrame, files: dict[date, int]) -> DataFrame:
+def _deal_into_files(rows: DataFrame, files: dict[Day, int]) -> DataFrame:
     """Give every date its own run of partitions, one per file, and deal its rows out among them."""
-    firsts = accumulate(files.values(), initial=0)
-    layout = F.map_from_arrays(F.lit(list(files)), F.lit([list(run) for run in zip(firsts, files.values())]))
-    first, count = (layout[F.col("date")][field] for field in (0, 1))
+    runs = [list(run) for run in zip(accumulate(files.values(), initial=0), files.values())]
+    layout = F.map_from_arrays(F.lit(list(map(epoch_day, files))), F.lit(runs))
+    first, count = (layout[F.unix_date("date")][field] for field in (0, 1))
     file = first + F.pmod(F.hash(*rows.columns, F.spark_partition_id()), count)
     return rows.withColumn("_file", file).repartitionById(sum(files.values()), "_file")

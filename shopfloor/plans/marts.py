@@ -3,8 +3,8 @@
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from shopfloor.functions.days import date_names
 from shopfloor.model import DEFAULT_THRESHOLDS, Thresholds
 from shopfloor.operators.periods import availability_drops, daily_availability
 from shopfloor.operators.quality import clean_readings
@@ -32,7 +32,7 @@ def write_daily_availability(spans: DataFrame, machines: DataFrame, sites: DataF
 def raise_drop_alerts(spans: DataFrame, path: str, drop_points: float = 15) -> Layer:
     """Add the machine-days whose availability dropped to the alert table, unless they are already there."""
     table = Layer.create(spans.sparkSession, path, DROP_ALERT_SCHEMA)
-    drops, dates = materialize_measuring(availability_drops(spans, drop_points), F.collect_set("date"))
+    drops, dates = materialize_measuring(availability_drops(spans, drop_points), date_names())
     log.info("raised %d new alerts", table.append(drops.join(table.read_dates(dates), ["tag", "date"], "left_anti")))
     return table
 

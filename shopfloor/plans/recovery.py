@@ -2,15 +2,16 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.clock import seconds
-from shopfloor.model import DEFAULT_THRESHOLDS, Thresholds
+from shopfloor.functions.days import date_names, dates_of
+from shopfloor.model import DEFAULT_THRESHOLDS, READING_COLUMNS, Thresholds
 from shopfloor.operators.episodes import gaps
-from shopfloor.operators.readings import with_partition_date
 from shopfloor.operators.registry import look_up
 from shopfloor.operators.timeline import length_us
+from shopfloor.sources.folder import Folder
 from shopfloor.sources.layer import Layer
 from shopfloor.sources.spool import OK
 from shopfloor.workspace import materialize, materialize_measuring
@@ -21,14 +22,16 @@ log = logging.getLogger(__name__)
 
 
 def ingest_spool(parsed: DataFrame, bronze: Layer, quarantine_path: str) -> dict[str, int]:
-    """Append the ok lines from ``parse_spool`` to bronze and the rest to a quarantine; count each outcome.
+    """Add the ok lines from ``parse_spool`` to bronze and the rest to a quarantine; count each outcome.
 
-    Every ok line is landed. Use ``backfill`` where bronze may already hold some of the readings.
+    Repeated lines stay repeated, but copies that are stored already are not added again. So the same files can be
+    ingested any number of times, also after a stop or once they have grown.
     """
     is_ok = F.col("outcome") == OK
-    bronze.append(with_partition_date(parsed.where(is_ok)))
-    rejected = parsed.where(~is_ok).select("spool_id", "file_name", "raw_text", "outcome")
-    rejected.write.mode("append").parquet(quarantine_path)
+    bronze.folder.create()
+    readings = bronze.dated(parsed.where(is_ok).select(*READING_COLUMNS))
+    bronze.append(readings.exceptAll(bronze.read_dates(dates_of(readings))))
+    _quarantine(parsed.where(~is_ok).select("spool_id", "file_name", "raw_text", "outcome"), quarantine_path)
     counts = dict(parsed.groupBy("outcome").count().collect())
     log.info("spool lines by outcome: %s", counts)
     return counts
@@ -41,7 +44,7 @@ def backfill(parsed: DataFrame, bronze: Layer, thresholds: Thresholds = DEFAULT_
     """
     recovered = parsed.where(F.col("outcome") == OK).groupBy("time", "tag")
     recovered = recovered.agg(*[F.max_by(name, "spool_id").alias(name) for name in ("value", "unit")])
-    recovered, dates = materialize_measuring(with_partition_date(recovered), F.collect_set("date"))
+    recovered, dates = materialize_measuring(bronze.dated(recovered), date_names())
     # Bronze may hold one instant any number of times, so it is reduced to distinct keys before it is probed.
     key = ["time", "tag"]
     present = look_up(bronze.read_dates(dates), recovered, key, "left_semi").select(key).distinct()
@@ -60,3 +63,13 @@ def backfill(parsed: DataFrame, bronze: Layer, thresholds: Thresholds = DEFAULT_
     inserted = missing.groupBy("tag").agg(F.count("*").alias("inserted_rows"))
     after = gap_time("gap_seconds_after")
     return tags.join(inserted, "tag", "left").join(before, "tag", "left").join(after, "tag", "left").fillna(0)
+
+
+def _quarantine(rejected: DataFrame, path: str) -> None:
+    """Add the lines beyond their stored copies. They go by file and text, since new files shift a line's id."""
+    Folder(rejected.sparkSession, path).create()
+    line = ["file_name", "raw_text"]
+    stored = rejected.sparkSession.read.schema(rejected.schema).parquet(path).groupBy(line).count()
+    numbered = rejected.withColumn("copy", F.row_number().over(Window.partitionBy(line).orderBy("spool_id")))
+    new = look_up(numbered, stored, line, "left").where("count IS NULL OR copy > count")
+    new.select(rejected.columns).write.mode("append").parquet(path)

@@ -2,24 +2,25 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shopfloor.functions.days import is_on
 from shopfloor.functions.rules import status_of
 from shopfloor.model import BRONZE_SCHEMA, DEFAULT_THRESHOLDS, GOLD_SCHEMA, SILVER_SCHEMA, Thresholds
-from shopfloor.operators.availability import availability
+from shopfloor.operators.availability import TALLY_SCHEMA, availability, daily_tallies, gold_rows, merge_tallies
 from shopfloor.operators.readings import enrich_readings, normalize_readings, with_partition_date
 from shopfloor.operators.registry import with_zone
 from shopfloor.operators.reports import availability_report
 from shopfloor.plans.run_log import RunLog
-from shopfloor.sources.layer import Layer, as_partitioned
+from shopfloor.sources.layer import Layer, as_partitioned, changed_dates
 from shopfloor.sources.snapshot import Snapshot
 from shopfloor.sources.tables import SourceError
-from shopfloor.workspace import materialize, new_folder
+from shopfloor.workspace import materialize, new_folder, no_rows
 
 LOCAL_BRONZE_SCHEMA = f"time_zone STRING, {BRONZE_SCHEMA}"
 
@@ -27,13 +28,13 @@ log = logging.getLogger(__name__)
 
 
 class Lake:
-    """The three layers of one plant."""
+    """The three layers of one plant. Beside the availability, gold keeps one tally per machine and date."""
 
     def __init__(self, spark: SparkSession, bronze_path: str, silver_path: str, gold_path: str):
         self.spark = spark
         self.bronze = Layer(spark, bronze_path, BRONZE_SCHEMA)
         self.silver = Layer(spark, silver_path, SILVER_SCHEMA)
-        self.gold = Snapshot(spark, gold_path, {"availability": GOLD_SCHEMA})
+        self.gold = Snapshot(spark, gold_path, {"days": f"{TALLY_SCHEMA}, date DATE", "availability": GOLD_SCHEMA})
         self.report_path = f"{self.gold.folder.path}/report"
 
     @classmethod
@@ -59,13 +60,13 @@ def refresh(
     source: DataFrame | Callable[[], DataFrame],
     lake: Lake,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
-    zone: str = "UTC",
+    zone: str | None = None,
     run_log_path: str | None = None,
 ) -> StageCounts:
     """Rebuild all three layers from ``source``. An empty source ends the run and leaves them as they are.
 
     Calling this again with the same ``run_log_path`` resumes the run at its first unfinished stage. Given as
-    a function, the source is not even contacted once bronze is done.
+    a function, the source is not even contacted once bronze is done. For ``zone``, see ``write_bronze``.
     """
     run = RunLog(lake.spark, run_log_path or new_folder(lake.spark, "run-log"))
     readings = None if "bronze" in run.finished else _open_source(source)
@@ -74,16 +75,24 @@ def refresh(
     if bronze == 0:
         log.warning("The source has no readings; silver and gold are left as they are")
         return StageCounts(bronze)
-    silver = run.run("silver", lambda: write_silver(lake.bronze, lake.silver, thresholds, zone))
-    gold = run.run("gold", lambda: write_gold(lake, thresholds.gap_seconds))
+    silver = run.run("silver", lambda: write_silver(lake.bronze, lake.silver, thresholds))
+    gold = run.run("gold", lambda: write_gold(lake))
     return StageCounts(bronze, silver, gold)
 
 
-def write_bronze(readings: DataFrame, bronze: Layer, zone: str = "UTC") -> int:
-    """Store a faithful copy of ``readings`` by their date in ``zone``, and return their count."""
-    dated = with_partition_date(normalize_readings(readings), zone)
-    count = 0 if dated.isEmpty() else bronze.overwrite_dates(dated)
+def write_bronze(readings: DataFrame, bronze: Layer, zone: str | None = None) -> int:
+    """Store a faithful copy of ``readings`` by their date, and return their count.
+
+    A new layer takes its dates from ``zone``, by default UTC. One that has rows keeps its zone and refuses another.
+    """
     bronze.folder.create()
+    if zone is not None:
+        bronze.choose_zone(zone)
+    dated, count = bronze.dated(normalize_readings(readings)), 0
+    if not dated.isEmpty():
+        seen = Observation()
+        count = bronze.overwrite_dates(dated.observe(seen, F.max(F.unix_micros("time")).alias("mark_us")))
+        bronze.note(**seen.get)
     log.info("bronze: %d readings", count)
     return count
 
@@ -96,29 +105,61 @@ def write_bronze_by_local_date(readings: DataFrame, machines: DataFrame, sites:
     return count
 
 
-def write_silver(
-    bronze: Layer, silver: Layer, thresholds: Thresholds = DEFAULT_THRESHOLDS, zone: str = "UTC"
-) -> int:
-    """Enrich the whole stored bronze into silver, and return the count read back from there."""
-    written = silver.overwrite_dates(enrich_readings(bronze.read(), thresholds, zone, by_time=True), as_partitioned)
+def write_silver(bronze: Layer, silver: Layer, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> int:
+    """Replace the whole of silver by the enriched bronze, and return the count read back from there.
+
+    Silver takes bronze's zone. It notes its thresholds last, so that no later job builds on an unfinished rebuild.
+    """
+    enriched = enrich_readings(bronze.read(), thresholds, bronze.zone, by_time=True)
+    silver.note(zone=bronze.zone, thresholds=None)
+    silver.overwrite_dates(enriched, as_partitioned)
+    if orphans := set(silver.dates()) - set(bronze.dates()):
+        silver.update(no_rows(silver.spark, silver.schema), replaced=silver.files(orphans))
+    note_agreement(bronze, silver, thresholds)
     count = silver.read().count()
-    if count != written:
-        log.warning("silver keeps %d readings on dates that bronze does not give", count - written)
     log.info("silver: %d readings", count)
     return count
 
 
-def write_gold(lake: Lake, gap_seconds: float = DEFAULT_THRESHOLDS.gap_seconds) -> int:
-    """Store each machine's availability and its line of the text report, and return the machine count."""
-    stored = Observation()
-    gold = availability(lake.silver.read(), gap_seconds).observe(stored, F.count("*").alias("machines"))
-    lake.gold.replace({"availability": gold})
-    availability_report(lake.availability()).select("report_line").write.mode("overwrite").text(lake.report_path)
-    log.info("gold: %d machines, reported in %s", stored.get["machines"], lake.report_path)
-    return stored.get["machines"]
+def note_agreement(bronze: Layer, silver: Layer, thresholds: Thresholds) -> None:
+    """Record that the present files of silver are what the present files of bronze give under ``thresholds``."""
+    silver.note(thresholds=asdict(thresholds), bronze_versions=bronze.versions(), silver_versions=silver.versions())
 
 
-def reprocess(lake: Lake, previous: Thresholds, thresholds: Thresholds, zone: str = "UTC") -> DataFrame:
+def thresholds_of(silver: Layer) -> Thresholds:
+    """The thresholds that a silver layer was built with. Raises ValueError if its last rebuild did not finish."""
+    noted = silver.notes().get("thresholds", {})
+    if noted is None:
+        raise ValueError(f"The last rebuild of the silver at {silver.path} did not finish; run it again")
+    return Thresholds(**noted)
+
+
+def write_gold(lake: Lake) -> int:
+    """Bring gold and the text report up to date with the stored silver, and return the machine count.
+
+    Only the dates of silver that changed since the last call are read. If none did, nothing is written.
+    """
+    basis = {"gap_seconds": thresholds_of(lake.silver).gap_seconds, "silver_versions": lake.silver.versions()}
+    if (before := lake.gold.notes()) != basis:
+        dates = changed_dates(before.get("silver_versions", {}), basis["silver_versions"])
+        if before.get("gap_seconds") != basis["gap_seconds"]:
+            dates.update(lake.silver.dates())
+        days = daily_tallies(lake.silver.read_dates(dates), basis["gap_seconds"])
+        if before:
+            days = days.unionByName(lake.gold.read("days").where(~is_on(dates)))
+        lake.gold.replace({"days": days, "availability": lambda new: gold_rows(merge_tallies(new("days")))}, **basis)
+    report = lake.gold.folder / "report"
+    written = report.read_record("_report.json")
+    if written is None or written["basis"] != basis:
+        seen = Observation()
+        lines = availability_report(lake.availability()).select("report_line")
+        lines.observe(seen, F.count("*").alias("machines")).write.mode("overwrite").text(report.path)
+        report.write_record("_report.json", written := {"basis": basis, **seen.get})
+    log.info("gold: %d machines, reported in %s", written["machines"], report.path)
+    return written["machines"]
+
+
+def reprocess(lake: Lake, previous: Thresholds, thresholds: Thresholds) -> DataFrame:
     """Rebuild silver and gold from the stored bronze under new ``thresholds``.
 
     Returns the new gold with each machine's ``previous_percent`` and its count of ``changed_statuses``.
@@ -130,8 +171,8 @@ def reprocess(lake: Lake, previous: Thresholds, thresholds: Thresholds, zone: st
         .select("tag", F.col("availability_percent").alias("previous_percent"))
         .join(old_silver.groupBy("tag").agg(F.count_if(changed).alias("changed_statuses")), "tag")
     )
-    write_silver(lake.bronze, lake.silver, thresholds, zone)
-    write_gold(lake, thresholds.gap_seconds)
+    write_silver(lake.bronze, lake.silver, thresholds)
+    write_gold(lake)
     return lake.availability().join(before, "tag", "left")
 
 

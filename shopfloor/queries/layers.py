@@ -1,16 +1,16 @@
 """Build, read, check and maintain the stored layers."""
 
-from dataclasses import astuple
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.functions.clock import instant
+from shopfloor.functions.days import epoch_day
 from shopfloor.model import DEFAULT_THRESHOLDS, Thresholds
 from shopfloor.operators.readings import normalize_readings, with_partition_date
 from shopfloor.plans import maintenance, refresh
-from shopfloor.plans.dashboard import Dashboard
+from shopfloor.plans.dashboard import Dashboard, RecentDashboard
 from shopfloor.plans.incremental import loads_of
 from shopfloor.queries.common import (
     AVAILABILITY_SQL,
@@ -160,6 +160,35 @@ DASHBOARD_CONTENTS_SQL = f"""
 """
 
 
+def recent_dashboard(spark: SparkSession, data_dir: str, period: timedelta = timedelta(hours=24)) -> DataFrame:
+    """Publish the dashboard for the latest ``period`` of a stored silver, and return its row for each machine."""
+    dashboard = RecentDashboard(spark, new_folder(spark, "dashboard"))
+    return dashboard.publish(lake_with_silver(spark, data_dir).silver, period)
+
+
+RECENT_OVERVIEW_SQL = f"""
+    WITH lasting AS (
+        SELECT *, epoch_us(time) AS from_us, epoch_us(max(time) OVER ()) - 86400000000 AS start_us,
+               lead(epoch_us(time)) OVER (PARTITION BY tag ORDER BY time, value, unit) AS until_us
+        FROM ({SILVER_SQL})
+    ),
+    totals AS (
+        SELECT tag, count(*) FILTER (from_us >= start_us) AS readings,
+               count(*) FILTER (from_us >= start_us AND is_gap) AS gap_rows,
+               sum(if(status = 'running', us, 0)) AS running_us, sum(if(status = 'stopped', us, 0)) AS stopped_us
+        FROM (
+            SELECT *, if(until_us - from_us <= 30e6, greatest(until_us - greatest(from_us, start_us), 0), 0) AS us
+            FROM lasting
+        )
+        GROUP BY tag
+    )
+    SELECT tag, readings, time AS last_time, value, unit, status, gap_rows,
+           running_us / 1e6 AS running_seconds, stopped_us / 1e6 AS stopped_seconds,
+           if(running_us > 0, running_us / (running_us + stopped_us) * 100, 0) AS availability_percent
+    FROM totals JOIN lasting USING (tag) WHERE until_us IS NULL AND readings > 0
+"""
+
+
 def audit_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates of silver that are out of date once the arrivals have landed in bronze."""
     lake = _lake_with_later_bronze(spark, data_dir)
@@ -194,8 +223,9 @@ def compact_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = lake_with_bronze(spark, data_dir).bronze
     for _, load in loads_of(read_table(spark, data_dir, "reading_arrivals")):
         bronze.append(with_partition_date(normalize_readings(load)))
-    counts = map(astuple, maintenance.compact(bronze))
-    files = spark.createDataFrame(counts, "date DATE, files_before BIGINT, files_after BIGINT")
+    counts = [(epoch_day(each.date), each.files_before, each.files_after) for each in maintenance.compact(bronze)]
+    files = spark.createDataFrame(counts, "date INT, files_before BIGINT, files_after BIGINT")
+    files = files.withColumn("date", F.date_from_unix_date("date"))
     sizes = [F.count("*").alias("row_count"), F.count_distinct("tag").alias("tags")]
     return bronze.read().groupBy("date").agg(*sizes, *_time_extent()).join(files, "date")
 

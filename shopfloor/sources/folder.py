@@ -2,8 +2,9 @@
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from copy import copy
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -19,7 +20,9 @@ class Folder:
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = copy(self)
+        child.path, child._location = f"{self.path}/{name}", self._location.suffix(f"/{name}")
+        return child
 
     def address(self) -> str:
         """The path with its scheme and from the root, which means the same on every machine."""
@@ -35,18 +38,19 @@ class Folder:
         """The sorted names of the folder's files and subfolders; none if it does not exist."""
         return sorted(entry.getPath().getName() for entry in self._entries())
 
-    def size(self) -> int:
-        """The bytes stored in the folder and below it."""
-        return self._files.getContentSummary(self._location).getLength()
+    def data_files(self) -> dict[str, int]:
+        """The size in bytes of each file in the folder, by name, without those that Spark takes for hidden."""
+        sizes = {entry.getPath().getName(): entry.getLen() for entry in self._entries()}
+        return {name: size for name, size in sizes.items() if not name.startswith(("_", "."))}
 
-    def data_file_sizes(self) -> list[int]:
-        """The size in bytes of every data file in the folder or below it."""
-        sizes = []
-        for entry in self._entries():
-            name = entry.getPath().getName()
-            if not name.startswith(("_", ".")):
-                sizes += (self / name).data_file_sizes() if entry.isDirectory() else [entry.getLen()]
-        return sizes
+    def move_files(self, names: Collection[str], target: "Folder") -> None:
+        """Move those of the named files that are still here; in one step, if they are all and ``target`` is new."""
+        present = self.data_files().keys()
+        if present and present <= set(names) and not target.exists():
+            self._rename(target)
+        else:
+            for name in present & set(names):
+                (self / name)._rename(target / name)
 
     def write_record(self, name: str, record: dict[str, Any]) -> None:
         """Store a small record as one line of JSON."""
@@ -76,5 +80,10 @@ class Folder:
         yield made
         self._files.delete(made._location, True)
 
+    def _rename(self, target: "Folder") -> None:
+        self._files.mkdirs(target._location.getParent())
+        if not self._files.rename(self._location, target._location):
+            raise OSError(f"Cannot move {self.path} to {target.path}")
+
     def _entries(self) -> list[Any]:
         return list(self._files.listStatus(self._location)) if self.exists() else []

@@ -1,17 +1,21 @@
 """A layer: Parquet files in one ``date=YYYY-MM-DD`` folder per date."""
 
-from collections.abc import Callable, Iterable, Sequence
-from datetime import date
+import hashlib
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shopfloor.functions.clock import calendar_date, instant
+from shopfloor.functions.days import AnyDay, Day, as_day, date_names
 from shopfloor.sources.folder import Folder
-from shopfloor.workspace import materialize_measuring, no_rows, write_intermediate
+from shopfloor.workspace import materialize_measuring, no_rows
 
 Arrangement = Callable[[DataFrame], DataFrame]
+# Names of data files, by the name of their date's folder.
+Files = Mapping[str, Collection[str]]
 
 
 def gather_dates(rows: DataFrame) -> DataFrame:
@@ -24,9 +28,8 @@ def as_partitioned(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def dates_of(rows: DataFrame) -> list[date]:
-    """The distinct values of ``date``: a list that the calendar bounds, however many rows there are."""
-    return sorted(row.date for row in rows.select("date").distinct().collect())
+def day_of_folder(name: str) -> Day:
+    return as_day(name.removeprefix("date="))
 
 
 class Layer:
@@ -46,46 +49,86 @@ class Layer:
         layer.folder.create()
         return layer
 
-    def read(self, first: date | None = None, last: date | None = None) -> DataFrame:
+    @property
+    def zone(self) -> str:
+        """The time zone whose dates name the folders."""
+        return self.notes().get("zone", "UTC")
+
+    def choose_zone(self, zone: str) -> None:
+        """Set the zone of a layer without rows. One that has rows refuses another, which would store them twice."""
+        if zone != self.zone:
+            if self.dates():
+                raise ValueError(f"The layer at {self.path} is stored by the dates of {self.zone}, not of {zone}")
+            self.note(zone=zone)
+
+    def dated(self, rows: DataFrame) -> DataFrame:
+        """Add the ``date`` under which this layer stores each row's ``time``."""
+        return rows.withColumn("date", calendar_date("time", self.zone))
+
+    def read(self, first: AnyDay | None = None, last: AnyDay | None = None) -> DataFrame:
         """The rows from date ``first`` to date ``last``, both included. Other dates are not even listed.
 
         A folder without data has no rows, but a missing folder is an error: most likely a wrong path.
         """
-        return self._read(lambda day: (first or date.min) <= day <= (last or date.max))
+        return self._read(lambda day: (first is None or as_day(first) <= day) and (last is None or day <= as_day(last)))
 
-    def read_dates(self, dates: Iterable[date]) -> DataFrame:
+    def read_dates(self, dates: Iterable[AnyDay]) -> DataFrame:
         """The rows of the given dates."""
-        wanted = set(dates)
+        wanted = set(map(as_day, dates))
         return self._read(lambda day: day in wanted)
 
-    def dates(self) -> list[date]:
+    def read_between(self, after_us: int | None, until_us: int) -> DataFrame:
+        """The rows whose ``time`` is later than one instant, if given, and not later than another."""
+        time = F.col("time")
+        bounds = [F.lit(None).cast("timestamp") if after_us is None else instant(after_us + 1), instant(until_us)]
+        dates = self.spark.sql("VALUES 0").select([calendar_date(at, self.zone).cast("string") for at in bounds])
+        return self.read(*dates.first()).where(time <= bounds[1] if after_us is None else time.between(*bounds))
+
+    def read_newest(self, at_least: int = 1) -> DataFrame:
+        """The rows of the newest dates: of as few as hold that many rows together, or else of all."""
+        for day in reversed(self.dates()[1:]):
+            at_least -= self.read(day, day).limit(at_least).count()
+            if at_least <= 0:
+                return self.read(day)
+        return self.read()
+
+    def read_files(self, files: Files) -> DataFrame:
+        """The rows of some of the layer's ``files``."""
+        return self._scan(self.path, [f"{folder}/{name}" for folder, names in files.items() for name in names])
+
+    def dates(self) -> list[Day]:
         """The stored dates in ascending order, from the folder names alone."""
-        names = [name for name in self.folder.names() if name.startswith("date=")]
-        return [date.fromisoformat(name.removeprefix("date=")) for name in names]
+        update = self._unfinished_update()
+        return sorted(map(day_of_folder, {*_date_folders(self.folder), *(update["added"] if update else ())}))
 
-    def date_folders(self) -> dict[date, Folder]:
-        """The folder of each stored date."""
-        return {day: self.folder / f"date={day}" for day in self.dates()}
+    def files(self, dates: Iterable[AnyDay] | None = None) -> dict[str, dict[str, int]]:
+        """The size of each data file of the given dates, or of all, by the names of its folder and itself."""
+        self.finish_update()
+        return _files_below(self.folder, dates)
+
+    def versions(self) -> dict[str, str]:
+        """A token for each date's folder, which changes whenever its files do. Spark never reuses a file's name."""
+        listings = {folder: " ".join(sorted(files)) for folder, files in self.files().items()}
+        return {folder: hashlib.sha256(listing.encode()).hexdigest()[:16] for folder, listing in listings.items()}
 
     def overwrite_dates(self, rows: DataFrame, arrange: Arrangement = gather_dates) -> int:
         """Replace, whole, each date that ``rows`` has, leave the others alone, and return the row count.
 
         If this is interrupted, run it again. Rows that derive from the layer itself need ``update``.
         """
-        self._prepare()
-        return self._write(arrange(rows), "overwrite")
+        self.prepare()
+        return self._write(arrange(rows), self.path, "overwrite")
 
-    def append(self, rows: DataFrame) -> int:
-        """Add ``rows`` as new files and return their count."""
-        self._prepare()
-        return self._write(gather_dates(rows), "append")
+    def append(self, rows: DataFrame, note: dict[str, Any] | None = None) -> int:
+        """Add ``rows`` as new files, in one ``update``, and return their count."""
+        return self.update(rows, note, replaced={})
 
     def put_batch(self, batch: int, rows: DataFrame) -> int:
         """Add ``rows`` in a ``batch=N`` subfolder of each date, so that a repeated batch replaces itself.
 
         A layer that is written this way takes no other kind of write.
         """
-        return self._write(gather_dates(rows).withColumn("batch", F.lit(batch)), "overwrite", "batch")
+        return self._write(gather_dates(rows).withColumn("batch", F.lit(batch)), self.path, "overwrite", "batch")
 
     def update(
         self,
@@ -93,83 +136,120 @@ class Layer:
         note: dict[str, Any] | None = None,
         verify: Callable[[DataFrame], None] | None = None,
         arrange: Arrangement = gather_dates,
+        replaced: Files | None = None,
     ) -> int:
-        """Replace the dates that ``rows`` has, all or none, and merge ``note`` into the layer's notes.
+        """Put ``rows`` in place of the ``replaced`` files, all or nothing, and merge ``note`` into the layer's notes.
 
-        Spark replaces dates one by one, and a stop in between would lose the very rows that a retry needs.
-        So the new rows are staged first and shown to ``verify``, which may refuse them by raising. Writing
-        one record then makes the update count: until the dates are replaced, readers use the staged rows,
-        and the next writer finishes the job.
+        By default they replace all files of the dates that they have. The new files are written once, aside, and
+        shown to ``verify``, which may refuse them by raising. Writing one record then makes the update count: until
+        the files are renamed into place, readers find them aside, and the next writer finishes the job. Replaced
+        files are not deleted, but kept in ``_replaced`` under the update's number.
         """
-        self._prepare()
-        previous = self._last_update() or {"number": 0, "notes": {}}
+        self._refuse_if_streamed()
         with self._journal.staging() as staging:
-            seen = Observation()
-            tracked = rows.select(self.schema.names).observe(seen, F.collect_set("date").alias("dates"))
-            write_intermediate(tracked, f"{staging.path}/rows")
+            count = self._write(arrange(rows), staging.path, "append")
+            added = _files_below(staging)
             if verify is not None:
-                verify(self._scan(f"{staging.path}/rows"))
-            update = {
-                "number": previous["number"] + 1,
-                "notes": previous["notes"] | (note or {}),
-                "staged_at": f"{staging.path}/rows",
-                "dates": sorted(str(day) for day in seen.get["dates"]),
-            }
-            self._journal.write_record(_update_record(update["number"]), update)
-            return self._publish(update, arrange)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert ``rows``, replacing stored rows of the same date and ``keys``, as one ``update``."""
-        rows, dates = materialize_measuring(rows, F.collect_set("date"))
-        if dates:
-            self.update(self.read_dates(dates).join(rows, ["date", *keys], "left_anti").unionByName(rows))
+                verify(self._scan(staging.path, list(added)))
+            # Not before now: the rows may have come from the files that an unfinished update still has aside.
+            self.finish_update()
+            if replaced is None:
+                replaced = self.files(map(day_of_folder, added))
+            self._commit(note or {}, staging.path, added, replaced)
+        return count
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], within: Column | None = None) -> None:
+        """Insert ``rows``, replacing stored rows of the same date and ``keys``, as one ``update``.
+
+        Only files that hold such a row are rewritten, and what stays of them is kept apart from the new rows, which
+        are the likeliest to change again. ``within`` is a condition that all ``rows`` meet, to skip files by.
+        """
+        rows, dates = materialize_measuring(gather_dates(rows), date_names())
+        if not dates:
+            return
+        self.prepare()
+        key, outdated = ["date", *keys], {}
+        if folders := list(self.files(dates)):
+            stored = self._scan(self.path, folders, "_metadata.file_name")
+            hits = stored.where(F.lit(True) if within is None else within).join(rows, key, "left_semi")
+            per_date = hits.groupBy(F.col("date").cast("string")).agg(F.collect_set("file_name"))
+            outdated = {f"date={day}": names for day, names in per_date.collect()}
+        kept = self.read_files(outdated).join(rows, key, "left_anti")
+        self.update(gather_dates(kept).unionByName(rows), arrange=as_partitioned, replaced=outdated)
 
     def notes(self) -> dict[str, Any]:
         """What updates have noted so far, such as a high-water mark. It always agrees with ``read``."""
         update = self._last_update()
         return update["notes"] if update else {}
 
+    def note(self, **facts: Any) -> None:
+        """Merge ``facts`` into the layer's notes, without changing a row."""
+        self.finish_update()
+        self._commit(facts, self._journal.path, {}, {})
+
     def finish_update(self) -> None:
         """Complete an update whose writer stopped midway, if there is one."""
         if (update := self._unfinished_update()) is not None:
-            self._publish(update, gather_dates)
+            self._publish(update)
 
-    def _prepare(self) -> None:
-        """Get ready for a write of whole dates, which would make a layer that a stream writes unreadable."""
-        beside_files = [name for day in self.dates()[:1] for name in (self.folder / f"date={day}").names()]
-        if "_spark_metadata" in self.folder.names() or any(name.startswith("batch=") for name in beside_files):
-            raise ValueError(f"The layer at {self.path} is written batch by batch, and takes no other writes")
+    def prepare(self) -> None:
+        """Get ready for a write that depends on the layer's files."""
+        self._refuse_if_streamed()
         self.finish_update()
 
-    def _read(self, is_wanted: Callable[[date], bool]) -> DataFrame:
+    def _refuse_if_streamed(self) -> None:
+        """A write of whole files would make a layer that a stream writes unreadable."""
+        beside_files = [name for folder in _date_folders(self.folder)[:1] for name in (self.folder / folder).names()]
+        if (self.folder / "_spark_metadata").exists() or any(name.startswith("batch=") for name in beside_files):
+            raise ValueError(f"The layer at {self.path} is written batch by batch, and takes no other writes")
+
+    def _read(self, is_wanted: Callable[[Day], bool]) -> DataFrame:
         if not self.folder.exists():
             raise FileNotFoundError(f"There is no layer at {self.path}")
-        update = self._unfinished_update()
-        staged = [date.fromisoformat(day) for day in update["dates"]] if update else []
-        stored = self.dates()
-        folders = [f"{self.path}/date={day}" for day in stored if is_wanted(day) and day not in staged]
-        if len(folders) == len(stored):
-            rows = self._scan(self.path)
-        else:
-            rows = self._scan(*folders, basePath=self.path) if folders else no_rows(self.spark, self.schema)
-        if update:
-            rows = rows.union(self._scan(update["staged_at"]).where(F.col("date").isin(*filter(is_wanted, staged))))
-        return rows
-
-    def _scan(self, *paths: str, **options: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).options(**options).parquet(*paths).select(self.schema.names)
-
-    def _write(self, rows: DataFrame, mode: str, *subfolders: str) -> int:
+        if (update := self._unfinished_update()) is not None:
+            return self._read_during(update, list(filter(is_wanted, self.dates())))
+        stored = _date_folders(self.folder)
+        folders = [name for name in stored if is_wanted(day_of_folder(name))]
+        # Only from the root does Spark heed the log that a streaming sink keeps there.
+        return self._scan(self.path, [""] if folders == stored else folders)
+
+    def _read_during(self, update: dict[str, Any], dates: list[Day]) -> DataFrame:
+        in_place = _files_below(self.folder, dates)
+        current = {folder: files.keys() - update["replaced"].get(folder, ()) for folder, files in in_place.items()}
+        aside = _files_below(Folder(self.spark, update["staged_at"]), dates)
+        return self.read_files(current).union(self._scan(update["staged_at"], list(aside)))
+
+    def _scan(self, root: str, parts: list[str], *extra_columns: str) -> DataFrame:
+        if not parts:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", root)
+        return reader.parquet(*[f"{root}/{part}" for part in parts]).select(*self.schema.names, *extra_columns)
+
+    def _write(self, rows: DataFrame, root: str, mode: str, *subfolders: str) -> int:
         written = Observation()
         counted = rows.select(*self.schema.names, *subfolders).observe(written, F.count("*").alias("rows"))
         writer = counted.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("date", *subfolders).parquet(self.path)
+        writer.partitionBy("date", *subfolders).parquet(root)
         return written.get["rows"]
 
-    def _publish(self, update: dict[str, Any], arrange: Arrangement) -> int:
-        count = self._write(arrange(self._scan(update["staged_at"])), "overwrite")
+    def _commit(self, note: dict[str, Any], staged_at: str, added: Files, replaced: Files) -> None:
+        previous = self._last_update() or {"number": 0, "notes": {}}
+        update = {
+            "number": previous["number"] + 1,
+            "notes": previous["notes"] | note,
+            "staged_at": staged_at,
+            "added": {folder: list(names) for folder, names in added.items()},
+            "replaced": {folder: list(names) for folder, names in replaced.items()},
+        }
+        self._journal.write_record(_update_record(update["number"]), update)
+        self._publish(update)
+
+    def _publish(self, update: dict[str, Any]) -> None:
+        for folder, names in update["replaced"].items():
+            (self.folder / folder).move_files(names, self.folder / f"_replaced/{update['number']}/{folder}")
+        for folder, names in update["added"].items():
+            Folder(self.spark, f"{update['staged_at']}/{folder}").move_files(names, self.folder / folder)
         self._journal.write_record("published.json", {"number": update["number"]})
-        return count
 
     def _last_update(self) -> dict[str, Any] | None:
         records = [self._journal.read_record(_update_record(number)) for number in (0, 1)]
@@ -182,6 +262,21 @@ class Layer:
         return update
 
 
+def changed_dates(before: Mapping[str, str], now: Mapping[str, str]) -> set[Day]:
+    """The dates that were added, rewritten or emptied between two results of ``Layer.versions``."""
+    return {day_of_folder(folder) for folder, _ in before.items() ^ now.items()}
+
+
+def _date_folders(root: Folder) -> list[str]:
+    return sorted((name for name in root.names() if name.startswith("date=")), key=day_of_folder)
+
+
+def _files_below(root: Folder, dates: Iterable[AnyDay] | None = None) -> dict[str, dict[str, int]]:
+    wanted = None if dates is None else set(map(as_day, dates))
+    folders = [name for name in _date_folders(root) if wanted is None or day_of_folder(name) in wanted]
+    return {name: (root / name).data_files() for name in folders}
+
+
 def _update_record(number: int) -> str:
     """Two records take turns, so that a half-written one never hides the update before it."""
     return f"update-{number % 2}.json"

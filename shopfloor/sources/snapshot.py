@@ -1,6 +1,8 @@
 """Small tables that are replaced together, such as a dashboard's panels or a stream's totals."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
+from inspect import isfunction
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shopfloor.sources.folder import Folder
 from shopfloor.workspace import no_rows
 
+# A table that is computed from earlier ones of the same version, which its argument reads by name.
+Derived = Callable[[Callable[[str], DataFrame]], DataFrame]
+
 
 class Snapshot:
     """Named Parquet tables and a few notes that change all at once or not at all.
@@ -32,19 +37,22 @@ class Snapshot:
         current = self._current()
         if current is None:
             return no_rows(self.spark, self.schemas[name])
-        path = f"{self.folder.path}/{_slot(current['version'])}/{name}"
-        return self.spark.read.schema(self.schemas[name]).parquet(path)
+        return self._read(current["version"], name)
 
-    def replace(self, tables: Mapping[str, DataFrame], **notes: Any) -> None:
-        """Make ``tables`` and ``notes`` the current version."""
+    def replace(self, tables: Mapping[str, DataFrame | Derived], **notes: Any) -> None:
+        """Make ``tables`` and ``notes`` the current version. They are written in order."""
         if tables.keys() != self.schemas.keys():
             raise ValueError(f"A version needs the tables {sorted(self.schemas)}, not {sorted(tables)}")
         current = self._current()
         version = current["version"] + 1 if current else 0
-        for name, rows in tables.items():
+        for name, table in tables.items():
+            rows = table(partial(self._read, version)) if isfunction(table) else table
             rows.write.mode("overwrite").parquet(f"{self.folder.path}/{_slot(version)}/{name}")
         self.folder.write_record(f"{_slot(version)}.json", {"version": version, "notes": notes})
 
+    def _read(self, version: int, name: str) -> DataFrame:
+        return self.spark.read.schema(self.schemas[name]).parquet(f"{self.folder.path}/{_slot(version)}/{name}")
+
     def _current(self) -> dict[str, Any] | None:
         records = [self.folder.read_record(f"{_slot(version)}.json") for version in (0, 1)]
         return max(filter(None, records), key=lambda record: record["version"], default=None)

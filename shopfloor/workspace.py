@@ -2,13 +2,20 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
+from shopfloor.sources.folder import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
@@ -28,24 +35,35 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/shopfloor/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Keep what the block materializes in a new folder, which is removed when the block succeeds.
+
+    This suits jobs that store their results elsewhere and run again and again, such as each batch of a stream.
+    """
+    with Folder(spark, f"{shared_folder(spark)}/shopfloor/scratch").staging() as made:
+        outer = _scratch_folder.set(made.path)
+        try:
+            yield
+        finally:
+            _scratch_folder.reset(outer)
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table. The limit lets the optimizer see that it is empty, and drop it from any plan."""
     return spark.createDataFrame([], schema).limit(0)
 
 
-def write_intermediate(rows: DataFrame, path: str) -> None:
-    """Write Parquet that will be read only a few times, for which building dictionaries does not pay."""
-    rows.write.option("parquet.enable.dictionary", False).parquet(path)
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and read them back from the shared folder.
 
     This cuts the lineage and tells Spark the true size of the result, so that later joins broadcast it
     only if it really is small.
     """
-    path = new_folder(rows.sparkSession, "step")
-    write_intermediate(rows, path)
+    scratch = _scratch_folder.get()
+    path = f"{scratch}/step-{uuid.uuid4().hex}" if scratch else new_folder(rows.sparkSession, "step")
+    # These files are read only a few times, for which building dictionaries does not pay.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

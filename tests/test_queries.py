@@ -18,6 +18,7 @@ CASES = [
     (layers.reprocess_from_bronze, layers.REPROCESSED_GOLD_SQL),
     (layers.overwrite_partitions, layers.OVERWRITTEN_BRONZE_SQL),
     (layers.publish_dashboard, layers.DASHBOARD_CONTENTS_SQL),
+    (layers.recent_dashboard, layers.RECENT_OVERVIEW_SQL),
     (layers.read_layer, layers.SILVER_WEEK_SQL),
     (layers.layer_counts, layers.LAYER_COUNTS_SQL),
     (layers.bronze_by_local_date, layers.LOCAL_BRONZE_SQL),
@@ -26,6 +27,8 @@ CASES = [
     (loads.incremental_bronze, loads.INCREMENTAL_BRONZE_SQL),
     (loads.incremental_silver, loads.LATER_SILVER_SQL),
     (loads.incremental_availability, loads.LATER_AVAILABILITY_SQL),
+    (loads.incremental_refresh, loads.GOLD_AFTER_EACH_LOAD_SQL),
+    (loads.reconcile_source, loads.RECONCILED_DATES_SQL),
     (loads.merge_readings, loads.MERGED_READINGS_SQL),
     (loads.late_arrival_audit, loads.LATE_ARRIVALS_SQL),
     (loads.source_health_check, loads.SOURCE_HEALTH_SQL),

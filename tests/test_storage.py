@@ -11,10 +11,22 @@ from pyspark.sql import functions as F
 from shopfloor import workspace
 from shopfloor.model import BRONZE_SCHEMA
 from shopfloor.operators.readings import with_partition_date
+from shopfloor.plans import maintenance
 from shopfloor.plans.maintenance import compact
+from shopfloor.sources.folder import Folder
 from shopfloor.sources.layer import Layer
 from shopfloor.sources.snapshot import Snapshot
-from tests.builders import DAY, Stop, data_files, readings, series, sorted_rows, stopping_at
+from tests.builders import (
+    DAY,
+    Stop,
+    counting_records,
+    damage_dates,
+    data_files,
+    readings,
+    series,
+    sorted_rows,
+    stopping_at,
+)
 
 
 @pytest.fixture
@@ -42,8 +54,8 @@ def test_overwriting_replaces_its_own_dates_and_no_others(layer, dated):
 
 
 def test_a_range_leaves_the_files_of_other_dates_unread(layer):
-    for file in Path(layer.path, "date=2026-06-08").glob("*.parquet"):
-        file.write_bytes(b"damaged on purpose for this test")
+    damage_dates(layer.path, "2026-06-08")
+    assert (values(layer.read_newest()), values(layer.read_newest(3))) == ([3], [2, 2, 3])
     assert sorted_rows(layer.read(date(2026, 6, 9), date(2026, 6, 9)), "date") == [(date(2026, 6, 9),)] * 2
     assert layer.read(date(2027, 1, 1)).count() == 0
 
@@ -67,7 +79,7 @@ def test_a_repeated_batch_replaces_itself(spark, tmp_path, dated):
 def test_an_update_that_stops_between_dates_loses_nothing(spark, layer, dated):
     with stopping_at(Layer, "_publish"):
         layer.update(layer.read(date(2026, 6, 9)).withColumn("value", F.col("value") * 10), note={"step": 1})
-    # The worst moment: Spark has removed a date's old files and not yet moved in the new ones.
+    # The worst moment: a date's old files are gone, and the new ones not yet moved in.
     shutil.rmtree(Path(layer.path, "date=2026-06-09"))
 
     restarted = Layer(spark, layer.path, BRONZE_SCHEMA)
@@ -76,6 +88,29 @@ def test_an_update_that_stops_between_dates_loses_nothing(spark, layer, dated):
     assert values(spark.read.parquet(layer.path)) == [1, 4, 20, 20, 30]
 
 
+@pytest.mark.parametrize("renames_done", range(4))
+def test_an_update_may_stop_after_any_rename(spark, layer, renames_done):
+    rename, allowed = Folder._rename, iter(range(renames_done))
+
+    def rename_until_killed(source, target):
+        if next(allowed, None) is None:
+            raise Stop
+        rename(source, target)
+
+    with mock.patch.object(Folder, "_rename", rename_until_killed), pytest.raises(Stop):
+        layer.update(layer.read(date(2026, 6, 9)).withColumn("value", F.col("value") * 10))
+    assert values(layer.read()) == [1, 20, 20, 30]
+    layer.finish_update()
+    assert values(spark.read.parquet(layer.path)) == [1, 20, 20, 30]
+    assert values(spark.read.parquet(f"{layer.path}/_replaced/1")) == [2, 2, 3]
+
+
+def test_an_update_writes_its_rows_once(spark, layer):
+    with counting_records(spark) as records:
+        layer.update(layer.read())
+    assert records["written"] == 4
+
+
 def test_an_update_that_fails_verification_changes_nothing(layer, dated):
     with pytest.raises(Stop):
         layer.update(dated((0, 9)), note={"step": 1}, verify=mock.Mock(side_effect=Stop))
@@ -110,6 +145,36 @@ def test_a_date_larger_than_the_target_keeps_several_files(spark, tmp_path, date
     assert large.read().count() == 400
 
 
+def test_compaction_leaves_files_near_the_target_alone(spark, tmp_path, dated):
+    large = Layer(spark, tmp_path, BRONZE_SCHEMA)
+    for part in range(6):
+        large.append(dated(*[(second, second + part / 7) for second in range(2000)]))
+    (sizes,) = large.files().values()
+    for second in range(3):
+        large.append(dated((second, 0)))
+    (counts,) = compact(large, target_bytes=int(max(sizes.values()) / 0.8))
+    assert (counts.files_before, counts.files_after) == (9, 7)
+    assert sizes.keys() < data_files(tmp_path)["2026-06-08"]
+    assert large.read().count() == 12_003
+
+
+def test_compaction_counts_the_very_files_that_it_installs(layer, dated):
+    layer.append(dated((DAY, 5)))
+    with mock.patch.object(maintenance, "_deal_into_files", lambda rows, _: rows.where("value < 5")):
+        with pytest.raises(RuntimeError, match="2026-06-09"):
+            compact(layer)
+    assert values(layer.read()) == [1, 2, 2, 3, 5]
+
+
+def test_scratch_space_removes_what_was_made_in_it_and_nothing_else(spark):
+    outside = workspace.materialize(spark.range(3))
+    with workspace.scratch_space(spark):
+        (inside, *_) = workspace.materialize(spark.range(3)).inputFiles()
+        assert Path(inside.removeprefix("file://")).exists()
+    assert not Path(inside.removeprefix("file://")).exists()
+    assert outside.count() == 3
+
+
 def test_a_snapshot_changes_all_at_once_or_not_at_all(spark, tmp_path):
     snapshot = Snapshot(spark, tmp_path, {"a": "id BIGINT", "b": "id BIGINT"})
     assert (snapshot.read("a").count(), snapshot.notes()) == (0, {})
