@@ -6,16 +6,18 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.model import DEFAULT_THRESHOLDS, Thresholds
 from shopfloor.operators.reports import availability_report
 from shopfloor.plans import maintenance
-from shopfloor.plans.dashboard import Dashboard
+from shopfloor.plans.catch_up import incremental_refresh, reconcile
+from shopfloor.plans.dashboard import Dashboard, RecentDashboard
 from shopfloor.plans.incremental import extract_increment
 from shopfloor.plans.recovery import backfill
-from shopfloor.plans.refresh import Lake, refresh, write_gold, write_silver
+from shopfloor.plans.refresh import Lake, StageCounts, refresh, write_gold, write_silver
 from shopfloor.queries import history, layers, learned, loads, plant, steps, stoppages, tuning, views
 from shopfloor.session import build_session
 from shopfloor.sources.database import DatabaseSource
@@ -24,6 +26,7 @@ from shopfloor.sources.tables import SourceError, read_source_files
 from shopfloor.streaming.alerts import SilenceAlerts, StoppageAlerts
 from shopfloor.streaming.boards import MachineStatus, MinuteMeans
 from shopfloor.streaming.job import read_feed
+from shopfloor.streaming.lake import LiveLake
 from shopfloor.streaming.layers import AvailabilityStream, BronzeStream, SilverStream
 from shopfloor.streaming.routing import ArrivalRouter
 
@@ -46,8 +49,6 @@ STREAMS = {
     "stoppage-alerts": (StoppageAlerts, "sensor_readings"),
 }
 
-_MACHINES_FIT_FOR_A_TERMINAL = 2000
-
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one subcommand and return its exit status."""
@@ -66,20 +67,27 @@ def _refresh(options: argparse.Namespace) -> None:
     """Rebuild bronze, silver and gold from the source."""
     lake = _lake(options)
     counts = refresh(lambda: _source(options), lake, _thresholds(options), options.zone, options.run_log)
-    for stage, count in vars(counts).items():
-        print(f"{stage}: {'skipped' if count is None else count}")
-    if counts.gold and counts.gold <= _MACHINES_FIT_FOR_A_TERMINAL:
-        _report(options)
-    elif counts.gold:
-        print(f"report: {lake.report_path}")
+    _print_outcome(counts, options)
+
+
+def _update(options: argparse.Namespace) -> None:
+    """Take what the source has gained through bronze and silver to gold."""
+    lookback = timedelta(minutes=options.lookback_minutes)
+    _print_outcome(incremental_refresh(partial(_source, options), _lake(options), lookback), options)
 
 
 def _extract(options: argparse.Namespace) -> None:
-    """Add to bronze what the source has gained since the last extraction."""
-    bronze = _lake(options).bronze
-    source = _source(options)
+    """Add to bronze alone what the source has gained since the last extraction."""
+    bronze, lookback = _lake(options).bronze, timedelta(minutes=options.lookback_minutes)
     bronze.folder.create()
-    print(f"extracted: {extract_increment(source, bronze, timedelta(minutes=options.lookback_minutes))}")
+    print(f"extracted: {extract_increment(partial(_source, options), bronze, lookback)}")
+
+
+def _reconcile(options: argparse.Namespace) -> None:
+    """Extract again the dates on which bronze differs from the source, and update silver and gold."""
+    reloaded = reconcile(_source(options), _lake(options)).where("reloaded").orderBy("date")
+    for day, missing_rows in reloaded.selectExpr("string(date)", "missing_rows").collect():
+        print(f"reloaded {day}: {missing_rows} readings were missing")
 
 
 def _backfill(options: argparse.Namespace) -> None:
@@ -104,18 +112,35 @@ def _stream(options: argparse.Namespace) -> None:
     print(f"rows: {job.table().count()}")
 
 
+def _follow(options: argparse.Namespace) -> None:
+    """Keep all three layers current from a folder in which Parquet files of readings appear."""
+    lake = _lake(options)
+    job, feed = LiveLake(lake.spark, options.folder, lake), read_feed(lake.spark, options.feed, "sensor_readings")
+    if options.every_seconds is None:
+        job.catch_up(feed)
+    else:
+        job.start(feed, timedelta(seconds=options.every_seconds)).awaitTermination()
+
+
+def _apply_late(options: argparse.Namespace) -> None:
+    """Apply the readings that following a feed has set aside as too late."""
+    lake = _lake(options)
+    LiveLake(lake.spark, options.folder, lake).apply_late().where("late_rows > 0").show(truncate=40)
+
+
 def _reprocess(options: argparse.Namespace) -> None:
     """Rebuild silver and gold from the stored bronze, for instance under new thresholds."""
     lake = _lake(options)
-    print(f"silver: {write_silver(lake.bronze, lake.silver, _thresholds(options), options.zone)}")
-    print(f"gold: {write_gold(lake, options.gap_seconds)}")
+    print(f"silver: {write_silver(lake.bronze, lake.silver, _thresholds(options))}")
+    print(f"gold: {write_gold(lake)}")
 
 
 def _repair(options: argparse.Namespace) -> None:
-    """Rebuild only the dates of silver that no longer agree with bronze."""
+    """Audit all of silver against bronze, rebuild the dates that disagree, and update gold."""
     lake = _lake(options)
-    for day in maintenance.repair_silver(lake.bronze, lake.silver, _thresholds(options), options.zone):
+    for day in maintenance.repair_silver(lake.bronze, lake.silver):
         print(f"rebuilt {day}")
+    print(f"gold: {write_gold(lake)}")
 
 
 def _compact(options: argparse.Namespace) -> None:
@@ -137,7 +162,11 @@ def _report(options: argparse.Namespace) -> None:
 def _publish(options: argparse.Namespace) -> None:
     """Publish the dashboard's data sets from the stored silver."""
     lake = _lake(options)
-    published = Dashboard(lake.spark, options.output).publish(lake.silver, options.gap_seconds)
+    if options.hours is None:
+        published = Dashboard(lake.spark, options.output).publish(lake.silver)
+    else:
+        recent = RecentDashboard(lake.spark, options.output)
+        published = not recent.publish(lake.silver, timedelta(hours=options.hours)).isEmpty()
     print("published" if published else "no data")
 
 
@@ -164,21 +193,33 @@ def _thresholds(options: argparse.Namespace) -> Thresholds:
     return Thresholds(options.running_above, options.gap_seconds)
 
 
-def _source(options: argparse.Namespace) -> DataFrame:
+def _source(options: argparse.Namespace, after_us: int | None = None) -> DataFrame:
     if options.parquet:
         return read_source_files(build_session(), options.parquet)
-    return DatabaseSource.from_environment(table=options.table, connections=options.connections).read(build_session())
+    database = DatabaseSource.from_environment(table=options.table, connections=options.connections)
+    return database.read(build_session(), after_us)
+
+
+def _print_outcome(counts: StageCounts, options: argparse.Namespace) -> None:
+    for stage, count in vars(counts).items():
+        print(f"{stage}: {'skipped' if count is None else count}")
+    if counts.gold and options.counts_only:
+        print(f"report: {_lake(options).report_path}")
+    elif counts.gold:
+        _report(options)
 
 
 def _parser() -> argparse.ArgumentParser:
-    lake, source, gap, value, zone = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    lake, source, lookback, gap, value, brief, job = (argparse.ArgumentParser(add_help=False) for _ in range(7))
     lake.add_argument("--lake", required=True, help="the folder that holds bronze, silver and gold")
     source.add_argument("--parquet", help="read these Parquet files instead of the database")
     source.add_argument("--table", default="sensor_readings", help="the database table of readings")
     source.add_argument("--connections", type=int, default=8, help="parallel database connections")
     gap.add_argument("--gap-seconds", type=float, default=DEFAULT_THRESHOLDS.gap_seconds)
     value.add_argument("--running-above", type=float, default=DEFAULT_THRESHOLDS.running_above_value)
-    zone.add_argument("--zone", default="UTC", help="the time zone whose dates name the folders")
+    lookback.add_argument("--lookback-minutes", type=float, default=60, help="how late a reading may arrive")
+    brief.add_argument("--counts-only", action="store_true", help="print the report's path instead of its lines")
+    job.add_argument("--folder", required=True, help="where the streaming job keeps its progress and its tables")
 
     parser = argparse.ArgumentParser(prog="shopfloor", description="Machine availability analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -188,22 +229,29 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("refresh", _refresh, lake, source, gap, value, zone).add_argument(
-        "--run-log", help="a folder for this run's log; give it again to resume the run after a failure"
-    )
-    command("extract", _extract, lake, source).add_argument("--lookback-minutes", type=float, default=60)
+    full = command("refresh", _refresh, lake, source, gap, value, brief)
+    full.add_argument("--zone", help="the time zone whose dates name the folders of a new lake; UTC by default")
+    full.add_argument("--run-log", help="a folder for this run's log; give it again to resume the run after a failure")
+    command("update", _update, lake, source, lookback, brief)
+    command("extract", _extract, lake, source, lookback)
+    command("reconcile", _reconcile, lake, source)
     command("backfill", _backfill, lake, gap).add_argument("--spool", required=True, help="the folder of spool files")
-    command("reprocess", _reprocess, lake, gap, value, zone)
-    command("repair", _repair, lake, gap, value, zone)
+    command("reprocess", _reprocess, lake, gap, value)
+    command("repair", _repair, lake)
     compact = command("compact", _compact, lake)
     compact.add_argument("layer", choices=["bronze", "silver"])
     compact.add_argument("--file-megabytes", type=int, default=128)
     command("report", _report, lake)
-    command("publish", _publish, lake, gap).add_argument("--output", required=True, help="the dashboard's folder")
-    stream = command("stream", _stream, gap, value)
+    publish = command("publish", _publish, lake)
+    publish.add_argument("--output", required=True, help="the dashboard's folder")
+    publish.add_argument("--hours", type=float, help="publish only the latest hours, without reading older dates")
+    follow = command("follow", _follow, lake, job)
+    follow.add_argument("--feed", required=True, help="the folder to watch")
+    follow.add_argument("--every-seconds", type=float, help="keep following the feed instead of catching up once")
+    command("apply-late", _apply_late, lake, job)
+    stream = command("stream", _stream, gap, value, job)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--feed", required=True, help="the folder to watch")
-    stream.add_argument("--folder", required=True, help="where the job keeps its progress and its table")
     ending = stream.add_mutually_exclusive_group()
     ending.add_argument("--every-seconds", type=float, help="keep following the feed instead of catching up once")
     ending.add_argument("--finish", action="store_true", help="the feed has ended: deliver the rows held back")

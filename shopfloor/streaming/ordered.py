@@ -3,6 +3,9 @@
 Spark's keyed state would put all of a busy machine's rows into one task, its watermark drops late rows without
 a trace, and neither releases the newest rows when the input ends. So the rows that may still be overtaken wait
 in a stored table instead, and each completed stretch goes to the same operators that the batch jobs use.
+
+That table is rewritten by every micro-batch, so it holds only the last minutes. Older rows, which wait for a slower
+feed, are written once to a backlog, and read again only when their time is complete.
 """
 
 import logging
@@ -20,6 +23,7 @@ from shopfloor.operators.readings import normalize_readings, with_partition_date
 from shopfloor.sources.layer import Layer
 from shopfloor.sources.snapshot import Snapshot
 from shopfloor.streaming.job import BatchwiseJob
+from shopfloor.workspace import scratch_space
 
 DEFAULT_LATENESS = timedelta(minutes=10)
 
@@ -64,6 +68,7 @@ class OrderedJob(BatchwiseJob):
         self.thresholds = thresholds
         self.lateness_us = as_micros(lateness)
         self.late = Layer.create(spark, f"{path}/late", f"{self.row_schema}, date DATE")
+        self.backlog = Layer.create(spark, f"{path}/backlog", f"{self.row_schema}, batch_id BIGINT, date DATE")
         self.state = Snapshot(spark, f"{path}/state", {"held": self.row_schema, **self.carried_schemas})
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -85,12 +90,14 @@ class OrderedJob(BatchwiseJob):
         newest |= {name: max(seen[name], newest.get(name, seen[name])) for name in feeds if seen[name] is not None}
         complete_us = min(newest.values()) - self.lateness_us if newest.keys() == feeds.keys() else None
         waiting = self.state.read("held").unionByName(rows.where(on_time))
-        self._advance(waiting, complete_us, progress | {"batch_id": batch_id})
+        self._advance(waiting, complete_us, progress, batch_id)
 
     def finish(self) -> None:
         progress = self._progress()
         if progress["newest_us"]:
-            self._advance(self.state.read("held"), max(progress["newest_us"].values()) + 1, progress)
+            with scratch_space(self.spark):
+                complete_us = max(progress["newest_us"].values()) + 1
+                self._advance(self.state.read("held"), complete_us, progress, progress["batch_id"])
 
     @abstractmethod
     def _settle(self, stretch: Stretch) -> dict[str, DataFrame]:
@@ -114,16 +121,31 @@ class OrderedJob(BatchwiseJob):
     def _progress(self) -> dict:
         return self.state.notes() or {"batch_id": -1, "stretches": 0, "until_us": None, "newest_us": {}}
 
-    def _advance(self, waiting: DataFrame, complete_us: int | None, progress: dict) -> None:
+    def _advance(self, waiting: DataFrame, complete_us: int | None, progress: dict, batch_id: int) -> None:
         from_us = progress["until_us"]
         if complete_us is None or (from_us is not None and complete_us <= from_us):
             carried = {name: self.state.read(name) for name in self.carried_schemas}
         else:
             complete = waiting.where(~_at_or_after("time", complete_us))
+            if self.backlog.dates():
+                complete = complete.unionByName(self._ready_backlog(progress, complete_us))
             carried = self._settle(Stretch(progress["stretches"], from_us, complete_us, complete))
             waiting = waiting.where(_at_or_after("time", complete_us - self._context_us()))
             progress = progress | {"stretches": progress["stretches"] + 1, "until_us": complete_us}
-        self.state.replace({"held": waiting.hint("rebalance"), **carried}, **progress)
+
+        fastest_us = max(progress["newest_us"].values(), default=None)
+        if fastest_us is not None and (complete_us is None or complete_us < fastest_us - self.lateness_us):
+            is_recent = _at_or_after("time", fastest_us - self.lateness_us - self._context_us())
+            older = with_partition_date(waiting.where(~is_recent))
+            self.backlog.put_batch(batch_id, older.withColumn("batch_id", F.lit(batch_id).cast("long")))
+            waiting = waiting.where(is_recent)
+        self.state.replace({"held": waiting.hint("rebalance"), **carried}, **progress | {"batch_id": batch_id})
+
+    def _ready_backlog(self, progress: dict, complete_us: int) -> DataFrame:
+        """The backlog's rows of the next stretch and its context, without those of a batch that did not finish."""
+        after_us = None if progress["until_us"] is None else progress["until_us"] - self._context_us() - 1
+        ready = self.backlog.read_between(after_us, complete_us - 1)
+        return ready.where(F.col("batch_id") <= progress["batch_id"]).drop("batch_id", "date")
 
 
 def _at_or_after(time: str, at_us: int | None) -> Column:

@@ -2,6 +2,7 @@
 
 import random
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,7 +18,20 @@ from shopfloor.streaming.boards import LineActivity, MachineStatus, MinuteMeans
 from shopfloor.streaming.job import read_feed
 from shopfloor.streaming.layers import AvailabilityStream, BronzeStream, SilverStream
 from shopfloor.streaming.routing import ArrivalRouter
-from tests.builders import DAY, HOUR, arrow_table, at, readings, rows_of, series, sorted_rows, stopping_at, table
+from shopfloor.workspace import shared_folder
+from tests.builders import (
+    DAY,
+    HOUR,
+    arrow_table,
+    at,
+    counting_records,
+    readings,
+    rows_of,
+    series,
+    sorted_rows,
+    stopping_at,
+    table,
+)
 from tests.parity import assert_same_rows
 
 PROMPT = timedelta(seconds=10)
@@ -127,6 +141,50 @@ def test_a_report_waits_for_the_slower_feed_and_is_judged_once(spark, sensors, p
     assert after([report], series((300, 55))) == [(7, "M1", 2, 0, "stopped")]
 
 
+def test_a_quiet_report_feed_costs_each_batch_the_same_and_loses_nothing(spark, path):
+    orders = table(spark, "work_orders", [(1, "M1", None, None, None, None)])
+    job, written = ProductionCheck(spark, path, lambda: orders, lateness=PROMPT), []
+
+    def process(batch_id, booked, measured):
+        batch = ProductionCheck.combine(table(spark, "production_reports", booked), readings(spark, measured))
+        job.process(batch, batch_id)
+
+    for batch_id in range(20):
+        with counting_records(spark) as records:
+            process(batch_id, [], series(*[(batch_id * 4 * HOUR + second, 55) for second in range(100)]))
+        written.append(records["written"])
+    assert set(written[1:]) == {141}
+
+    reports = [(n, 1, at(n * 4 * HOUR + 70), 1, 0) for n in range(20)]
+    last_readings = series((19 * 4 * HOUR + 500, 55))
+    process(20, reports[:5], [])
+    with stopping_at(Snapshot, "replace"):
+        process(21, [*reports[5:], (20, 1, at(19 * 4 * HOUR + 200), 1, 0)], last_readings)
+    process(21, [*reports[5:], (20, 1, at(19 * 4 * HOUR + 200), 1, 0)], last_readings)
+    job.finish()
+    assert sorted_rows(job.table(), "report_id", "readings") == [*[(n, 31) for n in range(20)], (20, 0)]
+
+
+def test_line_activity_reads_and_rewrites_only_nearby_minutes(spark, path):
+    machines = table(spark, "machines", [("M1", 1, None, None, None, None)])
+    job, costs = LineActivity(spark, path, lambda: machines), []
+    for hour in range(6):
+        with counting_records(spark) as records:
+            job.process(readings(spark, series(*[(hour * HOUR + 60 * minute, 55) for minute in range(60)])), hour)
+        costs.append(records)
+    assert costs[-1] == costs[2]
+    assert sorted(count for (count,) in rows_of(job.table(), "readings")) == [1, 1, 2, 2, 3, 3, 4, 4] + [5] * 356
+
+
+def test_a_finished_batch_leaves_no_intermediate_results(spark, sensors, path):
+    def intermediate_results():
+        return set(Path(shared_folder(spark).removeprefix("file:")).rglob("step-*"))
+
+    before = intermediate_results()
+    StoppageAlerts(spark, path, lateness=PROMPT).catch_up(sensors.deliver(series((0, 25), (20, 25), (40, 25))))
+    assert intermediate_results() == before
+
+
 def test_bronze_lands_each_arrival_once_across_restarts(spark, arrivals, path):
     for rows in (load(1, series((0, 55), (0, 55))), [], load(2, series((-7 * DAY, 25)))):
         BronzeStream(spark, path).catch_up(arrivals.deliver(rows))
