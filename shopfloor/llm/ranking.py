@@ -4,8 +4,11 @@ A group's order is cut into stretches. Tasks number the rows of single stretches
 stretch tells how many rows come before each. The number of stretches changes no rank.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def stretch_bits(spark: SparkSession) -> int:
@@ -20,13 +23,12 @@ def seeded_order(rows: DataFrame, seed: int, identity: tuple[str, ...]) -> dict[
     their other columns that Spark can hash, so that a repeated task orders them as the first did.
     """
     lot = F.xxhash64(F.lit(seed), *identity)
-    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    tie = F.xxhash64(*[F.col(f"`{name.replace('`', '``')}`") for name in hashable])
+    tie = F.xxhash64(*_hashable_fields(rows.schema))
     return {"lot": lot, "tie": tie, "stretch": F.shiftright(lot, 64 - stretch_bits(rows.sparkSession))}
 
 
 def stretch_offsets(rows: DataFrame) -> DataFrame:
-    """For each ``group`` and ``stretch``: its ``count`` of rows, the group's rows ``before`` it, and their ``total``."""
+    """Per ``group`` and ``stretch``: its ``count`` of rows, the group's rows ``before`` it, and their ``total``."""
     group = Window.partitionBy("group")
     return (
         rows.groupBy("group", "stretch")
@@ -41,3 +43,12 @@ def with_rank(rows: DataFrame, offsets: DataFrame, *order: Column | str) -> Data
     in_stretch = F.row_number().over(Window.partitionBy("group", "stretch").orderBy(*order))
     joined = rows.join(offsets, ["group", "stretch"])
     return joined.withColumn("rank", F.col("before") + in_stretch - 1).drop("stretch", "count", "before")
+
+
+def _hashable_fields(schema: StructType, prefix: str = "") -> Iterator[str]:
+    for field in schema:
+        path, kind = f"{prefix}`{field.name.replace('`', '``')}`", field.dataType
+        if isinstance(kind, StructType):
+            yield from _hashable_fields(kind, f"{path}.")
+        elif "map<" not in kind.simpleString() and "variant" not in kind.simpleString():
+            yield path

@@ -21,7 +21,7 @@ from shopfloor.workspace import new_folder
 SLICE_SIZE = 2 << 20
 
 _PACKAGE = Path(__file__).resolve().parent.parent
-_supplied: "weakref.WeakSet[SparkContext]" = weakref.WeakSet()
+_supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopfloor.llm.sharding import assign_shards, write_shards
-from tests.builders import rows_of, sorted_rows
+from tests.builders import sorted_rows
 from tests.llm.corpora import documents, odd_rows, with_clashes
 
 SIZES = {"hot": 601, "b": 200, "c": 200, "tiny": 3, None: 37}
