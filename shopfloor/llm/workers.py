@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.llm.files import new_file
+from shopfloor.sources.folder import Folder
 from shopfloor.workspace import new_folder
 
 # Bytes of text, or items of lists, that are worked on at once. Working arrays are some tens of times as large.
@@ -35,7 +36,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for source in _PACKAGE.rglob("*.py"):
             archive.write(source, source.relative_to(_PACKAGE.parent))
-    path = f"{new_folder(spark, 'code')}.zip"
+    path = f"{Folder(spark, new_folder(spark, 'code')).address()}.zip"
     with new_file(path) as sink:
         sink.write(content.getvalue())
     spark.sparkContext.addPyFile(path)
