@@ -177,7 +177,8 @@ class OffsetTableDecoder:
 
     def decode(self, sequences: pa.ListArray) -> pa.Array:
         ids = sequences.flatten().fill_null(_NO_TOKEN).to_numpy()
-        data, token_offsets = bytes_of(self._table.take(np.where((ids < 0) | (ids > self._unknown), self._unknown, ids)))
+        entries = np.where((ids < 0) | (ids > self._unknown), self._unknown, ids)
+        data, token_offsets = bytes_of(self._table.take(entries))
         texts = cut_bytes(data, token_offsets[offsets_from(sizes_of(sequences))])
         return pa.array([text.decode(errors="replace") for text in as_list(texts)], pa.string())
 

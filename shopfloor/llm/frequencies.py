@@ -65,8 +65,8 @@ class CountingNetwork:
         receivers = station + (ranges[starts] % self.fan_out - station // place % self.fan_out) * place
         gaps = np.diff(keys, prepend=np.uint64(0))
         gaps[starts] = keys[starts]
-        senders = np.full(len(starts), station)
-        return pa.table({"block": receivers, "sender": senders, "keys": _pack(gaps, starts), "counts": _pack(counts, starts)})
+        contents = {"keys": _pack(gaps, starts), "counts": _pack(counts, starts)}
+        return pa.table({"block": receivers, "sender": np.full(len(starts), station), **contents})
 
 
 def read_totals(replies: pa.Table) -> np.ndarray:
@@ -91,7 +91,8 @@ def _reply(station: int, parcels: pa.Table, replies: pa.Table | None = None) ->
     _, counts, positions = _merge(parcels)
     totals = (counts if replies is None else read_totals(replies))[np.concatenate(positions)]
     starts = np.cumsum([0, *map(len, positions)])[:-1]
-    return pa.table({"block": parcels["sender"], "sender": np.full(len(starts), station), "totals": _pack(totals, starts)})
+    senders = np.full(len(starts), station)
+    return pa.table({"block": parcels["sender"], "sender": senders, "totals": _pack(totals, starts)})
 
 
 def _pack(numbers: np.ndarray, starts: np.ndarray) -> pa.Array:

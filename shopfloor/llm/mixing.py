@@ -65,7 +65,8 @@ def balance_sources(
     cells = (
         histogram.join(tilts, "source")
         .withColumn("units", units)
-        .select(F.struct("source", "size").alias("group"), "size", "source_size", "target", "units", running.alias("sum"))
+        .withColumn("sum", running)
+        .select(F.struct("source", "size").alias("group"), "size", "source_size", "target", "units", "sum")
     )
     ranked = with_rank(rows, offsets.join(cells, "group"), "lot", "tie")
     copies = F.expr(f"int((sum + (rank + 1) * units) DIV {_RATE_UNITS} - (sum + rank * units) DIV {_RATE_UNITS})")

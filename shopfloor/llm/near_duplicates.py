@@ -57,7 +57,7 @@ class MinHashSettings:
     """What counts as a near duplicate, how candidates are drawn, and how much a task holds at once.
 
     A pair at similarity s shares a band with probability 1 - (1 - s ** band_samples) ** bands, which by default is
-    99.995% at the threshold. ``block_bytes`` and ``fan_out`` change no result, and ``tile_shingles`` loses no candidate.
+    99.995% at the threshold. ``block_bytes`` and ``fan_out`` change no result; ``tile_shingles`` loses no candidate.
     """
 
     threshold: float = 0.8
@@ -121,7 +121,7 @@ def _classify(docs: DataFrame, settings: MinHashSettings, doc_id: str, text: str
     first = _precedence(F.col("doc_id"), F.col("digest"))
     grouped = texts.join(linked, "digest", "left").where("copies > 1 OR component IS NOT NULL")
     grouped = materialize(grouped.select("digest", "component", first.alias("first")))
-    keepers = materialize(grouped.where("component IS NOT NULL").groupBy("component").agg(F.min("first").alias("keeper")))
+    keepers = materialize(grouped.dropna(subset="component").groupBy("component").agg(F.min("first").alias("keeper")))
     classes = grouped.join(keepers, "component", "left").select("digest", F.coalesce("keeper", "first").alias("keeper"))
     return rows, classes
 
@@ -144,9 +144,10 @@ def _sketch_texts(texts: DataFrame, n_texts: int, size: int, settings: MinHashSe
             vector["node"] = int(vector["own_share"] * (1 << 14)) << 48 | number * network.blocks + key[0].as_py()
         return pa.Table.from_pylist(vectors, _VECTORS)
 
-    sketched = blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(sketch, from_arrow_schema(_VECTORS))
+    # Both passes over the blocks are in this one plan, so they share one shuffle of the texts.
+    answered = blocks.groupBy("block").cogroup(totals.groupBy("block"))
     with setting(spark, _FREE_SHUFFLES_SETTING, "true"):
-        return materialize(sketched)
+        return materialize(answered.applyInArrow(sketch, from_arrow_schema(_VECTORS)))
 
 
 def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from shopfloor.llm.metric_tree import MetricTree
@@ -46,10 +46,10 @@ def top_k(
     """
     if k < 1 or page_size < 2:
         raise ValueError("k must be at least 1, and a page must hold at least two entries")
-    spark = candidates.sparkSession
-    ship_package(spark)
+    ship_package(candidates.sparkSession)
+    cores = candidates.sparkSession.sparkContext.defaultParallelism
     asked, query_blocks = _in_blocks(queries, vec_id, vector, block_components // 4, 1)
-    offered, tree_blocks = _in_blocks(candidates, vec_id, vector, block_components, spark.sparkContext.defaultParallelism)
+    offered, tree_blocks = _in_blocks(candidates, vec_id, vector, block_components, cores)
 
     def search_block(block_queries: pa.Table, block_candidates: pa.Table) -> pa.Table:
         matches = [np.zeros((0, len(_MATCH_COLUMNS)), np.int64)]
@@ -63,13 +63,9 @@ def top_k(
                 matches.append(np.column_stack(np.broadcast_arrays(query["id"], query["hash"], ids, scores)))
         return pa.table(list(np.concatenate(matches).T), _MATCH_COLUMNS)
 
-    def meeting(rows: DataFrame, own: str, other: str, others: int):
-        spread = rows.withColumnRenamed("block", own).withColumn(other, F.explode(F.expr(f"sequence(0L, {others - 1}L)")))
-        return spread.groupBy("query_block", "tree_block")
-
     matches = (
-        meeting(asked, "query_block", "tree_block", tree_blocks)
-        .cogroup(meeting(offered, "tree_block", "query_block", query_blocks))
+        _meetings(asked, "query_block", "tree_block", tree_blocks)
+        .cogroup(_meetings(offered, "tree_block", "query_block", query_blocks))
         .applyInArrow(search_block, ", ".join(f"{name} BIGINT" for name in _MATCH_COLUMNS))
     )
     rank = F.row_number().over(Window.partitionBy("query_id", "query_hash").orderBy(F.desc("score"), "vec_id"))
@@ -78,15 +74,20 @@ def top_k(
 
 def _in_blocks(rows: DataFrame, vec_id: str, vector: str, components: int, least_blocks: int) -> tuple[DataFrame, int]:
     """The distinct usable rows with their ``count``, ``hash`` and ``block``, and the number of blocks."""
-    usable = rows.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).cast("array<long>").alias("vector")).where(
-        "id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)"
-    )
+    rows = rows.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).cast("array<long>").alias("vector"))
+    usable = rows.where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
     distinct, size = materialize_measuring(usable.groupBy("id", "vector").count(), F.sum(F.size("vector") + 8))
     blocks = max(math.ceil((size or 0) / components), least_blocks)
     hashed = distinct.withColumn("hash", F.xxhash64("id", "vector"))
     return hashed.withColumn("block", F.pmod("hash", F.lit(blocks))), blocks
 
 
+def _meetings(rows: DataFrame, own: str, other: str, other_blocks: int) -> GroupedData:
+    """One side's rows, once for each block of the other side."""
+    every_other = F.explode(F.expr(f"sequence(0L, {other_blocks - 1}L)"))
+    return rows.withColumnRenamed("block", own).withColumn(other, every_other).groupBy("query_block", "tree_block")
+
+
 def _as_matrix(vectors: pa.ListArray) -> np.ndarray:
     sizes = sizes_of(vectors)
     matrix = np.zeros((len(sizes), sizes.max()), np.int64)

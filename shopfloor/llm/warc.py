@@ -56,7 +56,7 @@ def write_warc(
     captured_at: datetime | None = None,
     archive_bytes: int = 256 << 20,
 ) -> DataFrame:
-    """Write a record for each row of (``page_id``, ``url``, ``html``), and return each ``archive`` with its ``records``.
+    """Write a record per row of (``page_id``, ``url``, ``html``), and return each ``archive`` with its ``records``.
 
     Of equal payloads of at least ``revisit_from_bytes``, the one with the smallest ``page_id`` is stored as a response,
     and the others as revisits that refer to it. A null id sorts last, and a repeated row revisits its own first copy.
@@ -69,7 +69,7 @@ def write_warc(
     spark = pages.sparkSession
     folder = claim_folder(spark, path)
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
-    pages = pages.select(F.col("page_id").cast("long"), whole_text("url").alias("url"), whole_text("html").alias("html"))
+    pages = pages.select(F.col("page_id").cast("long"), *[whole_text(name).alias(name) for name in ("url", "html")])
     # The struct lets a null id match itself in the join.
     keyed = pages.withColumn("key", F.struct("page_id", F.sha2("html", 256).alias("digest")))
     large = keyed.where(F.octet_length("html") >= revisit_from_bytes)

@@ -94,7 +94,8 @@ def test_source_mix(spark, tables, texts):
         targets |= over or {source: level * weight for source, weight in weights.items()}
         weights = {source: weight for source, weight in weights.items() if source not in targets}
     for source, own in sources.items():
-        assert all((row["source_size"], row["target"]) == (sizes[source], pytest.approx(targets[source])) for row in own)
+        expected = (sizes[source], pytest.approx(targets[source]))
+        assert all((row["source_size"], row["target"]) == expected for row in own)
         assert all(row["taken"] in (0, row["size"], 2 * row["size"]) for row in own)
         assert abs(sum(row["taken"] for row in own) - targets[source]) <= max(row["size"] for row in own) / 2 + 1
 

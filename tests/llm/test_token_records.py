@@ -67,7 +67,8 @@ def test_a_shuffled_read_is_a_permutation_that_its_seed_fixes(spark, stored):
 
 
 def test_the_index_gives_single_records(spark, stored):
-    assert rows_of(read_token_records(spark, stored, read_index(spark, stored).where("doc_id = 4")), "ids") == [([64, 2],)]
+    entry = read_index(spark, stored).where("doc_id = 4")
+    assert rows_of(read_token_records(spark, stored, entry), "ids") == [([64, 2],)]
 
 
 @pytest.mark.parametrize(("end_id", "layout"), [(2, "<q?BHH"), (70_000, "<q?BII")])
