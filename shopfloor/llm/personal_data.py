@@ -1,7 +1,8 @@
 """Information-theoretic sanitization of personal data (after Sánchez and Batet, "C-sanitized", 2016).
 
-The identifiers in a document are its protected entities. Masking them is not enough if a nearby term, such as a rare
-surname, occurs hardly anywhere else. The corpus tells how much of an entity's information a term gives away:
+A document's protected entities are its identifiers, and any names or topics that the caller lists. Masking them is not
+enough if a nearby term, such as a rare surname or drug, occurs hardly anywhere else. The corpus tells how much of an
+entity's information a term gives away:
 
     disclosure = PMI(entity; term) / IC(entity) = ln(P(entity | term) / P(entity)) / -ln P(entity)
 
@@ -9,7 +10,7 @@ This is 0 for an unrelated term and 1 for one that never occurs without the enti
 generalized to its first letters, if that form is under the threshold by the same measure, and is otherwise removed.
 
 A term is a word in lower case without the punctuation around it. Probabilities are shares of all documents. Term counts
-are summed in each task before they are shuffled, and only documents that hold an identifier are stored or joined.
+are summed in each task before they are shuffled, and only documents that hold an entity are stored or joined.
 """
 
 import re
@@ -18,7 +19,7 @@ from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ from shopfloor.llm.texts import as_list, words_of
 from shopfloor.llm.workers import array_function, map_batches, slices
 from shopfloor.workspace import materialize
 
-GENERALIZED, REMOVED = "generalized", "removed"
+PROTECTED, GENERALIZED, REMOVED = "protected", "generalized", "removed"
 SPANS_TYPE = "ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT>>"
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
@@ -43,13 +44,14 @@ _PUNCTUATION = string.punctuation + "¡¿«»‹›„“”‚‘’…–—"
 
 @dataclass(frozen=True)
 class DisclosureLimits:
-    """When a term counts as revealing an entity.
+    """Which words or phrases are ``protected`` besides identifiers, in any case, and when a term reveals an entity.
 
-    They occur together where the term is within ``context_words`` of a mention. That must happen in ``least_texts``
+    The two occur together where the term is within ``context_words`` of a mention. That must happen in ``least_texts``
     different texts, since a single meeting of two rare things is no evidence, and the disclosure must reach
     ``threshold``. A generalized term keeps its first ``stem_length`` characters.
     """
 
+    protected: tuple[str, ...] = ()
     threshold: float = 0.9
     least_texts: int = 3
     context_words: int = 25
@@ -62,14 +64,14 @@ DEFAULT_LIMITS = DisclosureLimits()
 def sanitize(docs: DataFrame, limits: DisclosureLimits = DEFAULT_LIMITS, text: str = "text") -> DataFrame:
     """Add the ``spans`` of personal data in each whole text, and the text ``sanitized``.
 
-    Spans are (``kind``, ``start``, ``end``) in code points: the identifiers by kind, then the generalized terms, then the
-    removed ones. An identifier becomes its kind, such as ``[EMAIL]``, a generalized term ``Abc*``, and a removed one
-    ``[REMOVED]``; overlapping identifiers are masked as one. A revealing term is treated wherever it stands in a
-    document in which it occurs together with the entity.
+    Spans are (``kind``, ``start``, ``end``) in code points: the identifiers by kind, then protected phrases, then
+    generalized and removed terms. An entity becomes its kind, such as ``[EMAIL]``, a generalized term ``Abc*``, and a
+    removed one ``[REMOVED]``; overlapping entities are masked as one. A revealing term is treated wherever it stands
+    in a document in which it occurs together with the entity.
 
-    A text without identifiers, a null or empty one included, has no spans and stays exactly as it is. Every row stays,
-    repeated or not; copies weigh in the probabilities, but are one text for ``least_texts``. Other columns stay, but for
-    an earlier ``spans`` or ``sanitized``. No rows give no rows.
+    A text without entities, a null or empty one included, has no spans and stays exactly as it is. Every row stays,
+    repeated or not; copies weigh in the probabilities, but are one text for ``least_texts``. Other columns stay, but
+    for an earlier ``spans`` or ``sanitized``. No rows give no rows.
     """
     spark = docs.sparkSession
     exposed = _exposed(docs, limits, text)
@@ -79,20 +81,19 @@ def sanitize(docs: DataFrame, limits: DisclosureLimits = DEFAULT_LIMITS, text: s
     per_text = materialize(per_text.agg(F.collect_set("term").alias("revealing")))
 
     def rewrite(texts: pa.Array, terms: pa.Array) -> pa.Array:
-        results = [_rewrite(each.as_py(), set(own.as_py() or ()), limits) for each, own in zip(texts, terms, strict=True)]
+        pairs = zip(texts, terms, strict=True)
+        results = [_rewrite(each.as_py(), set(own.as_py() or ()), limits) for each, own in pairs]
         return pa.array(results, pa.struct({"spans": _SPANS, "sanitized": pa.string()}))
 
     rewritten = F.arrow_udf(rewrite, f"spans {SPANS_TYPE}, sanitized STRING")(whole_text(f"row.{text}"), "revealing")
     masked = exposed.join(per_text, "text_hash", "left").select("row", rewritten.alias("new")).select("row", "new.*")
-    is_exposed = array_function(spark, lambda texts: pa.array(map(bool, _identifiers_in(texts)), pa.bool_()), "boolean")
-    clean = packed(
-        docs.where(~is_exposed(whole_text(text))), spans=F.array().cast(SPANS_TYPE), sanitized=F.col(text).cast("string")
-    )
+    is_exposed = array_function(spark, partial(_are_exposed, limits=limits), "boolean")(whole_text(text))
+    clean = packed(docs.where(~is_exposed), spans=F.array().cast(SPANS_TYPE), sanitized=F.col(text).cast("string"))
     return unpacked(clean.unionByName(masked), "spans", "sanitized")
 
 
 def disclosures(docs: DataFrame, limits: DisclosureLimits = DEFAULT_LIMITS, text: str = "text") -> DataFrame:
-    """The ``disclosure`` of each ``entity`` by each ``term`` that occurs with it often enough, for choosing a threshold.
+    """The ``disclosure`` of each ``entity`` by each ``term`` that meets it often enough, to choose a threshold by.
 
     It comes with the documents that hold the entity, the term and both. The rows name the entities, so guard them as
     you do the corpus.
@@ -101,7 +102,7 @@ def disclosures(docs: DataFrame, limits: DisclosureLimits = DEFAULT_LIMITS, text
 
 
 def _exposed(docs: DataFrame, limits: DisclosureLimits, text: str) -> DataFrame:
-    """The rows that hold an identifier, each with its entities and the terms around them."""
+    """The rows that hold any entity, each with its entities and the terms around them."""
     contexts_of = array_function(
         docs.sparkSession, partial(_contexts, limits=limits), "ARRAY<STRUCT<entity: STRING, terms: ARRAY<STRING>>>"
     )
@@ -159,22 +160,37 @@ def _tally_terms(batches: Iterator[pa.RecordBatch], limits: DisclosureLimits) ->
             yield pa.record_batch({"term": forms.dictionary, "docs": docs})
 
 
-def _identifiers_in(texts: pa.Array) -> Iterator[list[Span]]:
-    hints = as_list(pc.match_substring_regex(texts, HINT_PATTERN))
-    return (find_identifiers(texts[row].as_py()) if hint else [] for row, hint in enumerate(hints))
+def _mentions(text: str, limits: DisclosureLimits) -> list[Span]:
+    listed = _pattern_of(limits.protected).finditer(text) if limits.protected else ()
+    return find_identifiers(text) + [Span(PROTECTED, *match.span()) for match in listed if match[0]]
+
+
+@lru_cache(maxsize=1)
+def _pattern_of(phrases: tuple[str, ...]) -> re.Pattern:
+    longest_first = "|".join(map(re.escape, sorted(phrases, key=len, reverse=True)))
+    return re.compile(rf"(?<!\w)(?:{longest_first})(?!\w)", re.IGNORECASE)
+
+
+def _mentions_in(texts: pa.Array, limits: DisclosureLimits) -> Iterator[list[Span]]:
+    for row, has_hint in enumerate(as_list(pc.match_substring_regex(texts, HINT_PATTERN))):
+        yield _mentions(texts[row].as_py(), limits) if has_hint or limits.protected else []
+
+
+def _are_exposed(texts: pa.Array, limits: DisclosureLimits) -> pa.Array:
+    return pa.array(map(bool, _mentions_in(texts, limits)), pa.bool_())
 
 
 class _Words:
-    """The words of one text with their positions, terms and stems. Those that touch an identifier have neither."""
+    """The words of one text with their positions, terms and stems. Those that touch an entity have neither."""
 
-    def __init__(self, text: str, identifiers: list[Span], limits: DisclosureLimits):
+    def __init__(self, text: str, entities: list[Span], limits: DisclosureLimits):
         self.matches = list(_WORD.finditer(text))
         self.mentions = [
             (
                 bisect_right(self.matches, span.start, key=re.Match.end),
                 bisect_left(self.matches, span.end, key=re.Match.start),
             )
-            for span in identifiers
+            for span in entities
         ]
         words = [match[0] for match in self.matches]
         for first, end in self.mentions:
@@ -185,12 +201,12 @@ class _Words:
 
 def _contexts(texts: pa.Array, limits: DisclosureLimits) -> pa.Array:
     contexts = []
-    for row, identifiers in enumerate(_identifiers_in(texts)):
+    for row, spans in enumerate(_mentions_in(texts, limits)):
         nearby = defaultdict(set)
-        if identifiers:
+        if spans:
             text = texts[row].as_py()
-            words = _Words(text, identifiers, limits)
-            for span, (first, end) in zip(identifiers, words.mentions, strict=True):
+            words = _Words(text, spans, limits)
+            for span, (first, end) in zip(spans, words.mentions, strict=True):
                 around = slice(max(first - limits.context_words, 0), end + limits.context_words)
                 nearby[entity_of(text, span)].update(words.terms[around], words.stems[around])
         contexts.append([(entity, sorted(terms - {""})) for entity, terms in nearby.items()])
@@ -198,7 +214,7 @@ def _contexts(texts: pa.Array, limits: DisclosureLimits) -> pa.Array:
 
 
 def _rewrite(text: str, revealing: set[str], limits: DisclosureLimits) -> tuple[list[Span], str]:
-    spans = find_identifiers(text)
+    spans = _mentions(text, limits)
     if revealing:
         spans += sorted(_revealing_spans(_Words(text, spans, limits), revealing))
     parts, position = [], 0

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shopfloor.llm.identifiers import HINT_PATTERN, find_identifiers
-from shopfloor.llm.personal_data import disclosures, sanitize
+from shopfloor.llm.personal_data import DisclosureLimits, disclosures, sanitize
 from tests.builders import rows_of
 from tests.llm.corpora import dicts_of, documents, odd_rows, prose, with_clashes
 
@@ -87,6 +87,15 @@ def test_disclosure_is_mutual_information_over_information_content(spark):
     }
 
 
+def test_a_listed_topic_is_protected_together_with_the_terms_that_give_it_away(spark):
+    notes = ["Glim fever calls for blorvex", "no blorvex, so glim FEVER", "blorvex cures glim fever", "glim feverish"]
+    sanitized = sanitize(documents(spark, [*enumerate(notes), *CLEAN]), DisclosureLimits(protected=("glim fever",)))
+    assert dict(rows_of(sanitized.where("doc_id IN (1, 3)"), "doc_id", "sanitized")) == {
+        1: "no [REMOVED], so [PROTECTED]",
+        3: "glim feverish",
+    }
+
+
 def test_copies_of_one_text_are_no_evidence(spark):
     sanitized = sanitize(documents(spark, [MENTIONS[3]] * 5 + CLEAN)).where("doc_id = 4")
     assert rows_of(sanitized, "sanitized") == [("the address [EMAIL] is that of Quorvin",)] * 5
