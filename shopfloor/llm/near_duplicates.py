@@ -131,8 +131,10 @@ def _sketch_texts(texts: DataFrame, n_texts: int, size: int, settings: MinHashSe
     spark = texts.sparkSession
     least_blocks = max(math.ceil(size / settings.block_bytes), spark.sparkContext.defaultParallelism)
     network = CountingNetwork.for_blocks(least_blocks, settings.fan_out)
-    blocks = map_batches(texts, _without_copies, "text STRING")
-    blocks = blocks.withColumn("block", F.pmod(F.xxhash64("text"), F.lit(network.blocks)))
+    block = F.pmod(F.xxhash64("text"), F.lit(network.blocks))
+    sent = map_batches(texts, _without_copies, "text STRING").withColumn("block", block)
+    # Copies that different tasks sent are folded as they stream in, before a block is held in memory.
+    blocks = sent.repartition("block").distinct()
     totals = network.totals_for(blocks, lambda held: _Block(held, settings).tally())
 
     def sketch(key: tuple, held: pa.Table, replies: pa.Table) -> pa.Table:
@@ -160,7 +162,7 @@ class _Block:
 
     def __init__(self, held: pa.Table, settings: MinHashSettings):
         self._settings = settings
-        self._texts = pc.unique(held["text"])
+        self._texts = held["text"].combine_chunks()
         self._shingles, self._offsets = shingles_of(self._texts, settings.shingle_words)
         is_first = np.ones(len(self._shingles) + 1, bool)
         is_first[1:-1] = self._shingles[1:] != self._shingles[:-1]
