@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from shopfloor.llm.columns import whole_text
+from shopfloor.llm.columns import packed, unpacked, whole_text
 from shopfloor.llm.pre_tokens import PreTokenCache, cuts_for, encode_through_cache, is_plain_byte_level
 from shopfloor.llm.texts import as_list, bytes_of, cut_bytes, offsets_from
 from shopfloor.llm.workers import array_function, sizes_of
@@ -59,6 +59,18 @@ def decode(sequences: DataFrame, tokenizer_path: str, ids: str = "ids", text: st
     return sequences.withColumn(text, to_text(F.col(ids)))
 
 
+def round_trip(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
+    """Add the ``ids`` of ``encode`` and their ``decoded`` text, with one Python worker per task rather than two."""
+    file = docs.sparkSession.sparkContext.broadcast(_read_definition(tokenizer_path))
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        ids = _encoder(file.value).encode(texts)
+        return pa.StructArray.from_arrays([ids, _decoder(file.value).decode(ids)], ["ids", "decoded"])
+
+    both = array_function(docs.sparkSession, there_and_back, "ids ARRAY<INT>, decoded STRING")(whole_text(text))
+    return unpacked(packed(docs, both=both).select("row", "both.*"), "ids", "decoded")
+
+
 class BacktrackingEncoder:
     """The tables that encoding needs, for one ``tokenizers`` definition."""
 

@@ -141,8 +141,7 @@ def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoding_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give the digests of its ids and of the text that they spell."""
-    tokenizer = tokenizer_file(BYTE_LEVEL_TOKENIZER)
-    return bpe.decode(bpe.encode(read_documents(spark, data_dir), tokenizer), tokenizer).select(
+    return bpe.round_trip(read_documents(spark, data_dir), tokenizer_file(BYTE_LEVEL_TOKENIZER)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

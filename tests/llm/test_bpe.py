@@ -66,9 +66,10 @@ def test_backtracking_equals_merging_for_random_vocabularies(seed):
     assert encoder.encode(pa.array(words)).to_pylist() == [merged(list(word)) for word in words]
 
 
-def test_odd_documents_round_trip_and_keep_their_columns(spark, path, library):
+@pytest.mark.parametrize("at_once", [False, True])
+def test_odd_documents_round_trip_and_keep_their_columns(spark, path, library, at_once):
     docs = with_clashes(documents(spark, odd_rows()), "ids", "decoded")
-    rows = dicts_of(bpe.decode(bpe.encode(docs, path), path))
+    rows = dicts_of(bpe.round_trip(docs, path) if at_once else bpe.decode(bpe.encode(docs, path), path))
     assert Counter((row["doc_id"], row["text"]) for row in rows) == Counter(odd_rows())
     for row in rows:
         assert row["ids"] == library.encode(row["text"] or "", add_special_tokens=False).ids
