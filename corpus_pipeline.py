@@ -48,9 +48,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ``ids`` of each row of the mix, with its ``doc_id``, ``lang``, ``source`` and ``n_tokens``."""
-    encoded = bpe.encode(docs, tokenizer_file(BYTE_LEVEL_TOKENIZER))
-    return encoded.select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    """The token ``ids`` of each row of the mix, and whether they decode to its text again (``is_lossless``)."""
+    encoded = bpe.round_trip(docs, tokenizer_file(BYTE_LEVEL_TOKENIZER))
+    n_tokens, is_lossless = F.size("ids").cast("long"), F.col("decoded") == whole_text("text")
+    facts = encoded.withColumns({"n_tokens": n_tokens, "is_lossless": is_lossless})
+    return facts.select("doc_id", "lang", "source", "n_tokens", "ids", "is_lossless")
 
 
 STAGES = [

@@ -182,3 +182,4 @@ def test_each_stages_decisions_take_effect_and_extra_columns_pass_through(spark,
     assert all((row["n_chars"], row["copies"]) == (len(row["text"]), "my copies") for row in mixed)
     assert Counter(row["source"] for row in mixed) == {"web": 4, None: 2}
     assert len(encoded) == 6 and all(row["ids"] == encode(texts[row["doc_id"]]) for row in encoded)
+    assert all(row["is_lossless"] for row in encoded)
