@@ -35,6 +35,7 @@ _LENGTH = struct.Struct("<Q")
 _CHECKSUM = struct.Struct("<I")
 _PAYLOAD_HEAD = struct.Struct("<q?B")
 _PAYLOAD_START = _LENGTH.size + _CHECKSUM.size
+_STRETCH_BYTES = 4 << 20
 
 
 class CorruptRecordError(ValueError):
@@ -82,14 +83,19 @@ def read_token_records(spark: SparkSession, path: str, index: DataFrame | None =
 
     Every length and checksum is verified, and a fault raises CorruptRecordError in the task that meets it.
     """
-    wanted = (read_index(spark, path) if index is None else index).select("part", "offset", "length", "start")
-    folder = Folder(spark, path).address()
+    if index is None:
+        stretch = F.expr(f"offset DIV {_STRETCH_BYTES}")
+        spread = read_index(spark, path).repartition(_tasks(spark), "part", stretch)
+        index = spread.sortWithinPartitions("part", "offset")
+    wanted, folder = index.select("part", "offset", "length", "start"), Folder(spark, path).address()
     return map_batches(wanted, lambda batches: _read_records(batches, folder), RECORDS_SCHEMA)
 
 
 def read_shuffled(spark: SparkSession, path: str, seed: int) -> DataFrame:
     """All records in an order that ``seed`` fixes, such as one per epoch. Only the index is sorted."""
-    return read_token_records(spark, path, read_index(spark, path).orderBy(F.xxhash64(F.lit(seed), "start")))
+    lot = F.xxhash64(F.lit(seed), "start")
+    index = read_index(spark, path).repartitionByRange(_tasks(spark), lot).sortWithinPartitions(lot)
+    return read_token_records(spark, path, index)
 
 
 def frame_records(payloads: list[bytes]) -> list[bytes]:
@@ -99,6 +105,11 @@ def frame_records(payloads: list[bytes]) -> list[bytes]:
     return [length + _CHECKSUM.pack(first) + payload + _CHECKSUM.pack(last) for length, first, payload, last in parts]
 
 
+def _tasks(spark: SparkSession) -> int:
+    """Left to itself, Spark would size the readers by the small index rather than by the records behind it."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _part_path(folder: str, part: int) -> str:
     return f"{folder}/part-{part:06d}.tfrecord"
 
