@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shopfloor.functions.clock import elapsed_seconds, instant
 from shopfloor.functions.text import tidy_reason
 from shopfloor.operators.registry import look_up
-from shopfloor.workspace import materialize_measuring
+from shopfloor.workspace import materialize, materialize_measuring
 
 _SMOOTHING = 0.1
 
@@ -34,19 +34,26 @@ def train_reason_model(labeled_notes: DataFrame, model_path: str) -> None:
 def suggest_reasons(notes: DataFrame, model_path: str) -> DataFrame:
     """Add ``predicted_reason`` from a stored model. A note's own reason plays no part.
 
-    It is the likeliest of the labels that have been seen with any of the note's terms, or else the commonest label.
+    It is the likeliest of the labels that have been seen with any of the note's words. Failing that, its other terms
+    propose the labels, and failing that it is the commonest. Notes with the same known terms are scored once.
     """
     terms, labels = (notes.sparkSession.read.parquet(f"{model_path}/{name}") for name in ("terms", "labels"))
     commonest = labels.agg(F.max(F.struct("log_prior", "label"))["label"]).first()[0]
     asked = notes.select("note_id", F.explode(_terms()).alias("term"))
-    known = look_up(asked, terms.select("term").distinct(), ["term"]).groupBy("note_id").count()
-    # Every known term first counts as unseen with the label, and those that were seen then add what that left out.
+    known = look_up(asked, terms.select("term").distinct(), ["term"])
+    described = materialize(known.groupBy("note_id").agg(F.array_sort(F.collect_list("term")).alias("terms")))
+
+    words = F.filter("terms", lambda term: ~term.startswith("#"))
+    proposing = F.explode(F.when(F.size(words) > 0, words).otherwise(F.col("terms"))).alias("term")
+    proposals = look_up(described.select("terms").distinct().select("terms", proposing), terms, ["term"])
+    candidates = proposals.select("terms", "label").distinct().withColumn("term", F.explode("terms"))
+    # Every term first counts as unseen with the label, and those that were seen then add what that left out.
     seen = F.sum(F.log1p(F.col("count") / _SMOOTHING).cast("decimal(18,9)")).alias("seen")
-    evidence = look_up(asked, terms, ["term"]).groupBy("note_id", "label").agg(seen)
-    score = F.col("log_prior") + F.col("count") * F.col("log_unseen") + F.col("seen")
+    evidence = look_up(candidates, terms, ["label", "term"]).groupBy("terms", "label").agg(seen)
+    score = F.col("log_prior") + F.size("terms") * F.col("log_unseen") + F.col("seen")
     best = F.max(F.struct(score, "label"))["label"].alias("predicted_reason")
-    suggestions = look_up(evidence, labels, ["label"]).join(known, "note_id").groupBy("note_id").agg(best)
-    return notes.join(suggestions, "note_id", "left").fillna({"predicted_reason": commonest})
+    suggestions = look_up(described, look_up(evidence, labels, ["label"]).groupBy("terms").agg(best), ["terms"])
+    return notes.join(suggestions.drop("terms"), "note_id", "left").fillna({"predicted_reason": commonest})
 
 
 def backtest_stop_reasons(notes: DataFrame, model_path: str, cutoff: datetime) -> DataFrame:
