@@ -103,7 +103,9 @@ def checksum_dates(stored: DataFrame, expected: DataFrame) -> DataFrame:
     reading_hash = F.xxhash64(*READING_COLUMNS).alias("hash")
     both = stored.select("date", reading_hash, F.lit(-1).alias("side"))
     both = both.union(expected.select("date", reading_hash, F.lit(1)))
-    differs = (F.sum("side") != 0) | (F.sum(F.col("hash").cast("decimal(20,0)") * F.col("side")) != 0)
+    # Hashes are summed in three parts, each small enough that no sum overflows.
+    parts = [F.lit(1), *(F.shiftrightunsigned("hash", shift).bitwiseAND((1 << 22) - 1) for shift in (0, 22, 44))]
+    differs = F.greatest(*[F.sum(part * F.col("side")) != 0 for part in parts])
     return both.groupBy("date").agg(F.count_if(F.col("side") > 0).alias("expected_rows"), differs.alias("differs"))
 
 

@@ -50,7 +50,8 @@ class Stretch:
 class OrderedJob(BatchwiseJob):
     """A job that needs its rows in time order, from a feed whose rows may come up to ``lateness`` late.
 
-    Rows that come later still are kept in the layer ``late``, for a batch job to apply.
+    Rows that come later still are kept in the layer ``late`` and change no result. Where silver and gold must take
+    them in, such as when a machine's clock runs ahead, follow the feed with ``LiveLake`` instead.
     """
 
     row_schema: ClassVar[str] = READING_SCHEMA
