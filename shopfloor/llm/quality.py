@@ -17,7 +17,7 @@ from shopfloor.llm.text_measures import MEASURES, measure_texts
 from shopfloor.llm.workers import array_function
 from shopfloor.sources.folder import Folder
 
-# Each rule with the condition under which it fails. Its position is its bit, so new rules go at the end.
+# Each rule with the condition under which it fails. Its position is its bit.
 RULES = {
     "too_few_words": "n_words < 20",
     "repeated_passages": "100 * n_repeat_words > 30 * n_words",
@@ -72,9 +72,8 @@ def evaluate_rules(docs: DataFrame, text: str = "text") -> DataFrame:
     stays, repeated or not, and columns named like the added ones are replaced. There is no shuffle.
     """
     measure = array_function(docs.sparkSession, measure_texts, ", ".join(f"{name} BIGINT" for name in MEASURES))
-    bits = [F.when(F.expr(fails), rule_mask([name])).otherwise(0).cast("long") for name, fails in RULES.items()]
     measured = packed(docs, measures=measure(whole_text(text))).select("row", "measures.*")
-    return unpacked(measured.withColumn("failed_rules", reduce(Column.bitwiseOR, bits)), *MEASURES, "failed_rules")
+    return unpacked(measured.withColumn("failed_rules", _failure_bits()), *MEASURES, "failed_rules")
 
 
 def write_ledger(docs: DataFrame, path: str, keys: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
@@ -85,11 +84,9 @@ def write_ledger(docs: DataFrame, path: str, keys: Sequence[str] = ("doc_id",),
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """A stored ledger. Raises ValueError if it is unfinished, or if its bits do not stand for today's rules."""
-    rules = Folder(spark, path).read_record(_RULES_RECORD)
-    if rules is None or list(rules.items()) != list(RULES.items()):
-        raise ValueError(f"{path} holds no ledger of the present rules")
-    return spark.read.parquet(path)
+    """A stored ledger. If the rules have changed since, its bits are derived anew from its measurements."""
+    stored, rules = spark.read.parquet(path), Folder(spark, path).read_record(_RULES_RECORD) or {}
+    return stored if list(rules.items()) == list(RULES.items()) else stored.withColumn("failed_rules", _failure_bits())
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
@@ -131,6 +128,11 @@ def compare_policies(ledger: DataFrame, old: Policy, new: Policy) -> DataFrame:
     )
 
 
+def _failure_bits() -> Column:
+    bits = [F.when(F.expr(fails), rule_mask([name])).otherwise(0).cast("long") for name, fails in RULES.items()]
+    return reduce(Column.bitwiseOR, bits)
+
+
 def _patterns(ledger: DataFrame) -> DataFrame:
     """The ledger folded to one row per pattern of bits: a few thousand at most, whatever the corpus."""
     return ledger.groupBy("failed_rules").agg(F.count("*").alias("documents"), F.sum("n_words").alias("words"))

@@ -23,6 +23,7 @@ def assign_shards(
     than shards, some shards stay empty. Other columns stay, but for an earlier ``shard`` or ``slot``.
 
     Rows are shuffled twice, in even stretches however large one source is. The result does not depend on partitioning.
+    Only rows that agree in all ``identity`` columns are always numbered by one task, so these should tell rows apart.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")

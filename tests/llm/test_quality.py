@@ -110,10 +110,15 @@ def test_an_ablation_equals_applying_the_policy_without_the_rule(ledger):
     assert (regained["shouting"], regained["mostly_bullets"], regained["repeated_lines"]) == (1, 1, 0)
 
 
-def test_a_ledger_of_other_rules_and_an_unknown_rule_are_refused(spark, tmp_path):
+def test_a_changed_rule_is_judged_from_the_stored_measurements(spark, tmp_path):
+    written = quality.write_ledger(documents(spark, [(1, prose(1, 30))]), f"{tmp_path}/ledger")
+    assert rows_of(written, "failed_rules") == [(0,)]
+    with mock.patch.dict(quality.RULES, too_few_words="n_words < 50"):
+        assert rows_of(quality.read_ledger(spark, f"{tmp_path}/ledger"), "failed_rules") == [(1,)]
+
+
+def test_an_empty_ledger_has_no_ablations_and_an_unknown_rule_is_refused(spark, tmp_path):
     assert rows_of(quality.ablate_rules(quality.write_ledger(documents(spark, []), f"{tmp_path}/ledger"))) == []
-    with mock.patch.dict(quality.RULES, too_few_words="n_words < 50"), pytest.raises(ValueError, match="present rules"):
-        quality.read_ledger(spark, f"{tmp_path}/ledger")
     with pytest.raises(ValueError, match="whispering"):
         quality.rule_mask(["whispering"])
 
