@@ -29,7 +29,7 @@ from shopfloor.llm.columns import packed, text_digest, whole_text
 from shopfloor.llm.frequencies import CountingNetwork, read_totals
 from shopfloor.llm.texts import bytes_of
 from shopfloor.llm.weighted_minhash import band_keys, sample_consistently, shingles_of, similarities
-from shopfloor.llm.workers import map_batches
+from shopfloor.llm.workers import map_batches, task_count
 from shopfloor.operators.graph import connected_components
 from shopfloor.session import setting
 from shopfloor.workspace import materialize, materialize_measuring
@@ -47,6 +47,7 @@ _VECTORS = pa.schema(
 )
 # What a row counts for in a block or tile besides its content, which bounds the number of rows in one.
 _ROW_SIZE = 256
+_SMALLEST_TILE = 1 << 14
 # Weights are single-precision, and a similarity of exactly the threshold must not fall short by their rounding.
 _ROUNDING = 1e-6
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -57,7 +58,7 @@ class MinHashSettings:
     """What counts as a near duplicate, how candidates are drawn, and how much a task holds at once.
 
     A pair at similarity s shares a band with probability 1 - (1 - s ** band_samples) ** bands, which by default is
-    99.995% at the threshold. ``block_bytes`` and ``fan_out`` change no result; ``tile_shingles`` loses no candidate.
+    99.995% at the threshold. ``block_bytes``, ``fan_out`` and ``tile_shingles`` change no result.
     """
 
     threshold: float = 0.8
@@ -212,7 +213,7 @@ def _components(vectors: DataFrame, settings: MinHashSettings) -> DataFrame:
     """The ``component`` of each ``node`` that has a verified link."""
     members, crowded = materialize_measuring(_neighborhoods(vectors, settings), F.count_if(F.col("tiles") > 1))
     tiles = F.expr("if(node = hub, sequence(0L, tiles - 1), array(pmod(xxhash64(node), tiles)))")
-    seats = members.select("hub", "node", F.col("node").alias("label"), F.explode(tiles).alias("meeting"))
+    seats = members.select("hub", "node", F.col("node").alias("label"), tiles.alias("meetings"))
     components = connected_components(_verify(seats, vectors, settings))
     if not crowded:
         return components
@@ -220,7 +221,9 @@ def _components(vectors: DataFrame, settings: MinHashSettings) -> DataFrame:
     components = materialize(components)
     labeled = members.where("tiles > 1").join(components, "node", "left")
     labeled = materialize(labeled.select("hub", "node", "size", F.coalesce("component", "node").alias("label")))
-    merges = connected_components(_verify(_seats_across_tiles(labeled, settings), vectors, settings))
+    if (seats := _seats_across_tiles(labeled, settings)) is None:
+        return components
+    merges = connected_components(_verify(seats, vectors, settings))
     renamed = components.join(merges.toDF("component", "merged"), "component", "left")
     renamed = renamed.select("node", F.coalesce("merged", "component").alias("component"))
     return renamed.union(merges.join(components, "node", "anti"))
@@ -230,36 +233,49 @@ def _neighborhoods(vectors: DataFrame, settings: MinHashSettings) -> DataFrame:
     """Each ``hub``, the least node of some bucket, with every ``node`` of its buckets and the ``tiles`` they fill."""
     buckets = vectors.select("node", "size", F.explode("bands").alias("bucket"))
     hubs = buckets.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("texts")).where("texts > 1")
-    members = materialize(buckets.join(materialize(hubs), "bucket").select("hub", "node", "size").distinct())
-    tiles = F.least(F.count("*") - 1, F.ceil(F.sum("size") / settings.tile_shingles))
+    members, size = materialize_measuring(
+        buckets.join(materialize(hubs), "bucket").select("hub", "node", "size").distinct(), F.sum("size")
+    )
+    tile_size = _tile_size((size or 0) / task_count(vectors.sparkSession), settings)
+    tiles = F.least(F.count("*") - 1, F.ceil(F.sum("size") / tile_size))
     crowded = materialize(members.groupBy("hub").agg(tiles.alias("tiles")).where("tiles > 1"))
     return members.join(crowded, "hub", "left").fillna({"tiles": 1})
 
 
-def _seats_across_tiles(labeled: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """Tile each neighborhood anew, its largest class apart, and let every two tiles meet unless both are of that."""
-    classes = labeled.groupBy("hub", "label").agg(F.sum("size").alias("size"))
+def _tile_size(even_share: float, settings: MinHashSettings) -> float:
+    """Tiles shrink until every task has some, so that one family of copies does not keep the others waiting."""
+    return min(max(even_share, _SMALLEST_TILE), settings.tile_shingles)
+
+
+def _seats_across_tiles(labeled: DataFrame, settings: MinHashSettings) -> DataFrame | None:
+    """Tile each neighborhood anew, its largest class apart, and let every two tiles meet unless both are of that.
+
+    Returns None if every neighborhood is one class already.
+    """
+    classes = labeled.groupBy("hub", "label").agg(F.sum("size").alias("size"), F.count("*").alias("texts"))
     layouts = classes.groupBy("hub").agg(
-        F.max(F.struct("size", "label"))["label"].alias("largest"),
-        F.ceil(F.max("size") / settings.tile_shingles).alias("inner"),
-        F.ceil((F.sum("size") - F.max("size")) / settings.tile_shingles).alias("outer"),
+        F.max(F.struct("size", "texts", "label")).alias("largest"),
+        F.struct(F.sum("size").alias("size"), F.sum("texts").alias("texts")).alias("whole"),
     )
-    inner, outer, lot = F.col("inner"), F.col("outer"), F.xxhash64("node")
-    is_inner = F.col("label") == F.col("largest")
+    largest, whole = F.col("largest"), F.col("whole")
+    outer_size, outer_texts = (whole[name] - largest[name] for name in ("size", "texts"))
+    layouts, area = materialize_measuring(layouts.where(outer_texts > 0), F.sum(1.0 * outer_size * whole["size"]))
+    if area is None:
+        return None
+    tile_size = _tile_size(math.sqrt(area / task_count(labeled.sparkSession)), settings)
+    inner = F.least(largest["texts"], F.ceil(largest["size"] / tile_size))
+    outer = F.least(outer_texts, F.ceil(outer_size / tile_size))
+    is_inner, lot = F.col("label") == largest["label"], F.xxhash64("node")
     tile = F.when(is_inner, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
     partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
-    meeting = F.greatest(tile, "partner") * outer + F.least(tile, "partner")
-    return (
-        labeled.join(materialize(layouts.where(outer > 0)), "hub")
-        .withColumn("partner", F.explode(partners))
-        .select("hub", "node", "label", meeting.alias("meeting"))
-    )
+    meetings = F.transform(partners, lambda partner: F.greatest(tile, partner) * outer + F.least(tile, partner))
+    return labeled.join(layouts, "hub").select("hub", "node", "label", meetings.alias("meetings"))
 
 
 def _verify(seats: DataFrame, vectors: DataFrame, settings: MinHashSettings) -> DataFrame:
     """Links (``node``, ``other``) between the labels that similar texts connect within each hub's meetings."""
     seated = seats.join(vectors.select("node", "total", "elements", "weights"), "node")
-    meetings = seated.groupBy("hub", "meeting")
+    meetings = seated.withColumn("meeting", F.explode("meetings")).drop("meetings").groupBy("hub", "meeting")
     return meetings.applyInArrow(lambda texts: _spanning_links(texts, settings.threshold), "node BIGINT, other BIGINT")
 
 

@@ -43,6 +43,11 @@ def ship_package(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks among which the session shares a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def slice_bounds(sizes: np.ndarray, limit: int = SLICE_SIZE) -> Iterator[tuple[int, int]]:
     """Consecutive ranges of rows whose ``sizes`` add up to at most ``limit`` plus one row's. No row is cut."""
     slice_numbers = (np.cumsum(sizes) - sizes) // limit
