@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from shopfloor.llm.columns import packed, unpacked, whole_text
-from shopfloor.llm.pre_tokens import PreTokenCache, cuts_for, encode_through_cache, is_plain_byte_level
+from shopfloor.llm.pre_tokens import PreTokenCache, cuts_for, encode_through_cache, is_plain_byte_level, spellings_of
 from shopfloor.llm.texts import as_list, bytes_of, cut_bytes, offsets_from
 from shopfloor.llm.workers import array_function, sizes_of
 
@@ -31,10 +31,6 @@ _NO_TOKEN = -1
 _NEVER = 1 << 62
 _PAIR_TABLE_ENTRIES = 1 << 18
 
-# Vocabulary files spell these bytes as themselves, and the others, in order, as the characters from U+0100 on.
-_SELF_SPELLED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_SPELLING_TO_BYTE = dict(enumerate(sorted(set(range(0x100)) - set(_SELF_SPELLED)), start=0x100))
-
 
 def encode(docs: DataFrame, tokenizer_path: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """Add the token ``ids`` of each whole text, as the ``tokenizers`` library gives them for the same file.
@@ -176,12 +172,7 @@ class OffsetTableDecoder:
     """The bytes of all tokens in one buffer, with the offset of each id's, and a last, empty entry for unknown ids."""
 
     def __init__(self, definition: dict):
-        added = {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
-        spelled = added | {
-            token: spelling.translate(_SPELLING_TO_BYTE).encode("latin-1")
-            for spelling, token in definition["model"]["vocab"].items()
-            if token not in added
-        }
+        spelled = spellings_of(definition)
         self._unknown = max(spelled) + 1
         entries = [spelled.get(token, b"") for token in range(self._unknown + 1)]
         offsets = offsets_from(np.array([len(entry) for entry in entries]))
@@ -202,12 +193,10 @@ def _merges_of(definition: dict) -> list[list[str]]:
 def _read_definition(path: str) -> bytes:
     content = Path(path).read_bytes()
     definition = json.loads(content)
-    model = definition["model"]
-    variants = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-    if model.get("type") != "BPE" or any(map(model.get, variants)) or not is_plain_byte_level(definition):
+    if not is_plain_byte_level(definition):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
     made = set(ByteLevel.alphabet())
-    if not made <= model["vocab"].keys():
+    if not made <= definition["model"]["vocab"].keys():
         raise ValueError(f"{path} lacks tokens for some bytes")
     for first, second in _merges_of(definition):
         if first not in made or second not in made:

@@ -19,9 +19,13 @@ CACHE_ENTRIES = 400_000
 LONGEST_CACHED_BYTES = 64
 
 # Characters beyond ASCII that some tokenizer takes for white space, and SentencePiece's sign for a space.
-_WIDE_SPACES = "\x85\xa0 ᠎    ▁　" + "".join(map(chr, range(0x2000, 0x200C)))
+_WIDE_SPACES = "\x85\xa0\u1680\u180e\u2028\u2029\u202f\u205f▁\u3000" + "".join(map(chr, range(0x2000, 0x200C)))
 _VISIBLE_BYTES = bytes(range(0x21, 0x100))
 
+# Vocabulary files spell these bytes as themselves, and the others, in order, as the characters from U+0100 on.
+_SELF_SPELLED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_SPELLING_TO_BYTE = dict(enumerate(sorted(set(range(0x100)) - set(_SELF_SPELLED)), start=0x100))
+
 
 def _pair_table(*pairs: tuple[bytes, bytes]) -> np.ndarray:
     table = np.zeros((256, 256), bool)
@@ -38,6 +42,13 @@ BYTE_LEVEL_CUTS = _pair_table(
 )
 NO_CUTS = _pair_table()
 
+# Between two characters that are neither white space nor apostrophes, a cut at most halves a run of letters, digits or
+# signs. The byte-level pattern's only longer words of its own are these contractions.
+_CUTS_WITHIN_RUNS = _pair_table(
+    (_VISIBLE_BYTES.replace(b"'", b""), bytes([*range(0x21, 0x80), *range(0xC0, 0x100)]).replace(b"'", b""))
+)
+_CONTRACTIONS = (b"'re", b"'ve", b"'ll")
+
 _ENDS_WIDE_SPACE = _pair_table(*[(space.encode()[-2:-1], space.encode()[-1:]) for space in _WIDE_SPACES])
 
 
@@ -52,20 +63,23 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 def split_pre_tokens(texts: pa.Array, cuts: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All pre-tokens of the texts as bytes, and the position of each text's first one, followed by the total."""
     data, text_offsets = bytes_of(texts)
-    pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
+    pairs = _pairs_of(data)
     is_start = np.zeros(len(data) + 1, bool)
-    is_start[1:-1] = cuts[pairs]
-    is_start[2:] &= ~_ENDS_WIDE_SPACE[pairs]
+    is_start[1:-1] = cuts.take(pairs)
+    after_wide_character = np.flatnonzero(is_start[2:] & (data[1:] >= 0x80))
+    is_start[2:][after_wide_character] = ~_ENDS_WIDE_SPACE[pairs[after_wide_character]]
     is_start[text_offsets] = True
     starts = np.flatnonzero(is_start)
     return cut_bytes(data, starts).dictionary_encode(), np.searchsorted(starts, text_offsets)
 
 
 def is_plain_byte_level(definition: dict) -> bool:
-    """Whether a ``tokenizers`` definition splits unaltered text by the usual byte-level pattern."""
-    splitter = definition.get("pre_tokenizer") or {}
+    """Whether a ``tokenizers`` definition splits unaltered text by the usual byte-level pattern, and only merges."""
+    model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
     return (
-        not definition.get("normalizer")
+        model.get("type", "BPE") == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
+        and not definition.get("normalizer")
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
@@ -77,7 +91,28 @@ def cuts_for(definition: dict) -> np.ndarray:
     """The cuts that are safe for a ``tokenizers`` definition. For kinds not known here, texts stay whole."""
     added = pa.array([token["content"] for token in definition["added_tokens"]], pa.string())
     keeps_added_whole = len(split_pre_tokens(added, BYTE_LEVEL_CUTS)[0]) == len(added)
-    return BYTE_LEVEL_CUTS if is_plain_byte_level(definition) and keeps_added_whole else NO_CUTS
+    if not (is_plain_byte_level(definition) and keeps_added_whole):
+        return NO_CUTS
+    # No merge joins two bytes that are neighbors in no token, so even a word can be cut between those.
+    held = [*spellings_of(definition).values(), *_CONTRACTIONS]
+    data = np.frombuffer(b" ".join(held), np.uint8)
+    unmergeable = _CUTS_WITHIN_RUNS.copy()
+    unmergeable[_pairs_of(data)] = False
+    return BYTE_LEVEL_CUTS | unmergeable
+
+
+def spellings_of(definition: dict) -> dict[int, bytes]:
+    """The bytes that each id of a byte-level definition stands for."""
+    added = {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
+    return added | {
+        token: spelling.translate(_SPELLING_TO_BYTE).encode("latin-1")
+        for spelling, token in definition["model"]["vocab"].items()
+        if token not in added
+    }
+
+
+def _pairs_of(data: np.ndarray) -> np.ndarray:
+    return data[:-1].astype(np.uint16) << 8 | data[1:]
 
 
 class PreTokenCache:
@@ -97,10 +132,11 @@ class PreTokenCache:
     def look_up(self, pre_tokens: list[bytes]) -> list:
         results = list(map(self._known.get, pre_tokens))
         missed = [position for position, result in enumerate(results) if result is None]
-        for position, result in zip(missed, self._compute([pre_tokens[position] for position in missed]), strict=True):
+        unknown, known = [pre_tokens[position] for position in missed], self._known
+        for position, pre_token, result in zip(missed, unknown, self._compute(unknown), strict=True):
             results[position] = result
-            if len(pre_tokens[position]) <= LONGEST_CACHED_BYTES:
-                self._known[pre_tokens[position]] = result
+            if len(pre_token) <= LONGEST_CACHED_BYTES:
+                known[pre_token] = result
         if len(self._known) > self._entries:
             self._known = dict(islice(self._known.items(), self._entries // 2))
         return results
