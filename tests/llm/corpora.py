@@ -31,9 +31,9 @@ ODD_TEXTS = [
     "a",
     " leading and  double   spaces, trailing too  ",
     "it's we'll I'M ''s x'd 12345 3.14 a1b2 ...!!! |a|b|",
-    "no\xa0break \xa0 thin  wide　 next\x85 line  unit\x1f sep\x0b\x0c",
-    "nul\x00byte � ﻿ é İstanbul ß ǅ",
-    "日本語のテキスト、한국어 👩‍👩‍👧 🇧🇷 𝒳",
+    "no\xa0break \xa0 thin\u2009 wide\u3000 next\x85 line\u2028 unit\x1f sep\x0b\x0c",
+    "nul\x00byte \ufffd \ufeff e\u0301 İstanbul ß ǅ",
+    "日本語のテキスト、한국어 👩\u200d👩\u200d👧 🇧🇷 𝒳",
     "a<|endoftext|>b  <|endoftext|> <|endoftext <s> </s><unk>",
     "▁marked▁ ▁ pieces▁▁ ▁",
     "x" * 30_000,

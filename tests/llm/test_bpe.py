@@ -18,7 +18,7 @@ from shopfloor.llm.pre_tokens import PreTokenCache, tokenizer_file
 from tests.builders import rows_of
 from tests.llm.corpora import dicts_of, documents, odd_rows, with_clashes
 
-TRICKY_PARTS = [*"ab sStT'1.,|<>\n\r\té\xa0\x85 ᠎\x1c字", "<|endoftext|>", "'ll", "  "]
+TRICKY_PARTS = [*"ab sStT'1.,|<>\n\r\té\xa0\x85\u2003\u180e\x1c字", "<|endoftext|>", "'ll", "  "]
 TRICKY_TEXTS = st.lists(st.sampled_from(TRICKY_PARTS)).map("".join) | st.text()
 
 

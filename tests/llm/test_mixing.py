@@ -74,6 +74,6 @@ def test_odd_tables_keep_every_row_and_column(spark, rows):
 
 
 def test_weights_repeat_over_the_sources_by_code_point_with_null_last(spark):
-    names = ["B", "a", "src10", "src2", "～", "\U0001f600", None]
+    names = ["B", "a", "src10", "src2", "\uff5e", "\U0001f600", None]
     docs = documents(spark, [(n, "", name) for n, name in enumerate(names * 2)])
     assert dict(rows_of(repeating_weights(docs, [5, 2, 1]))) == dict(zip(names, [5, 2, 1, 5, 2, 1, 5]))

@@ -27,7 +27,7 @@ SPOILED = {
     "many_symbols": CLEAN.replace(" ", "# "),
     "shouting": CLEAN.upper(),
     "one_word_dominates": CLEAN.replace(" ", " buy "),
-    "broken_encoding": CLEAN.replace("ü", "�"),
+    "broken_encoding": CLEAN.replace("ü", "\ufffd"),
     "mostly_not_words": " ".join(map(str, range(1000, 1100))),
     "few_lettered_words": f"{CLEAN} {' '.join(map(str, range(1000, 1040)))}",
     "odd_word_length": CLEAN.replace(" ", "abcdefgh "),
