@@ -19,7 +19,7 @@ from shopfloor.llm.columns import whole_text
 from shopfloor.llm.libraries import LibraryEncoder, PieceEncoder
 from shopfloor.llm.pre_tokens import PreTokenCache
 from shopfloor.llm.texts import as_list, bytes_of, offsets_from, scramble
-from shopfloor.llm.workers import array_function, map_batches, sizes_of, slices
+from shopfloor.llm.workers import array_function, map_batches, sizes_of, slices, task_count
 
 TABLE_ENTRIES = 1 << 16
 LONGEST_KEY_BYTES = 15
@@ -108,7 +108,7 @@ def learn_length_table(
 
     texts = docs.select(whole_text(text).alias("text"))
     summaries = map_batches(texts, lambda batches: _summarize(tallies_of_texts(batches), entries), _SUMMARY_SCHEMA)
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = task_count(docs.sparkSession)
     while True:
         tasks = math.ceil(tasks / _SUMMARIES_PER_MERGE)
         summaries = map_batches(

@@ -25,7 +25,7 @@ from shopfloor.llm.columns import whole_text
 from shopfloor.llm.files import claim_folder, new_file, open_file
 from shopfloor.llm.libraries import LibraryEncoder, library_encoder
 from shopfloor.llm.texts import as_list, offsets_from
-from shopfloor.llm.workers import map_batches, sizes_of, slice_bounds, slices
+from shopfloor.llm.workers import map_batches, sizes_of, slice_bounds, slices, task_count
 from shopfloor.sources.folder import Folder
 
 INDEX_SCHEMA = "part INT, offset BIGINT, length BIGINT, doc_id BIGINT, n_tokens BIGINT, start_in_part BIGINT"
@@ -84,8 +84,9 @@ def read_token_records(spark: SparkSession, path: str, index: DataFrame | None =
     Every length and checksum is verified, and a fault raises CorruptRecordError in the task that meets it.
     """
     if index is None:
+        # Left to itself, Spark would size the readers by the small index rather than by the records behind it.
         stretch = F.expr(f"offset DIV {_STRETCH_BYTES}")
-        spread = read_index(spark, path).repartition(_tasks(spark), "part", stretch)
+        spread = read_index(spark, path).repartition(task_count(spark), "part", stretch)
         index = spread.sortWithinPartitions("part", "offset")
     wanted, folder = index.select("part", "offset", "length", "start"), Folder(spark, path).address()
     return map_batches(wanted, lambda batches: _read_records(batches, folder), RECORDS_SCHEMA)
@@ -94,7 +95,7 @@ def read_token_records(spark: SparkSession, path: str, index: DataFrame | None =
 def read_shuffled(spark: SparkSession, path: str, seed: int) -> DataFrame:
     """All records in an order that ``seed`` fixes, such as one per epoch. Only the index is sorted."""
     lot = F.xxhash64(F.lit(seed), "start")
-    index = read_index(spark, path).repartitionByRange(_tasks(spark), lot).sortWithinPartitions(lot)
+    index = read_index(spark, path).repartitionByRange(task_count(spark), lot).sortWithinPartitions(lot)
     return read_token_records(spark, path, index)
 
 
@@ -105,11 +106,6 @@ def frame_records(payloads: list[bytes]) -> list[bytes]:
     return [length + _CHECKSUM.pack(first) + payload + _CHECKSUM.pack(last) for length, first, payload, last in parts]
 
 
-def _tasks(spark: SparkSession) -> int:
-    """Left to itself, Spark would size the readers by the small index rather than by the records behind it."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _part_path(folder: str, part: int) -> str:
     return f"{folder}/part-{part:06d}.tfrecord"
 
