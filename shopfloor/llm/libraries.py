@@ -69,7 +69,7 @@ class PieceEncoder:
 
     def _words_stand_alone(self) -> bool:
         """Whether the model only marks spaces and prefixes one, and has no piece that runs from a word into a space."""
-        probe = " Ａ\tb  é "
+        probe = " \uff21\tb  é "
         pieces = self._model.id_to_piece(list(range(self._model.get_piece_size())))
         return (
             self._model.normalize(probe) == f" {probe}".replace(" ", "▁")

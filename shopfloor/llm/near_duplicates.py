@@ -1,8 +1,9 @@
 """Near-duplicate classes by weighted MinHash over TF-IDF shingles.
 
 A shingle that a text holds tf times, and df of the corpus's N distinct texts hold, weighs
-(1 + ln tf) * (1 + ln((1 + N) / (1 + df))), so boilerplate says less about two texts than a rare passage does. Texts are
-linked if their weighted Jaccard similarity reaches the threshold, and a class is whatever links connect.
+(1 + ln tf) * (1 + ln(N / df) / ln N), so boilerplate says less about two texts than a rare passage does. Dividing by
+ln N keeps the IDF between 1 and 2 at any size; without that, one new word could outweigh all of a much-copied text.
+Texts are linked if their weighted Jaccard similarity reaches the threshold, and a class is whatever links connect.
 
 1. Exact copies are folded, the texts are dealt into blocks, and each block learns the exact df of all its shingles.
 2. Each text is sketched by consistent weighted sampling, and the sketch is cut into bands. Shingles that no other text
@@ -182,7 +183,7 @@ class _Block:
         # of two texts' weights for a shingle is then the weight of the elements that both have.
         positions = np.arange(len(self._shingles))
         earlier = positions - np.maximum.accumulate(positions * self._is_first)
-        weights = (1 + np.log((1 + n_texts) / (1 + frequencies))).astype(np.float32)
+        weights = (1 + np.log(n_texts / frequencies) / math.log(max(n_texts, 2))).astype(np.float32)
         weights[~self._is_first] *= np.log1p(1 / earlier[~self._is_first])
         elements, is_shared = self._shingles + earlier.view(np.uint64), frequencies > 1
 

@@ -31,7 +31,7 @@ def classes_by_every_pair(rows, threshold=0.8):
 
     counts = {text: shingles(text) for _, text in rows}
     holders = Counter(shingle for own in counts.values() for shingle in own)
-    idf = {shingle: 1 + math.log((1 + len(counts)) / (1 + count)) for shingle, count in holders.items()}
+    idf = {shingle: 1 + math.log(len(counts) / count, max(len(counts), 2)) for shingle, count in holders.items()}
     vectors = {text: {s: (1 + math.log(tf)) * idf[s] for s, tf in own.items()} for text, own in counts.items()}
     totals = {text: sum(vector.values()) for text, vector in vectors.items()}
     members = {text: {text} for text in vectors}
@@ -72,6 +72,13 @@ def test_classes_equal_those_of_comparing_every_pair(strained_spark, settings):
     assert dict(rows_of(near_duplicate_classes(documents(strained_spark, rows), settings))) == expected
 
 
+def test_a_family_that_fills_half_of_the_corpus_is_still_one_class(spark):
+    original = prose("popular", 150)
+    family = [original, *(edited(original, n, 2) for n in range(999))]
+    rows = list(enumerate(family + [prose(n, 30) for n in range(1000)]))
+    assert dict(rows_of(near_duplicate_classes(documents(spark, rows)))) == {n: n * (n >= 1000) for n, _ in rows}
+
+
 def test_odd_rows_each_get_a_class_and_one_row_of_each_class_stays(spark):
     copies = [(20, edited(ODD_TEXTS[-1], 0, 300)), (None, ODD_TEXTS[4]), (21, None)]
     docs = with_clashes(documents(spark, odd_rows() + copies), "digest", "keeper", "class_id", "block")
@@ -83,7 +90,7 @@ def test_odd_rows_each_get_a_class_and_one_row_of_each_class_stays(spark):
     assert Counter(rows_of(kept, "doc_id", "text")) == Counter({row for row in odd_rows() if row[0] != 1})
 
 
-@pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]], ids=["no rows", "no words"])
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")], [(1, "alone")]], ids=["no rows", "no words", "one text"])
 def test_nothing_to_compare(spark, rows):
     assert sorted(rows_of(near_duplicate_classes(documents(spark, rows)))) == [(n, n) for n, _ in rows]
 
