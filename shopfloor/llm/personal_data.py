@@ -47,13 +47,13 @@ class DisclosureLimits:
     """Which words or phrases are ``protected`` besides identifiers, in any case, and when a term reveals an entity.
 
     The two occur together where the term is within ``context_words`` of a mention. That must happen in ``least_texts``
-    different texts, since a single meeting of two rare things is no evidence, and the disclosure must reach
-    ``threshold``. A generalized term keeps its first ``stem_length`` characters.
+    different texts, and the disclosure must reach ``threshold``. By default a single meeting is taken for chance; with
+    ``least_texts=1``, every rare word near an entity is treated. A generalized term keeps ``stem_length`` characters.
     """
 
     protected: tuple[str, ...] = ()
     threshold: float = 0.9
-    least_texts: int = 3
+    least_texts: int = 2
     context_words: int = 25
     stem_length: int = 3
 

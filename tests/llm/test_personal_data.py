@@ -101,6 +101,11 @@ def test_copies_of_one_text_are_no_evidence(spark):
     assert rows_of(sanitized, "sanitized") == [("the address [EMAIL] is that of Quorvin",)] * 5
 
 
+def test_the_strictest_limits_treat_a_rare_word_at_its_first_meeting(spark):
+    sanitized = sanitize(documents(spark, [(1, "the Quorvin: q@example.org"), *CLEAN]), DisclosureLimits(least_texts=1))
+    assert rows_of(sanitized.where("doc_id = 1"), "sanitized") == [("the [REMOVED]: [EMAIL]",)]
+
+
 def test_an_entity_that_every_document_holds_is_revealed_by_nothing(spark):
     sanitized = sanitize(documents(spark, MENTIONS[:3])).where("doc_id = 2")
     assert rows_of(sanitized, "sanitized") == [("(zyxwell) the marquetarian reads [EMAIL]",)]
