@@ -21,6 +21,14 @@ def text_digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
+def keyed_like(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Give a struct ``key`` the very type that it has in ``other``, where a stored table has made its fields nullable.
+
+    A join would otherwise shuffle by a cast of the key, and the step before or after it could not share that shuffle.
+    """
+    return rows.withColumn(key, F.col(key).cast(other.schema[key].dataType))
+
+
 def packed(rows: DataFrame, **working: Column) -> DataFrame:
     """All of the caller's columns in one struct, ``row``, beside an operator's ``working`` columns."""
     return rows.select(F.struct("*").alias("row"), *[column.alias(name) for name, column in working.items()])

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shopfloor.llm.columns import packed, text_digest, whole_text
+from shopfloor.llm.columns import keyed_like, packed, text_digest, whole_text
 from shopfloor.llm.frequencies import CountingNetwork, read_totals
 from shopfloor.llm.texts import bytes_of
 from shopfloor.llm.weighted_minhash import band_keys, sample_consistently, shingles_of, similarities
@@ -101,7 +101,7 @@ def drop_near_duplicates(
     keepers = rows.join(classes, "digest", "anti").select(_precedence(F.col("doc_id"), F.col("digest")).alias("keeper"))
     keepers = keepers.union(classes.select("keeper").distinct())
     keyed = packed(docs, keeper=_precedence(F.col(doc_id), text_digest(whole_text(text))))
-    return keyed.dropDuplicates(["keeper"]).join(keepers, "keeper").select("row.*")
+    return keyed_like(keyed, keepers, "keeper").dropDuplicates(["keeper"]).join(keepers, "keeper").select("row.*")
 
 
 def _precedence(doc_id: Column, digest: Column) -> Column:

@@ -10,10 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shopfloor.llm.columns import keyed_like
+from shopfloor.llm.workers import task_count
+
 
 def stretch_bits(spark: SparkSession) -> int:
     """Two to this power stretches spread a group evenly over the session's shuffle partitions."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length() + 2
+    return task_count(spark).bit_length() + 2
 
 
 def seeded_order(rows: DataFrame, seed: int, identity: tuple[str, ...]) -> dict[str, Column]:
@@ -41,7 +44,7 @@ def stretch_offsets(rows: DataFrame) -> DataFrame:
 def with_rank(rows: DataFrame, offsets: DataFrame, *order: Column | str) -> DataFrame:
     """Add each row's ``rank`` in its group, from 0, and the other columns of ``offsets``. No key may be null."""
     in_stretch = F.row_number().over(Window.partitionBy("group", "stretch").orderBy(*order))
-    joined = rows.join(offsets, ["group", "stretch"])
+    joined = keyed_like(rows, offsets, "group").join(offsets, ["group", "stretch"])
     return joined.withColumn("rank", F.col("before") + in_stretch - 1).drop("stretch", "count", "before")
 
 
