@@ -77,6 +77,8 @@ def array_function(
         for values in arrays:
             for start, end in slice_bounds(sizes_of(values)):
                 yield compute(values[start:end])
+            # Workers outlive their tasks, and Arrow would hold on to the most memory that each has ever used.
+            pa.default_memory_pool().release_unused()
 
     ship_package(spark)
     # Unless so marked, the call is repeated inside every filter on its result.
