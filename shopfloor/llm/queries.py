@@ -1,9 +1,5 @@
 """Each corpus operator applied to its whole table, as a function of (spark, data_dir) that returns a compact result."""
 
-import zlib
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +10,6 @@ from shopfloor.llm.near_duplicates import near_duplicate_classes
 from shopfloor.llm.personal_data import sanitize
 from shopfloor.llm.pre_tokens import tokenizer_file
 from shopfloor.llm.token_counts import count_tokens
-from shopfloor.llm.workers import array_function, sizes_of
 from shopfloor.sources.tables import table_path
 from shopfloor.workspace import materialize, new_folder
 
@@ -66,11 +61,8 @@ def stored_token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_folder(spark, "tokens")
     tokenizer = tokenizer_file(BYTE_LEVEL_TOKENIZER)
     token_records.write_token_records(read_documents(spark, data_dir), path, tokenizer, END_OF_DOCUMENT_ID)
-    return token_records.read_token_records(spark, path).select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        array_function(spark, _crc32_of_ids, "long")(F.col("ids")).alias("ids_crc32"),
+    return token_records.read_token_records(spark, path, as_bytes=True).select(
+        "doc_id", "start", F.expr("octet_length(ids) DIV 4 AS n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
 
 
@@ -172,8 +164,3 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*KINDS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
-
-
-def _crc32_of_ids(sequences: pa.ListArray) -> pa.Array:
-    each = np.split(sequences.flatten().to_numpy().astype("<u4"), np.cumsum(sizes_of(sequences))[:-1])
-    return pa.array([zlib.crc32(ids) for ids in each], pa.int64())

@@ -24,12 +24,11 @@ from shopfloor.llm.checksums import masked_crc32c
 from shopfloor.llm.columns import whole_text
 from shopfloor.llm.files import claim_folder, new_file, open_file
 from shopfloor.llm.libraries import LibraryEncoder, library_encoder
-from shopfloor.llm.texts import as_list, offsets_from
+from shopfloor.llm.texts import as_list, cut_bytes, offsets_from
 from shopfloor.llm.workers import map_batches, sizes_of, slice_bounds, slices, task_count
 from shopfloor.sources.folder import Folder
 
 INDEX_SCHEMA = "part INT, offset BIGINT, length BIGINT, doc_id BIGINT, n_tokens BIGINT, start_in_part BIGINT"
-RECORDS_SCHEMA = "doc_id BIGINT, start BIGINT, ids ARRAY<INT>"
 
 _LENGTH = struct.Struct("<Q")
 _CHECKSUM = struct.Struct("<I")
@@ -78,10 +77,13 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_token_records(spark: SparkSession, path: str, index: DataFrame | None = None) -> DataFrame:
+def read_token_records(
+    spark: SparkSession, path: str, index: DataFrame | None = None, as_bytes: bool = False
+) -> DataFrame:
     """The ``doc_id``, ``start`` and ``ids`` of all records, or of those in some rows of the index, in their order.
 
-    Every length and checksum is verified, and a fault raises CorruptRecordError in the task that meets it.
+    With ``as_bytes``, the ids are one binary of little-endian 32-bit integers rather than an array, which is far
+    cheaper to hand on. Every length and checksum is verified, and a fault raises CorruptRecordError in its task.
     """
     if index is None:
         # Left to itself, Spark would size the readers by the small index rather than by the records behind it.
@@ -89,7 +91,8 @@ def read_token_records(spark: SparkSession, path: str, index: DataFrame | None =
         spread = read_index(spark, path).repartition(task_count(spark), "part", stretch)
         index = spread.sortWithinPartitions("part", "offset")
     wanted, folder = index.select("part", "offset", "length", "start"), Folder(spark, path).address()
-    return map_batches(wanted, lambda batches: _read_records(batches, folder), RECORDS_SCHEMA)
+    schema = f"doc_id BIGINT, start BIGINT, ids {'BINARY' if as_bytes else 'ARRAY<INT>'}"
+    return map_batches(wanted, lambda batches: _read_records(batches, folder, as_bytes), schema)
 
 
 def read_shuffled(spark: SparkSession, path: str, seed: int) -> DataFrame:
@@ -150,7 +153,7 @@ def _write_part(
             )
 
 
-def _read_records(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+def _read_records(batches: Iterator[pa.RecordBatch], folder: str, as_bytes: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, end in slice_bounds(batch["length"].to_numpy()):
             wanted = batch[first:end]
@@ -161,8 +164,12 @@ def _read_records(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa
                 if found != expected:
                     raise CorruptRecordError(f"The record at byte {offset} of {_part_path(folder, part)} is damaged")
             doc_ids, sequences = zip(*map(_deserialize, payloads), strict=True)
-            offsets = offsets_from(np.array([len(ids) for ids in sequences])).astype(np.int32)
-            ids = pa.ListArray.from_arrays(offsets, np.concatenate(sequences).astype(np.int32))
+            offsets = offsets_from(np.array([len(ids) for ids in sequences]))
+            flat = np.concatenate(sequences).astype("<i4")
+            if as_bytes:
+                ids = cut_bytes(flat.view(np.uint8), 4 * offsets).cast(pa.binary())
+            else:
+                ids = pa.ListArray.from_arrays(offsets.astype(np.int32), flat)
             yield pa.record_batch({"doc_id": pa.array(doc_ids, pa.int64()), "start": wanted["start"], "ids": ids})
 
 
