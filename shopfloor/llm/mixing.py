@@ -17,8 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopfloor.llm.columns import packed, unpacked, whole_text, word_count
-from shopfloor.llm.ranking import seeded_order, stretch_offsets, with_rank
+from shopfloor.llm.columns import unpacked, whole_text, word_count
+from shopfloor.llm.ranking import in_seeded_order, stretch_offsets, with_rank
 from shopfloor.workspace import materialize, materialize_measuring
 
 # Rates are whole millionths, so that rounding them into copies is exact and reruns agree.
@@ -53,7 +53,7 @@ def balance_sources(
     size = F.greatest((word_count(whole_text("text")) if size is None else size).cast("long"), F.lit(0))
     # The struct around the source lets null match null in joins.
     cell = F.struct(F.struct(F.col(source).alias("name")).alias("source"), size.alias("size"))
-    rows = packed(docs, group=cell, **seeded_order(docs, seed, identity))
+    rows = in_seeded_order(docs, cell, seed, identity)
     offsets = materialize(stretch_offsets(rows))
     histogram = offsets.where("before = 0").select("group.source", "group.size", F.col("total").alias("documents"))
 

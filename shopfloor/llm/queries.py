@@ -109,7 +109,7 @@ def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.octet_length(text).cast("long") + 1).alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
     )
-    return sharding.assign_shards(docs, SHARDS, identity=("doc_id", "text_crc32")).select(
+    return sharding.assign_shards(materialize(docs), SHARDS, identity=("doc_id", "text_crc32")).select(
         "doc_id",
         "size",
         "text_crc32",

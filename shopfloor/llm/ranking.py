@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopfloor.llm.columns import keyed_like
+from shopfloor.llm.columns import keyed_like, packed
 from shopfloor.llm.workers import task_count
+from shopfloor.operators.registry import look_up
+from shopfloor.workspace import materialize, materialize_measuring
 
 
 def stretch_bits(spark: SparkSession) -> int:
@@ -19,15 +21,35 @@ def stretch_bits(spark: SparkSession) -> int:
     return task_count(spark).bit_length() + 2
 
 
-def seeded_order(rows: DataFrame, seed: int, identity: tuple[str, ...]) -> dict[str, Column]:
-    """The columns of a repeatable shuffle: order by ``lot``, then ``tie``; ``stretch`` rises with that order.
+def in_seeded_order(rows: DataFrame, group: Column, seed: int, identity: tuple[str, ...]) -> DataFrame:
+    """Each ``row`` with its ``group`` and its place in a repeatable shuffle: order by ``lot``, then ``tie``.
 
-    The lot depends on the seed and the ``identity`` columns alone. Rows that agree in those are told apart by all
-    their other columns that Spark can hash, so that a repeated task orders them as the first did.
+    The lot depends on the seed and the ``identity`` columns alone, and ``stretch`` rises with it. Rows that share an
+    identity draw again, each for itself, so that they are spread over the order like any others.
     """
-    lot = F.xxhash64(F.lit(seed), *identity)
     tie = F.xxhash64(*_hashable_fields(rows.schema))
-    return {"lot": lot, "tie": tie, "stretch": F.shiftright(lot, 64 - stretch_bits(rows.sparkSession))}
+    drawn = packed(rows, group=group, lot=F.xxhash64(F.lit(seed), *identity), tie=tie)
+    lot = F.when(F.col("repeat").isNull(), F.col("lot")).otherwise(F.xxhash64("lot", "tie", "repeat"))
+    stretch = F.shiftright(lot, 64 - stretch_bits(rows.sparkSession))
+    return with_repeat(drawn, "lot", "group", "tie").withColumns({"lot": lot, "stretch": stretch}).drop("repeat")
+
+
+def with_repeat(rows: DataFrame, key: str, *details: str, keys: DataFrame | None = None) -> DataFrame:
+    """Add ``repeat``, which tells equal rows apart without bringing them together in one task.
+
+    It is null for a row whose ``key`` no other has. The others are numbered from 0 among those equal in ``key`` and
+    ``details``, and only they are stored for that. ``keys`` may give the key of every row, if that is cheaper to read.
+    """
+    counts = (rows if keys is None else keys).groupBy(key).count()
+    shared, n_shared = materialize_measuring(counts.where("count > 1").select(key), F.count("*"))
+    unnumbered = rows.withColumn("repeat", F.lit(None).cast("long"))
+    if not n_shared:
+        return unnumbered
+    # Once stored, these arbitrary places hold for any task that is repeated.
+    places = {"stretch": F.spark_partition_id(), "number": F.monotonically_increasing_id()}
+    copies = materialize(packed(look_up(rows, shared, [key], "left_semi"), group=F.struct(key, *details), **places))
+    numbered = with_rank(copies, stretch_offsets(copies), "number").select("row.*", F.col("rank").alias("repeat"))
+    return look_up(unnumbered, shared, [key], "left_anti").unionByName(numbered)
 
 
 def stretch_offsets(rows: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ Any run of slots within a shard therefore holds the mixture too.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopfloor.llm.columns import packed, unpacked
-from shopfloor.llm.ranking import seeded_order, stretch_bits, stretch_offsets, with_rank
+from shopfloor.llm.columns import unpacked
+from shopfloor.llm.ranking import in_seeded_order, stretch_bits, stretch_offsets, with_rank
 from shopfloor.workspace import materialize_measuring
 
 
@@ -22,12 +22,12 @@ def assign_shards(
     source like any other. Repeated rows get slots of their own, and sources tie in their sort order. With fewer rows
     than shards, some shards stay empty. Other columns stay, but for an earlier ``shard`` or ``slot``.
 
-    Rows are shuffled twice, in even stretches however large one source is. The result does not depend on partitioning.
-    Only rows that agree in all ``identity`` columns are always numbered by one task, so these should tell rows apart.
+    Rows are shuffled twice, in even stretches however large one source is and however often one row is repeated. The
+    copies that a mix makes of a document are thus spread over the shards. The result does not depend on partitioning.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
-    rows = packed(docs, group=F.struct(F.col(source).alias("source")), **seeded_order(docs, seed, identity))
+    rows = in_seeded_order(docs, F.struct(F.col(source).alias("source")), seed, identity)
     offsets, n_rows = materialize_measuring(stretch_offsets(rows), F.sum("count"))
     n_rows, stretches = n_rows or 1, 1 << stretch_bits(docs.sparkSession)
     spread = with_rank(rows, offsets, "lot", "tie").select(
