@@ -57,7 +57,9 @@ def write_token_records(
     folder = claim_folder(spark, path)
     order = [F.col("doc_id").asc_nulls_last(), F.col("tie")]
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), whole_text(text).alias("text"))
-    ordered = texts.withColumn("tie", F.xxhash64("text")).repartitionByRange(*order).sortWithinPartitions(*order)
+    # The input partition is part of the range key, so that a mass of equal rows is split too.
+    keyed = texts.withColumns({"tie": F.xxhash64("text"), "origin": F.spark_partition_id()})
+    ordered = keyed.repartitionByRange(*order, "origin").sortWithinPartitions(*order)
     index = map_batches(
         ordered, lambda batches: _write_part(batches, folder, library_encoder(file.value), end_id), INDEX_SCHEMA
     )

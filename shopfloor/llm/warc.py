@@ -15,14 +15,15 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shopfloor.llm.columns import whole_text
+from shopfloor.llm.columns import keyed_like, whole_text
 from shopfloor.llm.files import claim_folder, new_file, open_file
+from shopfloor.llm.ranking import with_repeat
 from shopfloor.llm.warc_format import Record, WarcError, compress_record, format_headers, read_records, whole_number
-from shopfloor.llm.workers import SLICE_SIZE, map_batches, slices
+from shopfloor.llm.workers import SLICE_SIZE, map_batches, slices, task_count
 from shopfloor.workspace import materialize
 
 RECORD_COLUMNS = pa.schema(
@@ -63,29 +64,28 @@ def write_warc(
     Null HTML is an empty payload. A null or empty URL becomes ``about:blank``, and what a URI cannot hold is escaped.
     Other columns are ignored. No rows give no archive. ``path`` must be new or empty.
 
-    Pages are shuffled once, by id and digest, so a payload that most pages share lands in no one task. An archive is
-    closed when it passes ``archive_bytes``.
+    Pages are shuffled by id, URL and digest, and repeats of a row are salted, so neither a payload that most pages
+    share nor one repeated row lands in a single task. An archive is closed when it passes ``archive_bytes``.
     """
     spark = pages.sparkSession
     folder = claim_folder(spark, path)
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     pages = pages.select(F.col("page_id").cast("long"), *[whole_text(name).alias(name) for name in ("url", "html")])
-    # The struct lets a null id match itself in the join.
-    keyed = pages.withColumn("key", F.struct("page_id", F.sha2("html", 256).alias("digest")))
-    large = keyed.where(F.octet_length("html") >= revisit_from_bytes)
-    repeat = F.row_number().over(Window.partitionBy("key").orderBy("url")) - 1
-    is_first = (F.col("repeat") == 0) & F.col("page_id").eqNullSafe(F.col("first.page_id"))
+    # The struct lets a null id match itself in joins.
+    key = F.struct("page_id", "url", F.sha2("html", 256).alias("digest"))
+    keyed = pages.select(key.alias("key"), F.col("html").cast("binary").alias("payload"))
+    seen = materialize(keyed.select("key", F.octet_length("payload").alias("bytes")))
+    salts = task_count(spark)
+    firsts = _first_captures(seen.where(F.col("bytes") >= revisit_from_bytes), salts)
+    is_first = (F.col("repeat") == 0) & (F.col("key") == F.col("first"))
     planned = (
-        keyed.join(_first_captures(large), "key", "left")
-        .withColumn("repeat", repeat)
-        .select(
-            "page_id",
-            "url",
-            "key.digest",
-            "repeat",
-            F.col("html").cast("binary").alias("payload"),
-            F.when(~is_first, F.col("first")).alias("original"),
-        )
+        with_repeat(keyed_like(keyed, seen, "key"), "key", keys=seen)
+        .fillna({"repeat": 0})
+        .withColumn("salt", F.col("repeat") % salts)
+        .repartition("key", "salt")
+        .join(firsts, ["key", "salt"], "left")
+        .sortWithinPartitions("key", "salt", "repeat")
+        .select("key.*", "repeat", "payload", F.when(~is_first, F.col("first")).alias("original"))
     )
     written = map_batches(
         planned, lambda batches: _write_archives(batches, folder, date, archive_bytes), "archive STRING, records BIGINT"
@@ -115,12 +115,14 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return others.unionByName(revisits.join(originals, "refers_to_record", "left"))
 
 
-def _first_captures(pages: DataFrame) -> DataFrame:
-    """For each ``key`` whose payload occurs more than once, the id and URL of the ``first`` page that has it."""
-    seen = materialize(pages.select("key", "key.*", "url"))
-    first = F.min(F.struct(F.col("page_id").isNull().alias("is_unnamed"), "page_id", "url"))
+def _first_captures(seen: DataFrame, salts: int) -> DataFrame:
+    """For each ``key`` and ``salt`` whose payload occurs more than once, the key of the ``first`` page that has it."""
+    seen = seen.select("key", "key.digest")
+    first = F.min(F.struct(F.col("key.page_id").isNull(), "key"))["key"]
     repeated = seen.groupBy("digest").agg(first.alias("first"), F.count("*").alias("pages")).where("pages > 1")
-    return materialize(seen.join(materialize(repeated), "digest").select("key", "first").distinct())
+    counted = seen.join(materialize(repeated), "digest").groupBy("key", "first").count()
+    salt = F.explode(F.expr(f"sequence(0L, least(count, {salts}) - 1)"))
+    return materialize(counted.select("key", salt.alias("salt"), "first"))
 
 
 def _write_archives(
@@ -158,7 +160,7 @@ def _page_record(page: dict[str, Any], date: str) -> bytes:
     )
     headers = {
         "WARC-Type": "revisit" if original else "response",
-        "WARC-Record-ID": _record_id(date, digest, page["page_id"], page["repeat"]),
+        "WARC-Record-ID": _record_id(date, digest, page["page_id"], page["url"], page["repeat"]),
         "WARC-Date": date,
         "WARC-Target-URI": _as_uri(page["url"]),
         "WARC-Page-ID": page["page_id"],
@@ -169,7 +171,7 @@ def _page_record(page: dict[str, Any], date: str) -> bytes:
         return compress_record(headers, http_head + payload)
     pointer = {
         "WARC-Profile": _IDENTICAL_PAYLOAD_PROFILE,
-        "WARC-Refers-To": _record_id(date, digest, original["page_id"], 0),
+        "WARC-Refers-To": _record_id(date, digest, original["page_id"], original["url"], 0),
         "WARC-Refers-To-Target-URI": _as_uri(original["url"]),
         "WARC-Refers-To-Date": date,
         "WARC-Refers-To-Page-ID": original["page_id"],
