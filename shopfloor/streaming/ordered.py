@@ -23,7 +23,7 @@ from shopfloor.operators.readings import normalize_readings, with_partition_date
 from shopfloor.sources.layer import Layer
 from shopfloor.sources.snapshot import Snapshot
 from shopfloor.streaming.job import BatchwiseJob
-from shopfloor.workspace import scratch_space
+from shopfloor.workspace import cached, scratch_space
 
 DEFAULT_LATENESS = timedelta(minutes=10)
 
@@ -74,24 +74,9 @@ class OrderedJob(BatchwiseJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         progress = self._progress()
-        if batch_id <= progress["batch_id"]:
-            return
-        rows = self._conform(batch)
-        on_time = _at_or_after("time", progress["until_us"])
-        feeds = self._feeds()
-        seen = rows.agg(
-            F.count_if(~on_time).alias("late_rows"),
-            *[F.max(F.when(is_its, F.unix_micros("time"))).alias(name) for name, is_its in feeds.items()],
-        ).first()
-        if seen.late_rows:
-            log.warning("%d rows came too late and were set aside in %s", seen.late_rows, self.late.path)
-            self.late.put_batch(batch_id, with_partition_date(rows.where(~on_time)))
-
-        newest = progress["newest_us"]
-        newest |= {name: max(seen[name], newest.get(name, seen[name])) for name in feeds if seen[name] is not None}
-        complete_us = min(newest.values()) - self.lateness_us if newest.keys() == feeds.keys() else None
-        waiting = self.state.read("held").unionByName(rows.where(on_time))
-        self._advance(waiting, complete_us, progress, batch_id)
+        if batch_id > progress["batch_id"]:
+            with cached(self._conform(batch)) as rows:
+                self._take(rows, progress, batch_id)
 
     def finish(self) -> None:
         progress = self._progress()
@@ -122,6 +107,23 @@ class OrderedJob(BatchwiseJob):
     def _progress(self) -> dict:
         return self.state.notes() or {"batch_id": -1, "stretches": 0, "until_us": None, "newest_us": {}}
 
+    def _take(self, rows: DataFrame, progress: dict, batch_id: int) -> None:
+        on_time = _at_or_after("time", progress["until_us"])
+        feeds = self._feeds()
+        seen = rows.agg(
+            F.count_if(~on_time).alias("late_rows"),
+            *[F.max(F.when(is_its, F.unix_micros("time"))).alias(name) for name, is_its in feeds.items()],
+        ).first()
+        if seen.late_rows:
+            log.warning("%d rows came too late and were set aside in %s", seen.late_rows, self.late.path)
+            self.late.put_batch(batch_id, with_partition_date(rows.where(~on_time)))
+
+        newest = progress["newest_us"]
+        newest |= {name: max(seen[name], newest.get(name, seen[name])) for name in feeds if seen[name] is not None}
+        complete_us = min(newest.values()) - self.lateness_us if newest.keys() == feeds.keys() else None
+        waiting = self.state.read("held").unionByName(rows.where(on_time))
+        self._advance(waiting, complete_us, progress, batch_id)
+
     def _advance(self, waiting: DataFrame, complete_us: int | None, progress: dict, batch_id: int) -> None:
         from_us = progress["until_us"]
         if complete_us is None or (from_us is not None and complete_us <= from_us):

@@ -49,6 +49,16 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
             _scratch_folder.reset(outer)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors while the block runs. Their lineage stays, so a lost part is read again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table. The limit lets the optimizer see that it is empty, and drop it from any plan."""
     return spark.createDataFrame([], schema).limit(0)

@@ -6,10 +6,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import StorageLevel
 
 from shopfloor.operators.availability import availability
 from shopfloor.operators.episodes import long_stoppages
-from shopfloor.operators.readings import classify_status, enrich_readings
+from shopfloor.operators.readings import classify_status, enrich_readings, normalize_readings
 from shopfloor.sources.layer import Layer
 from shopfloor.sources.snapshot import Snapshot
 from shopfloor.sources.tables import TABLE_SCHEMAS
@@ -18,7 +19,7 @@ from shopfloor.streaming.boards import LineActivity, MachineStatus, MinuteMeans
 from shopfloor.streaming.job import read_feed
 from shopfloor.streaming.layers import AvailabilityStream, BronzeStream, SilverStream
 from shopfloor.streaming.routing import ArrivalRouter
-from shopfloor.workspace import shared_folder
+from shopfloor.workspace import materialize, shared_folder
 from tests.builders import (
     DAY,
     HOUR,
@@ -165,6 +166,17 @@ def test_a_quiet_report_feed_costs_each_batch_the_same_and_loses_nothing(spark,
     assert sorted_rows(job.table(), "report_id", "readings") == [*[(n, 31) for n in range(20)], (20, 0)]
 
 
+def test_a_micro_batch_is_read_from_its_source_once_and_not_kept(spark, path):
+    batch = materialize(readings(spark, series(*[(second, 55) for second in range(5000)])))
+    job = AvailabilityStream(spark, path, lateness=PROMPT)
+    with counting_records(spark) as records:
+        job.process(batch, 0)
+    assert 5000 <= records["read"] < 5100
+    assert normalize_readings(batch).storageLevel == StorageLevel.NONE
+    job.finish()
+    assert rows_of(job.table(), "running_seconds") == [(4999,)]
+
+
 def test_line_activity_reads_and_rewrites_only_nearby_minutes(spark, path):
     machines = table(spark, "machines", [("M1", 1, None, None, None, None)])
     job, costs = LineActivity(spark, path, lambda: machines), []
