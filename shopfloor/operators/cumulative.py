@@ -5,10 +5,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shopfloor.functions.clock import MINUTE, floor_to
-from shopfloor.workspace import checkpoint
+from shopfloor.functions.clock import MINUTE, SECOND, floor_to
+from shopfloor.operators.registry import look_up
+from shopfloor.operators.timeline import slice_rows
+from shopfloor.workspace import checkpoint, materialize_measuring
 
 EVENT_SLICE_US = 10 * MINUTE
+# Each divides the one before. The last has room for no more than 100,000 distinct instants.
+_NARROWER_SLICES_US = (10 * SECOND, SECOND // 10)
 
 
 def event_slice(at_us: Column | str) -> Column:
@@ -16,6 +20,24 @@ def event_slice(at_us: Column | str) -> Column:
     return floor_to(at_us, EVENT_SLICE_US)
 
 
+def with_event_slice(events: DataFrame, keys: Sequence[str], at_us: str) -> DataFrame:
+    """Add the ``slice`` of events that may be as dense as readings, such as the spans of a flickering signal.
+
+    Every slice in which a key has too many events is narrowed, and if need be narrowed again. That takes a count of
+    ``events`` each time, so they should be cheap to read.
+    """
+    place = ["slice", *keys]
+    sliced = events.withColumn("slice", event_slice(at_us))
+    for width_us in _NARROWER_SLICES_US:
+        too_full = sliced.groupBy(place).count().where(F.col("count") > slice_rows(events.sparkSession))
+        crowded, n_crowded = materialize_measuring(too_full.select(place), F.count("*"))
+        if not n_crowded:
+            break
+        sliced = look_up(sliced, crowded.withColumn("_width", F.lit(width_us)), place, "left")
+        sliced = sliced.withColumn("slice", F.coalesce(floor_to(at_us, F.col("_width")), "slice")).drop("_width")
+    return sliced
+
+
 def accumulate(
     rows: DataFrame,
     keys: Sequence[str],

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shopfloor.functions.clock import seconds
 from shopfloor.functions.rules import availability_columns, availability_percent, fleet_sum, sum_if
 from shopfloor.model import GAP, RUNNING, STATES, STOPPED
-from shopfloor.operators.cumulative import accumulate, event_slice
+from shopfloor.operators.cumulative import accumulate, with_event_slice
 from shopfloor.operators.intervals import edges
 from shopfloor.operators.registry import on_lines
 from shopfloor.workspace import materialize
@@ -63,16 +63,16 @@ def line_availability(spans: DataFrame, machines: DataFrame) -> DataFrame:
     A sweep over the starts and ends of spans counts the machines in each state. The time in a line state is
     the sum of the instants at which the line leaves it, less the sum of those at which it enters.
     """
-    changes = (
+    changes = materialize(
         edges(on_lines(spans.where(F.col("state") != GAP), machines))
         .groupBy("line_id", "at_us")
         .agg(*[sum_if(F.col("state") == s, F.col("step")).alias(f"{s}_step") for s in (RUNNING, STOPPED)])
     )
     counts = accumulate(
-        changes,
+        with_event_slice(changes, ["line_id"], "at_us"),
         ["line_id"],
         "at_us",
-        event_slice("at_us"),
+        F.col("slice"),
         sums={"running": F.col("running_step"), "stopped": F.col("stopped_step")},
     )
     after = _line_state(F.col("running"), F.col("stopped"))

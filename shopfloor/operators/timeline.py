@@ -9,7 +9,7 @@ slice as a marker row, so the readings themselves are shuffled only once.
 import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shopfloor.functions.clock import DAY, HOUR, SECOND, floor_to
@@ -43,7 +43,7 @@ class Timeline:
     def __init__(self, readings: DataFrame, by_time: bool = False):
         self.readings = readings
         self._by_time = by_time
-        self._slice_rows = int(readings.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        self._slice_rows = slice_rows(readings.sparkSession)
         self._order = ["time", *(name for name in ("value", "unit") if name in readings.columns)]
         self._flooded = self._flood = None
         hours = readings.select("tag", "time", floor_to(F.unix_micros("time"), WIDE_SLICE_US).alias("slice"))
@@ -183,6 +183,11 @@ class Timeline:
         return paired.unionByName(folded.select(*self.readings.columns, F.unix_micros("time").alias(name)))
 
 
+def slice_rows(spark: SparkSession) -> int:
+    """The most rows of one key that the session wants in a slice."""
+    return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+
+
 def within_slice(*order: Column | str) -> WindowSpec:
     """A window over one tag's rows in one slice. On a timeline's output it needs no further shuffle."""
     return Window.partitionBy(*_SLICE_KEY).orderBy(*order)

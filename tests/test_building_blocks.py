@@ -1,6 +1,7 @@
 """Running totals, interval covers and graph searches, against brute force."""
 
 import random
+from collections import Counter
 from datetime import timedelta
 from itertools import combinations, pairwise
 
@@ -9,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.clock import floor_to
-from shopfloor.operators.cumulative import accumulate, as_of, with_position
+from shopfloor.operators.cumulative import accumulate, as_of, with_event_slice, with_position
 from shopfloor.operators.graph import connected_components, follow_to_roots
 from shopfloor.operators.incidents import outage_incidents
 from shopfloor.operators.intervals import top_cover
@@ -58,6 +59,18 @@ def test_accumulate_equals_a_window_over_the_whole_key(spark):
     assert_same_rows(actual.drop("slice"), expected)
 
 
+def test_crowded_event_slices_narrow_and_keep_the_order(strained_spark):
+    steps_us = {"calm": 60_000_000, "busy": 1_000_000, "flickering": 5_000}
+    rows = [(tag, (n - 100) * step_us) for tag, step_us in steps_us.items() for n in range(300)]
+    sliced = with_event_slice(frame(strained_spark, "tag STRING, at_us BIGINT", rows), ["tag"], "at_us")
+    counted = accumulate(sliced, ["tag"], "at_us", F.col("slice"), sums={"so_far": F.lit(1)})
+    found = sorted_rows(counted, "tag", "at_us", "slice", "so_far")
+    assert [row[3] for row in found] == list(range(1, 301)) * 3
+    sizes = Counter((tag, start_us) for tag, _, start_us, _ in found)
+    assert set(sizes.items()) >= {(("calm", 0), 10), (("busy", 0), 10), (("flickering", 0), 20)}
+    assert max(sizes.values()) == 20
+
+
 def test_as_of_never_looks_ahead_and_keeps_every_question(spark):
     far = 10**12
     facts = frame(spark, "tag STRING, at_us BIGINT, value INT", [("a", 10, 1), ("a", 10, 2), ("a", far, 3)])
