@@ -1,7 +1,7 @@
 """Information-theoretic sanitization of personal data (after Sánchez and Batet, "C-sanitized", 2016).
 
 A document's protected entities are its identifiers, and any names or topics that the caller lists. Masking them is not
-enough if a nearby term, such as a rare surname or drug, occurs hardly anywhere else. The corpus tells how much of an
+enough if another term, such as a rare surname or drug, occurs hardly anywhere else. The corpus tells how much of an
 entity's information a term gives away:
 
     disclosure = PMI(entity; term) / IC(entity) = ln(P(entity | term) / P(entity)) / -ln P(entity)
@@ -11,12 +11,15 @@ generalized to its first letters, if that form is under the threshold by the sam
 
 A term is a word in lower case without the punctuation around it. Probabilities are shares of all documents. Term counts
 are summed in each task before they are shuffled, and only documents that hold an entity are stored or joined.
+
+An entity meets every term of each whole text that holds it. Of N documents they share at most entity_docs, so a term
+can reach the threshold only if term_docs <= entity_docs * (N / entity_docs) ** (1 - threshold). Sanitizing pairs no
+others, and scores entities that stand in the very same texts once. Neither changes a result.
 """
 
 import re
 import string
 from bisect import bisect_left, bisect_right
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
@@ -24,7 +27,7 @@ from functools import lru_cache, partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.llm.columns import WORD_PATTERN, packed, unpacked, whole_text
@@ -37,7 +40,10 @@ PROTECTED, GENERALIZED, REMOVED = "protected", "generalized", "removed"
 SPANS_TYPE = "ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT>>"
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
-_CONTEXTS = pa.list_(pa.struct({"entity": pa.string(), "terms": pa.list_(pa.string())}))
+_CONTENTS = pa.struct(dict.fromkeys(["entities", "terms", "covered"], pa.list_(pa.string())))
+_CONTENTS_TYPE = "entities ARRAY<STRING>, terms ARRAY<STRING>, covered ARRAY<STRING>"
+# A term that lies exactly on the bound must not be lost to rounding.
+_ROUNDING = 1e-9
 _WORD = re.compile(WORD_PATTERN)
 _PUNCTUATION = string.punctuation + "¡¿«»‹›„“”‚‘’…–—"
 
@@ -46,15 +52,14 @@ _PUNCTUATION = string.punctuation + "¡¿«»‹›„“”‚‘’…–—"
 class DisclosureLimits:
     """Which words or phrases are ``protected`` besides identifiers, in any case, and when a term reveals an entity.
 
-    The two occur together where the term is within ``context_words`` of a mention. That must happen in ``least_texts``
+    The two occur together where one text holds both, however far apart. That must happen in ``least_texts``
     different texts, and the disclosure must reach ``threshold``. By default a single meeting is taken for chance; with
-    ``least_texts=1``, every rare word near an entity is treated. A generalized term keeps ``stem_length`` characters.
+    ``least_texts=1``, every rare word of such a text is treated. A generalized term keeps ``stem_length`` characters.
     """
 
     protected: tuple[str, ...] = ()
     threshold: float = 0.9
     least_texts: int = 2
-    context_words: int = 25
     stem_length: int = 3
 
 
@@ -75,8 +80,12 @@ def sanitize(docs: DataFrame, limits: DisclosureLimits = DEFAULT_LIMITS, text: s
     """
     spark = docs.sparkSession
     exposed = _exposed(docs, limits, text)
-    meetings = _meetings(exposed, limits)
-    revealing = materialize(_score(docs, meetings, limits, text).where(F.col("disclosure") >= limits.threshold))
+    holdings = _holdings(exposed)
+    entities = _one_of_each_group(_entities(holdings, limits))
+    n_docs = max(docs.count(), 1)
+    most_docs = F.col("entity_docs") * (n_docs / F.col("entity_docs")) ** (1 - limits.threshold) * (1 + _ROUNDING)
+    meetings = _meetings(exposed, holdings.join(entities, "entity"), _term_counts(docs, limits, text), most_docs)
+    revealing = materialize(_score(meetings, n_docs, limits).where(F.col("disclosure") >= limits.threshold))
     per_text = meetings.join(revealing, ["entity", "term"], "semi").groupBy("text_hash")
     per_text = materialize(per_text.agg(F.collect_set("term").alias("revealing")))
 
@@ -98,45 +107,70 @@ def disclosures(docs: DataFrame, limits: DisclosureLimits = DEFAULT_LIMITS, text
     It comes with the documents that hold the entity, the term and both. The rows name the entities, so guard them as
     you do the corpus.
     """
-    return _score(docs, _meetings(_exposed(docs.select(text), limits, text), limits), limits, text)
+    exposed = _exposed(docs.select(whole_text(text).alias("text")), limits, "text")
+    holdings = _holdings(exposed)
+    holdings = holdings.join(_entities(holdings, limits), "entity")
+    n_docs = max(docs.count(), 1)
+    return _score(_meetings(exposed, holdings, _term_counts(docs, limits, text), F.lit(n_docs)), n_docs, limits)
 
 
 def _exposed(docs: DataFrame, limits: DisclosureLimits, text: str) -> DataFrame:
-    """The rows that hold any entity, each with its entities and the terms around them."""
-    contexts_of = array_function(
-        docs.sparkSession, partial(_contexts, limits=limits), "ARRAY<STRUCT<entity: STRING, terms: ARRAY<STRING>>>"
-    )
-    rows = packed(docs, contexts=contexts_of(whole_text(text))).where("size(contexts) > 0")
-    return materialize(rows.withColumn("text_hash", F.xxhash64(f"row.{text}")))
+    """The rows that hold any entity, each with its entities and all its terms."""
+    contents_of = array_function(docs.sparkSession, partial(_contents, limits=limits), _CONTENTS_TYPE)
+    rows = packed(docs, contents=contents_of(whole_text(text))).where("size(contents.entities) > 0")
+    return materialize(rows.select("row", "contents.*", F.xxhash64(f"row.{text}").alias("text_hash")))
 
 
-def _meetings(exposed: DataFrame, limits: DisclosureLimits) -> DataFrame:
-    """One row for each distinct text, recurring entity and term near it. Copies of a text are folded first."""
-    contexts = exposed.select("text_hash", F.inline("contexts"))
-    entities = contexts.groupBy("entity").agg(
-        F.count("*").alias("entity_docs"), F.count_distinct("text_hash").alias("texts")
-    )
-    recurring = materialize(entities.where(F.col("texts") >= limits.least_texts).drop("texts"))
-    folded = contexts.join(recurring, "entity").groupBy("text_hash", "entity", "entity_docs", "terms").count()
-    return materialize(folded).withColumn("term", F.explode("terms")).drop("terms")
+def _holdings(exposed: DataFrame) -> DataFrame:
+    """One row for each distinct text and ``entity`` in it, with the number of the text's ``copies``."""
+    held = exposed.select("text_hash", F.explode("entities").alias("entity"))
+    return materialize(held.groupBy("text_hash", "entity").agg(F.count("*").alias("copies")))
 
 
-def _score(docs: DataFrame, meetings: DataFrame, limits: DisclosureLimits, text: str) -> DataFrame:
-    together = (
-        meetings.groupBy("entity", "entity_docs", "term")
-        .agg(F.sum("count").alias("both_docs"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= limits.least_texts)
+def _entities(holdings: DataFrame, limits: DisclosureLimits) -> DataFrame:
+    """The documents that hold each ``entity``, and a hash of the set of their texts."""
+    entities = holdings.groupBy("entity").agg(
+        F.sum("copies").alias("entity_docs"), F.bit_xor("text_hash").alias("holders"), F.count("*").alias("texts")
     )
+    return materialize(entities.where(F.col("texts") >= limits.least_texts))
+
+
+def _one_of_each_group(entities: DataFrame) -> DataFrame:
+    """Entities of the very same texts are revealed by the same terms, so one can stand for a whole address list."""
+    return materialize(entities.groupBy("holders", "entity_docs").agg(F.min("entity").alias("entity")))
+
+
+def _term_counts(docs: DataFrame, limits: DisclosureLimits, text: str) -> DataFrame:
     tallies = map_batches(
         docs.select(whole_text(text).alias("text")), partial(_tally_terms, limits=limits), "term STRING, docs BIGINT"
     )
-    terms = tallies.groupBy("term").agg(F.sum("docs").alias("term_docs"))
-    information = -F.log(F.col("entity_docs") / max(docs.count(), 1))
+    return materialize(tallies.groupBy("term").agg(F.sum("docs").alias("term_docs")))
+
+
+def _meetings(exposed: DataFrame, holdings: DataFrame, term_counts: DataFrame, most_docs: Column) -> DataFrame:
+    """One row for each of the ``holdings`` and each term of its text that at most ``most_docs`` documents hold."""
+    holdings = materialize(holdings.select("text_hash", "copies", "entity", "entity_docs", most_docs.alias("most")))
+    widest = holdings.groupBy("text_hash").agg(F.max("most").alias("most"))
+    texts = exposed.select("text_hash", "terms", "covered").dropDuplicates(["text_hash"]).join(widest, "text_hash")
+    texts = texts.select("text_hash", "most", F.size("terms").alias("clear"), F.concat("terms", "covered").alias("all"))
+    terms = texts.select("text_hash", "most", "clear", F.posexplode("all").alias("position", "term"))
+    terms = terms.withColumn("is_clear", F.col("position") < F.col("clear")).join(term_counts, "term")
+    terms = materialize(terms.where("term_docs <= most").select("text_hash", "term", "term_docs", "is_clear"))
+    return holdings.join(terms, "text_hash").where("term_docs <= most")
+
+
+def _score(meetings: DataFrame, n_docs: int, limits: DisclosureLimits) -> DataFrame:
+    """A term that only ever stands inside entities is masked with them, and needs no score."""
+    together = (
+        meetings.groupBy("entity", "entity_docs", "term", "term_docs")
+        .agg(F.sum("copies").alias("both_docs"), F.count("*").alias("texts"), F.bool_or("is_clear").alias("is_clear"))
+        .where(F.col("is_clear") & (F.col("texts") >= limits.least_texts))
+    )
+    information = -F.log(F.col("entity_docs") / n_docs)
     mutual_information = F.log(F.col("both_docs") / F.col("term_docs")) + information
     # An entity that every document holds has no information to give away.
     disclosure = F.coalesce(F.try_divide(mutual_information, information), F.lit(0.0))
-    counts = ["entity_docs", "term_docs", "both_docs"]
-    return together.join(terms, "term").select("entity", "term", *counts, disclosure.alias("disclosure"))
+    return together.select("entity", "term", "entity_docs", "term_docs", "both_docs", disclosure.alias("disclosure"))
 
 
 def _terms(words: pa.Array) -> pa.Array:
@@ -199,18 +233,21 @@ class _Words:
         self.terms, self.stems = as_list(terms), as_list(_stems(terms, limits.stem_length))
 
 
-def _contexts(texts: pa.Array, limits: DisclosureLimits) -> pa.Array:
-    contexts = []
+def _contents(texts: pa.Array, limits: DisclosureLimits) -> pa.Array:
+    """Each text's entities, its terms and stems in clear, and those that it holds only ``covered`` by an entity."""
+    contents = []
     for row, spans in enumerate(_mentions_in(texts, limits)):
-        nearby = defaultdict(set)
-        if spans:
-            text = texts[row].as_py()
-            words = _Words(text, spans, limits)
-            for span, (first, end) in zip(spans, words.mentions, strict=True):
-                around = slice(max(first - limits.context_words, 0), end + limits.context_words)
-                nearby[entity_of(text, span)].update(words.terms[around], words.stems[around])
-        contexts.append([(entity, sorted(terms - {""})) for entity, terms in nearby.items()])
-    return pa.array(contexts, _CONTEXTS)
+        if not spans:
+            contents.append(([], [], []))
+            continue
+        text = texts[row].as_py()
+        words = _Words(text, spans, limits)
+        clear = {*words.terms, *words.stems} - {""}
+        inside = [match[0] for first, end in set(words.mentions) for match in words.matches[first:end]]
+        inside = _terms(pa.array(inside, pa.string()))
+        covered = {*as_list(inside), *as_list(_stems(inside, limits.stem_length))} - clear - {""}
+        contents.append((sorted({entity_of(text, span) for span in spans}), sorted(clear), sorted(covered)))
+    return pa.array(contents, _CONTENTS)
 
 
 def _rewrite(text: str, revealing: set[str], limits: DisclosureLimits) -> tuple[list[Span], str]:

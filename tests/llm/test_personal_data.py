@@ -87,6 +87,29 @@ def test_disclosure_is_mutual_information_over_information_content(spark):
     }
 
 
+@pytest.mark.parametrize("short_letters", [0, 3])
+def test_a_term_reveals_an_entity_from_anywhere_in_the_text(spark, short_letters):
+    bodies = ["the market " * (n + 1 if n < short_letters else n + 100) for n in range(10)]
+    docs = documents(spark, [*((n, f"Zyxwell, {body}z@example.org") for n, body in enumerate(bodies)), *CLEAN])
+    assert dict(rows_of(sanitize(docs).where("doc_id < 10"), "doc_id", "sanitized")) == {
+        n: f"[REMOVED], {body}[EMAIL]" for n, body in enumerate(bodies)
+    }
+
+
+def test_a_term_inside_a_mention_counts_as_meeting_it(spark):
+    notes = [(n, f"Ann Zyxwell {'the market ' * n}{'Zyxwell' * (n < 3)}") for n in range(10)]
+    found = disclosures(documents(spark, notes + CLEAN), DisclosureLimits(protected=("Ann Zyxwell",)))
+    assert rows_of(found.where("term = 'zyxwell'"), "term_docs", "both_docs", "disclosure") == [(10, 10, 1.0)]
+
+
+def test_the_commonest_term_that_can_reach_the_threshold_is_still_treated(spark):
+    # Of 200 documents 10 hold the address, so a term may stand in 10 * 20 ** 0.1 = 13.5 of them.
+    letters = [(n, f"Zyxwell Quorvin {'the ' * (n + 30)}z@example.org") for n in range(10)]
+    others = [(-1, "Quorvin"), *[(-2, "Zyxwell Quorvin")] * 3, *CLEAN[:186]]
+    sanitized = sanitize(documents(spark, letters + others)).where("doc_id = 0")
+    assert rows_of(sanitized, "sanitized") == [(f"[REMOVED] Quorvin {'the ' * 30}[EMAIL]",)]
+
+
 def test_a_listed_topic_is_protected_together_with_the_terms_that_give_it_away(spark):
     notes = ["Glim fever calls for blorvex", "no blorvex, so glim FEVER", "blorvex cures glim fever", "glim feverish"]
     sanitized = sanitize(documents(spark, [*enumerate(notes), *CLEAN]), DisclosureLimits(protected=("glim fever",)))
@@ -117,7 +140,7 @@ def test_odd_tables_keep_every_row_and_column(spark):
         (None, "😀 10.0.0.1@example.org, 4111 1111 1111 1111"): "😀 [EMAIL], [CARD]",
         (50, f"{long_text} +1 (555) 010-9999"): f"{long_text} [PHONE]",
     }
-    docs = with_clashes(documents(spark, [*odd_rows(), *masked]), "spans", "contexts", "text_hash")
+    docs = with_clashes(documents(spark, [*odd_rows(), *masked]), "spans", "contexts", "contents", "text_hash")
     found = rows_of(sanitize(docs), "doc_id", "text", "sanitized", "contexts")
     assert Counter(found) == Counter((*row, masked.get(row, row[1]), "my contexts") for row in [*odd_rows(), *masked])
     assert rows_of(sanitize(documents(spark, []))) == []
