@@ -52,9 +52,11 @@ _PUNCTUATION = string.punctuation + "¡¿«»‹›„“”‚‘’…–—"
 class DisclosureLimits:
     """Which words or phrases are ``protected`` besides identifiers, in any case, and when a term reveals an entity.
 
-    The two occur together where one text holds both, however far apart. That must happen in ``least_texts``
-    different texts, and the disclosure must reach ``threshold``. By default a single meeting is taken for chance; with
-    ``least_texts=1``, every rare word of such a text is treated. A generalized term keeps ``stem_length`` characters.
+    The two occur together where one text holds both, however far apart, and every such pair is scored. If they meet
+    in fewer than ``least_texts`` different texts, the estimate is smoothed against chance: each missing text counts as
+    one that holds the term, and the entity only as often as any document does. By default, a word and an entity found
+    in one document alone reach the ``threshold`` from about a thousand documents on; with ``least_texts=1`` nothing is
+    smoothed. A generalized term keeps ``stem_length`` characters.
     """
 
     protected: tuple[str, ...] = ()
@@ -81,7 +83,7 @@ def sanitize(docs: DataFrame, limits: DisclosureLimits = DEFAULT_LIMITS, text: s
     spark = docs.sparkSession
     exposed = _exposed(docs, limits, text)
     holdings = _holdings(exposed)
-    entities = _one_of_each_group(_entities(holdings, limits))
+    entities = _one_of_each_group(_entities(holdings))
     n_docs = max(docs.count(), 1)
     most_docs = F.col("entity_docs") * (n_docs / F.col("entity_docs")) ** (1 - limits.threshold) * (1 + _ROUNDING)
     meetings = _meetings(exposed, holdings.join(entities, "entity"), _term_counts(docs, limits, text), most_docs)
@@ -102,14 +104,14 @@ def sanitize(docs: DataFrame, limits: DisclosureLimits = DEFAULT_LIMITS, text: s
 
 
 def disclosures(docs: DataFrame, limits: DisclosureLimits = DEFAULT_LIMITS, text: str = "text") -> DataFrame:
-    """The ``disclosure`` of each ``entity`` by each ``term`` that meets it often enough, to choose a threshold by.
+    """The ``disclosure`` of each ``entity`` by each ``term`` that meets it, to choose a threshold by.
 
     It comes with the documents that hold the entity, the term and both. The rows name the entities, so guard them as
     you do the corpus.
     """
     exposed = _exposed(docs.select(whole_text(text).alias("text")), limits, "text")
     holdings = _holdings(exposed)
-    holdings = holdings.join(_entities(holdings, limits), "entity")
+    holdings = holdings.join(_entities(holdings), "entity")
     n_docs = max(docs.count(), 1)
     return _score(_meetings(exposed, holdings, _term_counts(docs, limits, text), F.lit(n_docs)), n_docs, limits)
 
@@ -127,12 +129,10 @@ def _holdings(exposed: DataFrame) -> DataFrame:
     return materialize(held.groupBy("text_hash", "entity").agg(F.count("*").alias("copies")))
 
 
-def _entities(holdings: DataFrame, limits: DisclosureLimits) -> DataFrame:
+def _entities(holdings: DataFrame) -> DataFrame:
     """The documents that hold each ``entity``, and a hash of the set of their texts."""
-    entities = holdings.groupBy("entity").agg(
-        F.sum("copies").alias("entity_docs"), F.bit_xor("text_hash").alias("holders"), F.count("*").alias("texts")
-    )
-    return materialize(entities.where(F.col("texts") >= limits.least_texts))
+    facts = F.sum("copies").alias("entity_docs"), F.bit_xor("text_hash").alias("holders")
+    return materialize(holdings.groupBy("entity").agg(*facts))
 
 
 def _one_of_each_group(entities: DataFrame) -> DataFrame:
@@ -164,10 +164,13 @@ def _score(meetings: DataFrame, n_docs: int, limits: DisclosureLimits) -> DataFr
     together = (
         meetings.groupBy("entity", "entity_docs", "term", "term_docs")
         .agg(F.sum("copies").alias("both_docs"), F.count("*").alias("texts"), F.bool_or("is_clear").alias("is_clear"))
-        .where(F.col("is_clear") & (F.col("texts") >= limits.least_texts))
+        .where("is_clear")
     )
-    information = -F.log(F.col("entity_docs") / n_docs)
-    mutual_information = F.log(F.col("both_docs") / F.col("term_docs")) + information
+    prior = F.col("entity_docs") / n_docs
+    # A missing text weighs as much as those seen, so that copying a text makes it no better evidence.
+    missing = F.greatest(limits.least_texts - F.col("texts"), F.lit(0)) * F.col("both_docs") / F.col("texts")
+    information = -F.log(prior)
+    mutual_information = F.log((F.col("both_docs") + missing * prior) / (F.col("term_docs") + missing)) + information
     # An entity that every document holds has no information to give away.
     disclosure = F.coalesce(F.try_divide(mutual_information, information), F.lit(0.0))
     return together.select("entity", "term", "entity_docs", "term_docs", "both_docs", disclosure.alias("disclosure"))

@@ -81,10 +81,24 @@ def test_revealing_terms_are_generalized_or_removed_and_clean_texts_stay(straine
 def test_disclosure_is_mutual_information_over_information_content(spark):
     found = rows_of(disclosures(documents(spark, [*MENTIONS, *CLEAN[1:], (9, "a marquetarian")])))
     information = math.log(200 / 3)
-    assert {term: (entity, *rest) for entity, term, *rest in found} == {
+    assert {term: (entity, *rest) for entity, term, *rest in found if rest[2] > 1} == {
         term: ("email:z@example.org", 3, docs, 3, pytest.approx(math.log(200 / docs) / information))
         for term, docs in {"zyxwell": 3, "zyx*": 3, "marquetarian": 4, "mar*": 199, "the": 199}.items()
     }
+    met_once = [row for row in found if row[4] <= 1]
+    assert {term for entity, term, *_ in met_once if entity == "email:once@example.org"} == set(
+        "the address add* is that tha* of quorvin quo*".split()
+    )
+    for _, _, entity_docs, term_docs, _, disclosure in met_once:
+        prior = entity_docs / 200
+        assert disclosure == pytest.approx(math.log((1 + prior) / (term_docs + 1) / prior) / -math.log(prior))
+
+
+@pytest.mark.parametrize("copies", [1, 5])
+def test_a_unique_name_reveals_a_one_off_address_once_the_corpus_shows_how_rare_it_is(spark, copies):
+    others = [(n, f"the address is that of quota {n}") for n in range(10, 6000)]
+    sanitized = sanitize(documents(spark, [MENTIONS[3]] * copies + others)).where("sanitized != text")
+    assert rows_of(sanitized, "sanitized") == [("the address [EMAIL] is that of Quo*",)] * copies
 
 
 @pytest.mark.parametrize("short_letters", [0, 3])
