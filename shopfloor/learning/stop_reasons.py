@@ -34,8 +34,8 @@ def train_reason_model(labeled_notes: DataFrame, model_path: str) -> None:
 def suggest_reasons(notes: DataFrame, model_path: str) -> DataFrame:
     """Add ``predicted_reason`` from a stored model. A note's own reason plays no part.
 
-    It is the likeliest of the labels that have been seen with any of the note's words. Failing that, its other terms
-    propose the labels, and failing that it is the commonest. Notes with the same known terms are scored once.
+    It is the likeliest of all labels. A word only adds to the labels that it was seen with, so it is enough to score
+    those, and the best label by prior and facts alone. Notes with the same known terms are scored once.
     """
     terms, labels = (notes.sparkSession.read.parquet(f"{model_path}/{name}") for name in ("terms", "labels"))
     commonest = labels.agg(F.max(F.struct("log_prior", "label"))["label"]).first()[0]
@@ -43,16 +43,15 @@ def suggest_reasons(notes: DataFrame, model_path: str) -> DataFrame:
     known = look_up(asked, terms.select("term").distinct(), ["term"])
     described = materialize(known.groupBy("note_id").agg(F.array_sort(F.collect_list("term")).alias("terms")))
 
-    words = F.filter("terms", lambda term: ~term.startswith("#"))
-    proposing = F.explode(F.when(F.size(words) > 0, words).otherwise(F.col("terms"))).alias("term")
-    proposals = look_up(described.select("terms").distinct().select("terms", proposing), terms, ["term"])
+    distinct = described.select("terms").distinct()
+    words = F.explode(F.filter("terms", lambda term: ~term.startswith("#"))).alias("term")
+    proposals = look_up(distinct.select("terms", words), terms, ["term"])
     candidates = proposals.select("terms", "label").distinct().withColumn("term", F.explode("terms"))
-    # Every term first counts as unseen with the label, and those that were seen then add what that left out.
-    seen = F.sum(F.log1p(F.col("count") / _SMOOTHING).cast("decimal(18,9)")).alias("seen")
-    evidence = look_up(candidates, terms, ["label", "term"]).groupBy("terms", "label").agg(seen)
-    score = F.col("log_prior") + F.size("terms") * F.col("log_unseen") + F.col("seen")
-    best = F.max(F.struct(score, "label"))["label"].alias("predicted_reason")
-    suggestions = look_up(described, look_up(evidence, labels, ["label"]).groupBy("terms").agg(best), ["terms"])
+    evidence = look_up(candidates, terms, ["label", "term"]).groupBy("terms", "label").agg(_seen())
+    by_words = look_up(evidence, labels, ["label"]).select("terms", _scored(F.size("terms")))
+    best = F.max("scored")["label"].alias("predicted_reason")
+    likeliest = by_words.unionByName(_best_by_facts(distinct, terms, labels)).groupBy("terms").agg(best)
+    suggestions = look_up(described, likeliest, ["terms"])
     return notes.join(suggestions.drop("terms"), "note_id", "left").fillna({"predicted_reason": commonest})
 
 
@@ -72,6 +71,31 @@ def backtest_stop_reasons(notes: DataFrame, model_path: str, cutoff: datetime) -
     return suggested
 
 
+def _best_by_facts(described: DataFrame, terms: DataFrame, labels: DataFrame) -> DataFrame:
+    """The best ``scored`` label for each set of ``terms`` if all its words count as unseen.
+
+    That depends only on the facts and the number of terms, so labels are scored once for each such shape of note.
+    """
+    shape = ["facts", "n_terms"]
+    facts = F.filter("terms", lambda term: term.startswith("#"))
+    shaped = described.withColumns({"facts": facts, "n_terms": F.size("terms")})
+    pairs = materialize(shaped.select(*shape).distinct()).crossJoin(labels).withColumn("term", F.explode_outer("facts"))
+    counts = look_up(pairs, terms.where(F.col("term").startswith("#")), ["label", "term"], "left")
+    evidence = counts.groupBy(*shape, *labels.columns).agg(_seen())
+    best = evidence.groupBy(*shape).agg(F.max(_scored(F.col("n_terms"))).alias("scored"))
+    return look_up(shaped, best, shape).select("terms", "scored")
+
+
+def _seen() -> Column:
+    return F.sum(F.log1p(F.coalesce("count", F.lit(0)) / _SMOOTHING).cast("decimal(18,9)")).alias("seen")
+
+
+def _scored(n_terms: Column) -> Column:
+    """Every term first counts as unseen with the label, and those that were ``seen`` then add what that left out."""
+    score = F.col("log_prior") + n_terms * F.col("log_unseen") + F.col("seen")
+    return F.struct(score.alias("score"), "label").alias("scored")
+
+
 def _terms() -> Column:
     """The distinct words of a note's remark, with one term each for the planned flag and the stop's rough length."""
     remark = F.lower(F.coalesce("remark", F.lit("")))

@@ -124,6 +124,16 @@ def test_a_suggestion_ignores_case_and_the_notes_own_reason(spark, tmp_path):
     assert sorted_rows(suggested) == [(3, "jam", "overheat"), (4, None, "jam"), (5, None, "jam")]
 
 
+def test_a_word_seen_once_under_a_rare_label_does_not_shut_out_likelier_ones(strained_spark, tmp_path):
+    # Reasons and remarks made up for the test; "jma" is a typing error.
+    notes = [(-9, "jam", False, "")] * 300 + [(-9, "cleaning", True, "")] * 200
+    notes += [(-9, "jma", None, "belt " + " ".join(f"word{n}" for n in range(5)))]
+    asked = [(9, None, False, "belt"), (9, None, True, "belt"), (9, None, None, "belt word1"), (9, None, True, "new")]
+    rows = [(n, "M1", at(second), None, *rest) for n, (second, *rest) in enumerate(asked + notes)]
+    suggested = backtest_stop_reasons(table(strained_spark, "downtime_notes", rows), f"{tmp_path}/model", at(0))
+    assert [row[-1] for row in sorted_rows(suggested)] == ["jam", "cleaning", "jma", "cleaning"]
+
+
 def test_the_reason_model_is_sparse_however_many_labels_there_are(spark, tmp_path):
     # Reasons and remarks made up for the test: every note has its own.
     rows = [(n, "M1", at(-9), None, f"reason {n}", None, f"word{n}") for n in range(5000)]
