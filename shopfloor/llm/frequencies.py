@@ -1,108 +1,49 @@
 """Exact corpus-wide counts of 64-bit keys, brought back to the blocks of rows that hold them.
 
-A grouping and a join would shuffle a row per key three times, and send every holder of a common key to one task. Here
-each block sums its own keys and sends them once, sorted and packed, towards the station that owns their range. The
-totals return the same way as bare numbers in the same order, which compress to almost nothing.
-
-No station sends to or hears from more than ``fan_out`` others. A larger corpus gets more levels of stations, each of
-which sums what it passes on, so parcels stay large and even a key that every block holds overloads nobody.
+Each block sums its own keys, and a grouping sums the blocks. Most keys occur once in the corpus, so only the totals
+of the others are stored and joined back. The join is salted, which spreads the holders of a common key over tasks.
 """
 
-import math
-from collections.abc import Callable
-from dataclasses import dataclass
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
-import zstandard
-from pyspark.sql import DataFrame
-
-_PARCELS = "block BIGINT, sender BIGINT, keys BINARY, counts BINARY"
-_REPLIES = "block BIGINT, sender BIGINT, totals BINARY"
-
-
-@dataclass(frozen=True)
-class CountingNetwork:
-    """A butterfly network with one station per block on each of its levels."""
-
-    fan_out: int
-    levels: int
-
-    @classmethod
-    def for_blocks(cls, least_blocks: int, widest_fan_out: int) -> "CountingNetwork":
-        levels = max(math.ceil(math.log(least_blocks, widest_fan_out)), 1)
-        return cls(math.ceil(least_blocks ** (1 / levels)), levels)
-
-    @property
-    def blocks(self) -> int:
-        return self.fan_out**self.levels
-
-    def totals_for(self, rows: DataFrame, tally: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-        """The replies to each ``block`` of ``rows``, for ``read_totals``. A block without keys gets none.
-
-        ``tally`` gives the distinct keys of a block's rows in ascending order, and the block's count of each.
-        """
-        levels = [_per_block(rows, lambda block, held: self._send(0, block, *tally(held)), _PARCELS)]
-        for level in range(1, self.levels):
-            levels.append(_per_block(levels[-1], partial(self._pass_on, level), _PARCELS))
-        replies = _per_block(levels.pop(), _reply, _REPLIES)
-        for parcels in reversed(levels):
-            both = parcels.groupBy("block").cogroup(replies.groupBy("block"))
-            replies = both.applyInArrow(lambda key, asked, told: _reply(key[0].as_py(), asked, told), _REPLIES)
-        return replies
-
-    def _pass_on(self, level: int, station: int, parcels: pa.Table) -> pa.Table:
-        keys, counts, _ = _merge(parcels)
-        return self._send(level, station, keys, counts)
-
-    def _send(self, level: int, station: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
-        """Send each key to the station whose number takes one more digit from that of the key's owner."""
-        place = self.fan_out ** (self.levels - 1 - level)
-        owners = ((keys >> np.uint64(32)) * np.uint64(self.blocks) >> np.uint64(32)).astype(np.int64)
-        ranges = owners // place
-        starts = np.flatnonzero(np.diff(ranges, prepend=-1))
-        receivers = station + (ranges[starts] % self.fan_out - station // place % self.fan_out) * place
-        gaps = np.diff(keys, prepend=np.uint64(0))
-        gaps[starts] = keys[starts]
-        contents = {"keys": _pack(gaps, starts), "counts": _pack(counts, starts)}
-        return pa.table({"block": receivers, "sender": np.full(len(starts), station), **contents})
-
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-def read_totals(replies: pa.Table) -> np.ndarray:
-    """The corpus-wide count of each key that a block sent, in ascending order of the keys."""
-    return np.concatenate(_unpack(replies.sort_by("sender")["totals"])).view(np.int64)
+TALLIES = "block BIGINT, key BIGINT, count BIGINT"
 
+# The salts under which a key occurs are gathered as the bits of one number.
+_MOST_SALTS = 64
 
-def _per_block(rows: DataFrame, compute: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
-    return rows.groupBy("block").applyInArrow(lambda key, held: compute(key[0].as_py(), held), schema)
 
+def repeated_keys(tallies: DataFrame, salts: int) -> DataFrame:
+    """The ``total`` of each ``key`` that ``TALLIES`` count more than once, for each ``salt`` of its blocks."""
+    salt_bit = F.call_function("shiftleft", F.lit(1).cast("long"), _salt(salts))
+    totals = tallies.groupBy("key").agg(F.sum("count").alias("total"), F.bit_or(salt_bit).alias("salts"))
+    every_salt = F.sequence(F.lit(0), F.lit(min(salts, _MOST_SALTS) - 1))
+    own_salts = F.filter(every_salt, lambda salt: F.getbit("salts", salt) == 1)
+    return totals.where("total > 1").select("key", "total", F.explode(own_salts).alias("salt"))
 
-def _merge(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """The distinct keys of all parcels, their summed counts, and where each parcel's keys are among them."""
-    received = [np.cumsum(gaps) for gaps in _unpack(parcels["keys"])]
-    keys, positions = np.unique(np.concatenate(received), return_inverse=True)
-    counts = np.bincount(positions, np.concatenate(_unpack(parcels["counts"]))).astype(np.int64)
-    return keys, counts, np.split(positions, np.cumsum([len(each) for each in received])[:-1])
 
+def totals_by_block(tallies: DataFrame, repeated: DataFrame, salts: int) -> DataFrame:
+    """Each ``block`` with the ``key`` and ``total`` of the ``repeated_keys`` that it holds, for ``read_totals``.
 
-def _reply(station: int, parcels: pa.Table, replies: pa.Table | None = None) -> pa.Table:
-    """Answer each parcel with the totals that the next level replied, or on the last level with the station's own."""
-    _, counts, positions = _merge(parcels)
-    totals = (counts if replies is None else read_totals(replies))[np.concatenate(positions)]
-    starts = np.cumsum([0, *map(len, positions)])[:-1]
-    senders = np.full(len(starts), station)
-    return pa.table({"block": parcels["sender"], "sender": senders, "totals": _pack(totals, starts)})
+    Hashes do not compress, so blocks ask by their keys' leading bits alone. That misses no total. About one request
+    in 256 at most brings that of another key too, which ``read_totals`` ignores.
+    """
+    prefix = F.shiftrightunsigned("key", max(56 - repeated.count().bit_length(), 0))
+    asked = tallies.select("block", prefix.alias("prefix"), _salt(salts).alias("salt"))
+    return asked.join(repeated.withColumn("prefix", prefix), ["prefix", "salt"]).select("block", "key", "total")
 
 
-def _pack(numbers: np.ndarray, starts: np.ndarray) -> pa.Array:
-    """The runs of 64-bit numbers that begin at ``starts``, compressed with like bytes side by side."""
-    compress = zstandard.ZstdCompressor(level=1).compress
-    runs = np.split(numbers.view(np.uint8).reshape(-1, 8), starts)[1:]
-    return pa.array([compress(run.T.tobytes()) for run in runs], pa.binary())
+def read_totals(totals: pa.Table, keys: np.ndarray) -> np.ndarray:
+    """The corpus-wide count of each of a block's distinct ``keys``, which are in ascending order."""
+    answered = totals["key"].to_numpy().view(keys.dtype)
+    places = np.minimum(np.searchsorted(keys, answered), len(keys) - 1)
+    is_held = keys[places] == answered
+    counts = np.ones(len(keys), np.int64)
+    counts[places[is_held]] = totals["total"].to_numpy()[is_held]
+    return counts
 
 
-def _unpack(packed: pa.ChunkedArray) -> list[np.ndarray]:
-    decompress = zstandard.ZstdDecompressor().decompress
-    planes = (np.frombuffer(decompress(run), np.uint8).reshape(8, -1) for run in packed.to_pylist())
-    return [run.T.ravel().view(np.uint64) for run in planes]
+def _salt(salts: int) -> Column:
+    return F.pmod("block", F.lit(min(salts, _MOST_SALTS))).cast("int")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shopfloor.llm.columns import keyed_like, packed, text_digest, whole_text
-from shopfloor.llm.frequencies import CountingNetwork, read_totals
+from shopfloor.llm.frequencies import TALLIES, read_totals, repeated_keys, totals_by_block
 from shopfloor.llm.texts import bytes_of
 from shopfloor.llm.weighted_minhash import band_keys, sample_consistently, shingles_of, similarities
 from shopfloor.llm.workers import map_batches, task_count
@@ -59,7 +59,8 @@ class MinHashSettings:
     """What counts as a near duplicate, how candidates are drawn, and how much a task holds at once.
 
     A pair at similarity s shares a band with probability 1 - (1 - s ** band_samples) ** bands, which by default is
-    99.995% at the threshold. ``block_bytes``, ``fan_out`` and ``tile_shingles`` change no result.
+    99.995% at the threshold. ``block_bytes``, ``fan_out`` and ``tile_shingles`` change no result. ``fan_out`` is the
+    number of blocks that share a salt when frequencies are joined back to them.
     """
 
     threshold: float = 0.8
@@ -131,26 +132,31 @@ def _classify(docs: DataFrame, settings: MinHashSettings, doc_id: str, text: str
 def _sketch_texts(texts: DataFrame, n_texts: int, size: int, settings: MinHashSettings) -> DataFrame:
     """The ``_VECTORS`` of the distinct texts that share enough with the corpus to have a near duplicate."""
     spark = texts.sparkSession
-    least_blocks = max(math.ceil(size / settings.block_bytes), spark.sparkContext.defaultParallelism)
-    network = CountingNetwork.for_blocks(least_blocks, settings.fan_out)
-    block = F.pmod(F.xxhash64("text"), F.lit(network.blocks))
+    n_blocks = max(math.ceil(size / settings.block_bytes), spark.sparkContext.defaultParallelism)
+    salts = math.ceil(n_blocks / settings.fan_out)
+    block = F.pmod(F.xxhash64("text"), F.lit(n_blocks))
     sent = map_batches(texts, _without_copies, "text STRING").withColumn("block", block)
     # Copies that different tasks sent are folded as they stream in, before a block is held in memory.
     blocks = sent.repartition("block").distinct()
-    totals = network.totals_for(blocks, lambda held: _Block(held, settings).tally())
 
-    def sketch(key: tuple, held: pa.Table, replies: pa.Table) -> pa.Table:
-        if len(replies) == 0:
+    def tally(key: tuple, held: pa.Table) -> pa.Table:
+        keys, counts = _Block(held, settings).tally()
+        return pa.table({"block": np.full(len(counts), key[0].as_py()), "key": keys.view(np.int64), "count": counts})
+
+    def sketch(key: tuple, held: pa.Table, totals: pa.Table) -> pa.Table:
+        if len(totals) == 0:
             return _VECTORS.empty_table()
-        vectors = sorted(_Block(held, settings).vectors(read_totals(replies), n_texts), key=lambda row: row["digest"])
+        vectors = sorted(_Block(held, settings).vectors(totals, n_texts), key=lambda row: row["digest"])
         for number, vector in enumerate(vectors):
             # Nodes are unique, and rise with the share of a text that is its own, so the least is the most central.
-            vector["node"] = int(vector["own_share"] * (1 << 14)) << 48 | number * network.blocks + key[0].as_py()
+            vector["node"] = int(vector["own_share"] * (1 << 14)) << 48 | number * n_blocks + key[0].as_py()
         return pa.Table.from_pylist(vectors, _VECTORS)
 
-    # Both passes over the blocks are in this one plan, so they share one shuffle of the texts.
-    answered = blocks.groupBy("block").cogroup(totals.groupBy("block"))
+    tallies = blocks.groupBy("block").applyInArrow(tally, TALLIES)
     with setting(spark, _FREE_SHUFFLES_SETTING, "true"):
+        # The sums are stored first, so that their shuffle is freed before that of the join is written.
+        totals = totals_by_block(tallies, materialize(repeated_keys(tallies, salts)), salts)
+        answered = blocks.groupBy("block").cogroup(totals.groupBy("block"))
         return materialize(answered.applyInArrow(sketch, from_arrow_schema(_VECTORS)))
 
 
@@ -175,10 +181,11 @@ class _Block:
         """The distinct shingles in ascending order, and how many of the block's texts hold each."""
         return np.unique(self._shingles[self._is_first], return_counts=True)
 
-    def vectors(self, frequencies: np.ndarray, n_texts: int) -> Iterator[dict]:
-        """The vectors of the texts that may have a near duplicate, given the corpus's counts for the ``tally``."""
+    def vectors(self, repeated: pa.Table, n_texts: int) -> Iterator[dict]:
+        """The vectors of the texts that may have a near duplicate, given the totals of ``repeated`` shingles."""
         settings = self._settings
-        frequencies = frequencies[np.unique(self._shingles, return_inverse=True)[1]]
+        distinct, places = np.unique(self._shingles, return_inverse=True)
+        frequencies = read_totals(repeated, distinct)[places]
         # The n-th occurrence of a shingle is an element of its own, and weighs what it adds to 1 + ln tf. The smaller
         # of two texts' weights for a shingle is then the weight of the elements that both have.
         positions = np.arange(len(self._shingles))

@@ -9,10 +9,9 @@ import numpy as np
 import pyarrow.compute as pc
 import pytest
 
-from shopfloor.llm.frequencies import CountingNetwork, read_totals
+from shopfloor.llm.frequencies import TALLIES, read_totals, repeated_keys, totals_by_block
 from shopfloor.llm.near_duplicates import MinHashSettings, drop_near_duplicates, near_duplicate_classes
 from shopfloor.llm.weighted_minhash import sample_consistently
-from shopfloor.llm.workers import ship_package
 from tests.builders import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, odd_rows, prose, with_clashes, words_in
 
@@ -105,20 +104,22 @@ def test_samples_agree_as_often_as_weighted_sets_overlap(size):
     assert agreement == pytest.approx(similarity, abs=0.03)
 
 
-@pytest.mark.parametrize("network", [CountingNetwork(8, 1), CountingNetwork(2, 3)], ids=str)
-def test_every_block_learns_the_exact_count_of_its_keys(spark, network):
-    ship_package(spark)
+@pytest.mark.parametrize("salts", [1, 3, 100])
+def test_every_block_learns_the_exact_count_of_its_keys(strained_spark, salts):
     rng = random.Random(5)
+    blocks = [*range(7), 63, 64]
     keys = [0, -1, *(rng.randrange(-(2**63), 2**63) for _ in range(300))]
-    held = [(rng.randrange(7), rng.choice(keys)) for _ in range(2000)]
+    held = [(rng.choice(blocks), rng.choice(keys)) for _ in range(2000)]
+    held += [(block, key) for block in blocks for key in (0, block + 1)]
+    tallies = strained_spark.createDataFrame([(*pair, count) for pair, count in Counter(held).items()], TALLIES)
 
-    def tally(rows):
-        return np.unique(rows["key"].to_numpy().view(np.uint64), return_counts=True)
-
-    replies = network.totals_for(spark.createDataFrame(held, "block LONG, key LONG"), tally).toArrow()
+    repeated = repeated_keys(tallies, salts)
+    assert sorted(rows_of(repeated.where("key = 0"), "salt")) == sorted({(n % min(salts, 64),) for n in blocks})
+    joined = totals_by_block(tallies, repeated, salts).toArrow()
     totals = Counter(key % 2**64 for _, key in held)
-    for block in range(7):
-        own_replies = replies.filter(pc.field("block") == block)
+    for block in blocks:
+        own_totals = joined.filter(pc.field("block") == block)
         own_keys = sorted({key % 2**64 for holder, key in held if holder == block})
-        assert len(own_replies) <= network.fan_out
-        assert read_totals(own_replies).tolist() == [totals[key] for key in own_keys]
+        answered = {key % 2**64 for key in own_totals["key"].to_pylist()}
+        assert answered & set(own_keys) == {key for key in own_keys if totals[key] > 1} != set(own_keys)
+        assert read_totals(own_totals, np.array(own_keys, np.uint64)).tolist() == [totals[key] for key in own_keys]
