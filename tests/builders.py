@@ -104,7 +104,7 @@ def damage_dates(path: str | Path, *dates: str) -> None:
 
 @contextmanager
 def counting_records(spark: SparkSession) -> Iterator[Counter]:
-    """Count the records that the jobs in the block have ``read`` from files and ``written`` to them."""
+    """Count the records that the block's jobs have ``read`` from files, ``written`` to them and ``shuffled``."""
     context, group, counts = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -118,3 +118,4 @@ def counting_records(spark: SparkSession) -> Iterator[Counter]:
         if tracker.getStageInfo(stage_id) is not None:
             stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
             counts.update(read=stage.inputRecords(), written=stage.outputRecords())
+            counts.update(shuffled=stage.shuffleWriteRecords())
