@@ -6,11 +6,13 @@ from unittest import mock
 import pytest
 
 from shopfloor.model import READING_COLUMNS
+from shopfloor.operators.readings import enrich_readings
 from shopfloor.operators.sieve import Sieve
-from shopfloor.plans.incremental import MergedReadings
-from shopfloor.queries.common import readings_in
+from shopfloor.plans.incremental import IncrementalSilver, MergedReadings
+from shopfloor.queries.common import lake_with_silver, later_source_in, readings_in
 from shopfloor.sources.tables import read_table
-from tests.builders import DAY, HOUR, at, counting_records, series, sorted_rows, write_tables
+from tests.builders import DAY, HOUR, at, counting_records, readings, series, sorted_rows, write_tables
+from tests.parity import assert_same_rows
 
 # Twenty machines, each reporting in an hour of its own on two dates.
 HISTORY = [
@@ -62,3 +64,18 @@ def test_an_overfull_sieve_catches_more_rows_but_loses_none(spark):
     assert caught[:50] == sorted_rows(spark.range(50))
     assert 50 < len(caught) < 1000
     assert sorted(caught + passed) == sorted_rows(spark.range(1000))
+
+
+def test_a_load_of_silver_shuffles_only_the_machine_days_that_it_changes(session, plant):
+    silver = lake_with_silver(session, plant).silver
+    with shuffling_under(session, ROWS / 10):
+        IncrementalSilver(silver).apply(1, readings(session, LATE))
+    assert_same_rows(silver.read(), enrich_readings(later_source_in(session, plant)))
+
+
+def test_machine_days_that_are_renewed_needlessly_stay_the_same(session, plant):
+    silver = lake_with_silver(session, plant).silver
+    load = [(at(DAY), f"new {number}", 55, "C") for number in range(35)]
+    with mock.patch("shopfloor.operators.sieve._WORDS", 1):
+        assert len(IncrementalSilver(silver).apply(1, readings(session, load))) == 1
+    assert_same_rows(silver.read(), enrich_readings(readings(session, HISTORY + load)))
