@@ -5,12 +5,13 @@ from datetime import timedelta
 from decimal import Decimal
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopfloor.functions.clock import as_micros, calendar_date, elapsed_seconds
+from shopfloor.functions.clock import HOUR, as_micros, calendar_date, elapsed_seconds, floor_to
 from shopfloor.model import DEFAULT_THRESHOLDS, READING_COLUMNS, Thresholds
 from shopfloor.operators.registry import look_up
+from shopfloor.operators.sieve import Sieve
 from shopfloor.workspace import materialize
 
 # The lowest and highest plausible temperature, -50 and 500 degrees Celsius, on each scale. Comparing on the
@@ -79,34 +80,47 @@ def clean_readings(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return cleaned, judged.where(F.col("reason").isNotNull())
 
 
-def compare_by_date(stored: DataFrame, expected: DataFrame) -> DataFrame:
-    """Compare two tables as multisets of whole rows, nulls equal, and count the differences per ``date``."""
-    both = stored.withColumn("_stored", F.lit(True)).unionByName(expected.withColumn("_stored", F.lit(False)))
-    copies = both.groupBy(*stored.columns).agg(
-        F.count_if("_stored").alias("stored"), F.count_if(~F.col("_stored")).alias("expected")
+def compare_by_date(stored: DataFrame, expected: DataFrame, per_tag: bool = False) -> DataFrame:
+    """Compare two tables of readings as multisets of whole rows, nulls equal, and count the differences per ``date``.
+
+    Every machine-hour is first compared by its count and its sum of 64-bit hashes of whole rows. Only the rows of
+    those that differ are shuffled, to be matched one by one. With ``per_tag``, the counts are per ``tag`` and date.
+    """
+    columns, side, lacking = stored.columns, F.col("side"), F.col("lacking")
+    day = F.struct(["date", "tag"] if per_tag else ["date"]).alias("day")
+    both = stored.withColumn("side", F.lit(-1)).unionByName(expected.withColumn("side", F.lit(1)))
+    both = both.withColumn("hour", floor_to(F.unix_micros("time"), HOUR))
+    # A hash passes over nulls, so it is told where they are.
+    hashed = both.withColumn("hash", F.xxhash64(*columns, *map(F.isnull, columns)))
+    hours = hashed.groupBy("date", "tag", "hour").agg(
+        F.count_if(side < 0).alias("stored"), F.count_if(side > 0).alias("expected"), _sides_differ()
     )
-    surplus = F.col("stored") - F.col("expected")
-    return copies.groupBy("date").agg(
+    totals = hours.groupBy(day).agg(
         F.sum("stored").alias("stored_rows"),
         F.sum("expected").alias("expected_rows"),
-        F.sum(F.greatest(-surplus, F.lit(0))).alias("missing_rows"),
-        F.sum(F.greatest(surplus, F.lit(0))).alias("stale_rows"),
-        F.bool_or(surplus != 0).alias("needs_rebuild"),
+        F.bool_or("differs").alias("needs_rebuild"),
+    )
+    suspects = Sieve(hours.where("differs"), "tag", "hour").caught(both)
+    matched = suspects.groupBy(columns).agg(F.sum(side).alias("lacking"))
+    faults = matched.groupBy(day).agg(
+        F.sum(F.greatest(lacking, F.lit(0))).alias("missing_rows"),
+        F.sum(F.greatest(-lacking, F.lit(0))).alias("stale_rows"),
     )
+    counts = ["stored_rows", "expected_rows", "missing_rows", "stale_rows"]
+    return totals.join(faults, "day", "left").select("day.*", *counts, "needs_rebuild").fillna(0)
 
 
-def checksum_dates(stored: DataFrame, expected: DataFrame) -> DataFrame:
+def checksum_dates(stored: DataFrame, expected: DataFrame, per_tag: bool = False) -> DataFrame:
     """Per ``date``, its ``expected_rows`` and whether its multiset of readings ``differs`` between two tables.
 
-    This compares counts and sums of 64-bit hashes, so unlike ``compare_by_date`` it shuffles no reading.
+    This compares counts and sums of 64-bit hashes, so unlike ``compare_by_date`` it shuffles no reading. With
+    ``per_tag``, the result is per ``tag`` and date.
     """
     reading_hash = F.xxhash64(*READING_COLUMNS).alias("hash")
-    both = stored.select("date", reading_hash, F.lit(-1).alias("side"))
-    both = both.union(expected.select("date", reading_hash, F.lit(1)))
-    # Hashes are summed in three parts, each small enough that no sum overflows.
-    parts = [F.lit(1), *(F.shiftrightunsigned("hash", shift).bitwiseAND((1 << 22) - 1) for shift in (0, 22, 44))]
-    differs = F.greatest(*[F.sum(part * F.col("side")) != 0 for part in parts])
-    return both.groupBy("date").agg(F.count_if(F.col("side") > 0).alias("expected_rows"), differs.alias("differs"))
+    group = ["date", "tag"] if per_tag else ["date"]
+    both = stored.select(*group, reading_hash, F.lit(-1).alias("side"))
+    both = both.union(expected.select(*group, reading_hash, F.lit(1)))
+    return both.groupBy(group).agg(F.count_if(F.col("side") > 0).alias("expected_rows"), _sides_differ())
 
 
 def late_arrival_audit(
@@ -135,6 +149,13 @@ def late_arrival_audit(
     )
 
 
+def _sides_differ() -> Column:
+    """An aggregate, ``differs``: whether the rows of ``side`` 1 and -1 differ in number or in the sum of ``hash``."""
+    # Hashes are summed in three parts, each small enough that no sum overflows.
+    parts = [F.lit(1), *(F.shiftrightunsigned("hash", shift).bitwiseAND((1 << 22) - 1) for shift in (0, 22, 44))]
+    return F.greatest(*[F.sum(part * F.col("side")) != 0 for part in parts]).alias("differs")
+
+
 def _respellings(readings: DataFrame) -> DataFrame:
     """The ``tidy_tag`` of each tag that has another. Spark cannot normalize Unicode, so Python sees each once."""
 

@@ -12,11 +12,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopfloor.functions.days import Day, date_names, dates_of, is_on
+from shopfloor.functions.days import Day, as_day, date_names, is_on
 from shopfloor.model import READING_COLUMNS, Thresholds
 from shopfloor.operators.quality import checksum_dates
 from shopfloor.operators.readings import enrich_readings, normalize_readings
-from shopfloor.plans.incremental import DEFAULT_LOOKBACK, Source, extract_increment
+from shopfloor.plans.incremental import DEFAULT_LOOKBACK, Source, extract_increment, renewed_dates
 from shopfloor.plans.refresh import Lake, StageCounts, note_agreement, thresholds_of, write_gold
 from shopfloor.sources.layer import Layer, as_partitioned, changed_dates
 from shopfloor.workspace import materialize, materialize_measuring, scratch_space
@@ -76,9 +76,10 @@ def catch_up(lake: Lake) -> tuple[int, int]:
     suspects |= changed_dates(agreed.get("silver_versions", {}), silver.versions())
     with scratch_space(lake.spark):
         if suspects:
-            compared = checksum_dates(silver.read_dates(suspects), bronze.read_dates(suspects))
-            if changed := dates_of(compared.where("differs")):
-                rewritten = _apply_changes(lake, changed, thresholds)
+            compared = checksum_dates(silver.read_dates(suspects), bronze.read_dates(suspects), per_tag=True)
+            days, changed = stored_days(compared.where("differs"))
+            if changed:
+                rewritten = _apply_changes(lake, changed, days, thresholds)
             note_agreement(bronze, silver, thresholds)
         log.info("silver: %d readings rewritten", rewritten)
         return rewritten, write_gold(lake)
@@ -89,27 +90,33 @@ def day_ends(readings: DataFrame) -> DataFrame:
     return readings.groupBy("tag", "date").agg(F.max(F.unix_micros("time")).alias("last_us"))
 
 
-def rebuild_dates(bronze: Layer, silver: Layer, dates: Collection[Day], ends: DataFrame, thresholds: Thresholds) -> int:
-    """Replace some dates of silver, emptying those that bronze lacks, and return their row count.
+def stored_days(days: DataFrame) -> tuple[DataFrame, list[Day]]:
+    """The ``tag`` and ``date`` of some machine-days, computed once, and their distinct dates in ascending order."""
+    stored, dates = materialize_measuring(days.select("tag", "date"), date_names())
+    return stored, sorted(map(as_day, dates))
+
+
+def rebuild_dates(
+    bronze: Layer, silver: Layer, dates: Collection[Day], outdated: DataFrame, ends: DataFrame, thresholds: Thresholds
+) -> int:
+    """Replace the dates of silver with ``outdated`` machine-days, emptying those that bronze lacks; return their rows.
 
     No other date is read: ``ends``, the ``day_ends`` of all bronze, supplies the readings just before them.
     """
-    next_date = F.lead("date").over(Window.partitionBy("tag").orderBy("date"))
-    just_before = ends.withColumn("next_date", next_date).where(~is_on(dates) & is_on(dates, "next_date"))
-    stand_ins = just_before.select("tag", F.timestamp_micros("last_us").alias("time"))
-    readings = bronze.read_dates(dates).unionByName(stand_ins, allowMissingColumns=True)
-    enriched = enrich_readings(readings, thresholds, bronze.zone, by_time=True).where(is_on(dates))
-    return silver.update(enriched, arrange=as_partitioned, replaced=silver.files(dates))
+    ends = ends.withColumn("time", F.timestamp_micros("last_us"))
+    rows = renewed_dates(silver, dates, bronze.read_dates(dates), outdated, ends, thresholds)
+    return silver.update(rows, arrange=as_partitioned, replaced=silver.files(dates))
 
 
-def _apply_changes(lake: Lake, changed: list[Day], thresholds: Thresholds) -> int:
-    """Rebuild the changed dates, and those on which some machine's first reading now follows another time."""
+def _apply_changes(lake: Lake, changed: list[Day], days: DataFrame, thresholds: Thresholds) -> int:
+    """Rebuild some machine-``days`` of the changed dates, and those whose first reading now follows another time."""
     write_gold(lake)
     old_ends = lake.gold.read("days").select("tag", "date", "last_us")
     new_ends = materialize(old_ends.where(~is_on(changed)).union(day_ends(lake.bronze.read_dates(changed))))
     follows_us = F.lag("last_us").over(Window.partitionBy("tag").orderBy("date"))
     old, new = (ends.select("tag", "date", follows_us) for ends in (old_ends, new_ends))
-    return rebuild_dates(lake.bronze, lake.silver, {*changed, *dates_of(new.subtract(old))}, new_ends, thresholds)
+    successors, later = stored_days(new.subtract(old))
+    return rebuild_dates(lake.bronze, lake.silver, {*changed, *later}, days.union(successors), new_ends, thresholds)
 
 
 def _missing_rows(stored: DataFrame, offered: DataFrame) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from shopfloor.functions.days import Day, dates_of, epoch_day
 from shopfloor.operators.quality import compare_by_date
 from shopfloor.operators.readings import enrich_readings
-from shopfloor.plans.catch_up import day_ends, rebuild_dates
+from shopfloor.plans.catch_up import day_ends, rebuild_dates, stored_days
 from shopfloor.plans.refresh import note_agreement, thresholds_of
+from shopfloor.session import bounded_tasks
 from shopfloor.sources.layer import Layer, day_of_folder
 from shopfloor.workspace import materialize
 
@@ -56,9 +57,13 @@ def compact(layer: Layer, target_bytes: int = DEFAULT_FILE_BYTES) -> list[FileCo
     return [FileCounts(day_of_folder(name), len(files), len(after.get(name, ()))) for name, files in before.items()]
 
 
-def audit_silver(bronze: Layer, silver: Layer) -> DataFrame:
-    """Per date, how the stored silver differs from the one that the stored bronze gives under silver's thresholds."""
-    return compare_by_date(silver.read(), enrich_readings(bronze.read(), thresholds_of(silver), bronze.zone))
+def audit_silver(bronze: Layer, silver: Layer, per_tag: bool = False) -> DataFrame:
+    """Per date, how the stored silver differs from the one that the stored bronze gives under silver's thresholds.
+
+    With ``per_tag``, each machine has its own row for a date.
+    """
+    expected = enrich_readings(bronze.read(), thresholds_of(silver), bronze.zone)
+    return compare_by_date(silver.read(), expected, per_tag)
 
 
 def repair_silver(bronze: Layer, silver: Layer) -> list[Day]:
@@ -67,9 +72,10 @@ def repair_silver(bronze: Layer, silver: Layer) -> list[Day]:
     A date that bronze does not have is emptied. Unlike ``catch_up``, this finds a fault in any column of any date.
     """
     silver.choose_zone(bronze.zone)
-    stale = dates_of(audit_silver(bronze, silver).where("needs_rebuild"))
+    with bounded_tasks(silver.spark):
+        days, stale = stored_days(audit_silver(bronze, silver, per_tag=True).where("needs_rebuild"))
     if stale:
-        rebuild_dates(bronze, silver, stale, materialize(day_ends(bronze.read())), thresholds_of(silver))
+        rebuild_dates(bronze, silver, stale, days, materialize(day_ends(bronze.read())), thresholds_of(silver))
     note_agreement(bronze, silver, thresholds_of(silver))
     log.info("rebuilt %d dates of silver", len(stale))
     return stale

@@ -4,11 +4,13 @@ from contextlib import contextmanager
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopfloor.model import READING_COLUMNS
 from shopfloor.operators.readings import enrich_readings
 from shopfloor.operators.sieve import Sieve
 from shopfloor.plans.incremental import IncrementalSilver, MergedReadings
+from shopfloor.plans.maintenance import repair_silver
 from shopfloor.queries.common import lake_with_silver, later_source_in, readings_in
 from shopfloor.sources.tables import read_table
 from tests.builders import DAY, HOUR, at, counting_records, readings, series, sorted_rows, write_tables
@@ -79,3 +81,13 @@ def test_machine_days_that_are_renewed_needlessly_stay_the_same(session, plant):
     with mock.patch("shopfloor.operators.sieve._WORDS", 1):
         assert len(IncrementalSilver(silver).apply(1, readings(session, load))) == 1
     assert_same_rows(silver.read(), enrich_readings(readings(session, HISTORY + load)))
+
+
+def test_a_repair_shuffles_bronze_once_and_mends_any_column(session, plant):
+    lake = lake_with_silver(session, plant)
+    # One machine's statuses are spoiled on purpose for this test.
+    lake.silver.update(lake.silver.read().withColumn("status", F.expr("if(tag = 'M3', NULL, status)")))
+    lake.bronze.append(lake.bronze.dated(readings(session, LATE)))
+    with shuffling_under(session, 1.2 * ROWS):
+        assert len(repair_silver(lake.bronze, lake.silver)) == 2
+    assert_same_rows(lake.silver.read(), enrich_readings(later_source_in(session, plant)))
