@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.days import Day, as_day, date_names, is_on
-from shopfloor.model import READING_COLUMNS, Thresholds
-from shopfloor.operators.quality import checksum_dates
+from shopfloor.model import BRONZE_SCHEMA, Thresholds
+from shopfloor.operators.quality import checksum_dates, compare_by_date
 from shopfloor.operators.readings import enrich_readings, normalize_readings
 from shopfloor.plans.incremental import DEFAULT_LOOKBACK, Source, extract_increment, renewed_dates
 from shopfloor.plans.refresh import Lake, StageCounts, note_agreement, thresholds_of, write_gold
-from shopfloor.sources.layer import Layer, as_partitioned, changed_dates
-from shopfloor.workspace import materialize, materialize_measuring, scratch_space
+from shopfloor.session import bounded_tasks
+from shopfloor.sources.layer import Layer, as_partitioned, changed_dates, gather_if_scattered
+from shopfloor.workspace import materialize, materialize_measuring, new_folder, scratch_space
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +40,7 @@ def reconcile(source: DataFrame, lake: Lake) -> DataFrame:
 
     This recovers the readings that came too late for any lookback. Dates of which the source has no rows stay as they
     are. Returns, for each date of the source, its ``source_rows``, the ``missing_rows`` and the ``tags_affected`` by
-    them, whether it was ``reloaded``, and its ``bronze_rows`` afterwards. Only rows of differing dates are shuffled.
+    them, whether it was ``reloaded``, and its ``bronze_rows`` afterwards. Only differing dates are extracted.
     """
     bronze = lake.bronze
     offered = bronze.dated(normalize_readings(source))
@@ -47,10 +48,13 @@ def reconcile(source: DataFrame, lake: Lake) -> DataFrame:
         checksum_dates(bronze.read(), offered).where("expected_rows > 0"),
         date_names(F.when(F.col("differs"), F.col("date"))),
     )
-    fresh = materialize(offered.where(is_on(differing)))
-    missing = materialize(_missing_rows(bronze.read_dates(differing), fresh))
+    fresh = Layer.create(lake.spark, new_folder(lake.spark, "extract"), BRONZE_SCHEMA)
     if differing:
-        bronze.update(fresh)
+        fresh.overwrite_dates(offered.where(is_on(differing)), gather_if_scattered)
+    with bounded_tasks(lake.spark):
+        missing = materialize(_missing_rows(bronze.read_dates(differing), fresh.read()))
+    if differing:
+        bronze.update(fresh.read(), arrange=as_partitioned)
     log.info("reloaded %d dates of bronze", len(differing))
     catch_up(lake)
     stored = materialize(bronze.read().groupBy("date").agg(F.count("*").alias("bronze_rows")))
@@ -121,8 +125,7 @@ def _apply_changes(lake: Lake, changed: list[Day], days: DataFrame, thresholds:
 
 def _missing_rows(stored: DataFrame, offered: DataFrame) -> DataFrame:
     """Per date, the offered rows beyond their stored copies, and the number of their tags."""
-    both = offered.withColumn("copies", F.lit(1)).unionByName(stored.withColumn("copies", F.lit(-1)))
-    lacking = both.groupBy("date", *READING_COLUMNS).agg(F.sum("copies").alias("copies")).where("copies > 0")
+    lacking = compare_by_date(stored, offered, per_tag=True).where("missing_rows > 0")
     return lacking.groupBy("date").agg(
-        F.sum("copies").alias("missing_rows"), F.count_distinct("tag").alias("tags_affected")
+        F.sum("missing_rows").alias("missing_rows"), F.count("tag").alias("tags_affected")
     )

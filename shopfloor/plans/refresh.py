@@ -17,7 +17,7 @@ from shopfloor.operators.readings import enrich_readings, normalize_readings, wi
 from shopfloor.operators.registry import with_zone
 from shopfloor.operators.reports import availability_report
 from shopfloor.plans.run_log import RunLog
-from shopfloor.sources.layer import Layer, as_partitioned, changed_dates
+from shopfloor.sources.layer import Layer, as_partitioned, changed_dates, gather_if_scattered
 from shopfloor.sources.snapshot import Snapshot
 from shopfloor.sources.tables import SourceError
 from shopfloor.workspace import materialize, new_folder, no_rows
@@ -90,8 +90,8 @@ def write_bronze(readings: DataFrame, bronze: Layer, zone: str | None = None) ->
         bronze.choose_zone(zone)
     dated, count = bronze.dated(normalize_readings(readings)), 0
     if not dated.isEmpty():
-        seen = Observation()
-        count = bronze.overwrite_dates(dated.observe(seen, F.max(F.unix_micros("time")).alias("mark_us")))
+        seen, mark = Observation(), F.max(F.unix_micros("time")).alias("mark_us")
+        count = bronze.overwrite_dates(dated, lambda rows: gather_if_scattered(rows).observe(seen, mark))
         bronze.note(**seen.get)
     log.info("bronze: %d readings", count)
     return count

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from shopfloor.model import READING_COLUMNS
 from shopfloor.operators.readings import enrich_readings
 from shopfloor.operators.sieve import Sieve
+from shopfloor.plans.catch_up import reconcile
 from shopfloor.plans.incremental import IncrementalSilver, MergedReadings
 from shopfloor.plans.maintenance import repair_silver
-from shopfloor.queries.common import lake_with_silver, later_source_in, readings_in
+from shopfloor.plans.refresh import refresh, write_bronze
+from shopfloor.queries.common import lake_with_silver, later_source_in, new_lake, readings_in
 from shopfloor.sources.tables import read_table
 from tests.builders import DAY, HOUR, at, counting_records, readings, series, sorted_rows, write_tables
 from tests.parity import assert_same_rows
@@ -91,3 +93,17 @@ def test_a_repair_shuffles_bronze_once_and_mends_any_column(session, plant):
     with shuffling_under(session, 1.2 * ROWS):
         assert len(repair_silver(lake.bronze, lake.silver)) == 2
     assert_same_rows(lake.silver.read(), enrich_readings(later_source_in(session, plant)))
+
+
+def test_reconciling_does_not_shuffle_whole_dates_except_for_gold(session, plant):
+    lake = new_lake(session)
+    refresh(readings_in(session, plant), lake)
+    with shuffling_under(session, 1.2 * ROWS):
+        found = sorted_rows(reconcile(later_source_in(session, plant).coalesce(1), lake))
+    assert [row[1:] for row in found] == [(10_001, 1, 1, True, 10_001), (10_000, 0, 0, False, 10_000)]
+
+
+def test_a_scattered_source_is_still_gathered_into_few_files(session, plant):
+    bronze = new_lake(session).bronze
+    assert write_bronze(readings_in(session, plant).repartition(8), bronze) == ROWS
+    assert [len(files) for files in bronze.files().values()] == [1, 1]
