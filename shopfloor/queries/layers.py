@@ -26,9 +26,10 @@ from shopfloor.queries.common import (
     later_source_in,
     new_lake,
 )
+from shopfloor.session import bounded_tasks
 from shopfloor.sources.layer import Layer
 from shopfloor.sources.tables import read_table
-from shopfloor.workspace import new_folder
+from shopfloor.workspace import materialize, new_folder
 
 
 def refresh_layers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +193,8 @@ RECENT_OVERVIEW_SQL = f"""
 def audit_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates of silver that are out of date once the arrivals have landed in bronze."""
     lake = _lake_with_later_bronze(spark, data_dir)
-    return maintenance.audit_silver(lake.bronze, lake.silver)
+    with bounded_tasks(spark):
+        return materialize(maintenance.audit_silver(lake.bronze, lake.silver))
 
 
 SILVER_AUDIT_SQL = f"""

@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopfloor.model import READING_COLUMNS
+from shopfloor.operators.quality import compare_by_date
 from shopfloor.operators.readings import enrich_readings
 from shopfloor.operators.sieve import Sieve
 from shopfloor.plans.catch_up import reconcile
 from shopfloor.plans.incremental import IncrementalSilver, MergedReadings
 from shopfloor.plans.maintenance import repair_silver
 from shopfloor.plans.refresh import refresh, write_bronze
+from shopfloor.queries import layers
 from shopfloor.queries.common import lake_with_silver, later_source_in, new_lake, readings_in
 from shopfloor.sources.tables import read_table
 from tests.builders import DAY, HOUR, at, counting_records, readings, series, sorted_rows, write_tables
@@ -107,3 +109,16 @@ def test_a_scattered_source_is_still_gathered_into_few_files(session, plant):
     bronze = new_lake(session).bronze
     assert write_bronze(readings_in(session, plant).repartition(8), bronze) == ROWS
     assert [len(files) for files in bronze.files().values()] == [1, 1]
+
+
+def test_an_audit_matches_only_the_rows_of_differing_hours(session, plant):
+    with shuffling_under(session, 2.2 * ROWS):
+        found = sorted_rows(layers.audit_silver(session, plant))
+    assert [row[1:] for row in found] == [(10_000, 10_001, 1, 0, True), (10_000, 10_000, 1, 1, True)]
+
+
+def test_a_comparison_tells_in_which_column_a_null_stands(spark):
+    rows = readings(spark, series((0, 1), (0, 1))).withColumn("date", F.to_date("time"))
+    stored = rows.withColumns({"a": F.lit(1), "b": F.lit(None).cast("int")})
+    expected = stored.withColumns({"a": F.col("b"), "b": F.col("a")})
+    assert [row[1:] for row in sorted_rows(compare_by_date(stored, expected))] == [(2, 2, 2, 2, True)]
