@@ -17,6 +17,7 @@ from shopfloor.operators.readings import enrich_readings, normalize_readings, wi
 from shopfloor.operators.registry import with_zone
 from shopfloor.operators.reports import availability_report
 from shopfloor.plans.run_log import RunLog
+from shopfloor.session import bounded_tasks
 from shopfloor.sources.layer import Layer, as_partitioned, changed_dates, gather_if_scattered
 from shopfloor.sources.snapshot import Snapshot
 from shopfloor.sources.tables import SourceError
@@ -144,10 +145,12 @@ def write_gold(lake: Lake) -> int:
         dates = changed_dates(before.get("silver_versions", {}), basis["silver_versions"])
         if before.get("gap_seconds") != basis["gap_seconds"]:
             dates.update(lake.silver.dates())
-        days = daily_tallies(lake.silver.read_dates(dates), basis["gap_seconds"])
+        days = daily_tallies(lake.silver.read_dates(dates).drop("value"), basis["gap_seconds"])
         if before:
             days = days.unionByName(lake.gold.read("days").where(~is_on(dates)))
-        lake.gold.replace({"days": days, "availability": lambda new: gold_rows(merge_tallies(new("days")))}, **basis)
+        tables = {"days": days, "availability": lambda new: gold_rows(merge_tallies(new("days")))}
+        with bounded_tasks(lake.spark):
+            lake.gold.replace(tables, **basis)
     report = lake.gold.folder / "report"
     written = report.read_record("_report.json")
     if written is None or written["basis"] != basis:

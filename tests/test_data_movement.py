@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopfloor.model import READING_COLUMNS
+from shopfloor.operators.availability import daily_tallies
 from shopfloor.operators.quality import compare_by_date
 from shopfloor.operators.readings import enrich_readings
 from shopfloor.operators.sieve import Sieve
-from shopfloor.plans.catch_up import reconcile
+from shopfloor.plans.catch_up import catch_up, reconcile
 from shopfloor.plans.incremental import IncrementalSilver, MergedReadings
 from shopfloor.plans.maintenance import repair_silver
 from shopfloor.plans.refresh import refresh, write_bronze
@@ -122,3 +123,17 @@ def test_a_comparison_tells_in_which_column_a_null_stands(spark):
     stored = rows.withColumns({"a": F.lit(1), "b": F.lit(None).cast("int")})
     expected = stored.withColumns({"a": F.col("b"), "b": F.col("a")})
     assert [row[1:] for row in sorted_rows(compare_by_date(stored, expected))] == [(2, 2, 2, 2, True)]
+
+
+def test_late_rows_reach_gold_with_one_shuffle_of_their_dates(session, plant):
+    lake = new_lake(session)
+    refresh(readings_in(session, plant), lake)
+    lake.bronze.append(lake.bronze.dated(readings(session, LATE)))
+    with shuffling_under(session, 1.2 * ROWS):
+        assert catch_up(lake) == (ROWS + 1, 20)
+    assert_same_rows(lake.silver.read(), enrich_readings(later_source_in(session, plant)))
+
+
+def test_tallies_need_no_values_to_order_the_readings_of_an_instant(spark):
+    silver = enrich_readings(readings(spark, series((0, 55), (0, 25), (10, None), (10, 41), (15, 25), (35, 55))))
+    assert_same_rows(daily_tallies(silver.drop("value")), daily_tallies(silver))
