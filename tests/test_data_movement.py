@@ -13,10 +13,10 @@ from shopfloor.operators.readings import enrich_readings
 from shopfloor.operators.sieve import Sieve
 from shopfloor.plans.catch_up import catch_up, reconcile
 from shopfloor.plans.incremental import IncrementalSilver, MergedReadings
-from shopfloor.plans.maintenance import repair_silver
+from shopfloor.plans.maintenance import compact, repair_silver
 from shopfloor.plans.refresh import refresh, write_bronze
 from shopfloor.queries import layers
-from shopfloor.queries.common import lake_with_silver, later_source_in, new_lake, readings_in
+from shopfloor.queries.common import lake_with_bronze, lake_with_silver, later_source_in, new_lake, readings_in
 from shopfloor.sources.tables import read_table
 from tests.builders import DAY, HOUR, at, counting_records, readings, series, sorted_rows, write_tables
 from tests.parity import assert_same_rows
@@ -137,3 +137,11 @@ def test_late_rows_reach_gold_with_one_shuffle_of_their_dates(session, plant):
 def test_tallies_need_no_values_to_order_the_readings_of_an_instant(spark):
     silver = enrich_readings(readings(spark, series((0, 55), (0, 25), (10, None), (10, 41), (15, 25), (35, 55))))
     assert_same_rows(daily_tallies(silver.drop("value")), daily_tallies(silver))
+
+
+def test_landing_and_compacting_take_one_shuffle_and_leave_tight_files(session, plant):
+    with shuffling_under(session, 0.6 * ROWS):
+        bronze = lake_with_bronze(session, plant).bronze
+        bronze.append(bronze.dated(readings(session, LATE)))
+        assert [counts.files_after for counts in compact(bronze)] == [1, 1]
+    assert sum(size for files in bronze.files().values() for size in files.values()) < 2 * ROWS
