@@ -169,11 +169,11 @@ def reprocess(lake: Lake, previous: Thresholds, thresholds: Thresholds) -> DataF
     """
     old_silver = lake.silver.read()
     changed = F.col("status") != status_of(F.col("value"), thresholds.running_above_value)
-    before = materialize(
-        availability(old_silver, previous.gap_seconds)
-        .select("tag", F.col("availability_percent").alias("previous_percent"))
-        .join(old_silver.groupBy("tag").agg(F.count_if(changed).alias("changed_statuses")), "tag")
-    )
+    with bounded_tasks(lake.spark):
+        old_gold = availability(old_silver.drop("value"), previous.gap_seconds)
+        percents = old_gold.select("tag", F.col("availability_percent").alias("previous_percent"))
+        changes = old_silver.groupBy("tag").agg(F.count_if(changed).alias("changed_statuses"))
+        before = materialize(percents.join(changes, "tag"))
     write_silver(lake.bronze, lake.silver, thresholds)
     write_gold(lake)
     return lake.availability().join(before, "tag", "left")

@@ -145,3 +145,9 @@ def test_landing_and_compacting_take_one_shuffle_and_leave_tight_files(session,
         bronze.append(bronze.dated(readings(session, LATE)))
         assert [counts.files_after for counts in compact(bronze)] == [1, 1]
     assert sum(size for files in bronze.files().values() for size in files.values()) < 2 * ROWS
+
+
+def test_reprocessing_shuffles_the_readings_once_for_each_silver_and_gold(session, plant):
+    with shuffling_under(session, 4.1 * ROWS):
+        changes = sorted_rows(layers.reprocess_from_bronze(session, plant), "changed_statuses")
+    assert changes == [(120,)] * 20
