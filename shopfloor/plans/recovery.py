@@ -5,19 +5,19 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopfloor.functions.clock import seconds
+from shopfloor.functions.clock import minute_bucket, seconds
 from shopfloor.functions.days import date_names, dates_of
 from shopfloor.model import DEFAULT_THRESHOLDS, READING_COLUMNS, Thresholds
 from shopfloor.operators.episodes import gaps
 from shopfloor.operators.registry import look_up
+from shopfloor.operators.sieve import Sieve
 from shopfloor.operators.timeline import length_us
+from shopfloor.session import bounded_tasks
 from shopfloor.sources.folder import Folder
 from shopfloor.sources.layer import Layer
 from shopfloor.sources.spool import OK
 from shopfloor.workspace import materialize, materialize_measuring
 
-_BROADCAST_BYTES = 16 * 1024 * 1024
-
 log = logging.getLogger(__name__)
 
 
@@ -45,20 +45,19 @@ def backfill(parsed: DataFrame, bronze: Layer, thresholds: Thresholds = DEFAULT_
     recovered = parsed.where(F.col("outcome") == OK).groupBy("time", "tag")
     recovered = recovered.agg(*[F.max_by(name, "spool_id").alias(name) for name in ("value", "unit")])
     recovered, dates = materialize_measuring(bronze.dated(recovered), date_names())
+    nearby = Sieve(recovered, "tag", minute_bucket("time")).caught(bronze.read_dates(dates))
     # Bronze may hold one instant any number of times, so it is reduced to distinct keys before it is probed.
     key = ["time", "tag"]
-    present = look_up(bronze.read_dates(dates), recovered, key, "left_semi").select(key).distinct()
+    present = look_up(nearby, recovered, key, "left_semi").select(key).distinct()
     missing = materialize(recovered.join(present, key, "left_anti"))
-    tags, tag_bytes = materialize_measuring(recovered.select("tag").distinct(), F.sum(F.octet_length("tag") + 16))
+    tags = materialize(recovered.select("tag").distinct())
 
     def gap_time(name: str) -> DataFrame:
-        stored = bronze.read()
-        # Leaving out the other machines pays only while that takes no shuffle.
-        if (tag_bytes or 0) <= _BROADCAST_BYTES:
-            stored = stored.join(F.broadcast(tags), "tag", "left_semi")
-        return gaps(stored, thresholds).groupBy("tag").agg(seconds(F.sum(length_us())).alias(name))
+        stored = Sieve(tags, "tag").caught(bronze.read())
+        with bounded_tasks(bronze.spark):
+            return materialize(gaps(stored, thresholds).groupBy("tag").agg(seconds(F.sum(length_us())).alias(name)))
 
-    before = materialize(gap_time("gap_seconds_before"))
+    before = gap_time("gap_seconds_before")
     log.info("backfilled %d readings", bronze.append(missing))
     inserted = missing.groupBy("tag").agg(F.count("*").alias("inserted_rows"))
     after = gap_time("gap_seconds_after")

@@ -14,11 +14,13 @@ from shopfloor.operators.sieve import Sieve
 from shopfloor.plans.catch_up import catch_up, reconcile
 from shopfloor.plans.incremental import IncrementalSilver, MergedReadings
 from shopfloor.plans.maintenance import compact, repair_silver
+from shopfloor.plans.recovery import backfill
 from shopfloor.plans.refresh import refresh, write_bronze
 from shopfloor.queries import layers
 from shopfloor.queries.common import lake_with_bronze, lake_with_silver, later_source_in, new_lake, readings_in
+from shopfloor.sources.spool import parse_spool
 from shopfloor.sources.tables import read_table
-from tests.builders import DAY, HOUR, at, counting_records, readings, series, sorted_rows, write_tables
+from tests.builders import DAY, HOUR, at, counting_records, readings, series, sorted_rows, table, write_tables
 from tests.parity import assert_same_rows
 
 # Twenty machines, each reporting in an hour of its own on two dates.
@@ -151,3 +153,11 @@ def test_reprocessing_shuffles_the_readings_once_for_each_silver_and_gold(sessio
     with shuffling_under(session, 4.1 * ROWS):
         changes = sorted_rows(layers.reprocess_from_bronze(session, plant), "changed_statuses")
     assert changes == [(120,)] * 20
+
+
+def test_a_backfill_shuffles_only_the_machines_of_its_lines(session, plant):
+    bronze = lake_with_bronze(session, plant).bronze
+    lines = [(1, "a.txt", "2026-06-08T12:08:19Z;M10;1;C"), (2, "a.txt", "2026-06-08T12:08:30Z;M10;1;C")]
+    with shuffling_under(session, ROWS / 8):
+        found = sorted_rows(backfill(parse_spool(table(session, "spool_lines", lines)), bronze))
+    assert found == [("M10", 1, DAY - 499, DAY - 510)]
