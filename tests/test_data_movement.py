@@ -12,7 +12,7 @@ from shopfloor.operators.quality import compare_by_date
 from shopfloor.operators.readings import enrich_readings
 from shopfloor.operators.sieve import Sieve
 from shopfloor.plans.catch_up import catch_up, reconcile
-from shopfloor.plans.incremental import IncrementalSilver, MergedReadings
+from shopfloor.plans.incremental import IncrementalSilver, MergedReadings, extract_increment
 from shopfloor.plans.maintenance import compact, repair_silver
 from shopfloor.plans.recovery import backfill
 from shopfloor.plans.refresh import refresh, write_bronze
@@ -161,3 +161,10 @@ def test_a_backfill_shuffles_only_the_machines_of_its_lines(session, plant):
     with shuffling_under(session, ROWS / 8):
         found = sorted_rows(backfill(parse_spool(table(session, "spool_lines", lines)), bronze))
     assert found == [("M10", 1, DAY - 499, DAY - 510)]
+
+
+def test_an_extraction_shuffles_only_the_rows_within_the_lookback(session, plant):
+    bronze, new = lake_with_bronze(session, plant).bronze, series((DAY + 10 * HOUR, 55))
+    with shuffling_under(session, ROWS / 20):
+        assert extract_increment(readings(session, HISTORY + new), bronze) == 501
+    assert sorted_rows(bronze.read(), *READING_COLUMNS) == sorted(HISTORY + new)
