@@ -18,6 +18,7 @@ from shopfloor.plans.recovery import backfill
 from shopfloor.plans.refresh import refresh, write_bronze
 from shopfloor.queries import layers
 from shopfloor.queries.common import lake_with_bronze, lake_with_silver, later_source_in, new_lake, readings_in
+from shopfloor.session import TASK_ROWS_SETTING
 from shopfloor.sources.spool import parse_spool
 from shopfloor.sources.tables import read_table
 from tests.builders import DAY, HOUR, at, counting_records, readings, series, sorted_rows, table, write_tables
@@ -168,3 +169,13 @@ def test_an_extraction_shuffles_only_the_rows_within_the_lookback(session, plant
     with shuffling_under(session, ROWS / 20):
         assert extract_increment(readings(session, HISTORY + new), bronze) == 501
     assert sorted_rows(bronze.read(), *READING_COLUMNS) == sorted(HISTORY + new)
+
+
+def test_a_refresh_takes_two_shuffles_and_more_tasks_for_more_rows(session, plant):
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    session.conf.set(TASK_ROWS_SETTING, "4000")
+    usual, lake = session.conf.get("spark.sql.files.maxPartitionBytes"), new_lake(session)
+    with shuffling_under(session, 2.1 * ROWS):
+        refresh(readings_in(session, plant), lake)
+    assert len(lake.silver.read().inputFiles()) >= ROWS / 4000
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == usual
