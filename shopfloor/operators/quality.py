@@ -12,6 +12,7 @@ from shopfloor.functions.clock import HOUR, as_micros, calendar_date, elapsed_se
 from shopfloor.model import DEFAULT_THRESHOLDS, READING_COLUMNS, Thresholds
 from shopfloor.operators.registry import look_up
 from shopfloor.operators.sieve import Sieve
+from shopfloor.operators.timeline import Timeline
 from shopfloor.workspace import materialize
 
 # The lowest and highest plausible temperature, -50 and 500 degrees Celsius, on each scale. Comparing on the
@@ -55,7 +56,7 @@ def clean_readings(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Tags lose their outer spaces and become upper case in NFC. A reading is rejected for an empty ``tag``,
     else a ``unit`` that is no temperature scale, else a value out of ``range``. The highest accepted
-    temperature of an instant is kept.
+    temperature of an instant is kept. The clean rows come partitioned by time, ready to be stored by date.
     """
     value = F.col("value")
     scale = F.translate("unit", "cfk °", "CFK")
@@ -71,12 +72,10 @@ def clean_readings(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(scale == "K", value - F.lit(ZERO_CELSIUS_IN_KELVIN))
         .otherwise(value)
     )
-    cleaned = (
-        look_up(judged.where(F.col("reason").isNull()), _respellings(readings), how="left")
-        .select(F.coalesce("tidy_tag", "tag").alias("tag"), "time", celsius.alias("celsius"))
-        .groupBy("tag", "time")
-        .agg(F.max("celsius").alias("celsius"), F.count("*").alias("source_rows"))
-    )
+    accepted = look_up(judged.where(F.col("reason").isNull()), _respellings(readings), how="left")
+    tidied = accepted.select(F.coalesce("tidy_tag", "tag").alias("tag"), "time", celsius.alias("value"))
+    highest = Timeline(tidied, by_time=True).instants()
+    cleaned = highest.withColumnsRenamed({"value": "celsius", "copies": "source_rows"})
     return cleaned, judged.where(F.col("reason").isNotNull())
 
 

@@ -11,7 +11,7 @@ from shopfloor.operators.quality import clean_readings
 from shopfloor.operators.readings import with_partition_date
 from shopfloor.operators.sketches import COVERAGE_SCHEMA, coverage_summaries
 from shopfloor.operators.thresholds import threshold_history
-from shopfloor.sources.layer import Layer
+from shopfloor.sources.layer import Layer, as_partitioned
 from shopfloor.sources.snapshot import Snapshot
 from shopfloor.workspace import materialize_measuring
 
@@ -43,7 +43,7 @@ def write_clean_readings(readings: DataFrame, path: str, quarantine_path: str) -
     cleaned, rejected = map(with_partition_date, clean_readings(readings))
     table = Layer.create(spark, path, CLEAN_SCHEMA)
     quarantine = Layer.create(spark, quarantine_path, rejected.schema.toDDL())
-    log.info("kept %d clean readings", table.overwrite_dates(cleaned))
+    log.info("kept %d clean readings", table.overwrite_dates(cleaned, as_partitioned))
     log.info("quarantined %d readings", quarantine.overwrite_dates(rejected))
     return table
 

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from shopfloor.model import READING_COLUMNS
 from shopfloor.operators.availability import daily_tallies
-from shopfloor.operators.quality import compare_by_date
+from shopfloor.operators.quality import clean_readings, compare_by_date
 from shopfloor.operators.readings import enrich_readings
 from shopfloor.operators.sieve import Sieve
 from shopfloor.plans.catch_up import catch_up, reconcile
 from shopfloor.plans.incremental import IncrementalSilver, MergedReadings, extract_increment
 from shopfloor.plans.maintenance import compact, repair_silver
+from shopfloor.plans.marts import write_clean_readings
 from shopfloor.plans.recovery import backfill
 from shopfloor.plans.refresh import refresh, write_bronze
 from shopfloor.queries import layers
@@ -179,3 +180,16 @@ def test_a_refresh_takes_two_shuffles_and_more_tasks_for_more_rows(session, plan
         refresh(readings_in(session, plant), lake)
     assert len(lake.silver.read().inputFiles()) >= ROWS / 4000
     assert session.conf.get("spark.sql.files.maxPartitionBytes") == usual
+
+
+def test_cleaning_shuffles_the_readings_once(spark, plant, tmp_path):
+    source = read_table(spark, plant, "sensor_readings")
+    with shuffling_under(spark, 1.1 * ROWS):
+        cleaned = write_clean_readings(source, f"{tmp_path}/clean", f"{tmp_path}/quarantine")
+    assert cleaned.read().count() == ROWS
+
+
+def test_cleaning_counts_every_reading_of_a_flooded_instant(strained_spark):
+    rows = series(*[(0, number % 7) for number in range(100)], (5, 1), (60, 2), (60, 3))
+    cleaned, _ = clean_readings(table(strained_spark, "sensor_readings", rows))
+    assert sorted_rows(cleaned) == [("M1", at(0), 6, 100), ("M1", at(5), 1, 1), ("M1", at(60), 3, 2)]
