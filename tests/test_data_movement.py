@@ -12,7 +12,7 @@ from shopfloor.operators.quality import clean_readings, compare_by_date
 from shopfloor.operators.readings import enrich_readings
 from shopfloor.operators.sieve import Sieve
 from shopfloor.plans.catch_up import catch_up, reconcile
-from shopfloor.plans.incremental import IncrementalSilver, MergedReadings, extract_increment
+from shopfloor.plans.incremental import IncrementalAvailability, IncrementalSilver, MergedReadings, extract_increment
 from shopfloor.plans.maintenance import compact, repair_silver
 from shopfloor.plans.marts import write_clean_readings
 from shopfloor.plans.recovery import backfill
@@ -193,3 +193,12 @@ def test_cleaning_counts_every_reading_of_a_flooded_instant(strained_spark):
     rows = series(*[(0, number % 7) for number in range(100)], (5, 1), (60, 2), (60, 3))
     cleaned, _ = clean_readings(table(strained_spark, "sensor_readings", rows))
     assert sorted_rows(cleaned) == [("M1", at(0), 6, 100), ("M1", at(5), 1, 1), ("M1", at(60), 3, 2)]
+
+
+def test_availability_shuffles_the_history_once_and_then_only_the_days_of_a_load(session, plant, tmp_path):
+    job = IncrementalAvailability(session, tmp_path)
+    with shuffling_under(session, 1.1 * ROWS):
+        job.apply(None, readings_in(session, plant))
+    with shuffling_under(session, ROWS / 20):
+        job.apply(1, readings(session, LATE))
+    assert sorted_rows(job.table(), "gap_seconds", "last_batch_no") == [(DAY - 510, 1)] + [(DAY - 499, None)] * 19
