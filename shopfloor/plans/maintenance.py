@@ -83,7 +83,14 @@ def repair_silver(bronze: Layer, silver: Layer) -> list[Day]:
 
 def _small_files(sizes: dict[str, int], target_bytes: int) -> dict[str, int]:
     fits_one_file = sum(sizes.values()) < target_bytes
-    return {name: size for name, size in sizes.items() if fits_one_file or size < _SMALL_SHARE * target_bytes}
+    small = {name: size for name, size in sizes.items() if fits_one_file or size < _SMALL_SHARE * target_bytes}
+    # The largest of them stay too, as long as merging them would save no file.
+    total = sum(small.values())
+    for name in sorted(small, key=small.get, reverse=True):
+        if ceil((total - small[name]) / target_bytes) == ceil(total / target_bytes):
+            break
+        total -= small.pop(name)
+    return small
 
 
 def _require_same_counts(stored: DataFrame, staged: DataFrame) -> None:
