@@ -7,16 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopfloor.model import READING_COLUMNS
-from shopfloor.operators.availability import daily_tallies
+from shopfloor.operators.availability import daily_tallies, slice_tallies
 from shopfloor.operators.quality import clean_readings, compare_by_date
-from shopfloor.operators.readings import enrich_readings
+from shopfloor.operators.readings import classify_status, enrich_readings, with_partition_date
 from shopfloor.operators.sieve import Sieve
+from shopfloor.operators.timeline import SLICE_ROWS_SETTING
 from shopfloor.plans.catch_up import catch_up, reconcile
 from shopfloor.plans.incremental import IncrementalAvailability, IncrementalSilver, MergedReadings, extract_increment
 from shopfloor.plans.maintenance import compact, repair_silver
 from shopfloor.plans.marts import write_clean_readings
 from shopfloor.plans.recovery import backfill
-from shopfloor.plans.refresh import refresh, write_bronze
+from shopfloor.plans.refresh import refresh, write_bronze, write_gold
 from shopfloor.queries import layers
 from shopfloor.queries.common import lake_with_bronze, lake_with_silver, later_source_in, new_lake, readings_in
 from shopfloor.session import TASK_ROWS_SETTING
@@ -182,6 +183,36 @@ def test_a_refresh_takes_two_shuffles_and_more_tasks_for_more_rows(session, plan
     assert session.conf.get("spark.sql.files.maxPartitionBytes") == usual
 
 
+def test_gold_shuffles_slices_rather_than_readings(session, plant):
+    lake = lake_with_silver(session, plant)
+    with shuffling_under(session, ROWS / 50):
+        assert write_gold(lake) == 20
+    totals = sorted_rows(lake.availability(), "running_seconds", "stopped_seconds", "gap_seconds")
+    assert totals == [(456, 542, DAY - 499)] * 20
+
+
+@pytest.mark.parametrize("slice_rows", [1000, 20, 2], ids=["wide", "crowded", "flooded"])
+def test_lists_of_times_give_the_same_tallies_as_whole_readings(session, slice_rows):
+    session.conf.set(SLICE_ROWS_SETTING, str(slice_rows))
+    steps = [(-31, 55), (-1e-6, 25), (0, 55), (0, 25), (0, 25), (30, None), (35, None), (35, 25), (45, 55)]
+    edges = (-21_000 * DAY, 0, HOUR / 2, HOUR, 12 * HOUR)
+    rows = [(at(edge + step), tag, value, "C") for edge in edges for step, value in steps for tag in ("M1", "", None)]
+    rows += [*series((0, 55), tag="alone"), (None, "M1", 55, "C"), (None, "M1", 25, "C")]
+    silver = with_partition_date(classify_status(readings(session, rows).repartition(3)))
+    silver = silver.withColumn("status", F.when(F.col("value").isNotNull(), F.col("status")))
+    assert sorted_rows(daily_tallies(silver.drop("value"))) == sorted_rows(daily_tallies(silver))
+
+
+def test_tallies_of_whole_readings_get_more_tasks_for_more_rows(session, plant):
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    session.conf.set(TASK_ROWS_SETTING, "4000")
+    with shuffling_under(session, 1.1 * ROWS):
+        tallies = slice_tallies(classify_status(readings_in(session, plant)))
+        found = sorted_rows(tallies.select(F.spark_partition_id(), "readings"))
+    assert len({task for task, _ in found}) >= ROWS / 4000
+    assert sum(count for _, count in found) == ROWS
+
+
 def test_cleaning_shuffles_the_readings_once(spark, plant, tmp_path):
     source = read_table(spark, plant, "sensor_readings")
     with shuffling_under(spark, 1.1 * ROWS):
